@@ -30,24 +30,22 @@ BASELINES = {
 
 CHURN_THRESHOLD = 0.5
 
-# Tells MLlib that there are two classes even if the examples show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _NEGLIGIBLE_WEIGHT = 1e-100
 
 
 def fit(estimator: Estimator, examples: Examples) -> Model:
     """Fit a classifier for both classes, even if the examples lack one of them or are empty."""
-    # A bootstrap would draw a merged example with all of its copies or with none.
-    is_bagged = isinstance(estimator, RandomForestClassifier)
-    rows = examples.one_by_one() if is_bagged else examples.rows
-    rows = rows.select("label", "features", "weight")
+    rows = examples.rows.select("label", "features", "weight")
     if examples.n_rows == 0:
         rows = _blank_example_per_class(examples, 1.0)
+    elif isinstance(estimator, RandomForestClassifier):
+        # A bootstrap would draw a merged example with all of its copies or with none.
+        rows = examples.one_by_one().withMetadata("label", _TWO_CLASSES)
     elif isinstance(estimator, NaiveBayes):
         # Naive Bayes leaves out a class that it has no row of.
         rows = rows.unionByName(_blank_example_per_class(examples, _NEGLIGIBLE_WEIGHT))
-    weighted = estimator.copy({estimator.weightCol: "weight"})
-    return weighted.fit(rows.withMetadata("label", _TWO_CLASSES))
+    return estimator.copy({estimator.weightCol: "weight"}).fit(rows)
 
 
 def _blank_example_per_class(examples: Examples, weight: float) -> DataFrame:

@@ -17,11 +17,13 @@ def engagement_segments(
 ) -> DataFrame:
     """Each user's segment, their distance to its mean, and the segment's churn rate.
 
-    Segments are numbered from the largest. Labels play no part in forming them.
+    There are `k` segments, or as many as there are distinct users, numbered from the largest.
+    Labels play no part in forming them.
     """
     users = materialize(users.select("user_id", "label", *USER_FEATURES))
     points = add_log_scores(users, USER_FEATURES).withColumn("features", array_to_vector("point"))
-    if users.isEmpty():
+    k = points.select("point").distinct().limit(k).count()
+    if k < 2:
         clustered = points.withColumn("cluster", F.lit(0))
     else:
         clustered = _best_clustering(points, k, restarts, seed).transform(points)
@@ -55,10 +57,9 @@ def engagement_segments(
 
 def _best_clustering(points: DataFrame, k: int, restarts: int, seed: int) -> KMeansModel:
     """The tightest of several runs, since one run can settle in a poor local minimum."""
-    runs = [
-        KMeans(k=k, seed=seed + run, maxIter=100, tol=0.01, predictionCol="cluster")
-        for run in range(restarts)
-    ]
+    # Among many equal users, a seeding step may add only one new centre.
+    kmeans = KMeans(k=k, initSteps=k + 1, maxIter=100, tol=0.01, predictionCol="cluster")
+    runs = [kmeans.copy({kmeans.seed: seed + run}) for run in range(restarts)]
     with cached(points.sortWithinPartitions("user_id").select("features")) as vectors:
         models = map_concurrently(points.sparkSession, lambda run: run.fit(vectors), runs)
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -13,6 +13,8 @@ from ebbwatch.sources.workspace import materialize
 
 WHOLE_DELIVERY = "(all)"
 
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
 
 def add_verdict(log: DataFrame) -> DataFrame:
     """Add `verdict`: the first fault that an event has, or `ok`.
@@ -72,7 +74,7 @@ def delivery_shape(lines: DataFrame) -> DataFrame:
     counts = ("n_lines", "n_rows", "n_unreadable")
     # Lines share a handful of key layouts, so keys are unpacked per layout rather than per line.
     layouts = materialize(
-        parse_untyped(lines, "string")
+        parse_untyped(lines)
         .groupBy("file_name", F.map_keys("record").alias("keys"))
         .agg(
             F.count("*").alias("n_lines"),
@@ -95,21 +97,22 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 
     Integers mixed with other numbers are `double`; any other mixture, or no value, is `string`.
     """
+    # Once parsed, "12" and 12 look alike, so every string is first given a leading mark.
+    marked = lines.withColumn("line_text", F.regexp_replace("line_text", _JSON_STRING, '"s$1"'))
     layouts = (
-        parse_untyped(lines)
-        .selectExpr(
-            "map_keys(record) AS keys",
-            "transform(map_values(record), value -> schema_of_variant(value)) AS types",
+        parse_untyped(marked)
+        .groupBy(
+            F.map_keys("record").alias("keys"),
+            F.transform(F.map_values("record"), _json_kind).alias("kinds"),
         )
-        .groupBy("keys", "types")
         .agg(F.count("*").alias("n_values"))
     )
     # Of a key that a line repeats, the last value counts.
-    is_last = F.expr("array_position(reverse(keys), field) = size(keys) - place")
+    is_last = F.expr("array_position(reverse(keys), key) = size(keys) - place")
     per_kind = (
-        layouts.select("*", F.posexplode("keys").alias("place", "field"))
+        layouts.select("*", F.posexplode("keys").alias("place", "key"))
         .where(is_last)
-        .groupBy("field", _json_kind(F.expr("types[place]")).alias("kind"))
+        .groupBy(F.expr("substring(key, 2) AS field"), F.expr("kinds[place] AS kind"))
         .agg(*sums("n_values"))
     )
     data_type = (
@@ -126,11 +129,13 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     return ranked.select("field", "position", "data_type", "n_values")
 
 
-def _json_kind(variant_type: Column) -> Column:
-    """The kind of a JSON value from the name of its variant type; null for a JSON null."""
-    name = F.regexp_extract(variant_type, "^[A-Z]+", 0)
+def _json_kind(marked: Column) -> Column:
+    """The kind of a JSON value from its text, in which strings are marked; null for null."""
     return (
-        F.when(name == "OBJECT", "struct")
-        .when(name == "DECIMAL", "double")
-        .when(name != "VOID", F.lower(name))
+        F.when(marked.startswith("s"), "string")
+        .when(marked.startswith("{"), "struct")
+        .when(marked.startswith("["), "array")
+        .when(marked.isin("true", "false"), "boolean")
+        .when(~marked.contains(".") & marked.try_cast("bigint").isNotNull(), "bigint")
+        .when(marked.isNotNull(), "double")
     )

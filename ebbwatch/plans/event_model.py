@@ -64,10 +64,6 @@ class Experiment:
         """The test rows with the model's scores."""
         return classifiers.score(model, add_vectors(self.part("test")))
 
-    def scorer(self, model: Model) -> ChurnScorer:
-        """The model with this log's encoder, ready to be saved and applied to new events."""
-        return ChurnScorer(self.source.encoder, model)
-
 
 def tuning_sections(tuning: Tuning) -> dict[str, DataFrame]:
     """Report sections on how the tuned model was chosen and what it relies on."""
@@ -153,6 +149,13 @@ def export_features(
     return spark.read.schema(rows.schema).json(folder)
 
 
+def train_scorer(log: DataFrame, baseline: str | None = None) -> ChurnScorer:
+    """The tuned boosted trees, or the named baseline, with the log's encoder, ready to save."""
+    experiment = Experiment.prepare(prepare_events(log))
+    model = experiment.fit_baseline(baseline) if baseline else experiment.tune().model
+    return ChurnScorer(experiment.source.encoder, model)
+
+
 def score_feed(feed: DataFrame, scorer_path: str, table_path: str) -> DataFrame:
     """Score each distinct event of a feed with a saved `ChurnScorer`, and store the scores."""
     spark = feed.sparkSession

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.operators.cleaning import prepare_events
-from ebbwatch.plans.event_model import Experiment
+from ebbwatch.plans.event_model import train_scorer
 from ebbwatch.plans.ingest import accepted
 from ebbwatch.queries import shared_sql as sql
 from ebbwatch.schema import EVENT_COLUMNS
@@ -87,7 +86,6 @@ WHERE alert.churn = 1 GROUP BY ALL
 def stream_score_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving events with saved boosted trees and keep each user's live risk."""
     output = scratch_folder(spark, "live-risk")
-    experiment = Experiment.prepare(prepare_events(read_log(spark, data_dir)))
-    experiment.scorer(experiment.fit_baseline("boosted_trees")).save(f"{output}/scorer")
+    train_scorer(read_log(spark, data_dir), "boosted_trees").save(f"{output}/scorer")
     await_all(scoring.start(stream_feed(spark, data_dir), f"{output}/scorer", output))
     return scoring.read(spark, output)

@@ -7,7 +7,7 @@ from ebbwatch.operators.cleaning import distinct_deliveries, prepare_events
 from ebbwatch.operators.encoding import Dictionaries
 from ebbwatch.operators.resampling import ClassBalance
 from ebbwatch.plans import maintenance
-from ebbwatch.plans.event_model import Experiment, score_feed
+from ebbwatch.plans.event_model import score_feed, train_scorer
 from ebbwatch.queries import shared_sql as sql
 from ebbwatch.schema import EVENT_FEATURES
 from ebbwatch.sources.tables import read_feed, read_log
@@ -69,8 +69,7 @@ FROM arrivals e
 def score_new_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the tuned model with its encoder, load it again and score the feed's events."""
     folder = scratch_folder(spark, "scoring")
-    experiment = Experiment.prepare(prepare_events(read_log(spark, data_dir)))
-    experiment.scorer(experiment.tune().model).save(f"{folder}/scorer")
+    train_scorer(read_log(spark, data_dir)).save(f"{folder}/scorer")
     return score_feed(read_feed(spark, data_dir), f"{folder}/scorer", f"{folder}/scores")
 
 

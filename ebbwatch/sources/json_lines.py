@@ -85,7 +85,7 @@ def _parse_objects(lines: DataFrame, object_type: str) -> DataFrame:
     whole = (
         F.col("parsed.fault").isNull()
         & (F.size(items) == 2)
-        & (F.get(items, 1)["seal"].try_cast("string") == seal)
+        & (F.get(items, 1)["seal"] == seal)
     )
     # The generators keep Catalyst from copying these steps into every use of their results.
     return (
@@ -95,9 +95,9 @@ def _parse_objects(lines: DataFrame, object_type: str) -> DataFrame:
     )
 
 
-def parse_untyped(lines: DataFrame, value_type: str = "variant") -> DataFrame:
-    """Add `record`, a map of the line's top-level keys; null unless the line is one object."""
-    return _parse_objects(lines, f"map<string, {value_type}>")
+def parse_untyped(lines: DataFrame) -> DataFrame:
+    """Add `record`, the line's top-level keys and values as text; null unless it is one object."""
+    return _parse_objects(lines, "map<string, string>")
 
 
 def parse_events(lines: DataFrame) -> DataFrame:

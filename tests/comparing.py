@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -54,3 +56,15 @@ def _close(left, right) -> bool:
 def _sort_key(row: tuple) -> tuple[str, list[str]]:
     exact = [value for value in row if not isinstance(value, float)]
     return repr(exact), [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
+
+
+def roc_area(labels, scores) -> float:
+    """The area under the ROC curve, from the ranks of the scores."""
+    ranks, churned = pd.Series(np.asarray(scores)).rank(), np.asarray(labels) == 1
+    n_churned, n_stayed = churned.sum(), (~churned).sum()
+    return (ranks[churned].sum() - n_churned * (n_churned + 1) / 2) / (n_churned * n_stayed)
+
+
+def best_single_roc_area(labels, features: np.ndarray) -> float:
+    """The ROC area of the one feature that ranks best, in either direction."""
+    return max(0.5 + abs(roc_area(labels, column) - 0.5) for column in features.T)
