@@ -17,7 +17,7 @@ from ebbwatch.plans.user_risk import predict_user_risk
 from ebbwatch.queries import catalog
 from ebbwatch.session import build_session
 from ebbwatch.sources.json_lines import stream_lines
-from ebbwatch.sources.tables import stream_parquet
+from ebbwatch.sources.tables import FEED_SCHEMA, LOG_SCHEMA, stream_parquet
 from ebbwatch.streaming import alerts, hourly, scoring, user_features
 from ebbwatch.streaming import ingest as live_ingest
 from ebbwatch.streaming.runtime import await_all
@@ -96,24 +96,25 @@ def _stream_ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _stream_hourly(spark: SparkSession, args: Arguments) -> None:
     """Keep live counts per hour and tier."""
-    feed = stream_parquet(spark, args.feed)
+    feed = stream_parquet(spark, args.feed, FEED_SCHEMA)
     await_all(*hourly.start(feed, args.folder, args.interval, args.forget_after))
 
 
 def _stream_users(spark: SparkSession, args: Arguments) -> None:
     """Keep every user's features live."""
-    log = stream_parquet(spark, args.log)
+    log = stream_parquet(spark, args.log, LOG_SCHEMA)
     await_all(user_features.start(log, args.folder, args.interval, args.forget_after))
 
 
 def _stream_alerts(spark: SparkSession, args: Arguments) -> None:
     """Raise an alert for each cancellation or downgrade."""
-    await_all(alerts.start(stream_parquet(spark, args.feed), args.folder, args.interval))
+    feed = stream_parquet(spark, args.feed, FEED_SCHEMA)
+    await_all(alerts.start(feed, args.folder, args.interval))
 
 
 def _stream_score(spark: SparkSession, args: Arguments) -> None:
     """Keep each user's live risk under a saved scorer."""
-    feed = stream_parquet(spark, args.feed)
+    feed = stream_parquet(spark, args.feed, FEED_SCHEMA)
     await_all(scoring.start(feed, args.scorer, args.folder, args.interval, args.forget_after))
 
 

@@ -17,7 +17,10 @@ def user_key(user_id: Column | str = "user_id") -> Column:
     `7`, ` 7 ` and `007` are one user; words, fractions and larger numbers are nobody.
     """
     text = as_column(user_id).cast("string")
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("int"))
+    # The cast alone would also trim control characters. Text that starts and ends with a digit
+    # has none to trim, which spares nearly every row the pattern.
+    is_bare = (text >= "0") & (text < ":") & F.substring(text, -1, 1).between("0", "9")
+    return F.when(is_bare | text.rlike(_INTEGER_TEXT), text.try_cast("int"))
 
 
 def is_churn(pages: Sequence[str] = CHURN_PAGES) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ebbwatch.concurrency import map_concurrently
+from ebbwatch.concurrency import run_together
 from ebbwatch.models.examples import Examples
 from ebbwatch.operators.evaluation import confusion_counts
 from ebbwatch.schema import SEED
@@ -23,7 +23,9 @@ from ebbwatch.schema import SEED
 # In order of preference when two score alike. Settings not named here are MLlib's defaults.
 BASELINES = {
     "logistic_regression": partial(LogisticRegression, maxIter=100, regParam=0.0),
-    "random_forest": partial(RandomForestClassifier, numTrees=20, maxDepth=2, seed=SEED),
+    "random_forest": partial(
+        RandomForestClassifier, numTrees=20, maxDepth=2, featureSubsetStrategy="4", seed=SEED
+    ),
     "boosted_trees": partial(GBTClassifier, maxIter=20, maxDepth=2, stepSize=0.1, seed=SEED),
     "naive_bayes": partial(NaiveBayes, modelType="multinomial", smoothing=1.0),
 }
@@ -58,9 +60,8 @@ def _blank_example_per_class(examples: Examples, weight: float) -> DataFrame:
 
 def fit_baselines(examples: Examples, names: Sequence[str] = tuple(BASELINES)) -> dict[str, Model]:
     """Fit the named baselines on the same examples, side by side."""
-    estimators = [BASELINES[name]() for name in names]
-    spark = examples.rows.sparkSession
-    return dict(zip(names, map_concurrently(spark, partial(fit, examples=examples), estimators)))
+    fits = [partial(fit, BASELINES[name](), examples) for name in names]
+    return dict(zip(names, run_together(examples.rows.sparkSession, fits)))
 
 
 def score(model: Model, rows: DataFrame) -> DataFrame:

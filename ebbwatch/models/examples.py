@@ -6,7 +6,7 @@ from a fraction of the data, on each of their many passes.
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -17,6 +17,7 @@ from ebbwatch import settings
 from ebbwatch.functions.draws import uniform_draw
 from ebbwatch.functions.numbers import total
 from ebbwatch.operators.encoding import add_vectors
+from ebbwatch.operators.resampling import BY_ROW
 from ebbwatch.schema import FEATURES, SEED
 from ebbwatch.sources.workspace import cached, materialize
 
@@ -24,7 +25,7 @@ from ebbwatch.sources.workspace import cached, materialize
 # sample representative; a heavier example is split into several, and no weight is lost.
 MAX_EXAMPLE_WEIGHT = 32
 
-_MAX_BLOCK_WEIGHT = 1 << 16
+_MAX_BLOCK_WEIGHT = 65_536
 _MIN_EXAMPLES_PER_TASK = 25_000
 _MAX_EXAMPLES_PER_TASK = 1_000_000
 
@@ -33,75 +34,87 @@ _MAX_EXAMPLES_PER_TASK = 1_000_000
 class Examples:
     """Rows of `label`, a `features` vector of `width` values and `weight`, standing for `n_rows`.
 
-    With folds, `held_<k>` is the part of each weight that lies in fold k.
+    With folds, the column `held_<k>` is the part of each weight that lies in fold k.
     """
 
     rows: DataFrame
     n_rows: int
     width: int
-    folds: int = 0
+    fold_sizes: tuple[int, ...] = ()
 
     def inside(self, fold: int) -> "Examples":
         """The examples of one fold."""
-        return self._reweighted(f"held_{fold}")
+        return self._reweighted(f"held_{fold}", self.fold_sizes[fold])
 
     def outside(self, fold: int) -> "Examples":
         """The examples of all other folds."""
-        return self._reweighted(f"weight - held_{fold}")
+        return self._reweighted(f"weight - held_{fold}", self.n_rows - self.fold_sizes[fold])
 
     def one_by_one(self) -> DataFrame:
         """The rows with weight 1 each, for a classifier that must draw rows individually."""
-        return _split_weights(self.rows, 1, ["weight"])
+        merged = self.rows.groupBy("label", "features").agg(F.sum("weight").alias("weight"))
+        return _lay_out(merged, ["weight"], max_weight=1, n_examples=self.n_rows)
 
-    def _reweighted(self, weight: str) -> "Examples":
+    def _reweighted(self, weight: str, n_rows: int) -> "Examples":
         rows = self.rows.selectExpr("label", "features", f"{weight} AS weight").where("weight > 0")
-        return Examples(rows, rows.agg(total("weight")).first()[0], self.width)
+        return Examples(rows, n_rows, self.width)
 
 
-@contextmanager
-def event_examples(rows: DataFrame, folds: int = 0, seed: int = SEED) -> Iterator[Examples]:
+def event_examples(
+    rows: DataFrame, folds: int = 0, fold_keys: Sequence[str] = BY_ROW, seed: int = SEED
+) -> AbstractContextManager[Examples]:
     """Merge model rows into unit-length examples, cached while the context lasts.
 
-    Folds are drawn per row before merging, so they are those of a plain cross-validation.
+    Folds are drawn by `fold_keys` before merging, so they are those of a plain cross-validation.
     """
-    fold = F.floor(uniform_draw(seed, "event_id", "replica") * folds)
     held = (F.expr(f"count_if(fold = {k}) AS held_{k}") for k in range(folds))
     merged = (
-        rows.withColumn("fold", fold)
+        rows.withColumn("fold", F.floor(uniform_draw(seed, *fold_keys) * folds))
         .groupBy("label", *FEATURES)
         .agg(F.count("*").alias("weight"), *held)
     )
-    with cached_examples(add_vectors(merged), len(FEATURES), folds) as examples:
-        yield examples
+    return cached_examples(add_vectors(merged), len(FEATURES), folds)
 
 
 @contextmanager
 def cached_examples(weighted: DataFrame, width: int, folds: int = 0) -> Iterator[Examples]:
-    """Lay out rows of `label`, a `features` array and `weight` for training, and cache them.
+    """Turn rows of `label`, a `features` array and `weight` into examples, and cache them."""
+    weights = ["weight", *(f"held_{k}" for k in range(folds))]
+    stored = materialize(
+        weighted.select(
+            F.col("label").cast("double"), array_to_vector("features").alias("features"), *weights
+        )
+    )
+    n_examples, n_rows, *fold_sizes = stored.agg(
+        total(F.ceil(F.col("weight") / MAX_EXAMPLE_WEIGHT)), *map(total, weights)
+    ).first()
+    with cached(_lay_out(stored, weights, MAX_EXAMPLE_WEIGHT, n_examples)) as rows:
+        yield Examples(rows, n_rows, width, tuple(fold_sizes))
+
+
+def _lay_out(
+    rows: DataFrame, weights: Sequence[str], max_weight: int, n_examples: int
+) -> DataFrame:
+    """Split rows down to `max_weight`, the very heavy ones across tasks.
 
     Rows are dealt to tasks by content and sorted, so a seeded fit sees them in the same order on
     every run, also after a lost executor.
     """
-    weights = ["weight", *(f"held_{k}" for k in range(folds))]
-    stored = materialize(weighted.selectExpr("double(label) AS label", "features", *weights))
-    n_examples, n_rows = stored.agg(
-        total(F.ceil(F.col("weight") / MAX_EXAMPLE_WEIGHT)), total("weight")
-    ).first()
     n_tasks = settings.task_count(
-        stored.sparkSession, n_examples, _MIN_EXAMPLES_PER_TASK, _MAX_EXAMPLES_PER_TASK
+        rows.sparkSession, n_examples, _MIN_EXAMPLES_PER_TASK, _MAX_EXAMPLES_PER_TASK
     )
     blocks = (
-        _split_weights(stored, _MAX_BLOCK_WEIGHT, weights)
-        .repartition(n_tasks, "features", "piece")
-        .sortWithinPartitions(F.xxhash64("features"), "label", "piece", *weights)
-        .withColumn("features", array_to_vector("features"))
+        _split_weights(rows, _MAX_BLOCK_WEIGHT, weights)
+        .withColumn("content", F.xxhash64("features", "label", "piece"))
+        .repartition(n_tasks, "content")
+        .sortWithinPartitions("content", *weights)
     )
-    with cached(_split_weights(blocks, MAX_EXAMPLE_WEIGHT, weights).drop("piece")) as rows:
-        yield Examples(rows, n_rows, width, folds)
+    return _split_weights(blocks, max_weight, weights).select(*rows.columns)
 
 
 def _split_weights(rows: DataFrame, limit: int, weights: Sequence[str]) -> DataFrame:
     """Cut each row into numbered pieces of weight `limit` at most, which add up to the row."""
     n_pieces = f"((weight + {limit - 1}) div {limit})"
+    shares = {name: F.expr(f"({name} + piece) div {n_pieces}") for name in weights}
     pieces = rows.withColumn("piece", F.expr(f"explode(sequence(0L, {n_pieces} - 1))"))
-    return pieces.withColumns({name: F.expr(f"({name} + piece) div {n_pieces}") for name in weights})
+    return pieces.withColumns(shares)

@@ -1,11 +1,13 @@
 """Grouping users of similar engagement with k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.concurrency import map_concurrently
+from ebbwatch.concurrency import run_together
 from ebbwatch.operators.statistics import add_log_scores
 from ebbwatch.schema import SEED, USER_FEATURES
 from ebbwatch.sources.tables import small_table
@@ -61,5 +63,5 @@ def _best_clustering(points: DataFrame, k: int, restarts: int, seed: int) -> KMe
     kmeans = KMeans(k=k, initSteps=k + 1, maxIter=100, tol=0.01, predictionCol="cluster")
     runs = [kmeans.copy({kmeans.seed: seed + run}) for run in range(restarts)]
     with cached(points.sortWithinPartitions("user_id").select("features")) as vectors:
-        models = map_concurrently(points.sparkSession, lambda run: run.fit(vectors), runs)
+        models = run_together(points.sparkSession, [partial(run.fit, vectors) for run in runs])
     return min(models, key=lambda model: model.summary.trainingCost)

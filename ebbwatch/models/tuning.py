@@ -6,13 +6,14 @@ weight among them, and it works through the folds one after another.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 from statistics import fmean
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame
 
-from ebbwatch.concurrency import map_concurrently
+from ebbwatch.concurrency import run_together
 from ebbwatch.models.classifiers import fit, score
 from ebbwatch.models.examples import Examples
 from ebbwatch.operators.evaluation import confusion_counts, metrics
@@ -40,20 +41,21 @@ def tune_boosted_trees(
     seed: int = SEED,
 ) -> Tuning:
     """Score each candidate on each fold of `examples` and refit the best; ties go to the first."""
-    if examples.folds < 2:
+    folds = len(examples.fold_sizes)
+    if folds < 2:
         raise ValueError("cross-validation needs examples with at least two folds")
     spark = examples.rows.sparkSession
     candidates = [
         GBTClassifier(seed=seed, **dict(zip(grid, values))) for values in product(*grid.values())
     ]
 
-    def validate(trial: tuple[GBTClassifier, int]) -> float:
-        candidate, fold = trial
+    def validate(candidate: GBTClassifier, fold: int) -> float:
         scored = score(fit(candidate, examples.outside(fold)), examples.inside(fold).rows)
         return confusion_counts(scored, [], "weight").select(*metrics(metric)).first()[0]
 
-    scores = map_concurrently(spark, validate, product(candidates, range(examples.folds)))
-    means = [fmean(scores[at : at + examples.folds]) for at in range(0, len(scores), examples.folds)]
+    trials = [partial(validate, *trial) for trial in product(candidates, range(folds))]
+    scores = run_together(spark, trials)
+    means = [fmean(scores[first : first + folds]) for first in range(0, len(scores), folds)]
     winner = candidates[means.index(max(means))]
     report = small_table(
         spark,
@@ -64,7 +66,7 @@ def tune_boosted_trees(
                 candidate.getMaxIter(),
                 candidate.getStepSize(),
                 seed,
-                examples.folds,
+                folds,
                 examples.n_rows,
                 mean,
                 candidate is winner,

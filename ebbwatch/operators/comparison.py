@@ -55,8 +55,11 @@ def churned_vs_stayed(users: DataFrame) -> DataFrame:
 
 
 def _churn_rates(rows: DataFrame, *keys: str) -> DataFrame:
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("n_users"), F.sum("label").alias("n_churned"))
-    return counts.selectExpr("*", "n_churned / n_users AS churn_rate")
+    return rows.groupBy(*keys).agg(
+        F.count("*").alias("n_users"),
+        F.sum("label").alias("n_churned"),
+        F.avg("label").alias("churn_rate"),
+    )
 
 
 def churn_rate_by_segment(users: DataFrame) -> DataFrame:

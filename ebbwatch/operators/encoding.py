@@ -1,11 +1,13 @@
 """Turning events into numbers: category dictionaries, model rows and unit-length vectors."""
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.concurrency import run_together
 from ebbwatch.functions import times
 from ebbwatch.functions.devices import device_columns
 from ebbwatch.operators.engagement import attach_user_features, engagement_features
@@ -76,7 +78,8 @@ def dictionary_entries(counted: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def event_dictionary_entries(events: DataFrame, balance: ClassBalance) -> DataFrame:
     """The entries for gender, tier, system and browser, counted over the oversampled events."""
-    combined = events.groupBy("gender", "level", "user_agent").agg(F.sum(balance.weight()).alias("n"))
+    n_oversampled = F.sum(balance.weight()).alias("n")
+    combined = events.groupBy("gender", "level", "user_agent").agg(n_oversampled)
     return dictionary_entries(combined.withColumns(device_columns()), CATEGORY_FIELDS)
 
 
@@ -100,11 +103,18 @@ class FeatureEncoder:
     users: Lookup
 
     @classmethod
-    def fit(cls, events: DataFrame, balance: ClassBalance) -> "FeatureEncoder":
-        """Fit the dictionaries and compute every user's features, over the oversampled events."""
-        entries = materialize(event_dictionary_entries(events, balance))
-        users = Lookup.compute(engagement_features(events, balance))
-        return cls(Dictionaries.measure(entries), users)
+    def fit(
+        cls, events: DataFrame, balance: ClassBalance, plays_only: bool = False
+    ) -> "FeatureEncoder":
+        """Fit the dictionaries and compute `engagement_features`, over the oversampled events."""
+
+        def fit_dictionaries() -> Dictionaries:
+            return Dictionaries.measure(materialize(event_dictionary_entries(events, balance)))
+
+        def compute_users() -> Lookup:
+            return Lookup.compute(engagement_features(events, balance, plays_only))
+
+        return cls(*run_together(events.sparkSession, [fit_dictionaries, compute_users]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":
@@ -121,9 +131,9 @@ class FeatureEncoder:
 
     def transform(self, events: DataFrame, engaged_only: bool = True) -> DataFrame:
         """Add `label` and the 15 features. See `attach_user_features` for `engaged_only`."""
-        encoded = encode_events(events, self.dictionaries)
-        featured = attach_user_features(encoded, self.users, engaged_only)
-        return featured.withColumn("label", F.col("churn").cast("double"))
+        featured = attach_user_features(events, self.users, engaged_only)
+        encoded = encode_events(featured, self.dictionaries)
+        return encoded.withColumn("label", F.col("churn").cast("double"))
 
 
 @dataclass(frozen=True)
@@ -135,10 +145,12 @@ class ModelInput:
     events: DataFrame
 
     @classmethod
-    def build(cls, events: DataFrame, engaged_only: bool = True) -> "ModelInput":
+    def build(
+        cls, events: DataFrame, engaged_only: bool = True, plays_only: bool = False
+    ) -> "ModelInput":
         """Measure the imbalance, fit the encoder on all events, and encode the users' events."""
         balance = ClassBalance.measure(events)
-        encoder = FeatureEncoder.fit(events, balance)
+        encoder = FeatureEncoder.fit(events, balance, plays_only)
         encoded = encoder.transform(events, engaged_only)
         columns = ("event_id", "user_id", "churn", "label", *FEATURES)
         return cls(balance, encoder, encoded.select(*columns))
@@ -163,9 +175,9 @@ def add_vectors(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
     """
     values = [f"double({name})" for name in features]
     length = f"sqrt({' + '.join(f'{value} * {value}' for value in values)})"
-    scaled = (f"{value} / if(_length = 0, 1, _length)" for value in values)
+    scaled = (f"{value} / _length" for value in values)
     return (
-        rows.selectExpr("*", f"{length} AS _length")
+        rows.selectExpr("*", f"greatest({length}, {sys.float_info.min}) AS _length")
         .selectExpr(
             "*",
             f"array({', '.join(values)}) AS vector_features",

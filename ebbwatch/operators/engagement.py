@@ -44,15 +44,16 @@ def songs_per_session() -> Column:
     return F.try_divide("num_songs", "song_sessions").alias("songs_persession")
 
 
-def engagement_features(events: DataFrame, balance: ClassBalance | None) -> DataFrame:
+def engagement_features(
+    events: DataFrame, balance: ClassBalance, plays_only: bool = False
+) -> DataFrame:
     """The nine engagement features of every user.
 
-    Given a `balance`, `num_songs` is the event model's measure of volume: all of the user's
-    oversampled rows, on any page. That lets churn show through in a feature. With None it counts
-    plays only.
+    `num_songs` is the event model's measure of volume: all of the user's oversampled rows, on any
+    page. That lets churn show through in a feature; with `plays_only` it counts just the plays.
     """
     users = user_counts(session_counts(events)).select("*", songs_per_session())
-    if balance is not None:
+    if not plays_only:
         replicas = F.col("n_churn_events") * (balance.ratio - 1)
         users = users.withColumn("num_songs", F.col("n_events") + replicas)
     return users.select("user_id", *USER_FEATURES)
@@ -80,16 +81,20 @@ def cohort_attrition(events: DataFrame) -> DataFrame:
     first_missing = " ".join(
         f"WHEN {action} = 0 THEN {step}" for step, action in enumerate(REQUIRED_ACTIONS)
     )
-    reached = users.selectExpr("n", "churn", f"CASE {first_missing} ELSE {len(pages) - 1} END AS at")
+    last_step = f"CASE {first_missing} ELSE {len(REQUIRED_ACTIONS)} END AS last_step"
     steps = (
         f"""struct({step} AS step, '{page}' AS required_page,
-                   count_if(at >= {step}) AS n_users,
-                   count_if(at >= {step} AND churn = 1) AS n_churners,
-                   ifnull(sum(n) FILTER (WHERE at >= {step}), 0) AS n_events,
-                   count_if(at = {step - 1}) AS users_lost)"""
+                   count_if(last_step >= {step}) AS n_users,
+                   count_if(last_step >= {step} AND churn = 1) AS n_churners,
+                   ifnull(sum(n) FILTER (WHERE last_step >= {step}), 0) AS n_events,
+                   count_if(last_step = {step - 1}) AS users_lost)"""
         for step, page in enumerate(pages)
     )
-    return reached.selectExpr(f"array({', '.join(steps)}) AS steps").selectExpr("inline(steps)")
+    return (
+        users.selectExpr("n", "churn", last_step)
+        .selectExpr(f"array({', '.join(steps)}) AS steps")
+        .selectExpr("inline(steps)")
+    )
 
 
 def attach_user_features(events: DataFrame, users: Lookup, engaged_only: bool = True) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numbers import sums
+from ebbwatch.functions.numbers import sums, total
 from ebbwatch.operators.ordering import running_totals
 from ebbwatch.sources.workspace import materialize
 
@@ -58,33 +58,36 @@ def with_metrics(counts: DataFrame) -> DataFrame:
 def confusion_counts(scored: DataFrame, by: Sequence[str] = BY_RUN, weight: str = "1") -> DataFrame:
     """`tn`, `tp`, `fn` and `fp` over the rows whose label and prediction are both 0 or 1."""
     cells = (
-        F.expr(f"ifnull(sum(if(label = {label} AND prediction = {said}, {weight}, 0)), 0) AS {name}")
+        total(F.expr(f"if(label = {label} AND prediction = {said}, {weight}, 0)")).alias(name)
         for name, (label, said) in _OUTCOMES.items()
     )
-    return scored.where("label IN (0, 1) AND prediction IN (0, 1)").groupBy(*by).agg(*cells)
+    return scored.groupBy(*by).agg(*cells)
 
 
 def confusion_matrix(scored: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
-    """The confusion counts, with precision and recall for churn."""
-    return confusion_counts(scored, by).select("*", *metrics("precision", "recall"))
+    """The confusion counts of each run that has any, with precision and recall for churn."""
+    counts = confusion_counts(scored, by).where("tn + tp + fn + fp > 0")
+    return counts.select("*", *metrics("precision", "recall"))
 
 
 def classification_metrics(scored: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
     """F1, precision and recall averaged over both classes by their true share, and accuracy."""
-    return confusion_counts(scored, by).select(*by, *metrics("n", *WEIGHTED_METRICS))
+    return confusion_matrix(scored, by).select(*by, *metrics("n", *WEIGHTED_METRICS))
 
 
 def top_predictions(scored: DataFrame, k: int = 25, by: Sequence[str] = BY_RUN) -> DataFrame:
     """Each run's `k` rows with the lowest raw score for staying: the likeliest to churn.
 
-    Spark applies a rank limit of up to 1,000 within each task, before the shuffle.
+    Rows without both raw scores are left out. Spark applies a rank limit of up to 1,000 within
+    each task, before the shuffle.
     """
-    order = Window.partitionBy(*by).orderBy("raw_0", "raw_1", "event_id")
+    # They are ranked last and dropped afterwards; a filter first would run a live model twice.
+    unscored = F.expr("raw_0 IS NULL OR raw_1 IS NULL OR isnan(raw_0) OR isnan(raw_1)")
+    order = Window.partitionBy(*by).orderBy(unscored, "raw_0", "raw_1", "event_id")
     return (
         scored.withColumns({f"raw_{i}": F.get("raw_prediction", i) for i in (0, 1)})
-        .dropna(subset=["raw_0", "raw_1"])
         .withColumn("position", F.row_number().over(order))
-        .where(F.col("position") <= k)
+        .where((F.col("position") <= k) & ~unscored)
         .select(*by, "position", "event_id", "raw_0", "raw_1", "prediction")
     )
 
@@ -161,7 +164,8 @@ def lift_by_decile(scored: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
             "positive_running + negative_running - positive - negative AS n_riskier",
             "positive_total + negative_total AS n_total",
         )
-        .groupBy(*by, "positive_total", "n_total", F.expr("int(10 * n_riskier div n_total) + 1 AS decile"))
+        .selectExpr("*", "int(10 * n_riskier div n_total) + 1 AS decile")
+        .groupBy(*by, "positive_total", "n_total", "decile")
         .agg(
             *sums("n"),
             F.sum("positive").alias("n_churn"),

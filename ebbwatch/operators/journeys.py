@@ -87,10 +87,11 @@ def churn_funnel(
         for name, (opening, closing) in funnels.items()
         for page in (opening, closing)
     ]
+    step_table = small_table(spark, steps, "funnel string, page string, opens boolean")
     hits = (
         on_timeline(on_pages(events, *(page for _, page, _ in steps)))
         .where("session_id IS NOT NULL")
-        .join(F.broadcast(small_table(spark, steps, "funnel string, page string, opens boolean")), "page")
+        .join(F.broadcast(step_table), "page")
     )
     session = ["funnel", "user_id", "session_id"]
     openings = hits.where("opens").groupBy(*session).agg(F.min("ts").alias("opened_ts"))
@@ -172,7 +173,9 @@ def counts_before(
             struct(ts div {window_ms} + 1 AS slot, {next_slot} AS at, 1 AS step),
             struct(ts div {window_ms} + 1 AS slot, ts + {window_ms} + 1 AS at, -1 AS step)))""",
     )
-    probes = anchors.selectExpr("user_id", f"ts div {window_ms} AS slot", "ts AS at", "true AS probe")
+    probes = anchors.selectExpr(
+        "user_id", f"ts div {window_ms} AS slot", "ts AS at", "true AS probe"
+    )
     merged = (
         steps.unionByName(probes, allowMissingColumns=True)
         .groupBy("user_id", "slot", "at")

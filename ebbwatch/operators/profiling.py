@@ -73,8 +73,9 @@ def activity_profile(log: DataFrame) -> DataFrame:
 def device_distribution(events: DataFrame, balance: ClassBalance) -> DataFrame:
     """Oversampled events per browser, before and after filling gaps, and per system."""
     agents = events.groupBy("user_agent").agg(F.sum(balance.weight()).alias("n"))
-    counts = value_counts(agents, {"browser_raw": devices.raw_browser(), **devices.device_columns()})
-    ranked = number_rows(materialize(counts), ["section"], most_frequent_first())
+    sections = {"browser_raw": devices.raw_browser(), **devices.device_columns()}
+    counts = materialize(value_counts(agents, sections))
+    ranked = number_rows(counts, ["section"], most_frequent_first())
     return ranked.select("section", "position", "value", "n")
 
 

@@ -1,42 +1,37 @@
 """Checks on stored events and on delivered files."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import times
 from ebbwatch.functions.events import user_key
 from ebbwatch.functions.numbers import sums, total
-from ebbwatch.operators.ordering import number_rows
+from ebbwatch.operators.ordering import number_rows, running_totals
 from ebbwatch.schema import EVENT_COLUMNS
-from ebbwatch.sources.json_lines import is_blank, parse_untyped
+from ebbwatch.sources.json_lines import is_blank, parse_keys, parse_kinds
 from ebbwatch.sources.workspace import materialize
 
 WHOLE_DELIVERY = "(all)"
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-
 
 def add_verdict(log: DataFrame) -> DataFrame:
     """Add `verdict`: the first fault that an event has, or `ok`.
 
     The faults are `no_user`, `bad_user`, `no_session`, `bad_time` and `repeat`: an event with a
-    smaller id is equal in all twelve columns. Copies collapse in a partial aggregate and rejoin
-    by their unique id, so even a huge group of copies never meets in one task.
+    smaller id is equal in all twelve columns.
     """
-    fault = (
+    verdict = (
         F.when(F.col("user_id").isNull() | ~F.col("user_id").rlike(r"\S"), "no_user")
         .when(user_key().isNull(), "bad_user")
         .when(F.col("session_id").isNull(), "no_session")
         .when(~times.is_valid_time(), "bad_time")
+        .when(F.col("copies_running") > 1, "repeat")
+        .otherwise("ok")
     )
-    originals = (
-        log.groupBy(*EVENT_COLUMNS)
-        .agg(F.min("event_id").alias("event_id"))
-        .select("event_id", F.lit("ok").alias("verdict"))
-    )
-    return log.join(originals, "event_id", "left").withColumn(
-        "verdict", F.coalesce(fault, "verdict", F.lit("repeat"))
-    )
+    # With the time first, sorting rarely has to compare any other column.
+    content = ["ts", *(name for name in EVENT_COLUMNS if name != "ts")]
+    counted = running_totals(log.withColumn("copies", F.lit(1)), content, ["event_id"], ["copies"])
+    return counted.select(*log.columns, verdict.alias("verdict"))
 
 
 def missing_values(log: DataFrame) -> DataFrame:
@@ -74,12 +69,12 @@ def delivery_shape(lines: DataFrame) -> DataFrame:
     counts = ("n_lines", "n_rows", "n_unreadable")
     # Lines share a handful of key layouts, so keys are unpacked per layout rather than per line.
     layouts = materialize(
-        parse_untyped(lines)
-        .groupBy("file_name", F.map_keys("record").alias("keys"))
+        parse_keys(lines)
+        .groupBy("file_name", "keys")
         .agg(
             F.count("*").alias("n_lines"),
             F.count_if(~is_blank()).alias("n_rows"),
-            F.count_if(~is_blank() & F.col("record").isNull()).alias("n_unreadable"),
+            F.count_if(~is_blank() & F.col("keys").isNull()).alias("n_unreadable"),
         )
     )
     keys = layouts.select("file_name", *counts, F.posexplode_outer("keys").alias("place", "key"))
@@ -97,22 +92,13 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 
     Integers mixed with other numbers are `double`; any other mixture, or no value, is `string`.
     """
-    # Once parsed, "12" and 12 look alike, so every string is first given a leading mark.
-    marked = lines.withColumn("line_text", F.regexp_replace("line_text", _JSON_STRING, '"s$1"'))
-    layouts = (
-        parse_untyped(marked)
-        .groupBy(
-            F.map_keys("record").alias("keys"),
-            F.transform(F.map_values("record"), _json_kind).alias("kinds"),
-        )
-        .agg(F.count("*").alias("n_values"))
-    )
+    layouts = parse_kinds(lines).groupBy("keys", "kinds").agg(F.count("*").alias("n_values"))
     # Of a key that a line repeats, the last value counts.
-    is_last = F.expr("array_position(reverse(keys), key) = size(keys) - place")
+    is_last = F.expr("array_position(reverse(keys), field) = size(keys) - place")
     per_kind = (
-        layouts.select("*", F.posexplode("keys").alias("place", "key"))
+        layouts.select("*", F.posexplode("keys").alias("place", "field"))
         .where(is_last)
-        .groupBy(F.expr("substring(key, 2) AS field"), F.expr("kinds[place] AS kind"))
+        .groupBy("field", F.expr("kinds[place] AS kind"))
         .agg(*sums("n_values"))
     )
     data_type = (
@@ -127,15 +113,3 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     )
     ranked = number_rows(materialize(fields), ["scope"], ["field"])
     return ranked.select("field", "position", "data_type", "n_values")
-
-
-def _json_kind(marked: Column) -> Column:
-    """The kind of a JSON value from its text, in which strings are marked; null for null."""
-    return (
-        F.when(marked.startswith("s"), "string")
-        .when(marked.startswith("{"), "struct")
-        .when(marked.startswith("["), "array")
-        .when(marked.isin("true", "false"), "boolean")
-        .when(~marked.contains(".") & marked.try_cast("bigint").isNotNull(), "bigint")
-        .when(marked.isNotNull(), "double")
-    )

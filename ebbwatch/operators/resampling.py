@@ -13,6 +13,10 @@ from ebbwatch.schema import SEED
 
 TRAIN_TEST = {"train": 80, "test": 20}
 
+# What a split can be drawn by: each oversampled row, or each user.
+BY_ROW = ("event_id", "replica")
+BY_USER = ("user_id",)
+
 _REPLICAS_PER_BLOCK = 65_536
 _MIN_REPLICAS_PER_TASK = 50_000
 _MAX_REPLICAS_PER_TASK = 10_000_000
@@ -99,17 +103,20 @@ def sample_rows(
 
 def assign_parts(
     rows: DataFrame,
-    keys: Sequence[str] = ("event_id", "replica"),
+    keys: Sequence[str] = BY_ROW,
     percents: Mapping[str, int] = TRAIN_TEST,
     seed: int = SEED,
 ) -> DataFrame:
     """Add `part`, drawn per distinct value of `keys` with the given chances.
 
     The default draws every oversampled row on its own, so copies of one event land on both
-    sides and test scores flatter the model. `keys=["user_id"]` keeps each user on one side.
+    sides and test scores flatter the model. `BY_USER` keeps each user on one side.
     """
     if sum(percents.values()) != 100:
         raise ValueError(f"the parts must add up to 100 percent: {dict(percents)}")
-    bounds = zip(percents, accumulate(percents.values()), strict=True)
-    part = F.coalesce(*(F.when(F.col("_draw") < bound, name) for name, bound in bounds))
-    return rows.withColumn("_draw", percent_draw(seed, *keys)).withColumn("part", part).drop("_draw")
+    *earlier, (last, _) = zip(percents, accumulate(percents.values()))
+    part = F.lit(last)
+    for name, bound in reversed(earlier):
+        part = F.when(F.col("_draw") < bound, name).otherwise(part)
+    drawn = rows.withColumn("_draw", percent_draw(seed, *keys))
+    return drawn.withColumn("part", part).drop("_draw")

@@ -50,7 +50,7 @@ def daily_activity(events: DataFrame) -> DataFrame:
 def weekly_user_engagement(events: DataFrame, baseline_weeks: int = 4) -> DataFrame:
     """Each user's weeks from first to last, silent ones included, with plays against before."""
     by_week = Window.partitionBy("user_id").orderBy("week")
-    active = (
+    repeated_over_gaps = (
         on_timeline(events)
         .withColumn("weekday", times.day_of_week())
         .groupBy("user_id", times.week_number().alias("week"))
@@ -60,9 +60,10 @@ def weekly_user_engagement(events: DataFrame, baseline_weeks: int = 4) -> DataFr
             F.max("churn").alias("churn"),
         )
         .withColumn("silent_weeks", F.lead("week").over(by_week) - F.col("week") - 1)
+        .selectExpr("*", "explode(sequence(0, ifnull(silent_weeks, 0))) AS later")
     )
     counts = ("active_days", *_WEEKLY_PAGES)
-    filled = active.selectExpr("*", "explode(sequence(0, ifnull(silent_weeks, 0))) AS later").selectExpr(
+    filled = repeated_over_gaps.selectExpr(
         "user_id",
         "week + later AS week",
         *(f"if(later = 0, {name}, 0) AS {name}" for name in (*counts, "churn")),
@@ -100,7 +101,8 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     grid = (
         observed.where("week = cohort")
         .withColumn("last_week", observed.agg(F.max("week")).scalar())
-        .selectExpr("cohort", "active_users AS cohort_size", "explode(sequence(cohort, last_week)) AS week")
+        .withColumn("week", F.explode(F.sequence("cohort", "last_week")))
+        .selectExpr("cohort", "week", "active_users AS cohort_size")
     )
     so_far = Window.partitionBy("cohort").orderBy("week")
     return (
@@ -131,13 +133,14 @@ def survival_curve(events: DataFrame) -> DataFrame:
             (F.coalesce(churn_ts, F.max("ts")) - F.min("ts")).alias("tenure_ms"),
             F.max("churn").alias("churn"),
         )
+        .selectExpr("*", f"int(tenure_ms div {times.DAY_MS}) AS tenure_day")
     )
-    days = users.groupBy("first_level", F.expr(f"int(tenure_ms div {times.DAY_MS}) AS tenure_day")).agg(
+    days = users.groupBy("first_level", "tenure_day").agg(
         F.expr("count_if(churn = 1) AS n_churned"), F.expr("count_if(churn = 0) AS n_censored")
     )
     tier = Window.partitionBy("first_level")
     at_risk = F.sum(F.expr("n_churned + n_censored")).over(tier.orderBy(F.desc("tenure_day")))
     survival = F.product(F.expr("1 - n_churned / at_risk")).over(tier.orderBy("tenure_day"))
-    return days.withColumn("at_risk", at_risk).select(
-        "first_level", "tenure_day", "at_risk", "n_churned", "n_censored", survival.alias("survival")
-    )
+    return days.select(
+        "first_level", "tenure_day", at_risk.alias("at_risk"), "n_churned", "n_censored"
+    ).withColumn("survival", survival)

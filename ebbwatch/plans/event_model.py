@@ -5,6 +5,7 @@ split, and user features cover the time after the churn too. To predict which us
 use `plans.user_risk`.
 """
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.concurrency import map_concurrently
+from ebbwatch.concurrency import run_together
 from ebbwatch.models import classifiers, inspection
 from ebbwatch.models.examples import Examples, event_examples
 from ebbwatch.models.scorer import ChurnScorer
@@ -21,7 +22,7 @@ from ebbwatch.operators import evaluation
 from ebbwatch.operators.cleaning import distinct_deliveries, prepare_events
 from ebbwatch.operators.encoding import ModelInput, add_vectors
 from ebbwatch.operators.profiling import describe_schema
-from ebbwatch.operators.resampling import assign_parts, resample_summary
+from ebbwatch.operators.resampling import BY_ROW, BY_USER, assign_parts, resample_summary
 from ebbwatch.plans.ingest import load_json_events
 from ebbwatch.plans.report import JobResult, collect_report
 from ebbwatch.schema import EVENT_COLUMNS, FEATURES
@@ -34,13 +35,23 @@ class Experiment:
 
     source: ModelInput
     rows: DataFrame
+    split_keys: Sequence[str]
 
     @classmethod
-    def prepare(cls, events: DataFrame, by_user: bool = False) -> "Experiment":
-        """Encode the events once and split them 80:20, row by row or user by user."""
+    def prepare(cls, events: DataFrame) -> "Experiment":
+        """Oversample, then split 80:20 row by row."""
         source = ModelInput.build(events).stored()
-        keys = ("user_id",) if by_user else ("event_id", "replica")
-        return cls(source, assign_parts(source.rows(), keys))
+        return cls(source, assign_parts(source.rows(), BY_ROW), BY_ROW)
+
+    @classmethod
+    def prepare_by_user(cls, events: DataFrame) -> "Experiment":
+        """A stricter trial: every user takes part, and lies in one part and one fold.
+
+        Only train is oversampled, and the copies do not show in any user feature.
+        """
+        source = ModelInput.build(events, engaged_only=False, plays_only=True).stored()
+        rows = assign_parts(source.rows(), BY_USER).where("part = 'train' OR replica = 0")
+        return cls(source, rows, BY_USER)
 
     def part(self, name: str) -> DataFrame:
         """The rows of `train` or `test`."""
@@ -48,7 +59,7 @@ class Experiment:
 
     def examples(self, part: str = "train", folds: int = 0) -> AbstractContextManager[Examples]:
         """One part as cached training examples."""
-        return event_examples(self.part(part), folds)
+        return event_examples(self.part(part), folds, self.split_keys)
 
     def fit_baseline(self, name: str) -> Model:
         """Fit one of `classifiers.BASELINES` on train."""
@@ -100,8 +111,8 @@ def study_models(spark: SparkSession, source: str) -> JobResult:
     """Compare the four baselines and the tuned trees on one split of the JSON log at `source`."""
     experiment = Experiment.prepare(load_json_events(spark, source))
     with experiment.examples(folds=FOLDS) as train:
-        baselines, tuning = map_concurrently(
-            spark, lambda step: step(train), (classifiers.fit_baselines, tune_boosted_trees)
+        baselines, tuning = run_together(
+            spark, [lambda: classifiers.fit_baselines(train), lambda: tune_boosted_trees(train)]
         )
     scored = experiment.score_test(tuning.model)
     report = collect_report(
@@ -113,6 +124,12 @@ def study_models(spark: SparkSession, source: str) -> JobResult:
     return JobResult(comparison, report)
 
 
+def compare_baselines(experiment: Experiment) -> DataFrame:
+    """Fit the four baselines on train and compare them on test."""
+    with experiment.examples() as train:
+        return compare_on_test(experiment, classifiers.fit_baselines(train))
+
+
 def compare_on_test(experiment: Experiment, models: dict[str, Model]) -> DataFrame:
     """One row per model: the size of the data, and the model's counts and metrics on test."""
     n_rows, n_churn_rows = (

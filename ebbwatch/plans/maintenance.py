@@ -10,10 +10,10 @@ from ebbwatch.operators.cleaning import distinct_deliveries, prepare_events
 from ebbwatch.operators.engagement import session_counts, songs_per_session, user_counts
 from ebbwatch.schema import ACTIONS, EVENT_COLUMNS
 from ebbwatch.sources.stored_table import StoredTable
-from ebbwatch.sources.workspace import spill
+from ebbwatch.sources.workspace import materialize, spill
 
 _COUNTS = ("n_events", "n_churn_events", *ACTIONS)
-_SESSION = ["user_id", "session_id"]
+_USER_COUNTS = (*_COUNTS, "song_sessions")
 
 
 def store_log(log: DataFrame, table_path: str) -> StoredTable:
@@ -101,44 +101,43 @@ class UserFeatureStore:
             return
         arrivals = distinct_deliveries(feed.where(F.col("day").isin(missing)))
         replaced = log.join(arrivals.select("event_id", "day"), "event_id")
-        added, removed = (
-            session_counts(prepare_events(rows, keep=["day"]), "day") for rows in (arrivals, replaced)
-        )
+        added = session_counts(prepare_events(arrivals, keep=["day"]), "day")
+        removed = session_counts(prepare_events(replaced, keep=["day"]), "day")
         entries = added.unionByName(removed.withColumns({c: -F.col(c) for c in _COUNTS}))
         self.ledger.append(entries, days=_as_text([*entered, *missing]))
 
-    def _totals_after_each(self, days: list[date]) -> DataFrame:
-        """Each touched user's row as it stands after each of the days.
+    def _changes_on(self, days: list[date]) -> DataFrame:
+        """What each of the days adds to each user's counts, `song_sessions` included.
 
-        A null `day` stands for all that is already applied, so a window holds at most one row
-        per pending day and one more.
+        Here and below a null `day` stands for all that is already applied, so a window holds at
+        most one row per pending day and one more.
         """
-        ledger = self.ledger.read()
+        # The struct lets null sessions match in the join.
+        ledger = self.ledger.read().withColumn("session", F.struct("user_id", "session_id"))
         changes = ledger.where(F.col("day").isin(days))
         settled = ledger.where(F.col("day").isNull() | F.col("day").isin(self.applied_days))
-        opening = settled.join(changes.select("user_id").distinct(), "user_id", "left_semi")
-        plays = F.sum("num_songs").over(Window.partitionBy(*_SESSION).orderBy("day"))
-        user_changes = (
-            changes.unionByName(opening.select(*_SESSION, "num_songs"), allowMissingColumns=True)
-            .groupBy(*_SESSION, "day")
+        opening = settled.join(changes, "session", "left_semi").select("session", "num_songs")
+        plays = F.sum("num_songs").over(Window.partitionBy("session").orderBy("day"))
+        return (
+            changes.unionByName(opening, allowMissingColumns=True)
+            .groupBy("session", "day")
             .agg(*sums(*_COUNTS))
             .withColumn("plays", plays)
             .where("day IS NOT NULL")
             .selectExpr("*", "int(plays > 0) - int(plays - num_songs > 0) AS song_sessions")
-            .drop("session_id", "plays")
+            .groupBy("session.user_id", "day")
+            .agg(*sums(*_USER_COUNTS))
         )
-        current = self.users.read().join(changes.select("user_id").distinct(), "user_id", "left_semi")
-        totals = (*_COUNTS, "song_sessions")
+
+    def _totals_after_each(self, days: list[date]) -> DataFrame:
+        """Each touched user's row as it stands after each of the days."""
+        changes = materialize(self._changes_on(days))
+        current = self.users.read().join(changes, "user_id", "left_semi")
         so_far = Window.partitionBy("user_id").orderBy("day")
-        return spill(
-            user_changes.unionByName(current, allowMissingColumns=True)
-            .groupBy("user_id", "day")
-            .agg(*sums(*totals))
-            .withColumns({name: F.sum(name).over(so_far) for name in totals})
-            .where("day IS NOT NULL"),
-            "user-days",
-            partition_by=["day"],
+        totals = changes.unionByName(current, allowMissingColumns=True).withColumns(
+            {name: F.sum(name).over(so_far) for name in _USER_COUNTS}
         )
+        return spill(totals.where("day IS NOT NULL"), "user-days", partition_by=["day"])
 
 
 def _days(table: StoredTable) -> list[date]:

@@ -11,7 +11,7 @@ from ebbwatch.models import classifiers
 from ebbwatch.models.examples import cached_examples
 from ebbwatch.operators import evaluation
 from ebbwatch.operators.encoding import Dictionaries, dictionary_entries
-from ebbwatch.operators.resampling import ClassBalance, assign_parts
+from ebbwatch.operators.resampling import BY_USER, ClassBalance, assign_parts
 from ebbwatch.operators.users import USER_CATEGORIES, features_before_churn
 from ebbwatch.plans.report import JobResult, collect_report
 from ebbwatch.schema import ACTIONS, USER_FEATURES
@@ -26,7 +26,7 @@ INDICATORS_PER_CATEGORY = 4
 
 def predict_user_risk(events: DataFrame, table_path: str) -> JobResult:
     """Store each user's churn probability under the best of the four baseline classifiers."""
-    users = materialize(assign_parts(features_before_churn(events), ["user_id"], USER_PARTS))
+    users = materialize(assign_parts(features_before_churn(events), BY_USER, USER_PARTS))
     train = users.where("part = 'train'")
     entries = dictionary_entries(train.withColumn("n", F.lit(1)), USER_CATEGORIES)
     dictionaries = Dictionaries.measure(materialize(entries))

@@ -12,7 +12,7 @@ from ebbwatch.sources.workspace import scratch_folder
 
 def ingest_activity_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into a typed table of events, setting unreadable lines aside."""
-    source = json_lines.replay_delivery(read_line_archive(spark, data_dir))
+    source = ingest.replay_delivery(read_line_archive(spark, data_dir))
     return ingest.ingest_json(spark, source, scratch_folder(spark, "ingested")).rows
 
 
@@ -24,7 +24,7 @@ SELECT * EXCLUDE (event_id, file_name) REPLACE ({sql.USER_KEY} AS user_id) FROM
 
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that loading set aside, with their files, to send back to the collectors."""
-    source = json_lines.replay_delivery(read_line_archive(spark, data_dir))
+    source = ingest.replay_delivery(read_line_archive(spark, data_dir))
     sorted_out = ingest.sort_out_lines(json_lines.read_lines(spark, source))
     return ingest.quarantine(sorted_out).select("file_name", "bad_line")
 
@@ -38,7 +38,7 @@ WHERE regexp_matches(line_text, '[^\s\v]') AND line_id NOT IN (SELECT event_id F
 
 def infer_log_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the fields of the delivered files and their types, without a declared schema."""
-    source = json_lines.replay_delivery(read_line_archive(spark, data_dir))
+    source = ingest.replay_delivery(read_line_archive(spark, data_dir))
     return quality.infer_fields(json_lines.read_lines(spark, source))
 
 

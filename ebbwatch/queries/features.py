@@ -9,9 +9,9 @@ from ebbwatch.operators.resampling import ClassBalance
 from ebbwatch.operators.skew import Lookup
 from ebbwatch.operators.statistics import correlations
 from ebbwatch.plans.event_model import export_features
+from ebbwatch.plans.ingest import replay_delivery
 from ebbwatch.queries import shared_sql as sql
 from ebbwatch.schema import FEATURES, USER_FEATURES
-from ebbwatch.sources.json_lines import replay_delivery
 from ebbwatch.sources.tables import read_line_archive, read_log
 from ebbwatch.sources.workspace import scratch_folder
 

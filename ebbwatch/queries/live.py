@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.plans.event_model import train_scorer
-from ebbwatch.plans.ingest import accepted
+from ebbwatch.plans.ingest import accepted, replay_delivery
 from ebbwatch.queries import shared_sql as sql
 from ebbwatch.schema import EVENT_COLUMNS
 from ebbwatch.sources import json_lines
@@ -15,7 +15,7 @@ from ebbwatch.streaming.runtime import await_all
 
 def stream_ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load JSON files as they land, appending labelled events to a table divided by date."""
-    landing = json_lines.replay_delivery(read_line_archive(spark, data_dir))
+    landing = replay_delivery(read_line_archive(spark, data_dir))
     output = scratch_folder(spark, "live-events")
     await_all(ingest.start(json_lines.stream_lines(spark, landing), output))
     events = accepted(ingest.read(spark, output))

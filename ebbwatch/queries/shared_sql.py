@@ -82,7 +82,7 @@ good_lines AS (
         doc ->> 'userAgent' AS user_agent, doc ->> 'userId' AS user_id
     FROM objects
     WHERE doc IS NOT NULL AND {_WHOLE_NUMBERS}
-        AND coalesce(json_type(doc, 'length'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'))"""
+        AND ifnull(json_type(doc, 'length'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'))"""
 
 LINE_EVENTS = f"{GOOD_LINES}, described AS (WITH stored AS (FROM good_lines) {_DESCRIBED})"
 

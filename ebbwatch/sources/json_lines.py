@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.events import user_key
 from ebbwatch.schema import EVENT_COLUMNS
 from ebbwatch.sources.tables import DEFAULT_BATCH_BYTES
-from ebbwatch.sources.workspace import scratch_folder
 
 # Keys that the collectors spell differently from our columns.
 JSON_KEYS = {"session_id": "sessionId", "user_agent": "userAgent", "user_id": "userId"}
@@ -25,7 +24,10 @@ _STRICT_JSON = {
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """`file_name` and `line_text` of every line in a file, a folder tree or a pattern."""
+    """`file_name` and `line_text` of every line in a file, a folder tree or a pattern.
+
+    The parts in a folder `file_name=<name>` count as the one file of that name.
+    """
     return _with_file_name(spark.read.options(**_TEXT_OPTIONS).text(source))
 
 
@@ -37,23 +39,6 @@ def stream_lines(
     return _with_file_name(reader.text(source))
 
 
-def replay_delivery(archive: DataFrame) -> str:
-    """Restore archived lines, unchanged, to the files they came in, and return their folder.
-
-    Each file becomes a folder `file_name=<name>`, so that a very large one is written in several
-    parts. The readers here take such a folder as the one file it stands for.
-    """
-    folder = f"{scratch_folder(archive.sparkSession, 'delivery')}/files"
-    (
-        archive.hint("rebalance", "file_name")
-        .sortWithinPartitions("file_name", "line_id")
-        .select("file_name", "line_text")
-        .write.partitionBy("file_name")
-        .text(folder)
-    )
-    return folder
-
-
 def _with_file_name(text: DataFrame) -> DataFrame:
     def unescape(name: Column) -> Column:
         return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
@@ -71,7 +56,9 @@ def is_blank() -> Column:
     return ~F.col("line_text").rlike(r"\S")
 
 
-def _parse_objects(lines: DataFrame, object_type: str) -> DataFrame:
+def _parse_objects(
+    lines: DataFrame, object_type: str, text: Column | str = "line_text"
+) -> DataFrame:
     """Add `record`: the line as `object_type`, or null unless it is exactly one such object.
 
     `from_json` stops after the first value. To make it read to the end, the line is put in an
@@ -79,7 +66,7 @@ def _parse_objects(lines: DataFrame, object_type: str) -> DataFrame:
     seal in second place.
     """
     seal = F.xxhash64("line_text").cast("string")
-    envelope = F.concat(F.lit('{"items":['), "line_text", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     parsed = F.from_json(envelope, f"items array<{object_type}>, fault string", _STRICT_JSON)
     items = F.col("parsed.items")
     whole = (
@@ -95,9 +82,35 @@ def _parse_objects(lines: DataFrame, object_type: str) -> DataFrame:
     )
 
 
-def parse_untyped(lines: DataFrame) -> DataFrame:
-    """Add `record`, the line's top-level keys and values as text; null unless it is one object."""
-    return _parse_objects(lines, "map<string, string>")
+def parse_keys(lines: DataFrame) -> DataFrame:
+    """Add `keys`: the line's top-level keys in order, or null unless it is one JSON object."""
+    parsed = _parse_objects(lines, "struct<seal: string>")
+    return parsed.withColumn("keys", _keys()).drop("record")
+
+
+def parse_kinds(lines: DataFrame) -> DataFrame:
+    """Add `keys` and `kinds`: the Spark type that suits each key's value, null for a null."""
+    # As text, "12" and 12 look alike. A space after every quote makes strings start with one,
+    # and is harmless anywhere else in the line.
+    spaced = F.replace("line_text", F.lit('"'), F.lit('" '))
+
+    def kind(value: Column) -> Column:
+        return (
+            F.when(value.startswith(" "), "string")
+            .when(value.startswith("{"), "struct")
+            .when(value.startswith("["), "array")
+            .when(value.isin("true", "false"), "boolean")
+            .when(~value.contains(".") & value.try_cast("bigint").isNotNull(), "bigint")
+            .when(value.isNotNull(), "double")
+        )
+
+    parsed = _parse_objects(lines, "map<string, string>", spaced)
+    kinds = F.transform(F.map_values("record"), kind)
+    return parsed.withColumns({"keys": _keys(), "kinds": kinds}).drop("record")
+
+
+def _keys() -> Column:
+    return F.when(F.col("record").isNotNull(), F.json_object_keys("line_text"))
 
 
 def parse_events(lines: DataFrame) -> DataFrame:

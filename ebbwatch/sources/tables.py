@@ -7,8 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ebbwatch.schema import EVENT_COLUMNS
 from ebbwatch.sources import files
 
+LOG_SCHEMA = ", ".join(["event_id bigint", *map(" ".join, EVENT_COLUMNS.items())])
+FEED_SCHEMA = f"{LOG_SCHEMA}, received_at timestamp_ntz"
+LINE_ARCHIVE_SCHEMA = "line_id bigint, file_name string, line_text string"
+PREDICTION_SCHEMA = (
+    "event_id bigint, run_name string, label double, "
+    "raw_prediction array<double>, probability array<double>, prediction double"
+)
+
 DEFAULT_BATCH_BYTES = 16 * 1024**3
 
 
@@ -18,40 +27,39 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history: `event_id` and the twelve working columns, one row per page hit."""
-    return spark.read.parquet(table_path(data_dir, "activity_log"))
+    """The stored history, one row per page hit. `event_id` is unique."""
+    return spark.read.schema(LOG_SCHEMA).parquet(table_path(data_dir, "activity_log"))
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newly received events with `received_at`. Rows that share an `event_id` are copies."""
-    return spark.read.parquet(table_path(data_dir, "activity_feed"))
+    """Newly received events and corrections. Rows that share an `event_id` are copies."""
+    return spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "activity_feed"))
 
 
 def read_line_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered JSON Lines files, archived as `line_id`, `file_name` and `line_text`."""
-    return spark.read.parquet(table_path(data_dir, "activity_lines"))
+    """Delivered JSON Lines files, archived as one row per line."""
+    return spark.read.schema(LINE_ARCHIVE_SCHEMA).parquet(table_path(data_dir, "activity_lines"))
 
 
 def read_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What earlier model runs predicted for held-out events, with the true labels."""
-    return spark.read.parquet(table_path(data_dir, "past_predictions"))
+    return spark.read.schema(PREDICTION_SCHEMA).parquet(table_path(data_dir, "past_predictions"))
 
 
 def stream_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """`read_log` as a stream."""
-    return stream_parquet(spark, table_path(data_dir, "activity_log"))
+    return stream_parquet(spark, table_path(data_dir, "activity_log"), LOG_SCHEMA)
 
 
 def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """`read_feed` as a stream."""
-    return stream_parquet(spark, table_path(data_dir, "activity_feed"))
+    return stream_parquet(spark, table_path(data_dir, "activity_feed"), FEED_SCHEMA)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession, path: str, schema: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Read a Parquet table as a stream of its files, about `batch_bytes` per micro-batch."""
-    schema = spark.read.parquet(path).schema
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -42,8 +42,9 @@ def start(
     counts = hourly_counts(runtime.first_seen(timely, ["event_id"], forget_after))
     untimely = runtime.first_seen(feed.where(~is_timely()), ["event_id"], forget_after)
     side_output = untimely.writeStream.format("parquet").option("path", f"{output}/set_aside")
+    table = _table(spark, output)
     return (
-        runtime.start_upserts(counts, _table(spark, output), f"{output}/checkpoint/hours", interval),
+        runtime.start_upserts(counts, table, f"{output}/checkpoint/hours", interval),
         runtime.start(spark, side_output, f"{output}/checkpoint/set_aside", interval),
     )
 

@@ -49,7 +49,8 @@ def start_upserts(
     The rows are totals, not increments, so a batch that is replayed does no harm.
     """
     table.create(totals.schema)
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
+    changed_rows = totals.writeStream.outputMode("update")
+    writer = changed_rows.foreachBatch(lambda rows, _: table.upsert(rows))
     return start(totals.sparkSession, writer, checkpoint, interval)
 
 
@@ -63,7 +64,9 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def first_seen(stream: DataFrame, keys: Sequence[str], forget_after: str | None = None) -> DataFrame:
+def first_seen(
+    stream: DataFrame, keys: Sequence[str], forget_after: str | None = None
+) -> DataFrame:
     """The first row of each key, whichever batch its copies come in.
 
     By default every key is remembered for good, which is exact for any delay. `forget_after`,

@@ -39,7 +39,7 @@ def start(
             # Already added before a stop. It must still be read for its ids to be remembered.
             events.write.format("noop").mode("append").save()
             return
-        with cached(_risk_of(scorer.score_events(events))) as added:
+        with cached(events), cached(_risk_of(scorer.score_events(events))) as added:
             stored = table.read().join(added, "user_id", "left_semi")
             table.upsert(_combine(added.unionByName(stored)), batch_id=batch_id)
 
@@ -53,8 +53,8 @@ def read(spark: SparkSession, output: str) -> DataFrame:
     """Each user's scored and flagged events so far, and their mean and greatest probability."""
     # Rounding could lift the mean of equal values just above them.
     mean = "least(double(summed_probability) / n_scored, max_probability) AS mean_probability"
-    risk = _table(spark, output).read()
-    return risk.selectExpr("user_id", "known_user", "n_scored", mean, "max_probability", "n_flagged")
+    columns = ("user_id", "known_user", "n_scored", mean, "max_probability", "n_flagged")
+    return _table(spark, output).read().selectExpr(*columns)
 
 
 def _risk_of(scores: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ PREDICTION_SCHEMA = pa.schema(
 )
 
 
-def event(event_id: int, page: str | None = "NextSong", user_id: str | None = "1", **others) -> dict:
+def event(event_id: int, page: str = "NextSong", user_id: str = "1", **others) -> dict:
     """An ordinary event, with the given columns changed."""
     usual = {"gender": "F", "level": "paid", "session_id": 1, "status": 200, "ts": START + event_id}
     return {**usual, "event_id": event_id, "page": page, "user_id": user_id, **others}
@@ -82,7 +82,7 @@ _VALUES = {
     "level": (["free", "paid"], [None, "Paid", "", "Undefined"]),
     "location": (
         ["Ash, MA", "Oak-Elm, KY-IN", "Fir, WA", "Yew, IL"],
-        [None, "", "Nowhere", "Ash,", ",", "A, B, TX", "Ash,  NY ", "Ash, ny", "Ash,\tNY", "A, -NY"],
+        [None, "", "Nowhere", "Ash,", ",", "A, B, TX", "A,  NY ", "A, ny", "A,\tNY", "A, -NY"],
     ),
     "page": (
         [*ACTION_PAGES.values(), *["NextSong"] * 8, "Home", "Cancel", "Downgrade"],

@@ -21,7 +21,8 @@ def test_help_describes_every_query(capsys):
 
 def test_a_query_can_be_written_out(spark, tiny_dir, tmp_path):
     main(["query", "songs_per_hour", tiny_dir, "--output", f"{tmp_path}/hours"])
-    assert_same_table(spark.read.parquet(f"{tmp_path}/hours"), run_sql(SONGS_PER_HOUR_SQL, tiny_dir))
+    written = spark.read.parquet(f"{tmp_path}/hours")
+    assert_same_table(written, run_sql(SONGS_PER_HOUR_SQL, tiny_dir))
 
 
 def test_a_job_prints_its_report_as_json(spark, tiny_dir, tmp_path, capsys):

@@ -33,7 +33,9 @@ def data_dir(request) -> str:
 
 
 def test_sketches_are_exact_until_they_fill_up(spark, data_dir):
-    assert_same_table(history.approx_page_reach(spark, data_dir), run_sql(EXACT_PAGE_REACH, data_dir))
+    assert_same_table(
+        history.approx_page_reach(spark, data_dir), run_sql(EXACT_PAGE_REACH, data_dir)
+    )
     assert_same_table(
         history.approx_rolling_active_users(spark, data_dir), run_sql(EXACT_ACTIVE_USERS, data_dir)
     )

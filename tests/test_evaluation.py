@@ -52,4 +52,5 @@ def test_roc_area_is_the_share_of_pairs_in_order(spark):
 def test_a_score_on_a_threshold_does_not_pass_it(spark):
     rows = [(True, percent / 100) for percent in range(101)]
     sweep = evaluation.threshold_sweep(scored(spark, rows))
-    assert dict(sweep.select("threshold_pct", "tp").collect()) == {t: 100 - t for t in range(1, 100)}
+    passing = dict(sweep.select("threshold_pct", "tp").collect())
+    assert passing == {percent: 100 - percent for percent in range(1, 100)}

@@ -15,7 +15,8 @@ from ebbwatch.models.scorer import ChurnScorer
 from ebbwatch.models.tuning import tune_boosted_trees
 from ebbwatch.operators.cleaning import distinct_deliveries, prepare_events
 from ebbwatch.operators.encoding import add_vectors
-from ebbwatch.plans.event_model import Experiment, score_feed
+from ebbwatch.operators.evaluation import CONFUSION_COUNTS, confusion_counts
+from ebbwatch.plans.event_model import Experiment, compare_baselines, compare_on_test, score_feed
 from ebbwatch.queries import modelling
 from ebbwatch.queries import shared_sql as sql
 from ebbwatch.schema import FEATURES
@@ -89,7 +90,9 @@ def test_a_very_heavy_example_is_split_without_losing_weight(spark):
 
 
 @pytest.mark.parametrize("name", classifiers.BASELINES)
-def test_baselines_rank_as_well_as_a_fit_on_unmerged_rows(experiment, baselines, unmerged_train, name):
+def test_baselines_rank_as_well_as_a_fit_on_unmerged_rows(
+    experiment, baselines, unmerged_train, name
+):
     ours, plain = (
         experiment.score_test(model).toArrow().to_pandas()
         for model in (baselines[name], classifiers.BASELINES[name]().fit(unmerged_train))
@@ -121,7 +124,8 @@ def test_tuning_agrees_with_the_cross_validator(tuning, unmerged_train):
 
 
 def test_importances_and_parameters_of_the_tuned_model(spark, tuning):
-    ranked = inspection.feature_importances(spark, tuning.model).orderBy("importance_rank").collect()
+    importances = inspection.feature_importances(spark, tuning.model)
+    ranked = importances.orderBy("importance_rank").collect()
     assert {row.position: row.feature for row in ranked} == dict(enumerate(FEATURES))
     assert sum(row.importance for row in ranked) == pytest.approx(1)
     assert ranked == sorted(ranked, key=lambda row: (-row.importance, row.position))
@@ -136,7 +140,7 @@ def test_the_learning_curve_ends_at_the_loss_of_the_boosted_scores(spark, awkwar
     assert [row.n_trees for row in curve] == list(range(1, 21))
     assert curve[-1].train_loss < curve[0].train_loss
     assert curve[-1].n_test == len(scores)
-    assert curve[-1].test_loss == pytest.approx(-np.log(of_true_label).mean(), abs=0.005)
+    assert curve[-1].test_loss == pytest.approx(-np.log(of_true_label).mean())
     assert scores.probability.to_numpy() == pytest.approx(1 / (1 + np.exp(-2 * scores.margin)))
 
 
@@ -157,6 +161,28 @@ def test_unseen_users_and_categories_are_scored(spark, awkward_dir, experiment,
     assert usable.count() == events.where("user_id IS NOT NULL").count()
 
 
+def test_the_comparison_counts_what_each_model_predicts(experiment, baselines):
+    compared = compare_on_test(experiment, baselines).select("model", *CONFUSION_COUNTS)
+    expected = [
+        (name, *confusion_counts(experiment.score_test(model), by=[]).first())
+        for name, model in baselines.items()
+    ]
+    assert_same_rows(compared, expected)
+
+
+def test_a_trial_by_user_tests_on_unseen_users_without_copies(spark, small_dir):
+    events = prepare_events(read_log(spark, small_dir))
+    experiment = Experiment.prepare_by_user(events)
+    train_users = experiment.part("train").select("user_id")
+    unseen = events.where("user_id IS NOT NULL").join(train_users, "user_id", "left_anti")
+    assert_same_table(experiment.part("test").select("event_id"), unseen.select("event_id"))
+
+    compared = {row.model: row for row in compare_baselines(experiment).collect()}
+    trees = compared["boosted_trees"]
+    assert {row.tn + row.tp + row.fn + row.fp for row in compared.values()} == {unseen.count()}
+    assert trees.recall > trees.fp / (trees.fp + trees.tn)
+
+
 def test_every_baseline_learns_a_separable_set(spark):
     rows = weighted(spark, [(0.0, [9.0, 1.0], 100), (1.0, [1.0, 9.0], 100)])
     with cached_examples(rows, width=2) as examples:

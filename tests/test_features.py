@@ -52,7 +52,9 @@ def test_the_ratio_is_floored(events):
     )
 
 
-@pytest.mark.parametrize("pages", [["Home"], ["Submit Downgrade"], ["Home", *["Submit Downgrade"] * 2]])
+@pytest.mark.parametrize(
+    "pages", [["Home"], ["Submit Downgrade"], ["Home", "Submit Downgrade", "Submit Downgrade"]]
+)
 def test_no_row_is_lost_when_churn_is_not_rare(spark, pages):
     events = events_frame(spark, [event(number, page) for number, page in enumerate(pages)])
     balanced = resampling.oversample(events, ClassBalance.measure(events))
@@ -64,7 +66,11 @@ def test_the_copies_of_one_row_are_made_by_several_tasks(spark):
     churn = events_frame(spark, [event(1, "Submit Downgrade")])
     copies = resampling.replicate(churn, ClassBalance(ratio, 1, ratio))
     summary = copies.withColumn("task", F.spark_partition_id()).selectExpr(
-        "count(*)", "count(DISTINCT replica)", "min(replica)", "max(replica)", "min(task) < max(task)"
+        "count(*)",
+        "count(DISTINCT replica)",
+        "min(replica)",
+        "max(replica)",
+        "min(task) < max(task)",
     )
     assert_same_rows(summary, [(ratio, ratio, 0, ratio - 1, True)])
 
@@ -78,7 +84,7 @@ def test_volume_counts_copies_and_sessions_without_songs_are_ignored(events):
 
 
 def test_volume_can_count_plays_only(events):
-    features = engagement.engagement_features(events, None)
+    features = engagement.engagement_features(events, BALANCE, plays_only=True)
     assert_same_rows(features.select("user_id", "num_songs"), [(1, 4), (2, 1), (3, 2)])
 
 
@@ -116,7 +122,8 @@ def test_a_row_of_zeros_is_not_scaled(spark):
 
 def test_parts_drawn_by_user_keep_each_user_on_one_side(spark):
     rows = spark.range(5000).selectExpr("id % 1000 AS user_id")
-    parts = Counter(part for _, part in rows_of(resampling.assign_parts(rows, ["user_id"]).distinct()))
+    sides = resampling.assign_parts(rows, resampling.BY_USER).distinct()
+    parts = Counter(part for _, part in rows_of(sides))
     assert parts.total() == 1000
     assert parts["test"] == pytest.approx(200, abs=50)
 

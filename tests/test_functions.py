@@ -13,13 +13,14 @@ from ebbwatch.sources.tables import small_table
 
 def evaluate(spark, schema: str, values, *columns) -> dict:
     """Each input value with the result, or the tuple of results, of the expressions."""
-    rows = small_table(spark, [(value,) for value in values], schema).select("*", *columns).collect()
+    table = small_table(spark, [(value,) for value in values], schema)
+    rows = table.select("*", *columns).collect()
     return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows}
 
 
 def test_user_key(spark):
     expected = {"7": 7, " 7 ": 7, "\t007\n": 7, "+7": 7, "-7": -7, "2147483647": 2**31 - 1}
-    expected |= dict.fromkeys([None, "", " ", "7.5", "7.", "1e1", "7 7", "guest", "2147483648", "٧"])
+    expected |= dict.fromkeys([None, "", " ", "7.5", "7.", "1e1", "7 7", "x", "2147483648", "٧"])
     assert evaluate(spark, "user_id string", expected, user_key()) == expected
 
 

@@ -28,7 +28,7 @@ from tests.comparing import (
 
 
 def delivery(spark, data_dir: str) -> str:
-    return json_lines.replay_delivery(read_line_archive(spark, data_dir))
+    return ingest.replay_delivery(read_line_archive(spark, data_dir))
 
 
 def test_ingest_quarantines_bad_lines_and_a_rerun_adds_nothing(spark, tmp_path):

@@ -49,7 +49,8 @@ def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark, skewed,
 
 
 def test_lookup_size_counts_text(spark):
-    assert Lookup.measure(small_table(spark, [("x" * 5000,), (None,)], "name string")).n_bytes > 5000
+    names = small_table(spark, [("x" * 5000,), (None,)], "name string")
+    assert Lookup.measure(names).n_bytes > 5000
 
 
 def test_a_hot_group_is_numbered_across_tasks(skewed, as_if_large):
@@ -75,7 +76,9 @@ def test_running_totals_equal_a_loop(spark, as_if_large, entries):
 
 
 @few_examples
-@given(st.lists(st.tuples(st.integers(1, 2), st.sampled_from("ab"), st.integers(0, 30)), min_size=20))
+@given(
+    st.lists(st.tuples(st.integers(1, 2), st.sampled_from("ab"), st.integers(0, 30)), min_size=20)
+)
 def test_counts_before_equal_counting_pairs(spark, hits):
     anchors = [(user, ts) for user in (1, 2, 3) for ts in range(40)]
 

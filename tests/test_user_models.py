@@ -40,7 +40,8 @@ def newton_minimum(points: np.ndarray, labels: np.ndarray, penalty: float) -> np
     for _ in range(50):
         p = 1 / (1 + np.exp(-design @ weights))
         gradient = design.T @ (p - labels) / len(labels) + ridge @ weights
-        weights -= np.linalg.solve(design.T * (p * (1 - p)) @ design / len(labels) + ridge, gradient)
+        hessian = design.T * (p * (1 - p)) @ design / len(labels) + ridge
+        weights -= np.linalg.solve(hessian, gradient)
     return weights
 
 
@@ -109,7 +110,7 @@ def test_user_risk_is_chosen_on_test_and_holds_on_validation(spark, small_dir, t
     validation = scores[scores.part == "validation"]
     (reported,) = result.report["validation_metrics"]
 
-    assert scores[["user_id", "label"]].values.tolist() == users[["user_id", "label"]].values.tolist()
+    assert list(zip(scores.user_id, scores.label)) == list(zip(users.user_id, users.label))
     assert (scores.part == "train").mean() == pytest.approx(0.6, abs=0.1)
     assert set(scores.model) == {max(result.report["test_metrics"], key=lambda m: m["f1"])["model"]}
     assert reported["accuracy"] == (validation.label == validation.prediction).mean()
