@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 
 from ebbwatch.models.classifiers import BASELINES
 from ebbwatch.operators.cleaning import prepare_events
+from ebbwatch.operators.users import features_before_churn
 from ebbwatch.plans import event_model, ingest, maintenance
 from ebbwatch.plans.exploration import explore_log
-from ebbwatch.plans.report import JobResult
+from ebbwatch.plans.report import JobResult, Report
 from ebbwatch.plans.user_risk import predict_user_risk
 from ebbwatch.queries import catalog
 from ebbwatch.session import build_session
@@ -32,12 +33,12 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load JSON Lines files into a typed table, setting bad lines aside."""
-    _print_report(ingest.ingest_json(spark, args.source, args.table))
+    _print_report(ingest.ingest_json(spark, args.source, args.table).report)
 
 
 def _validate(spark: SparkSession, args: Arguments) -> None:
     """Separate a log's clean events from its faulty ones."""
-    _print_report(ingest.validate_log(spark.read.parquet(args.log), args.table))
+    _print_report(ingest.validate_log(spark.read.parquet(args.log), args.table).report)
 
 
 def _explore(spark: SparkSession, args: Arguments) -> None:
@@ -73,20 +74,23 @@ def _score(spark: SparkSession, args: Arguments) -> None:
 
 def _user_risk(spark: SparkSession, args: Arguments) -> None:
     """Predict which users will churn."""
-    _print_report(predict_user_risk(prepare_events(spark.read.parquet(args.log)), args.table))
+    users = features_before_churn(prepare_events(spark.read.parquet(args.log)))
+    _print_report(predict_user_risk(users, args.table).report)
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Upsert a feed into the stored log, which starts as a copy of the log."""
     table = maintenance.store_log(spark.read.parquet(args.log), args.table)
     maintenance.merge_feed(table, spark.read.parquet(args.feed))
+    if args.compact:
+        table.compact()
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Apply a feed's new days to the stored user features."""
     store = maintenance.UserFeatureStore(spark, args.folder)
     days = store.refresh(spark.read.parquet(args.log), spark.read.parquet(args.feed), args.through)
-    _print_report(JobResult(store.read(), {"applied": [{"day": day} for day in days]}))
+    _print_report({"applied": [{"day": day} for day in days]})
 
 
 def _stream_ingest(spark: SparkSession, args: Arguments) -> None:
@@ -131,6 +135,7 @@ _ARGUMENTS = {
     "--overwrite": {"action": "store_true", "help": "replace whatever the folder holds"},
     "--single-file": {"action": "store_true", "help": "write one data file (small exports only)"},
     "--baseline": {"choices": BASELINES, "help": "fit this instead of tuning boosted trees"},
+    "--compact": {"action": "store_true", "help": "then rewrite the table, for faster reading"},
     "--through": {"type": date.fromisoformat, "help": "last received day to apply, as YYYY-MM-DD"},
     "--interval": {"help": "keep running at this interval, such as '1 minute'"},
     "--forget-after": {"help": "bound the state by forgetting ids after, say, '30 days'"},
@@ -147,7 +152,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "train": (_train, "log scorer --baseline"),
     "score": (_score, "feed scorer table"),
     "user-risk": (_user_risk, "log table"),
-    "merge": (_merge, "log feed table"),
+    "merge": (_merge, "log feed table --compact"),
     "refresh": (_refresh, "log feed folder --through"),
     "stream-ingest": (_stream_ingest, "source folder --interval"),
     "stream-hourly": (_stream_hourly, "feed folder --interval --forget-after"),
@@ -157,9 +162,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
 }
 
 
-def _print_report(result: JobResult) -> None:
-    if result.report:
-        print(json.dumps(result.report, indent=2, default=str))
+def _print_report(report: Report) -> None:
+    if report:
+        print(json.dumps(report, indent=2, default=str))
 
 
 def _deliver(result: JobResult, args: Arguments) -> None:
@@ -167,7 +172,7 @@ def _deliver(result: JobResult, args: Arguments) -> None:
         result.rows.write.parquet(args.output)
     else:
         result.rows.show()
-    _print_report(result)
+    _print_report(result.report)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -5,8 +5,7 @@ features too. The classifiers treat a weight exactly as that many rows, so they
 from a fraction of the data, on each of their many passes.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -19,7 +18,7 @@ from ebbwatch.functions.numbers import total
 from ebbwatch.operators.encoding import add_vectors
 from ebbwatch.operators.resampling import BY_ROW
 from ebbwatch.schema import FEATURES, SEED
-from ebbwatch.sources.workspace import cached, materialize
+from ebbwatch.sources.workspace import materialize
 
 # Trees place their bins from an unweighted sample of rows. Keeping weights small keeps that
 # sample representative; a heavier example is split into several, and no weight is lost.
@@ -62,8 +61,8 @@ class Examples:
 
 def event_examples(
     rows: DataFrame, folds: int = 0, fold_keys: Sequence[str] = BY_ROW, seed: int = SEED
-) -> AbstractContextManager[Examples]:
-    """Merge model rows into unit-length examples, cached while the context lasts.
+) -> Examples:
+    """Merge model rows into unit-length examples.
 
     Folds are drawn by `fold_keys` before merging, so they are those of a plain cross-validation.
     """
@@ -73,12 +72,11 @@ def event_examples(
         .groupBy("label", *FEATURES)
         .agg(F.count("*").alias("weight"), *held)
     )
-    return cached_examples(add_vectors(merged), len(FEATURES), folds)
+    return weighted_examples(add_vectors(merged), len(FEATURES), folds)
 
 
-@contextmanager
-def cached_examples(weighted: DataFrame, width: int, folds: int = 0) -> Iterator[Examples]:
-    """Turn rows of `label`, a `features` array and `weight` into examples, and cache them."""
+def weighted_examples(weighted: DataFrame, width: int, folds: int = 0) -> Examples:
+    """Turn rows of `label`, a `features` array and `weight` into checkpointed examples."""
     weights = ["weight", *(f"held_{k}" for k in range(folds))]
     stored = materialize(
         weighted.select(
@@ -88,8 +86,8 @@ def cached_examples(weighted: DataFrame, width: int, folds: int = 0) -> Iterator
     n_examples, n_rows, *fold_sizes = stored.agg(
         total(F.ceil(F.col("weight") / MAX_EXAMPLE_WEIGHT)), *map(total, weights)
     ).first()
-    with cached(_lay_out(stored, weights, MAX_EXAMPLE_WEIGHT, n_examples)) as rows:
-        yield Examples(rows, n_rows, width, tuple(fold_sizes))
+    rows = materialize(_lay_out(stored, weights, MAX_EXAMPLE_WEIGHT, n_examples))
+    return Examples(rows, n_rows, width, tuple(fold_sizes))
 
 
 def _lay_out(

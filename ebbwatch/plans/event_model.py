@@ -6,8 +6,7 @@ use `plans.user_risk`.
 """
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
@@ -31,17 +30,15 @@ from ebbwatch.sources.stored_table import StoredTable
 
 @dataclass(frozen=True)
 class Experiment:
-    """The model rows of one log, divided once into train and test by `part`."""
+    """The model rows of one log, divided 80:20 into `train` and `test` by `split_keys`."""
 
     source: ModelInput
-    rows: DataFrame
     split_keys: Sequence[str]
 
     @classmethod
     def prepare(cls, events: DataFrame) -> "Experiment":
-        """Oversample, then split 80:20 row by row."""
-        source = ModelInput.build(events).stored()
-        return cls(source, assign_parts(source.rows(), BY_ROW), BY_ROW)
+        """Oversample, then split row by row."""
+        return cls(ModelInput.build(events).stored(), BY_ROW)
 
     @classmethod
     def prepare_by_user(cls, events: DataFrame) -> "Experiment":
@@ -49,31 +46,32 @@ class Experiment:
 
         Only train is oversampled, and the copies do not show in any user feature.
         """
-        source = ModelInput.build(events, engaged_only=False, plays_only=True).stored()
-        rows = assign_parts(source.rows(), BY_USER).where("part = 'train' OR replica = 0")
-        return cls(source, rows, BY_USER)
+        return cls(ModelInput.build(events, engaged_only=False, plays_only=True).stored(), BY_USER)
 
     def part(self, name: str) -> DataFrame:
         """The rows of `train` or `test`."""
-        return self.rows.where(F.col("part") == name)
+        return self._rows_in(name, self.source)
 
-    def examples(self, part: str = "train", folds: int = 0) -> AbstractContextManager[Examples]:
-        """One part as cached training examples."""
+    def examples(self, part: str = "train", folds: int = 0) -> Examples:
+        """One part as training examples."""
         return event_examples(self.part(part), folds, self.split_keys)
 
     def fit_baseline(self, name: str) -> Model:
         """Fit one of `classifiers.BASELINES` on train."""
-        with self.examples() as train:
-            return classifiers.fit(classifiers.BASELINES[name](), train)
+        return classifiers.fit(classifiers.BASELINES[name](), self.examples())
 
     def tune(self) -> Tuning:
         """Cross-validate the boosted trees on train and refit the winner."""
-        with self.examples(folds=FOLDS) as train:
-            return tune_boosted_trees(train)
+        return tune_boosted_trees(self.examples(folds=FOLDS))
 
     def score_test(self, model: Model) -> DataFrame:
-        """The test rows with the model's scores."""
-        return classifiers.score(model, add_vectors(self.part("test")))
+        """The test rows with the model's scores. An event is scored once for all its copies."""
+        scored = classifiers.score(model, add_vectors(self.source.events))
+        return self._rows_in("test", replace(self.source, events=scored))
+
+    def _rows_in(self, part: str, source: ModelInput) -> DataFrame:
+        rows = assign_parts(source.rows(), self.split_keys).where(F.col("part") == part)
+        return rows.where("replica = 0") if (part, self.split_keys) == ("test", BY_USER) else rows
 
 
 def tuning_sections(tuning: Tuning) -> dict[str, DataFrame]:
@@ -110,10 +108,10 @@ def predict_churn(spark: SparkSession, source: str) -> JobResult:
 def study_models(spark: SparkSession, source: str) -> JobResult:
     """Compare the four baselines and the tuned trees on one split of the JSON log at `source`."""
     experiment = Experiment.prepare(load_json_events(spark, source))
-    with experiment.examples(folds=FOLDS) as train:
-        baselines, tuning = run_together(
-            spark, [lambda: classifiers.fit_baselines(train), lambda: tune_boosted_trees(train)]
-        )
+    train = experiment.examples(folds=FOLDS)
+    baselines, tuning = run_together(
+        spark, [lambda: classifiers.fit_baselines(train), lambda: tune_boosted_trees(train)]
+    )
     scored = experiment.score_test(tuning.model)
     report = collect_report(
         prediction_schema=describe_schema(scored),
@@ -126,8 +124,8 @@ def study_models(spark: SparkSession, source: str) -> JobResult:
 
 def compare_baselines(experiment: Experiment) -> DataFrame:
     """Fit the four baselines on train and compare them on test."""
-    with experiment.examples() as train:
-        return compare_on_test(experiment, classifiers.fit_baselines(train))
+    train = experiment.examples()
+    return compare_on_test(experiment, classifiers.fit_baselines(train))
 
 
 def compare_on_test(experiment: Experiment, models: dict[str, Model]) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.models import classifiers
-from ebbwatch.models.examples import cached_examples
+from ebbwatch.models.examples import weighted_examples
 from ebbwatch.operators import evaluation
 from ebbwatch.operators.encoding import Dictionaries, dictionary_entries
 from ebbwatch.operators.resampling import BY_USER, ClassBalance, assign_parts
-from ebbwatch.operators.users import USER_CATEGORIES, features_before_churn
+from ebbwatch.operators.users import USER_CATEGORIES
 from ebbwatch.plans.report import JobResult, collect_report
 from ebbwatch.schema import ACTIONS, USER_FEATURES
 from ebbwatch.sources.stored_table import StoredTable
@@ -24,9 +24,12 @@ USER_PARTS = {"train": 60, "test": 20, "validation": 20}
 INDICATORS_PER_CATEGORY = 4
 
 
-def predict_user_risk(events: DataFrame, table_path: str) -> JobResult:
-    """Store each user's churn probability under the best of the four baseline classifiers."""
-    users = materialize(assign_parts(features_before_churn(events), BY_USER, USER_PARTS))
+def predict_user_risk(users: DataFrame, table_path: str) -> JobResult:
+    """Store each user's churn probability under the best of the four baseline classifiers.
+
+    `users` is the output of `features_before_churn`.
+    """
+    users = materialize(assign_parts(users, BY_USER, USER_PARTS))
     train = users.where("part = 'train'")
     entries = dictionary_entries(train.withColumn("n", F.lit(1)), USER_CATEGORIES)
     dictionaries = Dictionaries.measure(materialize(entries))
@@ -39,15 +42,14 @@ def predict_user_risk(events: DataFrame, table_path: str) -> JobResult:
         )
     )
     oversampled = vectors.where("part = 'train'").withColumn("weight", balance.weight("label"))
-    with cached_examples(oversampled, len(features)) as examples:
-        models = classifiers.fit_baselines(examples)
+    models = classifiers.fit_baselines(weighted_examples(oversampled, len(features)))
 
     on_test = evaluation.with_metrics(classifiers.compare(models, vectors.where("part = 'test'")))
     report = collect_report(test_metrics=on_test)
     f1 = {record["model"]: record["f1"] for record in report["test_metrics"]}
     winner = max(models, key=f1.get)
 
-    table = StoredTable(events.sparkSession, table_path)
+    table = StoredTable(users.sparkSession, table_path)
     table.replace(
         classifiers.score(models[winner], vectors).select(
             "user_id", "label", "part", F.lit(winner).alias("model"), "probability", "prediction"

@@ -73,6 +73,15 @@ def score_new_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_feed(read_feed(spark, data_dir), f"{folder}/scorer", f"{folder}/scores")
 
 
+# What the model is given for each event; a null counts as 0.
+FEED_FEATURES_SQL = f"""
+WITH {sql.LOG_EVENTS}, {sql.MODEL_ROWS}, {sql.FEED_EVENTS}
+SELECT event_id, user_id, num_songs IS NOT NULL AS known_user, churn::DOUBLE AS label,
+    {sql.EVENT_ENCODING}, {sql.USER_FEATURE_COLUMNS}
+FROM arrivals e LEFT JOIN engagement USING (user_id) WHERE user_id IS NOT NULL
+"""
+
+
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the feed's profile with the log's, to see shifts and new values."""
     arrivals = distinct_deliveries(read_feed(spark, data_dir))

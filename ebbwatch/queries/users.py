@@ -113,5 +113,5 @@ def engagement_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_churn_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict churn per user with the best of four classifiers, judged on users it never saw."""
-    events = prepare_events(read_log(spark, data_dir))
-    return predict_user_risk(events, scratch_folder(spark, "user-risk")).rows
+    users = user_features_before_churn(spark, data_dir)
+    return predict_user_risk(users, scratch_folder(spark, "user-risk")).rows

@@ -22,6 +22,16 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
+def is_within(spark: SparkSession, location: str, folder: str) -> bool:
+    """Whether the location lies somewhere under the folder, however either is spelt."""
+
+    def qualified(name: str) -> str:
+        filesystem, path = _locate(spark, name)
+        return filesystem.makeQualified(path).toString().rstrip("/")
+
+    return qualified(location).startswith(f"{qualified(folder)}/")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, path = _locate(spark, location)

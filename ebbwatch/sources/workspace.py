@@ -18,10 +18,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder that every machine is known to see, so there the setting is required.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(
-            checkpoint_root(spark.conf.get(CHECKPOINT_SETTING, None), context.master)
-        )
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if current is None or (configured and not files.is_within(spark, current, configured)):
+        context.setCheckpointDir(checkpoint_root(configured, context.master))
     return context.getCheckpointDir()
 
 

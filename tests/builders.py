@@ -4,6 +4,7 @@ import json
 import random
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -156,24 +157,45 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     feed += rng.choices(feed, k=30) + [feed[200]] * 300
     rng.shuffle(feed)
 
-    texts = [
-        json.dumps({JSON_KEYS.get(name, name): row[name] for name in EVENT_COLUMNS})
-        for row in log[:700]
-        if row["length"] not in (_NAN, _INF)
-    ]
-    names = ["a.json", "b c+d%20=é.json"]
-    lines = [(rng.choice(names), text) for text in texts + _ODD_LINES * 2] + [("blank.json", "")]
     return {
         "log": log,
         "feed": feed,
-        "lines": [
-            {"line_id": number, "file_name": name, "line_text": text}
-            for number, (name, text) in enumerate(lines)
-        ],
+        "lines": _as_lines(rng, log[:700]),
         "predictions": _awkward_predictions(rng),
     }
 
 
+def planted_tables(seed: int = 11) -> dict[str, list[dict]]:
+    """The awkward tables plus 300 users, of whom those who dislike many songs tend to churn."""
+    rng, tables = random.Random(seed), awkward_tables()
+    ids = count(10_000)
+    for user in range(1000, 1300):
+        is_unhappy = user % 3 == 0
+        habits = ["NextSong"] * 3 + ["Thumbs Down" if is_unhappy else "Thumbs Up"]
+        pages = [*ACTION_PAGES.values(), *rng.choices(habits, k=rng.randrange(15, 30))]
+        if rng.random() < (0.95 if is_unhappy else 0.02):
+            pages.append(rng.choice(CHURN_PAGES))
+        began = START + rng.randrange(30 * DAY_MS)
+        for minute, page in enumerate(pages):
+            tables["log"].append(event(next(ids), page, str(user), ts=began + 60_000 * minute))
+        tables["feed"].append(event(next(ids), "Home", str(user), received_at=moment(START)))
+    return {**tables, "lines": _as_lines(rng, tables["log"])}
+
+
+def _as_lines(rng: random.Random, log: Sequence[dict]) -> list[dict]:
+    texts = [
+        json.dumps({JSON_KEYS.get(name, name): row.get(name) for name in EVENT_COLUMNS})
+        for row in log
+        if row.get("length") not in (_NAN, _INF)
+    ]
+    names = ["a.json", "b c+d%20=é.json"]
+    lines = [(rng.choice(names), text) for text in texts + _ODD_LINES * 2] + [("blank.json", "")]
+    return [
+        {"line_id": number, "file_name": name, "line_text": text}
+        for number, (name, text) in enumerate(lines)
+    ]
+
+
 def _awkward_events(rng: random.Random, ids: Sequence[int], days: int = 60) -> list[dict]:
     rows = []
     for event_id in ids:

@@ -39,6 +39,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return builders.write_tables(tmp_path_factory.mktemp("awkward"), **builders.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory) -> str:
+    return builders.write_tables(tmp_path_factory.mktemp("planted"), **builders.planted_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return builders.write_tables(tmp_path_factory.mktemp("empty"))

@@ -6,26 +6,10 @@ import pytest
 
 from ebbwatch.operators import reach
 from ebbwatch.queries import history, users
-from ebbwatch.queries import shared_sql as sql
 from ebbwatch.schema import USER_FEATURES
 from tests.builders import START
 from tests.comparing import assert_same_table, rows_of, run_sql
 
-EXACT_PAGE_REACH = f"""
-WITH {sql.LOG_EVENTS}
-SELECT page, count(*) AS n_events, count(DISTINCT user_id) AS approx_users,
-    count(DISTINCT (user_id, session_id)) FILTER (session_id IS NOT NULL) AS approx_sessions
-FROM described WHERE user_id IS NOT NULL AND page IS NOT NULL GROUP BY page
-"""
-EXACT_ACTIVE_USERS = f"""
-WITH {sql.TIMELINE}, days AS (SELECT DISTINCT event_date AS day FROM timeline)
-SELECT day AS event_date, count(*) FILTER (timeline.event_date = day) AS n_events,
-    count(DISTINCT user_id) FILTER (day - timeline.event_date < 1) AS users_1d,
-    count(DISTINCT user_id) FILTER (day - timeline.event_date < 7) AS users_7d,
-    count(DISTINCT user_id) AS users_28d
-FROM days JOIN timeline ON day - timeline.event_date BETWEEN 0 AND 27 GROUP BY day
-"""
-
 
 @pytest.fixture(params=["small_dir", "awkward_dir", "empty_dir"])
 def data_dir(request) -> str:
@@ -33,12 +17,11 @@ def data_dir(request) -> str:
 
 
 def test_sketches_are_exact_until_they_fill_up(spark, data_dir):
-    assert_same_table(
-        history.approx_page_reach(spark, data_dir), run_sql(EXACT_PAGE_REACH, data_dir)
-    )
-    assert_same_table(
-        history.approx_rolling_active_users(spark, data_dir), run_sql(EXACT_ACTIVE_USERS, data_dir)
-    )
+    for query, exact in (
+        (history.approx_page_reach, history.EXACT_PAGE_REACH_SQL),
+        (history.approx_rolling_active_users, history.EXACT_ROLLING_ACTIVE_USERS_SQL),
+    ):
+        assert_same_table(query(spark, data_dir), run_sql(exact, data_dir))
 
 
 def test_full_sketches_are_close_and_ignore_repeats_and_layout(spark):

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import CrossValidator
 
 from ebbwatch.models import classifiers, inspection
-from ebbwatch.models.examples import MAX_EXAMPLE_WEIGHT, cached_examples
+from ebbwatch.models.examples import MAX_EXAMPLE_WEIGHT, weighted_examples
 from ebbwatch.models.scorer import ChurnScorer
 from ebbwatch.models.tuning import tune_boosted_trees
 from ebbwatch.operators.cleaning import distinct_deliveries, prepare_events
@@ -18,7 +18,7 @@ from ebbwatch.operators.encoding import add_vectors
 from ebbwatch.operators.evaluation import CONFUSION_COUNTS, confusion_counts
 from ebbwatch.plans.event_model import Experiment, compare_baselines, compare_on_test, score_feed
 from ebbwatch.queries import modelling
-from ebbwatch.queries import shared_sql as sql
+from ebbwatch.queries.updates import FEED_FEATURES_SQL
 from ebbwatch.schema import FEATURES
 from ebbwatch.sources.tables import read_feed, read_log, small_table
 from ebbwatch.sources.workspace import cached
@@ -30,13 +30,6 @@ from tests.comparing import (
     run_sql,
 )
 
-FEED_FEATURES = f"""
-WITH {sql.LOG_EVENTS}, {sql.MODEL_ROWS}, {sql.FEED_EVENTS}
-SELECT event_id, user_id, num_songs IS NOT NULL AS known_user, churn::DOUBLE AS label,
-    {sql.EVENT_ENCODING}, {sql.USER_FEATURE_COLUMNS}
-FROM arrivals e LEFT JOIN engagement USING (user_id) WHERE user_id IS NOT NULL
-"""
-
 
 @pytest.fixture(scope="module")
 def experiment(spark, small_dir):
@@ -45,8 +38,7 @@ def experiment(spark, small_dir):
 
 @pytest.fixture(scope="module")
 def train(experiment):
-    with experiment.examples(folds=5) as examples:
-        yield examples
+    return experiment.examples(folds=5)
 
 
 @pytest.fixture(scope="module")
@@ -82,11 +74,11 @@ def test_merged_examples_account_for_every_train_row(experiment, train):
 
 
 def test_a_very_heavy_example_is_split_without_losing_weight(spark):
-    with cached_examples(weighted(spark, [(1.0, [1.0], 3_000_001)]), width=1) as examples:
-        summary = examples.rows.selectExpr("weight", "spark_partition_id() AS task").selectExpr(
-            "sum(weight)", "max(weight)", "min(task) < max(task)"
-        )
-        assert_same_rows(summary, [(3_000_001, MAX_EXAMPLE_WEIGHT, True)])
+    examples = weighted_examples(weighted(spark, [(1.0, [1.0], 3_000_001)]), width=1)
+    summary = examples.rows.selectExpr("weight", "spark_partition_id() AS task").selectExpr(
+        "sum(weight)", "max(weight)", "min(task) < max(task)"
+    )
+    assert_same_rows(summary, [(3_000_001, MAX_EXAMPLE_WEIGHT, True)])
 
 
 @pytest.mark.parametrize("name", classifiers.BASELINES)
@@ -149,7 +141,7 @@ def test_a_loaded_scorer_scores_the_feed_from_the_expected_features(
 ):
     ChurnScorer(experiment.source.encoder, tuning.model).save(f"{tmp_path}/scorer")
     scores = score_feed(read_feed(spark, small_dir), f"{tmp_path}/scorer", f"{tmp_path}/scores")
-    features = spark.createDataFrame(run_sql(FEED_FEATURES, small_dir)).fillna(0)
+    features = spark.createDataFrame(run_sql(FEED_FEATURES_SQL, small_dir)).fillna(0)
     expected = classifiers.score(tuning.model, add_vectors(features))
     assert_same_table(scores, expected.select(*scores.columns))
 
@@ -185,21 +177,21 @@ def test_a_trial_by_user_tests_on_unseen_users_without_copies(spark, small_dir):
 
 def test_every_baseline_learns_a_separable_set(spark):
     rows = weighted(spark, [(0.0, [9.0, 1.0], 100), (1.0, [1.0, 9.0], 100)])
-    with cached_examples(rows, width=2) as examples:
-        counts = classifiers.compare(classifiers.fit_baselines(examples), rows, "weight")
+    examples = weighted_examples(rows, width=2)
+    counts = classifiers.compare(classifiers.fit_baselines(examples), rows, "weight")
     assert_same_rows(counts, [(name, 100, 100, 0, 0) for name in classifiers.BASELINES])
 
 
 @pytest.mark.parametrize("labels", [[], [0.0], [1.0]], ids=["no rows", "no churn", "only churn"])
 def test_baselines_fit_even_without_both_classes(spark, labels):
     probe = weighted(spark, [(0.0, [0.6, 0.8], 1)])
-    with cached_examples(weighted(spark, [(y, [0.6, 0.8], 50) for y in labels]), 2) as examples:
-        for name, model in classifiers.fit_baselines(examples).items():
-            probability = classifiers.score(model, probe).first().probability
-            assert math.isclose(probability, labels[0] if labels else 0.5, abs_tol=0.2), name
+    examples = weighted_examples(weighted(spark, [(y, [0.6, 0.8], 50) for y in labels]), 2)
+    for name, model in classifiers.fit_baselines(examples).items():
+        probability = classifiers.score(model, probe).first().probability
+        assert math.isclose(probability, labels[0] if labels else 0.5, abs_tol=0.2), name
 
 
 def test_tuning_needs_folds(spark):
-    with cached_examples(weighted(spark, [(0.0, [1.0], 1)]), width=1) as examples:
-        with pytest.raises(ValueError, match="two folds"):
-            tune_boosted_trees(examples)
+    examples = weighted_examples(weighted(spark, [(0.0, [1.0], 1)]), width=1)
+    with pytest.raises(ValueError, match="two folds"):
+        tune_boosted_trees(examples)

@@ -2,15 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ebbwatch.models.odds import odds_ratios
 from ebbwatch.models.segments import engagement_segments
-from ebbwatch.operators.cleaning import prepare_events
 from ebbwatch.plans.user_risk import predict_user_risk
 from ebbwatch.queries import users as queries
 from ebbwatch.schema import USER_FEATURES
 from ebbwatch.sources.stored_table import StoredTable
-from ebbwatch.sources.tables import read_log, small_table
+from ebbwatch.sources.tables import small_table
 from tests.comparing import assert_same_rows, assert_same_table, roc_area, run_sql
 
 
@@ -103,10 +103,11 @@ def test_few_distinct_users_each_form_a_segment(spark, counts, segments):
     assert_same_rows(result.select("user_id", "segment"), list(enumerate(segments)))
 
 
-def test_user_risk_is_chosen_on_test_and_holds_on_validation(spark, small_dir, tmp_path):
-    result = predict_user_risk(prepare_events(read_log(spark, small_dir)), str(tmp_path))
+def test_user_risk_is_chosen_on_test_and_holds_on_validation(spark, planted_dir, tmp_path):
+    features = queries.user_features_before_churn(spark, planted_dir)
+    result = predict_user_risk(features, f"{tmp_path}/risk")
     scores = result.rows.orderBy("user_id").toArrow().to_pandas()
-    users, _ = standardized_users(small_dir)
+    users, _ = standardized_users(planted_dir)
     validation = scores[scores.part == "validation"]
     (reported,) = result.report["validation_metrics"]
 
@@ -114,8 +115,18 @@ def test_user_risk_is_chosen_on_test_and_holds_on_validation(spark, small_dir, t
     assert (scores.part == "train").mean() == pytest.approx(0.6, abs=0.1)
     assert set(scores.model) == {max(result.report["test_metrics"], key=lambda m: m["f1"])["model"]}
     assert reported["accuracy"] == (validation.label == validation.prediction).mean()
-    assert roc_area(validation.label, validation.probability) > 0.65
-    assert_same_table(StoredTable(spark, str(tmp_path)).read(), result.rows)
+    assert roc_area(validation.label, validation.probability) > 0.85
+    assert_same_table(StoredTable(spark, f"{tmp_path}/risk").read(), result.rows)
+
+    is_held_out = F.col("user_id").isin(validation.user_id.tolist())
+    relabelled = features.withColumn("label", F.when(is_held_out, 1).otherwise(F.col("label")))
+    blind = predict_user_risk(relabelled, f"{tmp_path}/blind").rows
+    assert_same_table(blind.drop("label"), result.rows.drop("label"))
+
+
+def test_user_risk_ranks_the_held_out_users_of_the_sample(spark, small_dir):
+    scores = queries.user_churn_risk_job(spark, small_dir).where("part = 'validation'").toArrow()
+    assert roc_area(scores["label"], scores["probability"]) > 0.65
 
 
 def test_user_risk_of_an_empty_log(spark, empty_dir):
