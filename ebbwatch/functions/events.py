@@ -25,7 +25,8 @@ def user_key(user_id: Column | str = "user_id") -> Column:
 
 def is_churn(pages: Sequence[str] = CHURN_PAGES) -> Column:
     """Whether the event is a cancellation or a downgrade; false for a null page."""
-    return F.coalesce(F.col("page").isin(*pages), F.lit(False))
+    page = F.col("page")
+    return page.isNotNull() & page.isin(*pages)
 
 
 def page_counts(pages: Mapping[str, str]) -> list[Column]:

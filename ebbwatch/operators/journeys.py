@@ -128,9 +128,9 @@ def pages_before_churn(events: DataFrame, window_ms: int = times.DAY_MS) -> Data
     slot comes after it, or the first churn of the next slot comes soon enough. That takes one
     lookup per event, where a range join would pair events with churn events.
     """
-    timeline = on_timeline(events).selectExpr("*", f"ts div {window_ms} AS slot")
+    slotted = events.selectExpr("*", f"ts div {window_ms} AS slot")
     churn_times = (
-        timeline.where("churn = 1")
+        on_timeline(slotted.where("churn = 1"))
         .selectExpr("user_id", "ts", "slot", "explode(array(0, 1)) AS ahead")
         .groupBy("user_id", F.expr("slot - ahead AS slot"))
         .agg(
@@ -138,7 +138,7 @@ def pages_before_churn(events: DataFrame, window_ms: int = times.DAY_MS) -> Data
             F.expr("min(ts) FILTER (WHERE ahead = 1) AS first_in_next"),
         )
     )
-    others = timeline.where("churn = 0 AND page IS NOT NULL")
+    others = on_timeline(slotted.where("churn = 0 AND page IS NOT NULL"))
     is_near = f"last_in_slot > ts OR first_in_next <= ts + {window_ms}"
     pages = materialize(
         join_lookup(others, Lookup.compute(churn_times), ["user_id", "slot"], "left")

@@ -24,7 +24,9 @@ def describe_schema(rows: DataFrame) -> DataFrame:
 
 def preview(rows: DataFrame, k: int, key: str = "event_id") -> DataFrame:
     """The `k` rows with the smallest keys: a first look that is the same on every run."""
-    return rows.orderBy(key).limit(k)
+    # Finding the keys first spares reading every column of the whole table.
+    smallest = [row[key] for row in rows.select(key).orderBy(key).take(k)]
+    return rows.where(F.col(key).isin(smallest)).orderBy(key).limit(k)
 
 
 def stack_values(

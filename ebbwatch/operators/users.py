@@ -42,10 +42,10 @@ def churn_labels(events: DataFrame) -> DataFrame:
 
 def events_before_churn(events: DataFrame) -> DataFrame:
     """Each user's events strictly before their first churn, with the user's outcome as `label`."""
-    timeline = on_timeline(events)
-    first_churn = timeline.where("churn = 1").groupBy("user_id").agg(F.min("ts").alias("churn_ts"))
+    churn_events = on_timeline(events.where("churn = 1"))
+    first_churn = churn_events.groupBy("user_id").agg(F.min("ts").alias("churn_ts"))
     return (
-        join_lookup(timeline, Lookup.compute(first_churn), ["user_id"], "left")
+        join_lookup(on_timeline(events), Lookup.compute(first_churn), ["user_id"], "left")
         .where("churn_ts IS NULL OR ts < churn_ts")
         .withColumn("label", F.col("churn_ts").isNotNull().cast("int"))
         .drop("churn_ts")

@@ -25,6 +25,7 @@ from ebbwatch.operators.resampling import BY_ROW, BY_USER, assign_parts, resampl
 from ebbwatch.plans.ingest import load_json_events
 from ebbwatch.plans.report import JobResult, collect_report
 from ebbwatch.schema import EVENT_COLUMNS, FEATURES
+from ebbwatch.sources import files
 from ebbwatch.sources.stored_table import StoredTable
 
 
@@ -124,8 +125,7 @@ def study_models(spark: SparkSession, source: str) -> JobResult:
 
 def compare_baselines(experiment: Experiment) -> DataFrame:
     """Fit the four baselines on train and compare them on test."""
-    train = experiment.examples()
-    return compare_on_test(experiment, classifiers.fit_baselines(train))
+    return compare_on_test(experiment, classifiers.fit_baselines(experiment.examples()))
 
 
 def compare_on_test(experiment: Experiment, models: dict[str, Model]) -> DataFrame:
@@ -157,6 +157,8 @@ def export_features(
     `mode` is Spark's save mode: `overwrite` replaces whatever the folder held. `single_file`
     has one task write everything, which suits only small exports.
     """
+    if files.is_within(spark, source, folder):
+        raise ValueError(f"cannot export to {folder}, which holds the log itself")
     rows = add_vectors(ModelInput.build(load_json_events(spark, source)).rows())
     rows = rows.select("label", *FEATURES, "vector_features", "features")
     # Unlike coalesce, repartition leaves the work before the write spread over the cluster.

@@ -69,7 +69,8 @@ class UserFeatureStore:
     def refresh(self, log: DataFrame, feed: DataFrame, through: date | None = None) -> list[date]:
         """Apply the feed's unapplied days in order, one commit each, and return those days.
 
-        A day is applied once, so use `through` to hold back one that is still being received.
+        `log` must be the same on every call: the history before any feed. A day is applied once,
+        so use `through` to hold back one that is still being received.
         """
         self._initialize(log)
         feed = feed.withColumn("day", F.col("received_at").cast("date"))

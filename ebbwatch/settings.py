@@ -1,7 +1,4 @@
-"""Session settings that decide when an operator switches to its large-data strategy.
-
-They change the plan, never the result.
-"""
+"""Session settings that size the work. They change the plan, never the result."""
 
 import math
 
@@ -9,11 +6,14 @@ from pyspark.sql import SparkSession
 
 MAX_BROADCAST_BYTES = "spark.ebbwatch.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.ebbwatch.maxGroupRows"
+MAX_BATCH_BYTES = "spark.ebbwatch.maxBatchBytes"
+
+_MIB = 1024 * 1024
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a lookup table is broadcast rather than shuffled."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * _MIB)))
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -21,6 +21,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
+def max_batch_bytes(spark: SparkSession) -> int:
+    """The input that a stream takes per micro-batch; by default it grows with the shuffle width."""
+    return int(spark.conf.get(MAX_BATCH_BYTES, str(256 * _MIB * shuffle_partitions(spark))))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width of a shuffle in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

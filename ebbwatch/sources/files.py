@@ -23,13 +23,13 @@ def is_file(spark: SparkSession, location: str) -> bool:
 
 
 def is_within(spark: SparkSession, location: str, folder: str) -> bool:
-    """Whether the location lies somewhere under the folder, however either is spelt."""
+    """Whether the location is the folder or lies under it, however either is spelt."""
 
     def qualified(name: str) -> str:
         filesystem, path = _locate(spark, name)
-        return filesystem.makeQualified(path).toString().rstrip("/")
+        return filesystem.makeQualified(path).toString().rstrip("/") + "/"
 
-    return qualified(location).startswith(f"{qualified(folder)}/")
+    return qualified(location).startswith(qualified(folder))
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -8,9 +8,9 @@ whatever follows the first value, so good, bad and blank lines would not add up
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch import settings
 from ebbwatch.functions.events import user_key
 from ebbwatch.schema import EVENT_COLUMNS
-from ebbwatch.sources.tables import DEFAULT_BATCH_BYTES
 
 # Keys that the collectors spell differently from our columns.
 JSON_KEYS = {"session_id": "sessionId", "user_agent": "userAgent", "user_id": "userId"}
@@ -31,12 +31,10 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     return _with_file_name(spark.read.options(**_TEXT_OPTIONS).text(source))
 
 
-def stream_lines(
-    spark: SparkSession, source: str, batch_bytes: int = DEFAULT_BATCH_BYTES
-) -> DataFrame:
+def stream_lines(spark: SparkSession, source: str) -> DataFrame:
     """`read_lines` as a stream of the files that land in a folder."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxBytesPerTrigger=batch_bytes)
-    return _with_file_name(reader.text(source))
+    reader = spark.readStream.option("maxBytesPerTrigger", settings.max_batch_bytes(spark))
+    return _with_file_name(reader.options(**_TEXT_OPTIONS).text(source))
 
 
 def _with_file_name(text: DataFrame) -> DataFrame:
@@ -45,6 +43,7 @@ def _with_file_name(text: DataFrame) -> DataFrame:
 
     path = F.col("_metadata.file_path")
     parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    # A folder name is escaped once as a partition value and once more as part of a URI.
     restored = unescape(unescape(F.substring_index(parent, "=", -1)))
     delivered = unescape(F.substring_index(path, "/", -1))
     name = F.when(parent.startswith("file_name="), restored).otherwise(delivered)
@@ -69,15 +68,12 @@ def _parse_objects(
     envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     parsed = F.from_json(envelope, f"items array<{object_type}>, fault string", _STRICT_JSON)
     items = F.col("parsed.items")
-    whole = (
-        F.col("parsed.fault").isNull()
-        & (F.size(items) == 2)
-        & (F.get(items, 1)["seal"] == seal)
-    )
+    is_sealed = (F.size(items) == 2) & (F.get(items, 1)["seal"] == seal)
+    record = F.when(F.col("parsed.fault").isNull() & is_sealed, F.get(items, 0))
     # The generators keep Catalyst from copying these steps into every use of their results.
     return (
         lines.withColumn("parsed", F.explode(F.array(parsed)))
-        .withColumn("record", F.explode(F.array(F.when(whole, F.get(items, 0)))))
+        .withColumn("record", F.explode(F.array(record)))
         .drop("parsed")
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ebbwatch import settings
 from ebbwatch.schema import EVENT_COLUMNS
 from ebbwatch.sources import files
 
@@ -18,8 +19,6 @@ PREDICTION_SCHEMA = (
     "raw_prediction array<double>, probability array<double>, prediction double"
 )
 
-DEFAULT_BATCH_BYTES = 16 * 1024**3
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table of that name lies."""
@@ -56,14 +55,13 @@ def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, "activity_feed"), FEED_SCHEMA)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, batch_bytes: int = DEFAULT_BATCH_BYTES
-) -> DataFrame:
-    """Read a Parquet table as a stream of its files, about `batch_bytes` per micro-batch."""
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet table as a stream of its files."""
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.option("maxBytesPerTrigger", settings.max_batch_bytes(spark))
+    return reader.schema(schema).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -73,6 +73,12 @@ def as_if_large(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def one_file_per_batch(spark) -> Iterator[None]:
+    with _configured(spark, {settings.MAX_BATCH_BYTES: "1"}):
+        yield
+
+
 @pytest.fixture
 def foreign_session(spark) -> Iterator[None]:
     """A session far from UTC, with daylight saving time, and with ANSI mode off."""

@@ -96,6 +96,12 @@ def test_export_replaces_a_folder_only_when_told_to(spark, awkward_dir, tmp_path
     assert math.hypot(*objects[0]["features"]) == pytest.approx(1)
 
 
+def test_export_refuses_a_folder_that_holds_its_own_input(spark, tmp_path):
+    for source in (f"{tmp_path}/landing", f"file:{tmp_path}/"):
+        with pytest.raises(ValueError, match="holds the log"):
+            event_model.export_features(spark, source, str(tmp_path), "overwrite")
+
+
 def test_the_prediction_job_scores_held_out_rows_and_reports(spark, small_dir):
     result = event_model.predict_churn(spark, delivery(spark, small_dir))
     columns = ["label", *FEATURES]

@@ -29,6 +29,11 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir, plan_of):
     assert "ReadSchema: struct<page:string,ts:bigint>" in plan
 
 
+def test_the_churn_flag_reaches_the_scan_as_a_page_filter(spark, tiny_dir, plan_of):
+    plan = plan_of(QUERIES["label_churn_events"](spark, tiny_dir).where("churn = 1"))
+    assert "In(page, [Cancellation Confirmation,Submit Downgrade])" in plan
+
+
 @pytest.mark.parametrize(
     "name",
     [
