@@ -11,11 +11,11 @@ has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ebbwatch.sources import files
 
@@ -52,23 +52,31 @@ class StoredTable:
         """The Parquet folders that the current rows are read from."""
         return self._folders(self._state["base"] + self._state["changes"])
 
-    def read(self) -> DataFrame:
-        """The current rows. Later commits do not affect the returned DataFrame."""
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. Later commits do not affect the returned DataFrame.
+
+        `only` picks rows before their versions are reconciled, which saves shuffling the others.
+        It must decide by columns that never change for a key.
+        """
         if not self.exists:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
         key, schema = self._state["key"], StructType.fromJson(self._state["schema"])
-        reader = self.spark.read.schema(schema)
-        base = reader.parquet(*self._folders(self._state["base"])).select(*schema.names)
+
+        def scan(layer: str, *extra: StructField) -> DataFrame:
+            layout = StructType([*schema, *extra])
+            rows = self.spark.read.schema(layout).parquet(*self._folders(self._state[layer]))
+            return only(rows).select(*layout.names)
+
+        base = scan("base")
         if not self._state["changes"]:
             return base
-        reader = self.spark.read.schema(schema.add(_SEQUENCE, "long"))
-        changes = reader.parquet(*self._folders(self._state["changes"]))
-        untouched = base.join(changes.select(*key), key, "left_anti").select(*base.columns)
+        changes = scan("changes", StructField(_SEQUENCE, LongType()))
+        untouched = base.join(changes.select(*key), key, "left_anti")
         if len(self._state["changes"]) > 1:
             newest_first = Window.partitionBy(*key).orderBy(F.desc(_SEQUENCE))
             ranked = changes.withColumn("_rank", F.row_number().over(newest_first))
             changes = ranked.where("_rank = 1")
-        return untouched.unionByName(changes.select(*base.columns))
+        return untouched.select(*schema.names).union(changes.select(*schema.names))
 
     def create(self, schema: StructType) -> None:
         """Commit an empty table unless there is one, so that it can be read before any data."""

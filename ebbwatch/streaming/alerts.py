@@ -5,6 +5,8 @@ in a history divided by day. A batch recounts only the alerts that it can have c
 only their days. Recounting, unlike adding, is safe under redeliveries and replayed batches.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,11 +50,11 @@ def apply_batch(batch: DataFrame, output: str) -> None:
         by_day = context.withColumn("day", day_number()).hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet(f"{output}/history", mode="append")
 
-        outdated = _in_hours_of(table.read().select(*_EVENT), context, shift=1)
+        outdated = table.read(only=_in_hours_of(context, shift=1)).select(*_EVENT)
         with cached(on_pages(arrived, *CHURN_PAGES).union(outdated).distinct()) as due:
             if not due.isEmpty():
-                before = _in_hours_of(_history_before(due, output), due, shift=-1).distinct()
-                table.upsert(counts_before(due, before, ALERT_PAGES, HOUR_MS))
+                history = _history_before(due, output).transform(_in_hours_of(due, shift=-1))
+                table.upsert(counts_before(due, history.distinct(), ALERT_PAGES, HOUR_MS))
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
@@ -60,11 +62,13 @@ def read(spark: SparkSession, output: str) -> DataFrame:
     return _table(spark, output).read()
 
 
-def _in_hours_of(events: DataFrame, others: DataFrame, shift: int) -> DataFrame:
-    """The events in the same clock hour as one of their user's `others`, or `shift` hours on."""
-    hours = others.selectExpr("user_id", f"explode(array({_HOUR}, {_HOUR} + {shift})) AS hour")
-    timed = events.selectExpr("*", f"{_HOUR} AS hour")
-    return join_lookup(timed, Lookup.measure(hours.distinct()), ["user_id", "hour"]).select(*_EVENT)
+def _in_hours_of(others: DataFrame, shift: int) -> Callable[[DataFrame], DataFrame]:
+    """Picks the events in the clock hour of one of their user's `others`, or `shift` hours on."""
+    both = others.selectExpr("user_id", f"explode(array({_HOUR}, {_HOUR} + {shift})) AS hour")
+    hours = Lookup.measure(both.distinct())
+    return lambda events: join_lookup(
+        events.selectExpr("*", f"{_HOUR} AS hour"), hours, ["user_id", "hour"]
+    )
 
 
 def _history_before(alerts: DataFrame, output: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Scoring arriving events with a saved model, and keeping each user's live risk."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,7 @@ from pyspark.sql.types import StructType
 from ebbwatch.functions.numbers import sums
 from ebbwatch.models.scorer import ChurnScorer
 from ebbwatch.operators.cleaning import prepare_events, with_user
+from ebbwatch.operators.skew import Lookup, join_lookup
 from ebbwatch.sources.stored_table import StoredTable
 from ebbwatch.sources.workspace import cached
 from ebbwatch.streaming import runtime
@@ -15,7 +18,7 @@ from ebbwatch.streaming import runtime
 # Decimal sums are exact, so a user's mean does not depend on how events fall into batches.
 _EXACT = "decimal(38, 22)"
 _RISK_SCHEMA = (
-    f"user_id int, known_user boolean, n_scored bigint, n_flagged bigint, "
+    "user_id int, known_user boolean, n_scored bigint, n_flagged bigint, "
     f"summed_probability {_EXACT}, max_probability double"
 )
 _SCORING_INPUT = ("event_id", "user_id", "gender", "level", "user_agent", "ts", "churn")
@@ -39,9 +42,8 @@ def start(
             # Already added before a stop. It must still be read for its ids to be remembered.
             events.write.format("noop").mode("append").save()
             return
-        with cached(events), cached(_risk_of(scorer.score_events(events))) as added:
-            stored = table.read().join(added, "user_id", "left_semi")
-            table.upsert(_combine(added.unionByName(stored)), batch_id=batch_id)
+        with cached(events):
+            table.upsert(_updated_risks(table, scorer, events), batch_id=batch_id)
 
     arrivals = with_user(prepare_events(feed)).select(*_SCORING_INPUT)
     fresh = runtime.first_seen(arrivals, ["event_id"], forget_after)
@@ -57,24 +59,33 @@ def read(spark: SparkSession, output: str) -> DataFrame:
     return _table(spark, output).read().selectExpr(*columns)
 
 
-def _risk_of(scores: DataFrame) -> DataFrame:
-    return _combine(
-        scores.selectExpr(
-            "user_id",
-            "known_user",
-            "1L AS n_scored",
-            "bigint(prediction) AS n_flagged",
-            f"CAST(probability AS {_EXACT}) AS summed_probability",
-            "probability AS max_probability",
-        )
-    )
+def _updated_risks(table: StoredTable, scorer: ChurnScorer, events: DataFrame) -> DataFrame:
+    """The rows of the batch's users with its scores added."""
+    # Narrowing both stored tables to these users first keeps a small batch from shuffling them.
+    active = Lookup.measure(events.select("user_id").distinct())
 
+    def of_active(users: DataFrame) -> DataFrame:
+        return join_lookup(users, active, ["user_id"], spread_by="user_id")
 
-def _combine(risks: DataFrame) -> DataFrame:
-    return risks.groupBy("user_id").agg(
-        F.bool_or("known_user").alias("known_user"),
-        *sums("n_scored", "n_flagged", "summed_probability"),
-        F.max("max_probability").alias("max_probability"),
+    users = scorer.encoder.users
+    encoder = replace(scorer.encoder, users=users.subset(of_active(users.rows)))
+    scores = ChurnScorer(encoder, scorer.model).score_events(events)
+    added = scores.selectExpr(
+        "user_id",
+        "known_user",
+        "1L AS n_scored",
+        "bigint(prediction) AS n_flagged",
+        f"CAST(probability AS {_EXACT}) AS summed_probability",
+        "probability AS max_probability",
+    )
+    return (
+        added.unionByName(table.read(only=of_active))
+        .groupBy("user_id")
+        .agg(
+            F.bool_or("known_user").alias("known_user"),
+            *sums("n_scored", "n_flagged", "summed_probability"),
+            F.max("max_probability").alias("max_probability"),
+        )
     )
 
 

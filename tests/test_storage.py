@@ -29,6 +29,7 @@ def test_upserts_replace_and_add_rows_and_are_compacted(spark, tmp_path, monkeyp
     table.upsert(pairs(spark, ("c", 2), ("d", 3)), step=1)
     table.upsert(pairs(spark, (None, 2)))
     assert_same_rows(table.read(), [("a", 1), (None, 2), ("d", 3)])
+    assert_same_rows(table.read(only=lambda rows: rows.where("id < 3")), [("a", 1), (None, 2)])
 
     table.upsert(pairs(spark, ("e", 1)))
     reopened = StoredTable(spark, str(tmp_path))
