@@ -43,12 +43,17 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """`create_bytes` for a UTF-8 file."""
+    create_bytes(spark, location, text.encode())
+
+
+def create_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all. Refuses to replace one."""
     filesystem, path = _locate(spark, location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = filesystem.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if filesystem.exists(path) or not filesystem.rename(draft, path):
