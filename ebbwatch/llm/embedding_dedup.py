@@ -117,6 +117,9 @@ def _search_pair(pair: pa.Table, min_cosine: float, min_recall: float) -> pa.Tab
     for all that it is connected with here.
     """
     stored = pair.sort_by("shard").to_pylist()
+    if stored[0]["other"] != stored[-1]["shard"]:
+        # No vector was dealt to the other shard.
+        return pa.table(dict.fromkeys(["source", "target", "n_links"], np.empty(0, np.int64)))
     shards = [_load_shard(row) for row in stored]
     ids, copies = (
         np.frombuffer(b"".join(row[name] for row in stored), "<i8") for name in ("ids", "copies")
