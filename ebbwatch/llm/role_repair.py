@@ -50,12 +50,8 @@ def repair(
     A role is None if it is unknown. Ties go to the state that comes first in `STATES`.
     """
     totals, origins = _forward(roles, costs, entry)
-    state = leave or _best_ending(totals, costs)
-    steps = []
-    for role, origin in zip(reversed(roles), reversed(origins)):
-        steps.append(_step(origin[state], role, state, costs))
-        state = origin[state]
-    return tuple(reversed(steps))
+    states = _trace_back(origins, leave or _best_ending(totals, costs))
+    return tuple(_step(*move, costs) for move in zip(states, roles, states[1:]))
 
 
 def closing_roles(state: str) -> tuple[str, ...]:
@@ -64,8 +60,18 @@ def closing_roles(state: str) -> tuple[str, ...]:
 
 
 def transfer_costs(roles: Sequence[str | None], costs: RepairCosts) -> list[list[float]]:
-    """The least cost of a stretch of turns from each state (a row) to each state (a column)."""
-    return [list(_forward(roles, costs, entry)[0].values()) for entry in STATES]
+    """The least cost of a stretch of turns from each state (a row) to each state (a column).
+
+    A fraction is added that ranks the ways into a state as `repair` does when they cost the same,
+    so that cutting a conversation into stretches does not even change how its ties fall.
+    """
+    passes = [_forward(roles, costs, entry) for entry in STATES]
+    table = [list(totals.values()) for totals, _ in passes]
+    for column, leave in enumerate(STATES):
+        ways = [[*map(STATES.index, _trace_back(origins, leave)[::-1])] for _, origins in passes]
+        for row, way in zip(table, ways):
+            row[column] += sorted(ways).index(way) / len(STATES)
+    return table
 
 
 def states_between(transfers: Sequence[list[list[float]]], costs: RepairCosts) -> list[str]:
@@ -74,7 +80,11 @@ def states_between(transfers: Sequence[list[list[float]]], costs: RepairCosts) -
     for transfer in transfers:
         totals, origin = _advance(totals, transfer)
         origins.append(origin)
-    states = [_best_ending(totals, costs)]
+    return _trace_back(origins, _best_ending(totals, costs))
+
+
+def _trace_back(origins: Sequence[dict[str, str]], last: str) -> list[str]:
+    states = [last]
     for origin in reversed(origins):
         states.append(origin[states[-1]])
     return states[::-1]
@@ -97,8 +107,8 @@ def _advance(
     reached, origin = {}, {}
     for state, column in zip(STATES, zip(*transfer)):
         options = [totals[before] + cost for before, cost in zip(STATES, column)]
-        reached[state] = min(options)
-        origin[state] = STATES[options.index(reached[state])]
+        origin[state] = STATES[options.index(min(options))]
+        _, reached[state] = math.modf(min(options))
     return reached, origin
 
 
