@@ -68,16 +68,19 @@ def _is_long(start: str, length: str, min_lines: int, min_bytes: int) -> str:
 
 
 def _fingerprints(hashed: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
-    """The `position` and `hash` of the first least line of each window."""
+    """The `position` and `hash` of the first least line of each window.
+
+    Here and in `_extend`, all work on `lines` is done before rows are made, since each row that
+    carried the array along would copy it.
+    """
     is_long = _is_long("start", "length", min_lines, min_bytes)
     window_length = f"get(filter(sequence(1, {min_lines}), length -> {is_long}), 0)"
     least = f"""
         array_min(transform(slice(lines, start + 1, {window_length}),
-                            (line, k) -> named_struct('hash', line.hash, 'position', start + k)))"""
+                            (line, k) -> struct(line.hash AS hash, start + k AS position)))"""
     selected = f"array_distinct(array_compact(transform(lines, (line, start) -> {least}.position)))"
-    return hashed.selectExpr("*", f"explode({selected}) AS position").selectExpr(
-        "doc_id", "position", "lines[position].hash AS hash"
-    )
+    described = f"transform({selected}, at -> struct(at AS position, lines[at].hash AS hash))"
+    return hashed.selectExpr("doc_id", f"inline({described})")
 
 
 def _matched_positions(fingerprints: DataFrame) -> DataFrame:
@@ -92,23 +95,22 @@ def _matched_positions(fingerprints: DataFrame) -> DataFrame:
 
 def _extend(matched: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     """The long runs of up to `min_lines` lines around each matched position."""
-    reaches = [(left, length) for length in range(1, min_lines + 1) for left in range(length)]
-    extensions = ", ".join(
-        f"named_struct('start', position - {left}, 'length', {length})" for left, length in reaches
+    reaches = ", ".join(
+        f"struct(at - {to_the_left} AS start, {length} AS length)"
+        for length in range(1, min_lines + 1)
+        for to_the_left in range(length)
     )
-    return (
-        matched.selectExpr("doc_id", "lines", "explode(positions) AS position")
-        .selectExpr("doc_id", "lines", f"inline(array({extensions}))")
-        .where("start >= 0 AND start + length <= size(lines)")
-        .selectExpr("doc_id", "start", "explode(array(slice(lines, start + 1, length))) AS lines")
-        .where(_is_long("0", "size(lines)", min_lines, min_bytes))
-        .selectExpr(
-            "doc_id",
-            "start",
-            "lines.number AS numbers",
-            "xxhash64(lines.hash) AS hash",
-            "xxhash64(lines.check) AS check",
-        )
+    extensions = f"flatten(transform(positions, at -> array({reaches})))"
+    is_long = _is_long("run.start", "run.length", min_lines, min_bytes)
+    runs = f"""
+        transform(filter({extensions}, run -> {is_long}),
+                  run -> struct(run.start AS start, slice(lines, run.start + 1, run.length) AS run))"""
+    return matched.selectExpr("doc_id", f"inline({runs})").selectExpr(
+        "doc_id",
+        "start",
+        "run.number AS numbers",
+        "xxhash64(run.hash) AS hash",
+        "xxhash64(run.check) AS check",
     )
 
 
