@@ -6,6 +6,7 @@ uniform permutation of the corpus, which is cut into shards. Records cross the n
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,15 +31,20 @@ def shuffle_into_shards(
     The shards' row counts are at most one apart. The order depends on the rows, `seed` and
     `bucket_bytes`, not on the cluster. Every row is placed, whatever is null in it. Rows are
     scattered by `doc_id` and `text`, so copies of a text and rows of one source spread evenly;
-    rows equal in both share a bucket and take their slots in no particular order.
+    rows equal in both take their slots in no particular order.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
-    docs = docs.drop("shard", "slot")
-    key = F.xxhash64(F.lit(seed), "doc_id", "text").alias("key")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _RECORD_OVERHEAD
-    census = spill(docs.select(key, size.alias("size")), "shard-census")
-    n_rows, n_bytes = census.agg(F.count("*"), total(F.col("size"))).first()
+    records = docs.drop("shard", "slot").select(
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"),
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + _RECORD_OVERHEAD).alias("size"),
+        F.struct("*").alias("record"),
+    )
+    census = spill(records.drop("record"), "shard-census")
+    floods = census.groupBy("key", "size").count().where(f"(count - 1) * size > {bucket_bytes}")
+    if not floods.isEmpty():
+        records = census = _with_distinct_keys(records)
+    n_rows, n_bytes = census.agg(F.count("*"), total("size")).first()
     n_buckets = max(1, math.ceil(n_bytes / bucket_bytes))
     bucket = bucket_of(n_buckets, "key").alias("bucket")
 
@@ -50,7 +56,7 @@ def shuffle_into_shards(
     )
     offsets = scatter(counts.selectExpr("bucket", "count_running - count AS offset"))
     loaded = (
-        scatter(docs.select(key, F.struct("*").alias("record")).select("*", bucket))
+        scatter(records.select("key", "record", bucket))
         .groupBy("bucket")
         .agg(F.collect_list(F.struct("key", "record")).alias("entries"))
     )
@@ -88,41 +94,38 @@ def fisher_yates(draws: Column) -> Column:
     a value, and the last write to each place is the result. That takes O(n log n) steps.
     """
 
-    def resolve(writes: Column) -> Column:
-        # The write before `2i + 1` at its place is what `2i` reads, or `2i` itself if i stays put.
-        pointers = F.flatten(
-            F.transform(
-                F.array_sort(
-                    F.transform(
-                        F.filter(_indices(writes), lambda k: writes[k]["number"] % 2 == 1),
-                        lambda k: F.array(writes[k]["number"], writes[k - 1]["number"]),
-                    )
-                ),
-                F.reverse,
-            )
-        )
-        origins = F.aggregate(
-            F.sequence(F.lit(0), F.ceil(F.log2(F.size(writes)))),
-            pointers,
-            lambda jumps, _: F.transform(jumps, lambda write: jumps[write]),
-        )
+    def writes_of(draw: Column, i: Column) -> Column:
+        copy = F.struct(i.alias("place"), (2 * i).alias("number"))
+        put = F.struct(draw.cast("int").alias("place"), (2 * i + 1).alias("number"))
+        return F.array(copy, put)
+
+    def final_values(writes: Column) -> Column:
         last_writes = F.filter(
             writes, lambda write, k: ~write["place"].eqNullSafe(F.get(writes, k + 1)["place"])
         )
         return _let(
-            origins,
-            lambda origin: F.transform(
-                last_writes, lambda write: F.shiftright(origin[write["number"]], 1)
-            ),
+            _origins(writes),
+            lambda origins: F.transform(last_writes, lambda w: F.shiftright(origins[w["number"]], 1)),
         )
 
-    def writes_of(draw: Column, i: Column) -> Column:
-        return F.array(
-            F.struct(i.alias("place"), (2 * i).alias("number")),
-            F.struct(draw.cast("int").alias("place"), (2 * i + 1).alias("number")),
-        )
+    return _let(F.sort_array(F.flatten(F.transform(draws, writes_of))), final_values)
+
+
+def _origins(writes: Column) -> Column:
+    """By write number, the number of the put whose value it wrote. `writes` are in place order."""
+    # What precedes a put at its place is what the same swap's copy read, or that copy itself.
+    puts = F.filter(_indices(writes), lambda k: writes[k]["number"] % 2 == 1)
+    pairs = F.transform(puts, lambda k: F.array(writes[k]["number"], writes[k - 1]["number"]))
+    pointers = F.flatten(F.transform(F.sort_array(pairs), F.reverse))
+    rounds = F.sequence(F.lit(0), F.ceil(F.log2(F.size(writes))))
+    return F.aggregate(rounds, pointers, lambda jumps, _: F.transform(jumps, lambda to: jumps[to]))
+
 
-    return _let(F.sort_array(F.flatten(F.transform(draws, writes_of))), resolve)
+def _with_distinct_keys(records: DataFrame) -> DataFrame:
+    """Number the copies of each row into its key, so that they cannot overfill one bucket."""
+    tagged = records.withColumns({"tag": F.monotonically_increasing_id(), "n": F.lit(1)})
+    numbered = running_totals(spill(tagged, "records"), ["key"], ["tag"], ["n"])
+    return spill(numbered.selectExpr("xxhash64(key, n_running) AS key", "size", "record"), "records")
 
 
 def _shuffled_records(seed: int) -> Column:
@@ -146,6 +149,6 @@ def _indices(array: Column) -> Column:
     return F.transform(array, lambda _, k: k)
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with the value computed once; in a lambda it would be computed per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
