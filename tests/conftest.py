@@ -1,6 +1,5 @@
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,6 +7,7 @@ from pyspark.sql import SparkSession
 from ebbwatch import settings
 from ebbwatch.session import build_session
 from tests import builders
+from tests.sessions import configured
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +34,11 @@ def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return builders.write_tables(tmp_path_factory.mktemp("awkward"), **builders.awkward_tables())
@@ -49,17 +54,6 @@ def empty_dir(tmp_path_factory) -> str:
     return builders.write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@contextmanager
-def _configured(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     """Make small inputs take the plans meant for large ones: no broadcast, hot keys split."""
@@ -69,13 +63,13 @@ def as_if_large(spark) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with _configured(spark, limits):
+    with configured(spark, limits):
         yield
 
 
 @pytest.fixture
 def one_file_per_batch(spark) -> Iterator[None]:
-    with _configured(spark, {settings.MAX_BATCH_BYTES: "1"}):
+    with configured(spark, {settings.MAX_BATCH_BYTES: "1"}):
         yield
 
 
@@ -83,5 +77,5 @@ def one_file_per_batch(spark) -> Iterator[None]:
 def foreign_session(spark) -> Iterator[None]:
     """A session far from UTC, with daylight saving time, and with ANSI mode off."""
     unusual = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}
-    with _configured(spark, unusual):
+    with configured(spark, unusual):
         yield
