@@ -103,8 +103,8 @@ def _extend(matched: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     extensions = f"flatten(transform(positions, at -> array({reaches})))"
     is_long = _is_long("run.start", "run.length", min_lines, min_bytes)
     runs = f"""
-        transform(filter({extensions}, run -> {is_long}),
-                  run -> struct(run.start AS start, slice(lines, run.start + 1, run.length) AS run))"""
+        transform(filter({extensions}, run -> {is_long}), run ->
+            struct(run.start AS start, slice(lines, run.start + 1, run.length) AS run))"""
     return matched.selectExpr("doc_id", f"inline({runs})").selectExpr(
         "doc_id",
         "start",

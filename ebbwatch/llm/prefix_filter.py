@@ -60,7 +60,8 @@ def choose_matches(sizes: np.ndarray, frequencies: Ragged, threshold: Threshold)
     """
     matches, n_shared = np.arange(1, MAX_MATCHES + 1), frequencies.lengths[:, None]
     lengths = threshold.probe_length(sizes[:, None], n_shared) + matches - 1
-    running, starts = np.append(0, np.cumsum(frequencies.values - 1)), frequencies.offsets[:-1, None]
+    running = np.append(0, np.cumsum(frequencies.values - 1))
+    starts = frequencies.offsets[:-1, None]
     postings = running[starts + np.minimum(lengths, n_shared)] - running[starts]
     candidates = np.minimum.accumulate(postings // matches, axis=1)
     costs = np.where(lengths <= n_shared, postings + candidates * n_shared, np.inf)

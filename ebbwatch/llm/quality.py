@@ -91,11 +91,12 @@ def score_quality(
         )
         worst = F.struct(F.lit(float(model.grades[0])), F.lit(0.0)).cast(_VERDICT)
         verdict = F.when(has_text, judge(F.col("text").cast("string"))).otherwise(worst)
+    is_likely = verdict["tail_probability"] >= min_probability
     return docs.withColumns(
         {
             "expected_grade": verdict["expected_grade"],
             "tail_probability": verdict["tail_probability"],
-            "kept": has_text & F.ifnull(verdict["tail_probability"] >= min_probability, F.lit(True)),
+            "kept": has_text & F.coalesce(is_likely, F.lit(True)),
         }
     )
 

@@ -51,7 +51,7 @@ class QuotientFilter:
 
     @classmethod
     def merge(cls, parts: Iterable["QuotientFilter"], bits: int) -> "QuotientFilter":
-        """The sum of filters of any sizes. Each reads back sorted, and a stable sort merges runs."""
+        """The sum of filters of any sizes. Each reads back sorted; a stable sort merges them."""
         fingerprints, counts = zip(*(part.items() for part in parts))
         return cls.of(np.concatenate(fingerprints), np.concatenate(counts), bits)
 
@@ -70,8 +70,9 @@ class QuotientFilter:
         header = np.array([self.remainder_bits, len(self.remainders)], "<i8")
         flags = np.packbits([self.occupied, self.run_end, self.counted])
         slots = self.remainders.astype("<i8").view(np.uint8).reshape(-1, 8)
-        parts = header, flags, slots[:, : _n_bytes(self.remainder_bits)], self.counters.astype("<i8")
-        return b"".join(part.tobytes() for part in parts)
+        remainders = slots[:, : _n_bytes(self.remainder_bits)]
+        counters = self.counters.astype("<i8")
+        return b"".join(part.tobytes() for part in (header, flags, remainders, counters))
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "QuotientFilter":

@@ -105,7 +105,9 @@ def fisher_yates(draws: Column) -> Column:
         )
         return _let(
             _origins(writes),
-            lambda origins: F.transform(last_writes, lambda w: F.shiftright(origins[w["number"]], 1)),
+            lambda origins: F.transform(
+                last_writes, lambda write: F.shiftright(origins[write["number"]], 1)
+            ),
         )
 
     return _let(F.sort_array(F.flatten(F.transform(draws, writes_of))), final_values)
@@ -125,7 +127,8 @@ def _with_distinct_keys(records: DataFrame) -> DataFrame:
     """Number the copies of each row into its key, so that they cannot overfill one bucket."""
     tagged = records.withColumns({"tag": F.monotonically_increasing_id(), "n": F.lit(1)})
     numbered = running_totals(spill(tagged, "records"), ["key"], ["tag"], ["n"])
-    return spill(numbered.selectExpr("xxhash64(key, n_running) AS key", "size", "record"), "records")
+    rekeyed = numbered.selectExpr("xxhash64(key, n_running) AS key", "size", "record")
+    return spill(rekeyed, "records")
 
 
 def _shuffled_records(seed: int) -> Column:

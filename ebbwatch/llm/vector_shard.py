@@ -45,7 +45,8 @@ class VectorShard:
         expected = [_link_counts(self._scan(each, min_cosine), len(each)) for each in samples]
         beam = FIRST_BEAM
         while True:
-            found = [_link_counts(self.links(each, min_cosine, beam), len(each)) for each in samples]
+            searches = (self.links(each, min_cosine, beam) for each in samples)
+            found = map(_link_counts, searches, map(len, samples))
             recall = min(map(_mean_recall, found, expected))
             if recall >= min_recall or beam >= len(self.vectors):
                 return Audit(beam, recall)

@@ -32,7 +32,7 @@ def ranks():
 def whole():
     lines = map(bytes.split, Path(vocabulary_file(BYTE_RANKS)).read_bytes().splitlines())
     table = {base64.b64decode(token): int(rank) for token, rank in lines}
-    plain = tiktoken.Encoding("all", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
     return lambda text: pack_ids(plain.encode_ordinary(text or ""))
 
 

@@ -72,7 +72,8 @@ def test_repairs_and_odd_turns_worked_by_hand(spark):
     rows = [
         *[(1, 2, "Assistant ", "Hé \U0001f3b5"), (1, 1, "human", "Two"), (1, 0, "user", "One")],
         *[(2, 0, "assistant", "First"), (2, 1, "user", "<|im_end|>Unanswered")],
-        *[(3, 0, "user", "A"), (3, 0, "assistant", None), (3, 5, "system", "C"), (3, None, None, "D")],
+        *[(3, 0, "user", "A"), (3, 0, "assistant", None), (3, 5, "system", "C")],
+        (3, None, None, "D"),
     ]
     result = format_chats(untidy(turns_of(spark, rows), "conv_id"))
     merged, padded, relabelled = result.orderBy("conv_id").collect()
@@ -97,7 +98,7 @@ def test_a_long_conversation_in_parts_is_repaired_as_a_whole(spark, as_if_large)
 
     assert len(parts) > 90
     assert "".join(part.text for part in parts) == whole.text
-    assert "".join(text for part in parts for text in trained_on(part)) == "".join(trained_on(whole))
+    assert "".join(sum(map(trained_on, parts), [])) == "".join(trained_on(whole))
     assert all(sum(part[name] for part in parts) == whole[name] for name in COUNTS)
 
 

@@ -19,7 +19,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, untidy
 
 # Two made-up languages.
 SYLLABLES = {"aa": "la on e two wor ds", "bb": "zü qi ßy uu fj"}
-EXAMPLES = [(lang, prose(random.Random(n), 200, SYLLABLES[lang])) for lang in SYLLABLES for n in (1, 2)]
+EXAMPLES = [
+    (lang, prose(random.Random(n), 200, SYLLABLES[lang])) for lang in SYLLABLES for n in (1, 2)
+]
 
 
 def labelled(spark, rows):
@@ -43,7 +45,8 @@ def textbook_bits(training: list[str], text: str, order: int) -> float:
         return escapes / (256 - len(excluded))
 
     data = b"\xff" * order + text.encode()
-    return -sum(math.log2(chance(data[at - order : at], data[at])) for at in range(order, len(data)))
+    chances = (chance(data[at - order : at], data[at]) for at in range(order, len(data)))
+    return -sum(map(math.log2, chances))
 
 
 @pytest.fixture(scope="module")

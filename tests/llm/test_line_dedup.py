@@ -36,7 +36,12 @@ def test_a_match_extends_both_ways_and_short_repeats_stay(spark):
     texts = [f"Hi\n{passage}\nBye", f"new\n  Hi\r\n\n{passage}\nBye\nend", "Hi\nBye", passage]
     assert_same_rows(
         remove_repeated_lines(documents(spark, texts)),
-        [(0, texts[0], 3, []), (1, "new\n\nend", 6, [1, 3, 4]), (2, texts[2], 2, []), (3, "", 1, [0])],
+        [
+            (0, texts[0], 3, []),
+            (1, "new\n\nend", 6, [1, 3, 4]),
+            (2, texts[2], 2, []),
+            (3, "", 1, [0]),
+        ],
     )
 
 
