@@ -22,6 +22,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in one file."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.getFileStatus(path).getLen()
+
+
 def is_within(spark: SparkSession, location: str, folder: str) -> bool:
     """Whether the location is the folder or lies under it, however either is spelt."""
 
@@ -32,6 +38,12 @@ def is_within(spark: SparkSession, location: str, folder: str) -> bool:
     return qualified(location).startswith(qualified(folder))
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in a folder."""
+    filesystem, path = _locate(spark, folder)
+    return [status.getPath().getName() for status in filesystem.listStatus(path)]
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, path = _locate(spark, location)

@@ -14,13 +14,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    Without that setting a local session falls back to a temporary folder. A cluster has no
-    folder that every machine is known to see, so there the setting is required.
+    Without that setting a local session falls back to a temporary folder, which goes when the
+    application ends. A cluster has no folder that every machine is known to see, so there the
+    setting is required.
     """
     context = spark.sparkContext
     configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
     if current is None or (configured and not files.is_within(spark, current, configured)):
-        context.setCheckpointDir(checkpoint_root(configured, context.master))
+        root = checkpoint_root(configured, context.master)
+        context.setCheckpointDir(configured or files.create_session_folder(spark, root, "ebbwatch"))
     return context.getCheckpointDir()
 
 
@@ -29,7 +31,7 @@ def checkpoint_root(configured: str | None, master: str) -> str:
     if configured:
         return configured
     if master == "local" or master.startswith("local["):
-        return tempfile.mkdtemp(prefix="ebbwatch-")
+        return f"file:{tempfile.gettempdir()}"
     raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 
 
