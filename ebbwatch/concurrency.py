@@ -7,9 +7,9 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
+from ebbwatch import settings
 
-MAX_CONCURRENT_JOBS = 10
+Result = TypeVar("Result")
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -18,6 +18,6 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     An iterative fit is a chain of short jobs, and the cluster idles between them unless several
     such chains run at once.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(settings.max_concurrent_jobs(spark)) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]

@@ -5,6 +5,7 @@ features too. The classifiers treat a weight exactly as that many rows, so they
 from a fraction of the data, on each of their many passes.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch import settings
 from ebbwatch.functions.draws import uniform_draw
 from ebbwatch.functions.numbers import total
 from ebbwatch.operators.encoding import add_vectors
@@ -95,12 +95,13 @@ def _lay_out(
 ) -> DataFrame:
     """Split rows down to `max_weight`, the very heavy ones across tasks.
 
-    Rows are dealt to tasks by content and sorted, so a seeded fit sees them in the same order on
-    every run, also after a lost executor.
+    MLlib draws bins and bootstraps per partition. So the number of partitions follows from the
+    data alone, and rows are dealt to them by content and sorted: a seeded fit is the same on
+    every cluster, also after a lost executor. Tasks grow both in number and in size.
     """
-    n_tasks = settings.task_count(
-        rows.sparkSession, n_examples, _MIN_EXAMPLES_PER_TASK, _MAX_EXAMPLES_PER_TASK
-    )
+    at_smallest = math.ceil(n_examples / _MIN_EXAMPLES_PER_TASK)
+    at_largest = math.ceil(n_examples / _MAX_EXAMPLES_PER_TASK)
+    n_tasks = max(1, min(at_smallest, 2 * math.isqrt(at_smallest)), at_largest)
     blocks = (
         _split_weights(rows, _MAX_BLOCK_WEIGHT, weights)
         .withColumn("content", F.xxhash64("features", "label", "piece"))

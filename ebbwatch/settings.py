@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 MAX_BROADCAST_BYTES = "spark.ebbwatch.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.ebbwatch.maxGroupRows"
 MAX_BATCH_BYTES = "spark.ebbwatch.maxBatchBytes"
+MAX_CONCURRENT_JOBS = "spark.ebbwatch.maxConcurrentJobs"
 
 _MIB = 1024 * 1024
 
@@ -26,6 +27,11 @@ def max_batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BATCH_BYTES, str(256 * _MIB * shuffle_partitions(spark))))
 
 
+def max_concurrent_jobs(spark: SparkSession) -> int:
+    """How many fits or report sections run side by side. Each fit caches its training data."""
+    return int(spark.conf.get(MAX_CONCURRENT_JOBS, "10"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width of a shuffle in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
