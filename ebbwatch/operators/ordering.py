@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import sums
 from ebbwatch.operators.skew import hot_key_test
-from ebbwatch.sources.workspace import materialize
+from ebbwatch.sources.workspace import materialize, spill
 
 
 def running_totals(
@@ -19,14 +19,16 @@ def running_totals(
 ) -> DataFrame:
     """For each column of `counts`, add `<name>_running` (this row included) and `<name>_total`.
 
-    `order` must tell the rows of a group apart, and counts must not be null. `rows` is read more
-    than once, so materialize it first if it is costly to compute.
+    `order` must tell the rows of a group apart, and counts must not be null. `rows` is read
+    twice, so materialize it first if it is costly to compute.
     """
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
         return _window_totals(rows, keys, order, counts)
-    ordinary = _window_totals(rows.where(~is_hot), keys, order, counts)
-    return ordinary.unionByName(_sliced_totals(rows.where(is_hot), keys, order, counts))
+    divided = spill(rows.withColumn("is_hot", is_hot), "groups", partition_by=["is_hot"])
+    ordinary, hot = (divided.where(side).drop("is_hot") for side in ("NOT is_hot", "is_hot"))
+    sliced = _sliced_totals(hot, keys, order, counts)
+    return _window_totals(ordinary, keys, order, counts).unionByName(sliced)
 
 
 def number_rows(

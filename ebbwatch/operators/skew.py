@@ -1,27 +1,39 @@
 """Many-to-one joins that hold up when one key owns a large share of the rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch import settings
 from ebbwatch.functions.numbers import total
+from ebbwatch.schema import SEED
 from ebbwatch.sources.workspace import materialize
 
 # A key beyond the heaviest 10,000 holds under a ten-thousandth of the rows and needs no split.
 MAX_HOT_KEYS = 10_000
 _SALTS_PER_PARTITION = 4
+# How often a key that is just hot turns up in the sample that looks for hot keys.
+_SAMPLED_ROWS_PER_HOT_KEY = 200
 _WORD_BYTES = 8
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, and an upper bound on its size that was measured."""
+    """A table with one row per key, and an upper bound on its size that was measured.
+
+    `demand`, if it is known, has the keys and about how many rows, `n`, will look each one up.
+    """
 
     rows: DataFrame
     n_bytes: int
+    demand: DataFrame | None = None
+
+    @property
+    def is_small(self) -> bool:
+        """Whether it may be broadcast."""
+        return self.n_bytes <= settings.max_broadcast_bytes(self.rows.sparkSession)
 
     @classmethod
     def compute(cls, rows: DataFrame) -> "Lookup":
@@ -37,24 +49,33 @@ class Lookup:
 
     def subset(self, rows: DataFrame) -> "Lookup":
         """A lookup over some of this one's rows or columns, which the same bound covers."""
-        return Lookup(rows, self.n_bytes)
+        return replace(self, rows=rows)
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that have too many rows for one task, or None if no key has.
 
-    Keys are known by their hash. A collision only splits a key that did not need it.
+    The test only chooses between plans that give the same rows. So keys are known by their hash,
+    and their sizes are estimated from a thin sample, which spares shuffling every key.
     """
-    fingerprint = F.xxhash64(*keys)
+    share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / settings.max_group_rows(rows.sparkSession))
+    sample = rows.select(*keys).sample(share, SEED)
+    counted = sample.groupBy(_fingerprint(keys)).agg((F.count("*") / share).alias("n"))
+    return _heavy_key_test(counted, keys)
+
+
+def _heavy_key_test(counted: DataFrame, keys: Sequence[str]) -> Column | None:
     hot = (
-        rows.groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") > settings.max_group_rows(rows.sparkSession))
-        .orderBy(F.desc("count"), "fingerprint")
+        counted.where(F.col("n") > settings.max_group_rows(counted.sparkSession))
+        .orderBy(F.desc("n"), "fingerprint")
         .limit(MAX_HOT_KEYS)
         .collect()
     )
-    return fingerprint.isin([row.fingerprint for row in hot]) if hot else None
+    return F.xxhash64(*keys).isin([row.fingerprint for row in hot]) if hot else None
+
+
+def _fingerprint(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys).alias("fingerprint")
 
 
 def join_lookup(
@@ -71,9 +92,12 @@ def join_lookup(
     only those keys' lookup rows are copied to each salt.
     """
     spark = rows.sparkSession
-    if lookup.n_bytes <= settings.max_broadcast_bytes(spark):
+    if lookup.is_small:
         return rows.join(F.broadcast(lookup.rows), list(keys), how)
-    is_hot = hot_key_test(rows, keys)
+    if lookup.demand is None:
+        is_hot = hot_key_test(rows, keys)
+    else:
+        is_hot = _heavy_key_test(lookup.demand.select(_fingerprint(keys), "n"), keys)
     if is_hot is None:
         return rows.join(lookup.rows, list(keys), how)
 
