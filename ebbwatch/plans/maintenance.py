@@ -8,57 +8,75 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.numbers import sums
 from ebbwatch.operators.cleaning import distinct_deliveries, prepare_events
 from ebbwatch.operators.engagement import session_counts, songs_per_session, user_counts
+from ebbwatch.operators.pruning import covering_ranges
 from ebbwatch.schema import ACTIONS, EVENT_COLUMNS
-from ebbwatch.sources.stored_table import StoredTable
+from ebbwatch.sources.stored_table import USER_RANGES, Ranges, StoredTable
+from ebbwatch.sources.tables import small_table
 from ebbwatch.sources.workspace import materialize, spill
 
+EVENTS_PER_RANGE = 10_000_000
+
 _COUNTS = ("n_events", "n_churn_events", *ACTIONS)
 _USER_COUNTS = (*_COUNTS, "song_sessions")
+# As a struct, a null session can be a key and match in joins.
+_SESSION = "struct(user_id, session_id) AS session"
 
 
-def store_log(log: DataFrame, table_path: str) -> StoredTable:
-    """Open the stored log, first creating it from `log` if it is not there yet."""
-    table = StoredTable(log.sparkSession, table_path, key=["event_id"])
-    if not table.exists:
-        table.replace(
-            log.selectExpr(
-                "event_id",
-                *EVENT_COLUMNS,
-                "CAST(NULL AS timestamp_ntz) AS received_at",
-                "'log' AS origin",
-            )
-        )
+def store_log(
+    log: DataFrame, table_path: str, events_per_range: int = EVENTS_PER_RANGE
+) -> StoredTable:
+    """Open the stored log, first creating it from `log` if it is not there yet.
+
+    It is partitioned into ranges of ids that hold about `events_per_range` events each.
+    """
+    spark = log.sparkSession
+    table = StoredTable(spark, table_path)
+    if table.exists:
+        return table
+    middle_half = F.percentile_approx("event_id", [0.25, 0.75], accuracy=100)
+    n_events, quartiles = log.agg(F.count("*"), middle_half).first()
+    ids_per_event = 2 * (quartiles[1] - quartiles[0]) // n_events if n_events else 1
+    width = min(max(ids_per_event, 1) * events_per_range, 1 << 62)
+    table = StoredTable(spark, table_path, ["event_id"], Ranges("event_id", width))
+    never_received = "CAST(NULL AS timestamp_ntz) AS received_at"
+    table.replace(log.selectExpr("event_id", *EVENT_COLUMNS, never_received, "'log' AS origin"))
     return table
 
 
 def merge_feed(table: StoredTable, feed: DataFrame) -> None:
     """Upsert a feed into the stored log by `event_id`. Merging it again changes nothing.
 
-    `origin` says whether an event `replaced` one of the original log or was `added`. Only ids
-    and origins are read from the stored log, and only the feed's rows are written.
+    `origin` says whether an event `replaced` one of the original log or was `added`. Only the id
+    ranges that the feed touches are read and written, and the log stays a plain scan to read.
     """
-    originals = table.read().where("origin != 'added'").selectExpr("event_id", "true AS stored")
-    merged = distinct_deliveries(feed).join(originals, "event_id", "left")
-    origin = "if(stored, 'replaced', 'added') AS origin"
-    table.upsert(merged.selectExpr("event_id", *EVENT_COLUMNS, "received_at", origin))
+    arrivals = distinct_deliveries(feed).select("event_id", *EVENT_COLUMNS, "received_at")
+
+    def with_arrivals(stored: DataFrame) -> DataFrame:
+        originals = stored.where("origin != 'added'").selectExpr("event_id", "'replaced' AS origin")
+        merged = arrivals.join(originals, "event_id", "left").fillna({"origin": "added"})
+        return stored.join(feed.select("event_id"), "event_id", "left_anti").unionByName(merged)
+
+    table.rewrite(feed, with_arrivals)
 
 
 class UserFeatureStore:
     """Per-user features that are built once from the log and then moved on a day at a time.
 
-    Beside the user table lies a ledger of counts per session and received day, in which a
-    correction takes the old event out and puts the new one in. It tells when a session gains its
-    first play or loses its last, which the per-user totals cannot.
+    New events are first booked in a journal, with the log rows that they replace. Each day of a
+    refresh is one numbered *step* of it. A table of plays per session tells when a session gains
+    its first play or loses its last, which the per-user totals cannot. Each table records how
+    many steps it includes, so a stopped refresh resumes wherever it was.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.users = StoredTable(spark, f"{path}/users", key=["user_id"])
-        self.ledger = StoredTable(spark, f"{path}/session_ledger")
+        self.users = StoredTable(spark, f"{path}/users", ["user_id"], USER_RANGES)
+        self.sessions = StoredTable(spark, f"{path}/sessions", ["session"], USER_RANGES)
+        self.journal = StoredTable(spark, f"{path}/journal", ranges=Ranges("step", 1))
 
     @property
     def applied_days(self) -> list[date]:
-        """The received days that the user table already includes."""
-        return _days(self.users)
+        """The received days of which the user table includes events."""
+        return sorted(set(self._step_days[: _n_steps(self.users)]))
 
     def read(self) -> DataFrame:
         """The current features of every user who has an event."""
@@ -67,83 +85,98 @@ class UserFeatureStore:
         return users.select("user_id", "n_events", *ACTIONS, songs_per_session(), churned)
 
     def refresh(self, log: DataFrame, feed: DataFrame, through: date | None = None) -> list[date]:
-        """Apply the feed's unapplied days in order, one commit each, and return those days.
+        """Apply the feed's unapplied events, one commit per received day, and return those days.
 
-        `log` must be the same on every call: the history before any feed. A day is applied once,
-        so use `through` to hold back one that is still being received.
+        `log` must be the same on every call: the history before any feed. An event counts once
+        however often it is offered, so a day may be refreshed while it is still being received.
+        `through` holds later days back.
         """
         self._initialize(log)
         feed = feed.withColumn("day", F.col("received_at").cast("date"))
-        feed = feed.where(~F.col("day").isin(self.applied_days))
-        if through is not None:
-            feed = feed.where(F.col("day") <= through)
-        pending = sorted(row.day for row in feed.select("day").distinct().collect())
-        if not pending:
-            return []
-        self._enter_in_ledger(log, feed, pending)
-        totals = self._totals_after_each(pending)
-        for day in pending:
-            touched = totals.where(F.col("day") == day).drop("day")
-            self.users.upsert(touched, days=_as_text([*self.applied_days, day]))
-        return pending
+        self._book(log, feed if through is None else feed.where(F.col("day") <= through))
+        unapplied = self._step_days[_n_steps(self.users) :]
+        if _n_steps(self.sessions) < len(self._step_days):
+            self._apply_open_steps()
+        return unapplied
+
+    @property
+    def _step_days(self) -> list[date]:
+        return [date.fromisoformat(day) for day in self.journal.progress.get("days", [])]
+
+    def _steps(self, days: list[date]) -> DataFrame:
+        return small_table(self.journal.spark, enumerate(days), "step int, day date")
 
     def _initialize(self, log: DataFrame) -> None:
-        if not self.ledger.exists:
-            history = prepare_events(log).withColumn("day", F.lit(None).cast("date"))
-            self.ledger.replace(session_counts(history, "day"))
         if not self.users.exists:
-            self.users.replace(user_counts(self.ledger.read()))
-
-    def _enter_in_ledger(self, log: DataFrame, feed: DataFrame, days: list[date]) -> None:
-        """Book the days' events, and the log rows they replace, with one pass over the log."""
-        entered = _days(self.ledger)
-        missing = sorted(set(days) - set(entered))
-        if not missing:
+            sessions = spill(session_counts(prepare_events(log)), "sessions")
+            self.sessions.replace(sessions.selectExpr(_SESSION, "user_id", "num_songs"))
+            self.users.replace(user_counts(sessions))
+
+    def _book(self, log: DataFrame, feed: DataFrame) -> None:
+        """Enter unseen events with `sign` 1, and the log rows that they replace with -1."""
+        booked = self._step_days
+        if booked:
+            # Copies of an event share their day, so only the feed's days need to be searched.
+            same_days = self._steps(booked).join(feed.select("day").distinct(), "day")
+            seen = self.journal.read(near=same_days).select("event_id")
+            feed = feed.join(seen, "event_id", "left_anti")
+        entry = ["event_id", "day", "user_id", "session_id", "page", "churn"]
+        arrivals = spill(prepare_events(feed, keep=["day"]).select(*entry).distinct(), "arrivals")
+        days = booked + sorted(day for (day,) in arrivals.select("day").distinct().collect())
+        if days == booked:
             return
-        arrivals = distinct_deliveries(feed.where(F.col("day").isin(missing)))
-        replaced = log.join(arrivals.select("event_id", "day"), "event_id")
-        added = session_counts(prepare_events(arrivals, keep=["day"]), "day")
-        removed = session_counts(prepare_events(replaced, keep=["day"]), "day")
-        entries = added.unionByName(removed.withColumns({c: -F.col(c) for c in _COUNTS}))
-        self.ledger.append(entries, days=_as_text([*entered, *missing]))
-
-    def _changes_on(self, days: list[date]) -> DataFrame:
-        """What each of the days adds to each user's counts, `song_sessions` included.
-
-        Here and below a null `day` stands for all that is already applied, so a window holds at
-        most one row per pending day and one more.
+        corrected = log.where(covering_ranges(arrivals, "event_id"))
+        replaced = prepare_events(corrected).join(arrivals.select("event_id", "day"), "event_id")
+        entries = arrivals.selectExpr("*", "1 AS sign").union(replaced.selectExpr(*entry, "-1"))
+        new_steps = self._steps(days).where(F.col("step") >= len(booked))
+        self.journal.append(entries.join(new_steps, "day"), days=[day.isoformat() for day in days])
+
+    def _apply_open_steps(self) -> None:
+        """Move the user table on step by step, and then the session table in one go."""
+        n_steps = len(self._step_days)
+        changes = materialize(self._session_changes())
+        totals = self._user_totals(changes.where(F.col("step") >= _n_steps(self.users)))
+        for step in range(_n_steps(self.users), n_steps):
+            self.users.upsert(totals.where(F.col("step") == step).drop("step"), n_steps=step + 1)
+        last_plays = F.max_by("plays", "step").alias("num_songs")
+        plays = changes.groupBy("session", "user_id").agg(last_plays)
+        self.sessions.upsert(plays, n_steps=n_steps)
+
+    def _session_changes(self) -> DataFrame:
+        """What each step that the session table lacks adds to each session, and its `plays` then.
+
+        Here and below a null `step` stands for what is stored, so a window holds at most one row
+        per open step and one more.
         """
-        # The struct lets null sessions match in the join.
-        ledger = self.ledger.read().withColumn("session", F.struct("user_id", "session_id"))
-        changes = ledger.where(F.col("day").isin(days))
-        settled = ledger.where(F.col("day").isNull() | F.col("day").isin(self.applied_days))
-        opening = settled.join(changes, "session", "left_semi").select("session", "num_songs")
-        plays = F.sum("num_songs").over(Window.partitionBy("session").orderBy("day"))
+        open_steps = self._steps(self._step_days).where(F.col("step") >= _n_steps(self.sessions))
+        changes = session_counts(self.journal.read(near=open_steps), "step", "sign").selectExpr(
+            _SESSION, "user_id", "step", *(f"sign * {name} AS {name}" for name in _COUNTS)
+        )
+        stored = _stored_rows_of(self.sessions, changes, "session")
+        plays = F.sum("num_songs").over(Window.partitionBy("session", "user_id").orderBy("step"))
         return (
-            changes.unionByName(opening, allowMissingColumns=True)
-            .groupBy("session", "day")
+            changes.unionByName(stored, allowMissingColumns=True)
+            .groupBy("session", "user_id", "step")
             .agg(*sums(*_COUNTS))
             .withColumn("plays", plays)
-            .where("day IS NOT NULL")
+            .where("step IS NOT NULL")
             .selectExpr("*", "int(plays > 0) - int(plays - num_songs > 0) AS song_sessions")
-            .groupBy("session.user_id", "day")
-            .agg(*sums(*_USER_COUNTS))
         )
 
-    def _totals_after_each(self, days: list[date]) -> DataFrame:
-        """Each touched user's row as it stands after each of the days."""
-        changes = materialize(self._changes_on(days))
-        current = self.users.read().join(changes, "user_id", "left_semi")
-        so_far = Window.partitionBy("user_id").orderBy("day")
-        totals = changes.unionByName(current, allowMissingColumns=True).withColumns(
+    def _user_totals(self, session_changes: DataFrame) -> DataFrame:
+        """Each touched user's row as it stands after each of the steps."""
+        changes = session_changes.groupBy("user_id", "step").agg(*sums(*_USER_COUNTS))
+        stored = _stored_rows_of(self.users, changes, "user_id")
+        so_far = Window.partitionBy("user_id").orderBy("step")
+        totals = changes.unionByName(stored, allowMissingColumns=True).withColumns(
             {name: F.sum(name).over(so_far) for name in _USER_COUNTS}
         )
-        return spill(totals.where("day IS NOT NULL"), "user-days", partition_by=["day"])
+        return spill(totals.where("step IS NOT NULL"), "user-steps", partition_by=["step"])
 
 
-def _days(table: StoredTable) -> list[date]:
-    return [date.fromisoformat(day) for day in table.progress.get("days", [])]
+def _stored_rows_of(table: StoredTable, changes: DataFrame, key: str) -> DataFrame:
+    return table.read(near=changes, only=lambda rows: rows.join(changes, key, "left_semi"))
 
 
-def _as_text(days: list[date]) -> list[str]:
-    return [day.isoformat() for day in days]
+def _n_steps(table: StoredTable) -> int:
+    return table.progress.get("n_steps", 0)

@@ -1,39 +1,62 @@
 """Parquet output that a job can replace or upsert without ever leaving it half written.
 
     <table>/data/<id>/        Parquet folders, written once and never changed
-    <table>/commits/<n>.json  which folders make up the table, and how far the job has come
+    <table>/commits/<n>.json  which folders make up each partition, and how far the job has come
 
 A change first writes a new folder and then creates the next commit file, so a stopped job leaves
-the previous state readable. An upsert writes only the changed rows. Nothing is ever deleted:
-folders that `live_folders` no longer lists are left to the storage's retention policy. A table
-has one writer at a time.
+the previous state readable. A table can be partitioned into ranges of one column; a change then
+reads and writes only the ranges that it touches. Nothing is ever deleted: folders that
+`live_folders` no longer lists are left to the storage's retention policy. A table has one writer
+at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ebbwatch.functions.numbers import whole_div
 from ebbwatch.sources import files
 
-# After this many upserts the table is rewritten whole, which bounds the versions of one key
-# that a reader has to choose from.
+# A partition that has gathered this many changes is rewritten as one folder, which bounds its
+# files and the versions of one key that a reader has to choose from.
 MAX_CHANGE_SETS = 32
 
 _SEQUENCE = "_commit"
+_RANGE = "key_range"
+_WHOLE_TABLE = ""
+
+Selection = Callable[[DataFrame], DataFrame]
+
+
+class Ranges(NamedTuple):
+    """Partitions of `width` values of an integer column that is never null and never changes."""
+
+    column: str
+    width: int
+
+
+# Users are 32-bit numbers, so there are at most 16,384 of these ranges.
+USER_RANGES = Ranges("user_id", 1 << 18)
 
 
 class StoredTable:
-    """A table at `path`, as of its latest commit. `key` names its non-null key columns."""
+    """A table at `path`, as of its latest commit. `key` names its non-null key columns.
+
+    `key` and `ranges` apply to a new table; an existing one keeps its own.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), ranges: Ranges | None = None
+    ):
         self.spark = spark
         self.path = path
         self.version = self._latest_version()
-        self._state = {"key": list(key), "base": [], "changes": [], "progress": {}}
+        self._state = {"key": list(key), "ranges": ranges, "partitions": {}, "progress": {}}
         if self.exists:
             self._state = json.loads(files.read_text(spark, self._commit_path(self.version)))
 
@@ -50,33 +73,18 @@ class StoredTable:
     @property
     def live_folders(self) -> list[str]:
         """The Parquet folders that the current rows are read from."""
-        return self._folders(self._state["base"] + self._state["changes"])
+        return [folder for name in self._state["partitions"] for folder in self._folders(name)]
 
-    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, near: DataFrame | None = None, only: Selection | None = None) -> DataFrame:
         """The current rows. Later commits do not affect the returned DataFrame.
 
-        `only` picks rows before their versions are reconciled, which saves shuffling the others.
-        It must decide by columns that never change for a key.
+        With `near`, only the ranges that those rows fall in are read. `only` picks rows before
+        their versions are reconciled, which saves shuffling the others; it must decide by columns
+        that never change for a key.
         """
         if not self.exists:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
-        key, schema = self._state["key"], StructType.fromJson(self._state["schema"])
-
-        def scan(layer: str, *extra: StructField) -> DataFrame:
-            layout = StructType([*schema, *extra])
-            rows = self.spark.read.schema(layout).parquet(*self._folders(self._state[layer]))
-            return only(rows).select(*layout.names)
-
-        base = scan("base")
-        if not self._state["changes"]:
-            return base
-        changes = scan("changes", StructField(_SEQUENCE, LongType()))
-        untouched = base.join(changes.select(*key), key, "left_anti")
-        if len(self._state["changes"]) > 1:
-            newest_first = Window.partitionBy(*key).orderBy(F.desc(_SEQUENCE))
-            ranked = changes.withColumn("_rank", F.row_number().over(newest_first))
-            changes = ranked.where("_rank = 1")
-        return untouched.select(*schema.names).union(changes.select(*schema.names))
+        return self._read(self._state["partitions"] if near is None else self._touched(near), only)
 
     def create(self, schema: StructType) -> None:
         """Commit an empty table unless there is one, so that it can be read before any data."""
@@ -84,42 +92,101 @@ class StoredTable:
             self._commit({}, schema=schema.jsonValue())
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **progress) -> None:
-        """Make `rows` the whole table, creating it if need be."""
-        folder = self._write(rows, partition_by)
-        self._commit(progress, schema=rows.schema.jsonValue(), base=[folder], changes=[])
+        """Make `rows` the whole table, creating it if need be.
+
+        `partition_by` divides a table without ranges, that is only ever replaced, into subfolders.
+        """
+        written = self._write(rows, partition_by)
+        self._commit(progress, schema=rows.schema.jsonValue(), partitions=written)
 
     def append(self, rows: DataFrame, **progress) -> None:
-        """Add rows to an existing table, without looking at keys."""
-        self._commit(progress, base=[*self._state["base"], self._write(rows)])
+        """Add rows to a table without a key, creating it if need be."""
+        if not self.exists:
+            self.replace(rows, **progress)
+            return
+        self.compact(MAX_CHANGE_SETS)
+        stored = self._state["partitions"]
+        grown = {name: stored.get(name, []) + new for name, new in self._write(rows).items()}
+        self._commit(progress, partitions=stored | grown)
 
     def upsert(self, rows: DataFrame, **progress) -> None:
-        """Replace or add the given rows, which hold each key once."""
+        """Replace or add the given rows, which hold each key once, by writing only those."""
         if not self._state["key"]:
             raise ValueError(f"the table at {self.path} has no key to upsert by")
-        if not self.live_folders:
-            self.replace(rows, **progress)
-            return
-        if len(self._state["changes"]) >= MAX_CHANGE_SETS:
-            self.compact()
-        folder = self._write(rows.withColumn(_SEQUENCE, F.lit(self.version + 1).cast("long")))
-        self._commit(progress, changes=[*self._state["changes"], folder])
+        if self.exists:
+            rows = rows.withColumn(_SEQUENCE, F.lit(self.version + 1).cast("long"))
+        self.append(rows, **progress)
+
+    def rewrite(self, near: DataFrame, change: Selection) -> None:
+        """Replace the ranges that `near` falls in with `change` of their rows.
+
+        That writes more than `upsert` does, but leaves a table whose reading is a plain scan.
+        """
+        self._rewrite(self._touched(near), change)
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, so that reading it takes no join."""
-        self.replace(self.read())
+    def compact(self, min_changes: int = 1) -> None:
+        """Rewrite each partition that has so many changes as one folder."""
+        due = [name for name, ids in self._state["partitions"].items() if len(ids) > min_changes]
+        if due:
+            self._rewrite(due, lambda rows: rows)
+
+    def _read(self, partitions: Collection[str], only: Selection | None = None) -> DataFrame:
+        key, schema = self._state["key"], StructType.fromJson(self._state["schema"])
+        layers = [self._folders(name) for name in partitions]
+
+        def scan(part: slice, *extra: StructField) -> DataFrame:
+            layout = StructType([*schema, *extra])
+            folders = (folder for folders in layers for folder in folders[part])
+            rows = self.spark.read.schema(layout).parquet(*folders)
+            return (only(rows) if only else rows).select(*layout.names)
+
+        n_layers = max(map(len, layers), default=0)
+        if not key or n_layers < 2:
+            return scan(slice(None))
+        changes = scan(slice(1, None), StructField(_SEQUENCE, LongType()))
+        untouched = scan(slice(1)).join(changes.select(*key), key, "left_anti")
+        if n_layers > 2:
+            newest_first = Window.partitionBy(*key).orderBy(F.desc(_SEQUENCE))
+            ranked = changes.withColumn("_rank", F.row_number().over(newest_first))
+            changes = ranked.where("_rank = 1")
+        return untouched.select(*schema.names).union(changes.select(*schema.names))
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        name = uuid.uuid4().hex
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{name}")
-        return name
+    def _rewrite(self, partitions: Collection[str], change: Selection) -> None:
+        kept = dict(self._state["partitions"])
+        for name in partitions:
+            kept.pop(name, None)
+        self._commit({}, partitions=kept | self._write(change(self._read(partitions))))
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict[str, list[str]]:
+        """Write a new folder, and list its id under each partition that it has rows of."""
+        folder_id = uuid.uuid4().hex
+        folder = f"{self.path}/data/{folder_id}"
+        if not self._state["ranges"]:
+            rows.write.partitionBy(*partition_by).parquet(folder)
+            return {_WHOLE_TABLE: [folder_id]}
+        ranged = rows.withColumn(_RANGE, self._range()).hint("rebalance", _RANGE)
+        ranged.write.partitionBy(_RANGE).parquet(folder)
+        names = files.list_names(self.spark, folder)
+        return {name: [folder_id] for name in names if name.startswith(_RANGE)}
+
+    def _touched(self, rows: DataFrame) -> list[str]:
+        if not self._state["ranges"]:
+            return [_WHOLE_TABLE]
+        numbers = rows.select(self._range()).distinct().collect()
+        return [f"{_RANGE}={number}" for (number,) in numbers]
+
+    def _range(self) -> Column:
+        return whole_div(*self._state["ranges"])
 
     def _commit(self, progress: dict, **changed) -> None:
         state = {**self._state, **changed, "progress": {**self.progress, **progress}}
         files.create_text(self.spark, self._commit_path(self.version + 1), json.dumps(state))
         self.version, self._state = self.version + 1, state
 
-    def _folders(self, names: Sequence[str]) -> list[str]:
-        return [f"{self.path}/data/{name}" for name in names]
+    def _folders(self, partition: str) -> list[str]:
+        """A partition's folders, oldest first."""
+        ids = self._state["partitions"].get(partition, [])
+        return [f"{self.path}/data/{folder_id}/{partition}" for folder_id in ids]
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"

@@ -1,24 +1,21 @@
 """An alert for each cancellation or downgrade, with what the user met in the hour before.
 
 Events can come at any delay and still change an alert, so the few columns that matter are kept
-in a history divided by day. A batch recounts only the alerts that it can have changed, and reads
-only their days. Recounting, unlike adding, is safe under redeliveries and replayed batches.
+in a history. It and the alerts are stored by hour. A batch recounts only the alerts that it can
+have changed, and reads only their hours. Recounting, unlike adding, is safe under redeliveries and
+replayed batches.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ebbwatch.functions.times import HOUR_MS, day_number
+from ebbwatch.functions.times import HOUR_MS
 from ebbwatch.operators.cleaning import on_pages, on_timeline, prepare_events
 from ebbwatch.operators.journeys import counts_before
 from ebbwatch.operators.skew import Lookup, join_lookup
 from ebbwatch.schema import ADVERT, CHURN_PAGES, ERROR, PLAY, THUMBS_DOWN
-from ebbwatch.sources import files
-from ebbwatch.sources.stored_table import StoredTable
+from ebbwatch.sources.stored_table import Ranges, StoredTable
 from ebbwatch.sources.workspace import cached
 from ebbwatch.streaming import runtime
 
@@ -28,6 +25,7 @@ _EVENT = ("event_id", "user_id", "page", "ts")
 _EVENT_SCHEMA = "event_id bigint, user_id int, page string, ts bigint"
 _ALERT_SCHEMA = ", ".join([_EVENT_SCHEMA, *(f"{name} bigint" for name in ALERT_PAGES)])
 _HOUR = f"ts div {HOUR_MS}"
+_BY_HOUR = Ranges("ts", HOUR_MS)
 
 
 def start(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -44,17 +42,15 @@ def start(feed: DataFrame, output: str, interval: str | None = None) -> Streamin
 def apply_batch(batch: DataFrame, output: str) -> None:
     """Add a batch to the history, then raise its alerts and update the ones that it bears on."""
     spark = batch.sparkSession
-    table = _table(spark, output)
+    alerts, history = _table(spark, output), _history(spark, output)
     with cached(batch.distinct()) as arrived:
         context = on_pages(arrived, *ALERT_PAGES.values())
-        by_day = context.withColumn("day", day_number()).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(f"{output}/history", mode="append")
-
-        outdated = table.read(only=_in_hours_of(context, shift=1)).select(*_EVENT)
+        history.append(context)
+        outdated = _in_hours_of(alerts, context, shift=1).select(*_EVENT)
         with cached(on_pages(arrived, *CHURN_PAGES).union(outdated).distinct()) as due:
             if not due.isEmpty():
-                history = _history_before(due, output).transform(_in_hours_of(due, shift=-1))
-                table.upsert(counts_before(due, history.distinct(), ALERT_PAGES, HOUR_MS))
+                earlier = _in_hours_of(history, due, shift=-1).distinct()
+                alerts.upsert(counts_before(due, earlier, ALERT_PAGES, HOUR_MS))
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
@@ -62,24 +58,20 @@ def read(spark: SparkSession, output: str) -> DataFrame:
     return _table(spark, output).read()
 
 
-def _in_hours_of(others: DataFrame, shift: int) -> Callable[[DataFrame], DataFrame]:
-    """Picks the events in the clock hour of one of their user's `others`, or `shift` hours on."""
-    both = others.selectExpr("user_id", f"explode(array({_HOUR}, {_HOUR} + {shift})) AS hour")
-    hours = Lookup.measure(both.distinct())
-    return lambda events: join_lookup(
-        events.selectExpr("*", f"{_HOUR} AS hour"), hours, ["user_id", "hour"]
-    )
+def _in_hours_of(table: StoredTable, others: DataFrame, shift: int) -> DataFrame:
+    """The table's events in the clock hour of one of their user's `others`, or `shift` hours on."""
+    both = others.selectExpr("user_id", f"explode(array(ts, ts + {shift * HOUR_MS})) AS ts")
+    hours = Lookup.measure(both.selectExpr("user_id", f"{_HOUR} AS hour").distinct())
+
+    def of_these_users(events: DataFrame) -> DataFrame:
+        return join_lookup(events.selectExpr("*", f"{_HOUR} AS hour"), hours, ["user_id", "hour"])
+
+    return table.read(near=both, only=of_these_users)
 
 
-def _history_before(alerts: DataFrame, output: str) -> DataFrame:
-    """The stored events of the days that the alerts look back on; other days are not listed."""
-    spark = alerts.sparkSession
-    both_ends = F.array(day_number(), day_number(F.col("ts") - HOUR_MS))
-    days = alerts.select(F.explode(both_ends)).distinct().collect()
-    folders = (f"{output}/history/day={day}" for (day,) in days)
-    present = [folder for folder in folders if files.exists(spark, folder)]
-    return spark.read.schema(_EVENT_SCHEMA).parquet(*present)
+def _history(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/history", ranges=_BY_HOUR)
 
 
 def _table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/alerts", key=["event_id"])
+    return StoredTable(spark, f"{output}/alerts", ["event_id"], _BY_HOUR)

@@ -1,5 +1,6 @@
 """Stored tables, the jobs that maintain them, and the shared folder."""
 
+import re
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
@@ -7,10 +8,11 @@ from urllib.parse import urlparse
 import pytest
 
 from ebbwatch.functions.times import DAY_MS
+from ebbwatch.operators.pruning import covering_ranges
 from ebbwatch.plans import maintenance
 from ebbwatch.queries.updates import MERGE_FEED_INTO_LOG_SQL, REFRESH_USER_FEATURES_SQL
 from ebbwatch.sources import stored_table, workspace
-from ebbwatch.sources.stored_table import StoredTable
+from ebbwatch.sources.stored_table import Ranges, StoredTable
 from ebbwatch.sources.tables import read_feed, read_log, small_table
 from tests.builders import FEED_SCHEMA, START, event, frame, moment
 from tests.comparing import assert_same_rows, assert_same_table, run_sql
@@ -39,6 +41,56 @@ def test_upserts_replace_and_add_rows_and_are_compacted(spark, tmp_path, monkeyp
     assert_same_rows(before, [("a", 1), ("b", 2)])
 
 
+def test_a_ranged_table_touches_only_the_ranges_concerned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_CHANGE_SETS", 2)
+    table = StoredTable(spark, str(tmp_path), ["id"], Ranges("id", 10))
+    table.upsert(pairs(spark, ("a", 1), ("b", 11), ("c", 12), ("d", -25)))
+    far_away = {folder for folder in table.live_folders if not folder.endswith("=1")}
+    for name in "xyz":
+        table.upsert(pairs(spark, (name, 11)))
+    table.upsert(pairs(spark, ("e", 40)))
+
+    assert far_away < set(table.live_folders) and len(table.live_folders) == 5
+    assert_same_rows(table.read(), [("a", 1), ("z", 11), ("c", 12), ("d", -25), ("e", 40)])
+    nearby = table.read(near=pairs(spark, (None, 15), (None, 99)))
+    assert_same_rows(nearby, [("z", 11), ("c", 12)])
+    assert len(nearby.inputFiles()) == 2
+
+
+def test_appends_are_compacted_without_losing_repeated_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_CHANGE_SETS", 2)
+    table = StoredTable(spark, str(tmp_path), ranges=Ranges("id", 10))
+    for _ in range(4):
+        table.append(pairs(spark, ("a", 1)))
+    assert_same_rows(table.read(), [("a", 1)] * 4)
+    assert len(table.live_folders) == 2
+
+
+def test_a_merge_rewrites_only_touched_ranges_and_leaves_a_plain_scan(
+    spark, as_if_large, tmp_path, capsys
+):
+    log = frame(spark, [event(number) for number in range(400)])
+    table = maintenance.store_log(log, str(tmp_path), events_per_range=100)
+    before = set(table.live_folders)
+    feed = [event(number, "Home", received_at=moment(START)) for number in (150, 1000)]
+    maintenance.merge_feed(table, frame(spark, feed, FEED_SCHEMA))
+
+    assert len(before) == 4 and len(before - set(table.live_folders)) == 1
+    origins = table.read().groupBy("origin").count()
+    assert_same_rows(origins, [("log", 399), ("replaced", 1), ("added", 1)])
+    table.read().explain()
+    assert not re.search("Exchange|Join|Sort", capsys.readouterr().out)
+
+
+def test_covering_ranges_pass_every_value_and_reach_the_scan(spark, tmp_path, capsys):
+    spark.range(100_000).write.parquet(f"{tmp_path}/ids")
+    wanted = small_table(spark, [(5,), (7,), (None,), (60_000,), (200_000,)], "id long")
+    narrowed = spark.read.parquet(f"{tmp_path}/ids").where(covering_ranges(wanted, "id"))
+    assert_same_rows(narrowed, [(5,), (6,), (7,), (60_000,)])
+    narrowed.explain("formatted")
+    assert "GreaterThanOrEqual(id,60000)" in capsys.readouterr().out
+
+
 def test_a_table_leaves_other_files_in_its_folder_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for name in ("a", "b"):
@@ -88,6 +140,21 @@ def test_a_stopped_refresh_resumes_at_the_first_unapplied_day(spark, awkward_dir
     assert_same_table(store.read(), run_sql(REFRESH_USER_FEATURES_SQL, awkward_dir))
 
 
+def test_a_day_refreshed_at_noon_still_gets_its_afternoon(spark, tiny_dir, tmp_path):
+    log, feed = read_log(spark, tiny_dir), read_feed(spark, tiny_dir)
+    store = maintenance.UserFeatureStore(spark, str(tmp_path))
+    first_day = feed.selectExpr("min(date(received_at))").first()[0]
+    # The fifth commit is that of the session table, which thus stays behind the user table.
+    with stop_at_commit(5), pytest.raises(Stopped):
+        store.refresh(log, feed.where("hour(received_at) < 12"), through=first_day)
+    assert store.applied_days == [first_day]
+
+    assert store.refresh(log, feed)[0] == first_day
+    version = store.users.version
+    assert store.refresh(log, feed) == [] and store.users.version == version
+    assert_same_table(store.read(), run_sql(REFRESH_USER_FEATURES_SQL, tiny_dir))
+
+
 def test_corrections_take_away_sessions_and_whole_users(spark, tmp_path):
     log = frame(spark, [event(1), event(2, session_id=2), event(3, "Submit Downgrade", "2")])
     monday, tuesday = moment(START), moment(START + DAY_MS)
