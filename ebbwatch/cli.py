@@ -9,11 +9,16 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from ebbwatch.models.classifiers import BASELINES
+from ebbwatch.models.tuning import BOOSTING_GRID, Candidate
 from ebbwatch.operators.cleaning import prepare_events
+from ebbwatch.operators.evaluation import WEIGHTED_METRICS
 from ebbwatch.operators.users import features_before_churn
 from ebbwatch.plans import event_model, ingest, maintenance
-from ebbwatch.plans.exploration import explore_log
-from ebbwatch.plans.report import JobResult, Report
+from ebbwatch.plans.exploration import explore_delivery, explore_log
+from ebbwatch.plans.forecast import forecast_churn
+from ebbwatch.plans.ingest import open_log
+from ebbwatch.plans.model_search import USUAL_CANDIDATES, search_models
+from ebbwatch.plans.report import JobResult, Report, recorded_report
 from ebbwatch.plans.user_risk import predict_user_risk
 from ebbwatch.queries import catalog
 from ebbwatch.session import build_session
@@ -28,22 +33,29 @@ Arguments = argparse.Namespace
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query over a folder of tables."""
-    _deliver(JobResult(catalog()[args.name](spark, args.data_dir), {}), args)
+    with recorded_report() as report:
+        rows = catalog()[args.name](spark, args.data_dir)
+    _deliver(JobResult(rows, report), args)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
-    """Load JSON Lines files into a typed table, setting bad lines aside."""
+    """Store JSON Lines files as a log for the other jobs, setting bad lines aside."""
     _print_report(ingest.ingest_json(spark, args.source, args.table).report)
 
 
 def _validate(spark: SparkSession, args: Arguments) -> None:
     """Separate a log's clean events from its faulty ones."""
-    _print_report(ingest.validate_log(spark.read.parquet(args.log), args.table).report)
+    _print_report(ingest.validate_log(open_log(spark, args.log), args.table).report)
 
 
 def _explore(spark: SparkSession, args: Arguments) -> None:
     """Profile a log."""
-    _deliver(explore_log(spark.read.parquet(args.log)), args)
+    _deliver(explore_log(open_log(spark, args.log)), args)
+
+
+def _explore_json(spark: SparkSession, args: Arguments) -> None:
+    """Store JSON Lines files as a log, then check and profile it."""
+    _deliver(explore_delivery(spark, args.source, args.table), args)
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -54,17 +66,23 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 def _predict(spark: SparkSession, args: Arguments) -> None:
     """Tune boosted trees on a JSON log and score its held-out events."""
-    _deliver(event_model.predict_churn(spark, args.source), args)
+    _deliver(event_model.predict_churn(spark, args.source, args.grid, args.metric), args)
 
 
 def _study(spark: SparkSession, args: Arguments) -> None:
     """Compare five classifiers on a JSON log."""
-    _deliver(event_model.study_models(spark, args.source), args)
+    _deliver(event_model.study_models(spark, args.source, args.grid, args.metric), args)
+
+
+def _search(spark: SparkSession, args: Arguments) -> None:
+    """Choose a classifier and its settings by cross-validation."""
+    _deliver(search_models(spark, args.log, args.candidates, args.metric), args)
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Fit the event model on a log and save it as a scorer."""
-    event_model.train_scorer(spark.read.parquet(args.log), args.baseline).save(args.scorer)
+    log = open_log(spark, args.log)
+    event_model.train_scorer(log, args.baseline, args.grid, args.metric).save(args.scorer)
 
 
 def _score(spark: SparkSession, args: Arguments) -> None:
@@ -74,22 +92,25 @@ def _score(spark: SparkSession, args: Arguments) -> None:
 
 def _user_risk(spark: SparkSession, args: Arguments) -> None:
     """Predict which users will churn."""
-    users = features_before_churn(prepare_events(spark.read.parquet(args.log)))
+    users = features_before_churn(prepare_events(open_log(spark, args.log)))
     _print_report(predict_user_risk(users, args.table).report)
 
 
+def _forecast(spark: SparkSession, args: Arguments) -> None:
+    """Forecast every Monday which users will churn within 14 days."""
+    _print_report(forecast_churn(spark, args.log, args.table).report)
+
+
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Upsert a feed into the stored log, which starts as a copy of the log."""
-    table = maintenance.store_log(spark.read.parquet(args.log), args.table)
+    table = maintenance.store_log(open_log(spark, args.log), args.table)
     maintenance.merge_feed(table, spark.read.parquet(args.feed))
-    if args.compact:
-        table.compact()
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
-    """Apply a feed's new days to the stored user features."""
+    """Apply a feed's new events to the stored user features."""
     store = maintenance.UserFeatureStore(spark, args.folder)
-    days = store.refresh(spark.read.parquet(args.log), spark.read.parquet(args.feed), args.through)
+    days = store.refresh(open_log(spark, args.log), spark.read.parquet(args.feed), args.through)
     _print_report({"applied": [{"day": day} for day in days]})
 
 
@@ -106,7 +127,7 @@ def _stream_hourly(spark: SparkSession, args: Arguments) -> None:
 
 def _stream_users(spark: SparkSession, args: Arguments) -> None:
     """Keep every user's features live."""
-    log = stream_parquet(spark, args.log, LOG_SCHEMA)
+    log = stream_parquet(spark, args.events, LOG_SCHEMA)
     await_all(user_features.start(log, args.folder, args.interval, args.forget_after))
 
 
@@ -126,7 +147,8 @@ _ARGUMENTS = {
     "name": {"choices": catalog(), "metavar": "name", "help": "a query from the list below"},
     "data_dir": {"help": "folder that holds the Parquet tables"},
     "source": {"help": "JSON Lines file, folder or pattern"},
-    "log": {"help": "Parquet table of stored events"},
+    "log": {"help": "stored events: Parquet, or a table that ingest, validate or merge wrote"},
+    "events": {"help": "Parquet folder in which files of events land"},
     "feed": {"help": "Parquet table of newly received events"},
     "scorer": {"help": "folder of the model with its dictionaries and user features"},
     "table": {"help": "where the resulting table is kept"},
@@ -135,7 +157,17 @@ _ARGUMENTS = {
     "--overwrite": {"action": "store_true", "help": "replace whatever the folder holds"},
     "--single-file": {"action": "store_true", "help": "write one data file (small exports only)"},
     "--baseline": {"choices": BASELINES, "help": "fit this instead of tuning boosted trees"},
-    "--compact": {"action": "store_true", "help": "then rewrite the table, for faster reading"},
+    "--metric": {"choices": WEIGHTED_METRICS, "default": "f1", "help": "what to choose a model by"},
+    "--grid": {
+        "type": json.loads,
+        "default": BOOSTING_GRID,
+        "help": 'values of boosted-tree parameters to try, such as {"maxDepth": [2, 4, 6]}',
+    },
+    "--candidates": {
+        "type": lambda text: [Candidate(each.pop("model"), each) for each in json.loads(text)],
+        "default": USUAL_CANDIDATES,
+        "help": 'such as [{"model": "naive_bayes"}, {"model": "random_forest", "maxDepth": 4}]',
+    },
     "--through": {"type": date.fromisoformat, "help": "last received day to apply, as YYYY-MM-DD"},
     "--interval": {"help": "keep running at this interval, such as '1 minute'"},
     "--forget-after": {"help": "bound the state by forgetting ids after, say, '30 days'"},
@@ -146,17 +178,20 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "ingest": (_ingest, "source table"),
     "validate": (_validate, "log table"),
     "explore": (_explore, "log --output"),
+    "explore-json": (_explore_json, "source table --output"),
     "export": (_export, "source folder --overwrite --single-file"),
-    "predict": (_predict, "source --output"),
-    "study": (_study, "source --output"),
-    "train": (_train, "log scorer --baseline"),
+    "predict": (_predict, "source --grid --metric --output"),
+    "study": (_study, "source --grid --metric --output"),
+    "search": (_search, "log --candidates --metric --output"),
+    "train": (_train, "log scorer --baseline --grid --metric"),
     "score": (_score, "feed scorer table"),
     "user-risk": (_user_risk, "log table"),
-    "merge": (_merge, "log feed table --compact"),
+    "forecast": (_forecast, "log table"),
+    "merge": (_merge, "log feed table"),
     "refresh": (_refresh, "log feed folder --through"),
     "stream-ingest": (_stream_ingest, "source folder --interval"),
     "stream-hourly": (_stream_hourly, "feed folder --interval --forget-after"),
-    "stream-users": (_stream_users, "log folder --interval --forget-after"),
+    "stream-users": (_stream_users, "events folder --interval --forget-after"),
     "stream-alerts": (_stream_alerts, "feed folder --interval"),
     "stream-score": (_stream_score, "feed scorer folder --interval --forget-after"),
 }

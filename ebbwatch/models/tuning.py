@@ -1,23 +1,23 @@
-"""Choosing the boosted trees' settings by cross-validation.
+"""Choosing a classifier and its settings by cross-validation.
 
 MLlib's `CrossValidator` assigns whole rows to folds, so it cannot divide a merged example's
 weight among them, and it works through the folds one after another.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import product
 from statistics import fmean
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import DataFrame
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.sql import DataFrame, Row
 
 from ebbwatch.concurrency import run_together
-from ebbwatch.models.classifiers import fit, score
+from ebbwatch.models.classifiers import BASELINES, fit, score
 from ebbwatch.models.examples import Examples
-from ebbwatch.operators.evaluation import confusion_counts, metrics
-from ebbwatch.schema import SEED
+from ebbwatch.operators.evaluation import WEIGHTED_METRICS, confusion_counts, metrics
 from ebbwatch.sources.tables import small_table
 
 FOLDS = 5
@@ -25,6 +25,30 @@ FOLDS = 5
 # The values to try for each `GBTClassifier` parameter. Every combination is a candidate.
 BOOSTING_GRID = {"maxDepth": (2, 4), "maxBins": (32,), "maxIter": (10,), "stepSize": (0.1,)}
 
+Grid = Mapping[str, Sequence]
+
+
+@dataclass(frozen=True)
+class Candidate:
+    """One of the `BASELINES`, with some of its MLlib parameters changed."""
+
+    model: str
+    parameters: Mapping[str, object] = field(default_factory=dict)
+
+    def estimator(self) -> Estimator:
+        """A new, unfitted classifier."""
+        return BASELINES[self.model](**self.parameters)
+
+
+@dataclass(frozen=True)
+class Search:
+    """How each candidate did on each fold, the place of the best, and that one refitted on all."""
+
+    folds: list[list[Row]]
+    means: list[float]
+    best: int
+    model: Model
+
 
 @dataclass(frozen=True)
 class Tuning:
@@ -34,46 +58,58 @@ class Tuning:
     grid: DataFrame
 
 
+def judge(model: Model, examples: Examples, metric: str) -> Row:
+    """The model's four confusion counts on the examples, and the metric under its own name."""
+    counts = confusion_counts(score(model, examples.rows), [], "weight")
+    return counts.select("*", *metrics(metric)).first()
+
+
+def cross_validate(examples: Examples, candidates: Sequence[Candidate], metric: str) -> Search:
+    """Judge each candidate on each fold of `examples` and refit the best; ties go to the first."""
+    n_folds = len(examples.fold_sizes)
+    if n_folds < 2:
+        raise ValueError("cross-validation needs examples with at least two folds")
+    if metric not in WEIGHTED_METRICS or not candidates:
+        raise ValueError(f"give at least one candidate and a metric among {WEIGHTED_METRICS}")
+
+    def validate(candidate: Candidate, fold: int) -> Row:
+        model = fit(candidate.estimator(), examples.outside(fold))
+        return judge(model, examples.inside(fold), metric)
+
+    trials = [partial(validate, *trial) for trial in product(candidates, range(n_folds))]
+    outcomes = run_together(examples.rows.sparkSession, trials)
+    folds = [outcomes[first : first + n_folds] for first in range(0, len(outcomes), n_folds)]
+    means = [fmean(outcome[metric] for outcome in own) for own in folds]
+    best = means.index(max(means))
+    return Search(folds, means, best, fit(candidates[best].estimator(), examples))
+
+
 def tune_boosted_trees(
-    examples: Examples,
-    grid: Mapping[str, Sequence] = BOOSTING_GRID,
-    metric: str = "f1",
-    seed: int = SEED,
+    examples: Examples, grid: Grid = BOOSTING_GRID, metric: str = "f1"
 ) -> Tuning:
-    """Score each candidate on each fold of `examples` and refit the best; ties go to the first."""
-    folds = len(examples.fold_sizes)
-    if folds < 2:
-        raise ValueError("cross-validation needs examples with at least two folds")
-    spark = examples.rows.sparkSession
-    candidates = [
-        GBTClassifier(seed=seed, **dict(zip(grid, values))) for values in product(*grid.values())
-    ]
+    """Cross-validate a grid. Parameters that it leaves out have the first value of the usual one.
 
-    def validate(candidate: GBTClassifier, fold: int) -> float:
-        scored = score(fit(candidate, examples.outside(fold)), examples.inside(fold).rows)
-        return confusion_counts(scored, [], "weight").select(*metrics(metric)).first()[0]
-
-    trials = [partial(validate, *trial) for trial in product(candidates, range(folds))]
-    scores = run_together(spark, trials)
-    means = [fmean(scores[first : first + folds]) for first in range(0, len(scores), folds)]
-    winner = candidates[means.index(max(means))]
-    report = small_table(
-        spark,
-        [
-            (
-                candidate.getMaxDepth(),
-                candidate.getMaxBins(),
-                candidate.getMaxIter(),
-                candidate.getStepSize(),
-                seed,
-                folds,
-                examples.n_rows,
-                mean,
-                candidate is winner,
-            )
-            for candidate, mean in zip(candidates, means)
-        ],
-        "max_depth int, max_bins int, max_iter int, step_size double, seed bigint, folds int, "
+    The table of candidates has a further column for each parameter beyond the usual four.
+    """
+    grid = {**{name: values[:1] for name, values in BOOSTING_GRID.items()}, **grid}
+    further = [name for name in grid if name not in (*BOOSTING_GRID, "seed")]
+    candidates = [Candidate("boosted_trees", dict(zip(grid, v))) for v in product(*grid.values())]
+    search = cross_validate(examples, candidates, metric)
+    rows = [
+        (
+            *(candidate.parameters[name] for name in BOOSTING_GRID),
+            candidate.estimator().getSeed(),
+            len(examples.fold_sizes),
+            examples.n_rows,
+            search.means[place],
+            place == search.best,
+            *(str(candidate.parameters[name]) for name in further),
+        )
+        for place, candidate in enumerate(candidates)
+    ]
+    columns = [
+        "max_depth int, max_bins int, max_iter int, step_size double, seed bigint, folds int",
         f"n_train bigint, avg_{metric} double, is_best boolean",
-    )
-    return Tuning(fit(winner, examples), report)
+        *(f"{name} string" for name in further),
+    ]
+    return Tuning(search.model, small_table(examples.rows.sparkSession, rows, ", ".join(columns)))

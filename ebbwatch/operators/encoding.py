@@ -16,9 +16,11 @@ from ebbwatch.operators.profiling import most_frequent_first, value_counts
 from ebbwatch.operators.resampling import ClassBalance, oversample
 from ebbwatch.operators.skew import Lookup, join_lookup
 from ebbwatch.schema import CATEGORY_FIELDS, FEATURES
+from ebbwatch.sources.stored_table import USER_RANGES, StoredTable
 from ebbwatch.sources.workspace import materialize, spill
 
 _ENTRY_OVERHEAD_BYTES = 32
+_MODEL_COLUMNS = ("event_id", "user_id", "churn", "label", *FEATURES)
 
 
 @dataclass(frozen=True)
@@ -27,11 +29,13 @@ class Dictionaries:
 
     They are a table of `field`, `value`, `n` and `category_index` rather than a list in memory,
     because systems and browsers are parsed from free text and have no fixed vocabulary.
+    `counts_demand` says that the rows to encode are those that `n` was counted over.
     """
 
     entries: DataFrame
     n_entries: dict[str, int]
     n_bytes: dict[str, int]
+    counts_demand: bool = False
 
     @classmethod
     def measure(cls, entries: DataFrame) -> "Dictionaries":
@@ -49,19 +53,18 @@ class Dictionaries:
         """Read entries that were saved as Parquet."""
         return cls.measure(spark.read.parquet(path))
 
-    def encode(
-        self, rows: DataFrame, fields: Sequence[str], spread_by: str = "event_id"
-    ) -> DataFrame:
+    def encode(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
         """Add `<field>_int` for each field, and `n_unseen`.
 
         A null or unseen value takes the index after its field's last and counts in `n_unseen`.
         """
         for field in fields:
             entries = self.entries.where(F.col("field") == field).selectExpr(
-                f"value AS {field}", f"category_index AS {field}_int"
+                f"value AS {field}", f"category_index AS {field}_int", "n"
             )
-            lookup = Lookup(entries, self.n_bytes.get(field, 0))
-            rows = join_lookup(rows, lookup, [field], "left", spread_by)
+            demand = entries if self.counts_demand else None
+            lookup = Lookup(entries.drop("n"), self.n_bytes.get(field, 0), demand)
+            rows = join_lookup(rows, lookup, [field], "left")
         n_unseen = " + ".join(f"int({field}_int IS NULL)" for field in fields)
         spare = {f"{field}_int": float(self.n_entries.get(field, 0)) for field in fields}
         return rows.selectExpr("*", f"{n_unseen} AS n_unseen").fillna(spare)
@@ -104,12 +107,12 @@ class FeatureEncoder:
 
     @classmethod
     def fit(
-        cls, events: DataFrame, balance: ClassBalance, plays_only: bool = False
+        cls, events: DataFrame, train: DataFrame, balance: ClassBalance, plays_only: bool = False
     ) -> "FeatureEncoder":
-        """Fit the dictionaries and compute `engagement_features`, over the oversampled events."""
+        """Fit the dictionaries on `train`, oversampled, and compute all users' features."""
 
         def fit_dictionaries() -> Dictionaries:
-            return Dictionaries.measure(materialize(event_dictionary_entries(events, balance)))
+            return Dictionaries.measure(materialize(event_dictionary_entries(train, balance)))
 
         def compute_users() -> Lookup:
             return Lookup.compute(engagement_features(events, balance, plays_only))
@@ -119,15 +122,19 @@ class FeatureEncoder:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":
         """Read what `save` wrote."""
-        return cls(
-            Dictionaries.load(spark, f"{path}/dictionaries"),
-            Lookup.measure(spark.read.parquet(f"{path}/user_features")),
-        )
+        return cls(Dictionaries.load(spark, f"{path}/dictionaries"), saved_users(spark, path))
 
     def save(self, path: str) -> None:
         """Write both tables to a new folder."""
         self.dictionaries.entries.write.parquet(f"{path}/dictionaries")
-        self.users.rows.write.parquet(f"{path}/user_features")
+        table = _user_table(self.users.rows.sparkSession, path)
+        table.replace(self.users.rows, n_bytes=self.users.n_bytes)
+
+    def for_own_log(self) -> "FeatureEncoder":
+        """The encoder for the log that it was fitted on, whose hot keys its counts already tell."""
+        demand = self.users.rows.selectExpr("user_id", "num_songs AS n")
+        dictionaries = replace(self.dictionaries, counts_demand=True)
+        return FeatureEncoder(dictionaries, replace(self.users, demand=demand))
 
     def transform(self, events: DataFrame, engaged_only: bool = True) -> DataFrame:
         """Add `label` and the 15 features. See `attach_user_features` for `engaged_only`."""
@@ -136,6 +143,16 @@ class FeatureEncoder:
         return encoded.withColumn("label", F.col("churn").cast("double"))
 
 
+def saved_users(spark: SparkSession, path: str, near: DataFrame | None = None) -> Lookup:
+    """The user features of a saved encoder: all, or only the ranges of the users in `near`."""
+    table = _user_table(spark, path)
+    return Lookup(table.read(near), table.progress["n_bytes"])
+
+
+def _user_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, f"{path}/user_features", ranges=USER_RANGES)
+
+
 @dataclass(frozen=True)
 class ModelInput:
     """The event model's training data, held as one row per event until copies are needed."""
@@ -143,25 +160,41 @@ class ModelInput:
     balance: ClassBalance
     encoder: FeatureEncoder
     events: DataFrame
+    is_stored: bool = False
 
     @classmethod
-    def build(
-        cls, events: DataFrame, engaged_only: bool = True, plays_only: bool = False
-    ) -> "ModelInput":
-        """Measure the imbalance, fit the encoder on all events, and encode the users' events."""
+    def build(cls, events: DataFrame, keep: Sequence[str] = ()) -> "ModelInput":
+        """Measure the imbalance, fit the encoder, and encode the fully engaged users' events.
+
+        `keep` names further columns of the events to carry along.
+        """
         balance = ClassBalance.measure(events)
-        encoder = FeatureEncoder.fit(events, balance, plays_only)
-        encoded = encoder.transform(events, engaged_only)
-        columns = ("event_id", "user_id", "churn", "label", *FEATURES)
-        return cls(balance, encoder, encoded.select(*columns))
+        encoder = FeatureEncoder.fit(events, events, balance)
+        encoded = encoder.for_own_log().transform(events)
+        return cls(balance, encoder, encoded.select(*_MODEL_COLUMNS, *keep))
+
+    @classmethod
+    def build_without_leaks(cls, events: DataFrame, train: DataFrame) -> "ModelInput":
+        """Encode all users' events by the imbalance and dictionaries of `train`, a part of them.
+
+        Copies of churn events show in no user feature.
+        """
+        balance = ClassBalance.measure(train)
+        encoder = FeatureEncoder.fit(events, train, balance, plays_only=True)
+        encoded = encoder.transform(events, engaged_only=False)
+        return cls(balance, encoder, encoded.select(*_MODEL_COLUMNS))
 
     def stored(self) -> "ModelInput":
         """Encode the events once, now, for a job that makes several passes over them."""
-        return replace(self, events=spill(self.events, "encoded"))
+        if self.is_stored:
+            return self
+        return replace(self, events=spill(self.events, "encoded"), is_stored=True)
 
     def rows(self) -> DataFrame:
         """`event_id`, `replica`, `user_id`, `label` and the features of every oversampled row."""
-        return oversample(self.events, self.balance).drop("churn")
+        # Oversampling reads the events once per class, which must not repeat a shuffled join.
+        source = self if self.encoder.users.is_small else self.stored()
+        return oversample(source.events, self.balance).drop("churn")
 
     def weighted_rows(self) -> DataFrame:
         """The same data with each event once, and its number of copies in `weight`."""

@@ -75,20 +75,25 @@ def classification_metrics(scored: DataFrame, by: Sequence[str] = BY_RUN) -> Dat
     return confusion_matrix(scored, by).select(*by, *metrics("n", *WEIGHTED_METRICS))
 
 
-def top_predictions(scored: DataFrame, k: int = 25, by: Sequence[str] = BY_RUN) -> DataFrame:
+def top_predictions(
+    scored: DataFrame,
+    k: int = 25,
+    by: Sequence[str] = BY_RUN,
+    identity: Sequence[str] = ("event_id",),
+) -> DataFrame:
     """Each run's `k` rows with the lowest raw score for staying: the likeliest to churn.
 
-    Rows without both raw scores are left out. Spark applies a rank limit of up to 1,000 within
-    each task, before the shuffle.
+    `identity` names the columns that are shown and break ties. Rows without both raw scores are
+    left out. Spark applies a rank limit of up to 1,000 within each task, before the shuffle.
     """
     # They are ranked last and dropped afterwards; a filter first would run a live model twice.
     unscored = F.expr("raw_0 IS NULL OR raw_1 IS NULL OR isnan(raw_0) OR isnan(raw_1)")
-    order = Window.partitionBy(*by).orderBy(unscored, "raw_0", "raw_1", "event_id")
+    order = Window.partitionBy(*by).orderBy(unscored, "raw_0", "raw_1", *identity)
     return (
         scored.withColumns({f"raw_{i}": F.get("raw_prediction", i) for i in (0, 1)})
         .withColumn("position", F.row_number().over(order))
         .where((F.col("position") <= k) & ~unscored)
-        .select(*by, "position", "event_id", "raw_0", "raw_1", "prediction")
+        .select(*by, "position", *identity, "raw_0", "raw_1", "prediction")
     )
 
 

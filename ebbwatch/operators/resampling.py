@@ -4,12 +4,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch import settings
 from ebbwatch.functions.draws import percent_draw, uniform_draw
 from ebbwatch.schema import SEED
+from ebbwatch.sources.tables import small_table
 
 TRAIN_TEST = {"train": 80, "test": 20}
 
@@ -27,16 +28,19 @@ def resample_summary(events: DataFrame) -> DataFrame:
 
     The ratio is 1 when there is no churn or more churn than anything else, so no row is lost.
     """
-    return (
+    return _summarize(
         events.selectExpr("count_if(churn = 0) AS n_majority", "count_if(churn = 1) AS n_minority")
-        .selectExpr("*", "greatest(n_majority div nullif(n_minority, 0), 1) AS ratio")
-        .selectExpr(
-            "*",
-            "n_majority + n_minority AS n_before",
-            "n_majority + n_minority * ratio AS n_after",
-            "n_majority AS n_class0",
-            "n_minority * ratio AS n_class1",
-        )
+    )
+
+
+def _summarize(class_counts: DataFrame) -> DataFrame:
+    ratio = "greatest(n_majority div nullif(n_minority, 0), 1) AS ratio"
+    return class_counts.selectExpr("*", ratio).selectExpr(
+        "*",
+        "n_majority + n_minority AS n_before",
+        "n_majority + n_minority * ratio AS n_after",
+        "n_majority AS n_class0",
+        "n_minority * ratio AS n_class1",
     )
 
 
@@ -54,6 +58,11 @@ class ClassBalance:
         summary = resample_summary(events).first()
         return cls(summary.n_majority, summary.n_minority, summary.ratio)
 
+    def summary(self, spark: SparkSession) -> DataFrame:
+        """`resample_summary` of the measured rows, without reading them again."""
+        counts = [(self.n_majority, self.n_minority)]
+        return _summarize(small_table(spark, counts, "n_majority bigint, n_minority bigint"))
+
     def weight(self, flag: str = "churn") -> Column:
         """How many oversampled rows a row stands for. Summing it saves making the copies."""
         return F.when(F.col(flag) == 1, self.ratio).otherwise(1).cast("bigint")

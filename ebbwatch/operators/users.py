@@ -1,4 +1,4 @@
-"""One row per user: whether they churned, and how they behaved until then."""
+"""Rows per user: whether they churned, and how they behaved until then or until each Monday."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,14 @@ from ebbwatch.operators.cleaning import add_region, on_timeline
 from ebbwatch.operators.engagement import songs_per_session
 from ebbwatch.operators.skew import Lookup, join_lookup
 from ebbwatch.schema import ACTION_PAGES, ACTIONS, CANCELLATION, DOWNGRADE
+from ebbwatch.sources.workspace import spill
 
 USER_CATEGORIES = ("gender", "level", "os", "browser", "region")
 
+# How far a weekly snapshot looks back for its features, and ahead for its label.
+LOOKBACK_WEEKS = 4
+HORIZON_DAYS = 14
+
 
 def churn_labels(events: DataFrame) -> DataFrame:
     """Whether, when and how each user first churned, and for how many days they had been active.
@@ -58,15 +63,54 @@ def features_before_churn(events: DataFrame) -> DataFrame:
     Counts cover only the time before the first churn, and categories are those of the latest
     event in that time.
     """
+    session_days = _session_days(events_before_churn(events), "label")
+    return _user_features(session_days, "label").drop("last_day")
+
+
+def weekly_snapshots(events: DataFrame) -> DataFrame:
+    """Each user as they stood every Monday (`as_of`), if lately active and not yet churned.
+
+    Features cover the four weeks before that day; `tenure_days` and `idle_days` count back to the
+    user's first and latest event. `label` says whether they churn in the two weeks from that day
+    on, and is null while the log does not yet cover those.
+    """
+    session_days = spill(_session_days(on_timeline(events), "churn"), "session-days")
+    lives = session_days.groupBy("user_id").agg(
+        F.min("day").alias("first_day"), F.expr("min(day) FILTER (WHERE churn = 1) AS churn_day")
+    )
+    in_view = session_days.selectExpr("*", f"explode(sequence(1, {LOOKBACK_WEEKS})) AS ahead")
+    monday = times.week_start(times.week_number("latest.ts") + F.col("ahead"))
+    features = _user_features(in_view.withColumn("as_of", monday), "as_of")
+
+    today, end_of_log = F.unix_date("as_of"), session_days.agg(F.max("day") + 1).scalar()
+    churns = F.coalesce(F.col("churn_day") < today + HORIZON_DAYS, F.lit(False))
+    return (
+        features.join(lives, "user_id")
+        .where((today <= end_of_log) & (F.coalesce("churn_day", today) >= today))
+        .select(
+            "as_of",
+            "user_id",
+            F.when(today + HORIZON_DAYS <= end_of_log, churns.cast("int")).alias("label"),
+            *features.drop("as_of", "user_id", "last_day").columns,
+            (today - F.col("first_day")).alias("tenure_days"),
+            (today - F.col("last_day")).alias("idle_days"),
+        )
+    )
+
+
+def _session_days(events: DataFrame, also_by: str) -> DataFrame:
+    """The actions and the latest event of each session on each `day`."""
     described = F.struct("ts", "event_id", "gender", "level", "user_agent", "location")
-    session_days = (
-        events_before_churn(events)
-        .groupBy("user_id", "label", "session_id", times.day_number().alias("day"))
-        .agg(F.max(described).alias("latest"), *page_counts(ACTION_PAGES))
+    return events.groupBy("user_id", also_by, "session_id", times.day_number().alias("day")).agg(
+        F.max(described).alias("latest"), *page_counts(ACTION_PAGES)
     )
+
+
+def _user_features(session_days: DataFrame, also_by: str) -> DataFrame:
+    """Roll `_session_days` up to each user's categories and counts, and their `last_day`."""
     # The struct makes the null session count as one.
     song_session = F.when(F.col("num_songs") > 0, F.struct("session_id"))
-    users = session_days.groupBy("user_id", "label").agg(
+    users = session_days.groupBy("user_id", also_by).agg(
         F.max("latest").alias("latest"),
         F.count_distinct("day").alias("active_days"),
         F.count_distinct(song_session).alias("song_sessions"),
@@ -74,9 +118,10 @@ def features_before_churn(events: DataFrame) -> DataFrame:
     )
     return add_region(users.select("*", "latest.*").withColumns(device_columns())).select(
         "user_id",
-        "label",
+        also_by,
         *USER_CATEGORIES,
         "active_days",
         *ACTIONS,
         F.coalesce(songs_per_session(), F.lit(0.0)).alias("songs_persession"),
+        times.day_number().alias("last_day"),
     )

@@ -13,20 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.concurrency import run_together
+from ebbwatch.functions.numbers import total
 from ebbwatch.models import classifiers, inspection
 from ebbwatch.models.examples import Examples, event_examples
 from ebbwatch.models.scorer import ChurnScorer
-from ebbwatch.models.tuning import FOLDS, Tuning, tune_boosted_trees
+from ebbwatch.models.tuning import BOOSTING_GRID, FOLDS, Grid, Tuning, tune_boosted_trees
 from ebbwatch.operators import evaluation
-from ebbwatch.operators.cleaning import distinct_deliveries, prepare_events
+from ebbwatch.operators.cleaning import distinct_deliveries, prepare_events, with_user
 from ebbwatch.operators.encoding import ModelInput, add_vectors
 from ebbwatch.operators.profiling import describe_schema
-from ebbwatch.operators.resampling import BY_ROW, BY_USER, assign_parts, resample_summary
-from ebbwatch.plans.ingest import load_json_events
+from ebbwatch.operators.resampling import BY_ROW, BY_USER, assign_parts
+from ebbwatch.plans.ingest import Delivery
 from ebbwatch.plans.report import JobResult, collect_report
-from ebbwatch.schema import EVENT_COLUMNS, FEATURES
+from ebbwatch.schema import FEATURES
 from ebbwatch.sources import files
 from ebbwatch.sources.stored_table import StoredTable
+from ebbwatch.sources.workspace import spill
 
 
 @dataclass(frozen=True)
@@ -39,20 +41,29 @@ class Experiment:
     @classmethod
     def prepare(cls, events: DataFrame) -> "Experiment":
         """Oversample, then split row by row."""
-        return cls(ModelInput.build(events).stored(), BY_ROW)
+        return cls(ModelInput.build(events, keep=["ts"]).stored(), BY_ROW)
 
     @classmethod
     def prepare_by_user(cls, events: DataFrame) -> "Experiment":
         """A stricter trial: every user takes part, and lies in one part and one fold.
 
-        Only train is oversampled, and the copies do not show in any user feature.
+        Only train is oversampled, and nothing about the test users shapes it.
         """
-        return cls(ModelInput.build(events, engaged_only=False, plays_only=True).stored(), BY_USER)
+        train = assign_parts(with_user(events), BY_USER).where("part = 'train'")
+        return cls(ModelInput.build_without_leaks(events, train).stored(), BY_USER)
 
     def part(self, name: str) -> DataFrame:
         """The rows of `train` or `test`."""
         return self._rows_in(name, self.source)
 
+    def class_totals(self) -> tuple[int, int]:
+        """The rows of both parts together, and the churn rows among them."""
+        rows = self.source.weighted_rows()
+        if self.split_keys == BY_USER:
+            in_own_part = F.expr("if(part = 'train', weight, 1)")
+            rows = assign_parts(rows, BY_USER).withColumn("weight", in_own_part)
+        return tuple(rows.agg(total("weight"), total(F.expr("if(label = 1, weight, 0)"))).first())
+
     def examples(self, part: str = "train", folds: int = 0) -> Examples:
         """One part as training examples."""
         return event_examples(self.part(part), folds, self.split_keys)
@@ -61,9 +72,9 @@ class Experiment:
         """Fit one of `classifiers.BASELINES` on train."""
         return classifiers.fit(classifiers.BASELINES[name](), self.examples())
 
-    def tune(self) -> Tuning:
+    def tune(self, grid: Grid = BOOSTING_GRID, metric: str = "f1") -> Tuning:
         """Cross-validate the boosted trees on train and refit the winner."""
-        return tune_boosted_trees(self.examples(folds=FOLDS))
+        return tune_boosted_trees(self.examples(folds=FOLDS), grid, metric)
 
     def score_test(self, model: Model) -> DataFrame:
         """The test rows with the model's scores. An event is scored once for all its copies."""
@@ -75,50 +86,54 @@ class Experiment:
         return rows.where("replica = 0") if (part, self.split_keys) == ("test", BY_USER) else rows
 
 
-def tuning_sections(tuning: Tuning) -> dict[str, DataFrame]:
-    """Report sections on how the tuned model was chosen and what it relies on."""
-    spark = tuning.grid.sparkSession
+def tuning_sections(tuning: Tuning, scored: DataFrame) -> dict[str, DataFrame]:
+    """Report sections on how the tuned model was chosen, what it relies on and what it says."""
+    spark = scored.sparkSession
+    identity = ["user_id", "ts", "event_id", "replica"]
     return {
+        "prediction_schema": describe_schema(scored),
+        "likeliest_churn": evaluation.top_predictions(scored, by=["part"], identity=identity),
         "grid": tuning.grid,
         "parameters": inspection.model_parameters(spark, tuning.model),
         "feature_importances": inspection.feature_importances(spark, tuning.model),
     }
 
 
-def predict_churn(spark: SparkSession, source: str) -> JobResult:
+def predict_churn(
+    spark: SparkSession, source: str, grid: Grid = BOOSTING_GRID, metric: str = "f1"
+) -> JobResult:
     """From the JSON log at `source` to tuned boosted trees and their scores on held-out rows.
 
     Returns every model row with its `part`; `probability` and `prediction` are null on train.
     """
-    events = load_json_events(spark, source)
-    experiment = Experiment.prepare(events)
-    tuning = experiment.tune()
+    delivery = Delivery.parse(spark, source)
+    experiment = Experiment.prepare(delivery.events())
+    tuning, as_delivered = run_together(
+        spark, [lambda: experiment.tune(grid, metric), delivery.report_sections]
+    )
     scored = experiment.score_test(tuning.model)
+    scored = spill(scored.drop("vector_features", "features"), "scores")
     report = collect_report(
-        schema=describe_schema(events.select(*EVENT_COLUMNS)),
-        shape=events.selectExpr("count(*) AS n_rows", f"{len(EVENT_COLUMNS)} AS n_columns"),
-        class_counts=resample_summary(events),
+        **as_delivered,
+        class_counts=experiment.source.balance.summary(spark),
         test_metrics=evaluation.with_metrics(evaluation.confusion_counts(scored, by=[])),
-        likeliest_churn=evaluation.top_predictions(scored, by=["part"]),
-        **tuning_sections(tuning),
+        **tuning_sections(tuning, scored),
     )
     rows = experiment.part("train").unionByName(scored, allowMissingColumns=True)
     return JobResult(rows.select("label", *FEATURES, "part", "probability", "prediction"), report)
 
 
-def study_models(spark: SparkSession, source: str) -> JobResult:
+def study_models(
+    spark: SparkSession, source: str, grid: Grid = BOOSTING_GRID, metric: str = "f1"
+) -> JobResult:
     """Compare the four baselines and the tuned trees on one split of the JSON log at `source`."""
-    experiment = Experiment.prepare(load_json_events(spark, source))
+    experiment = Experiment.prepare(Delivery.parse(spark, source).events())
     train = experiment.examples(folds=FOLDS)
     baselines, tuning = run_together(
-        spark, [lambda: classifiers.fit_baselines(train), lambda: tune_boosted_trees(train)]
-    )
-    scored = experiment.score_test(tuning.model)
-    report = collect_report(
-        prediction_schema=describe_schema(scored),
-        likeliest_churn=evaluation.top_predictions(scored, by=["part"]),
-        **tuning_sections(tuning),
+        spark,
+        [lambda: classifiers.fit_baselines(train), lambda: tune_boosted_trees(train, grid, metric)],
     )
+    report = collect_report(**tuning_sections(tuning, experiment.score_test(tuning.model)))
     comparison = compare_on_test(experiment, {**baselines, "tuned_boosted_trees": tuning.model})
     return JobResult(comparison, report)
 
@@ -130,11 +145,7 @@ def compare_baselines(experiment: Experiment) -> DataFrame:
 
 def compare_on_test(experiment: Experiment, models: dict[str, Model]) -> DataFrame:
     """One row per model: the size of the data, and the model's counts and metrics on test."""
-    n_rows, n_churn_rows = (
-        experiment.source.weighted_rows()
-        .selectExpr("ifnull(sum(weight), 0)", "ifnull(sum(if(label = 1, weight, 0)), 0)")
-        .first()
-    )
+    n_rows, n_churn_rows = experiment.class_totals()
     merged = experiment.part("test").groupBy("label", *FEATURES).count()
     counts = classifiers.compare(models, add_vectors(merged), "count").select(
         "model",
@@ -159,17 +170,19 @@ def export_features(
     """
     if files.is_within(spark, source, folder):
         raise ValueError(f"cannot export to {folder}, which holds the log itself")
-    rows = add_vectors(ModelInput.build(load_json_events(spark, source)).rows())
+    rows = add_vectors(ModelInput.build(Delivery.parse(spark, source).unnumbered_events()).rows())
     rows = rows.select("label", *FEATURES, "vector_features", "features")
     # Unlike coalesce, repartition leaves the work before the write spread over the cluster.
     (rows.repartition(1) if single_file else rows).write.json(folder, mode=mode)
     return spark.read.schema(rows.schema).json(folder)
 
 
-def train_scorer(log: DataFrame, baseline: str | None = None) -> ChurnScorer:
+def train_scorer(
+    log: DataFrame, baseline: str | None = None, grid: Grid = BOOSTING_GRID, metric: str = "f1"
+) -> ChurnScorer:
     """The tuned boosted trees, or the named baseline, with the log's encoder, ready to save."""
     experiment = Experiment.prepare(prepare_events(log))
-    model = experiment.fit_baseline(baseline) if baseline else experiment.tune().model
+    model = experiment.fit_baseline(baseline) if baseline else experiment.tune(grid, metric).model
     return ChurnScorer(experiment.source.encoder, model)
 
 

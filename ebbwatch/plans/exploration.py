@@ -1,9 +1,18 @@
 """The first look at a log."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ebbwatch.functions.places import state_field
 from ebbwatch.functions.times import digit_count
-from ebbwatch.operators.profiling import activity_profile, describe_schema, preview
+from ebbwatch.operators import profiling
+from ebbwatch.operators.cleaning import prepare_events
+from ebbwatch.operators.profiling import describe_schema, preview, value_counts
+from ebbwatch.operators.quality import add_verdict
+from ebbwatch.operators.resampling import ClassBalance
+from ebbwatch.plans.ingest import Delivery, store_delivery
 from ebbwatch.plans.report import JobResult, collect_report
 from ebbwatch.sources.workspace import materialize
 
@@ -17,4 +26,32 @@ def explore_log(log: DataFrame, n_examples: int = 5) -> JobResult:
         user_agents=examples.select("user_agent"),
         times=examples.select("ts", digit_count().alias("ts_digits")),
     )
-    return JobResult(activity_profile(log), report)
+    return JobResult(profiling.activity_profile(log), report)
+
+
+def explore_delivery(spark: SparkSession, source: str, table_path: str) -> JobResult:
+    """Store the JSON log at `source` for the other jobs, then check and profile that table.
+
+    Returns a count `n` per `section` and `value`: the kinds of line, the events' verdicts, their
+    profile, plays by hour and weekday, and the oversampled events by class, place and device. The
+    report shows the log as it was delivered.
+    """
+    delivery = Delivery.parse(spark, source)
+    log = store_delivery(delivery, table_path)
+    events = prepare_events(log)
+    balance = ClassBalance.measure(events)
+
+    verdicts = add_verdict(log).groupBy("verdict").agg(F.count("*").alias("n"))
+    places = events.groupBy("churn", "location").agg(F.sum(balance.weight()).alias("n"))
+    by_place = {"location": F.col("location"), "state": state_field()}
+    sections = [
+        value_counts(delivery.line_counts(), {"lines": F.col("kind")}),
+        value_counts(verdicts, {"verdict": F.col("verdict")}),
+        profiling.activity_profile(log),
+        value_counts(profiling.songs_per_hour(log), {"songs_per_hour": F.col("hour")}),
+        value_counts(profiling.songs_per_weekday(log), {"songs_per_weekday": F.col("day_of_week")}),
+        value_counts(places, {"churn_oversampled": F.col("churn"), **by_place}),
+        profiling.device_distribution(events, balance),
+    ]
+    counts = reduce(DataFrame.union, (rows.select("section", "value", "n") for rows in sections))
+    return JobResult(counts, collect_report(**delivery.report_sections()))

@@ -8,21 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.models import classifiers
-from ebbwatch.models.examples import weighted_examples
+from ebbwatch.models.user_vectors import UserEncoder
 from ebbwatch.operators import evaluation
-from ebbwatch.operators.encoding import Dictionaries, dictionary_entries
-from ebbwatch.operators.resampling import BY_USER, ClassBalance, assign_parts
-from ebbwatch.operators.users import USER_CATEGORIES
+from ebbwatch.operators.resampling import BY_USER, assign_parts
 from ebbwatch.plans.report import JobResult, collect_report
-from ebbwatch.schema import ACTIONS, USER_FEATURES
 from ebbwatch.sources.stored_table import StoredTable
 from ebbwatch.sources.workspace import materialize
 
 USER_PARTS = {"train": 60, "test": 20, "validation": 20}
 
-# A category's most frequent values get an indicator each; the rest and the unseen share one.
-INDICATORS_PER_CATEGORY = 4
-
 
 def predict_user_risk(users: DataFrame, table_path: str) -> JobResult:
     """Store each user's churn probability under the best of the four baseline classifiers.
@@ -30,19 +24,9 @@ def predict_user_risk(users: DataFrame, table_path: str) -> JobResult:
     `users` is the output of `features_before_churn`.
     """
     users = materialize(assign_parts(users, BY_USER, USER_PARTS))
-    train = users.where("part = 'train'")
-    entries = dictionary_entries(train.withColumn("n", F.lit(1)), USER_CATEGORIES)
-    dictionaries = Dictionaries.measure(materialize(entries))
-    balance = ClassBalance.measure(train.withColumnRenamed("label", "churn"))
-
-    features = _feature_expressions()
-    vectors = materialize(
-        dictionaries.encode(users, USER_CATEGORIES, spread_by="user_id").selectExpr(
-            "user_id", "label", "part", f"array({', '.join(features)}) AS features"
-        )
-    )
-    oversampled = vectors.where("part = 'train'").withColumn("weight", balance.weight("label"))
-    models = classifiers.fit_baselines(weighted_examples(oversampled, len(features)))
+    encoder = UserEncoder.fit(users.where("part = 'train'"))
+    vectors = materialize(encoder.transform(users).select("user_id", "label", "part", "features"))
+    models = classifiers.fit_baselines(encoder.examples(vectors.where("part = 'train'")))
 
     on_test = evaluation.with_metrics(classifiers.compare(models, vectors.where("part = 'test'")))
     report = collect_report(test_metrics=on_test)
@@ -59,15 +43,3 @@ def predict_user_risk(users: DataFrame, table_path: str) -> JobResult:
     held_out = evaluation.confusion_counts(scores.where("part = 'validation'"), ["model"])
     report |= collect_report(validation_metrics=evaluation.with_metrics(held_out))
     return JobResult(scores, report)
-
-
-def _feature_expressions() -> list[str]:
-    """Log volumes, log rates and category indicators. None is negative, as naive Bayes needs."""
-    volumes = [f"log1p({name})" for name in ("active_days", *USER_FEATURES)]
-    rates = [f"log1p(100 * {name} / (num_songs + 10))" for name in ACTIONS if name != "num_songs"]
-    indicators = [
-        f"double(least({field}_int, {INDICATORS_PER_CATEGORY}) = {index})"
-        for field in USER_CATEGORIES
-        for index in range(INDICATORS_PER_CATEGORY + 1)
-    ]
-    return [*volumes, *rates, *indicators]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators import quality
 from ebbwatch.plans import ingest
+from ebbwatch.plans.exploration import explore_delivery
 from ebbwatch.queries import shared_sql as sql
 from ebbwatch.sources import json_lines
 from ebbwatch.sources.tables import read_line_archive
@@ -22,6 +23,35 @@ SELECT * EXCLUDE (event_id, file_name) REPLACE ({sql.USER_KEY} AS user_id) FROM
 """
 
 
+def explore_delivered_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the delivered files as a log for the other jobs, then check and profile that log."""
+    source = ingest.replay_delivery(read_line_archive(spark, data_dir))
+    return explore_delivery(spark, source, scratch_folder(spark, "ingested")).rows
+
+
+EXPLORE_DELIVERED_LOG_JOB_SQL = rf"""
+WITH {sql.LINE_EVENTS}, {sql.OVERSAMPLED},
+cells AS (
+    SELECT 'lines' AS section,
+        CASE WHEN line_id IN (SELECT event_id FROM good_lines) THEN 'good'
+             WHEN regexp_matches(line_text, '[^\s\v]') THEN 'bad' ELSE 'skipped' END AS value
+    FROM activity_lines
+    UNION ALL SELECT 'verdict', {sql.VERDICT} FROM good_lines
+    UNION ALL SELECT 'gender_raw', gender FROM good_lines
+    UNION ALL SELECT unnest(['churn', 'auth', 'gender', 'level', 'page', 'status']),
+        unnest([churn::VARCHAR, auth, gender, level, page, status::VARCHAR])
+    FROM described
+    UNION ALL SELECT unnest(['songs_per_hour', 'songs_per_weekday']),
+        unnest([hour, day_of_week])::VARCHAR
+    FROM described WHERE page = 'NextSong'
+    UNION ALL SELECT
+        unnest(['churn_oversampled', 'location', 'state', 'browser_raw', 'browser', 'os']),
+        unnest([churn::VARCHAR, location, state, browser_raw, browser, os])
+    FROM oversampled)
+SELECT section, value, count(*) AS n FROM cells GROUP BY section, value
+"""
+
+
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that loading set aside, with their files, to send back to the collectors."""
     source = ingest.replay_delivery(read_line_archive(spark, data_dir))

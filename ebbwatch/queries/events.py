@@ -16,15 +16,8 @@ def validate_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("event_id", user_key().alias("user_id"), "verdict")
 
 
-VALIDATE_ACTIVITY_LOG_SQL = rf"""
-SELECT event_id, {sql.USER_KEY} AS user_id,
-    CASE WHEN user_id IS NULL OR regexp_full_match(user_id, '[\s\v]*') THEN 'no_user'
-         WHEN {sql.USER_KEY} IS NULL THEN 'bad_user'
-         WHEN session_id IS NULL THEN 'no_session'
-         WHEN ts IS NULL OR NOT {sql.VALID_TIME} THEN 'bad_time'
-         WHEN event_id > min(event_id) OVER (PARTITION BY {sql.STORED_COLUMNS}) THEN 'repeat'
-         ELSE 'ok' END AS verdict
-FROM activity_log
+VALIDATE_ACTIVITY_LOG_SQL = f"""
+SELECT event_id, {sql.USER_KEY} AS user_id, {sql.VERDICT} AS verdict FROM activity_log
 """
 
 

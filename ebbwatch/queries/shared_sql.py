@@ -16,6 +16,14 @@ UNIT_COLUMNS = ", ".join(f"unit[{position + 1}] AS f_{position}" for position in
 USER_KEY = r"""TRY_CAST(
     regexp_extract(user_id, '^[ \t\n\v\f\r]*([+-]?[0-9]+)[ \t\n\v\f\r]*$', 1) AS INTEGER)"""
 
+VERDICT = rf"""
+    CASE WHEN user_id IS NULL OR regexp_full_match(user_id, '[\s\v]*') THEN 'no_user'
+         WHEN {USER_KEY} IS NULL THEN 'bad_user'
+         WHEN session_id IS NULL THEN 'no_session'
+         WHEN ts IS NULL OR NOT {VALID_TIME} THEN 'bad_time'
+         WHEN event_id > min(event_id) OVER (PARTITION BY {STORED_COLUMNS}) THEN 'repeat'
+         ELSE 'ok' END"""
+
 ACTION_COUNTS = """
     count(*) FILTER (page = 'Save Settings') AS saved_settings,
     count(*) FILTER (page = 'NextSong') AS num_songs,

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.models import odds, segments
 from ebbwatch.operators import comparison
 from ebbwatch.operators.cleaning import prepare_events
-from ebbwatch.operators.users import churn_labels, features_before_churn
+from ebbwatch.operators.users import churn_labels, features_before_churn, weekly_snapshots
+from ebbwatch.plans.forecast import forecast_churn
 from ebbwatch.plans.user_risk import predict_user_risk
 from ebbwatch.queries import shared_sql as sql
-from ebbwatch.sources.tables import read_log
+from ebbwatch.sources.tables import read_log, table_path
 from ebbwatch.sources.workspace import scratch_folder
 
 _WITH_USERS = f"""
@@ -115,3 +116,37 @@ def user_churn_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict churn per user with the best of four classifiers, judged on users it never saw."""
     users = user_features_before_churn(spark, data_dir)
     return predict_user_risk(users, scratch_folder(spark, "user-risk")).rows
+
+
+def weekly_churn_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each active user every Monday, labelled by churn within the next 14 days."""
+    return weekly_snapshots(prepare_events(read_log(spark, data_dir)))
+
+
+WEEKLY_CHURN_SNAPSHOTS_SQL = f"""
+WITH {sql.TIMELINE},
+lives AS (
+    SELECT user_id, min(event_date) AS began, min(event_date) FILTER (churn = 1) AS churned,
+        (SELECT max(event_date) FROM timeline) AS last_day
+    FROM timeline GROUP BY user_id),
+recent AS (SELECT *, week_start + unnest([7, 14, 21, 28]) AS as_of FROM timeline),
+latest AS (
+    SELECT as_of, user_id, gender, level, os, browser, region, event_date FROM recent
+    QUALIFY row_number() OVER (PARTITION BY as_of, user_id ORDER BY ts DESC, event_id DESC) = 1),
+counts AS (
+    SELECT as_of, user_id, count(DISTINCT event_date) AS active_days, {sql.ACTION_COUNTS}
+    FROM recent GROUP BY as_of, user_id)
+SELECT as_of, user_id,
+    CASE WHEN as_of + 13 > last_day THEN NULL WHEN churned <= as_of + 13 THEN 1 ELSE 0 END AS label,
+    gender, level, os, browser, region, active_days, {sql.ACTION_COLUMNS},
+    coalesce(songs_persession, 0) AS songs_persession,
+    (as_of - began)::INTEGER AS tenure_days, (as_of - event_date)::INTEGER AS idle_days
+FROM latest JOIN counts USING (as_of, user_id) JOIN lives USING (user_id)
+WHERE as_of <= last_day + 1 AND (churned IS NULL OR churned >= as_of)
+"""
+
+
+def churn_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every Monday who churns within 14 days, from the outcomes known by then."""
+    log_path = table_path(data_dir, "activity_log")
+    return forecast_churn(spark, log_path, scratch_folder(spark, "forecasts")).rows

@@ -5,16 +5,27 @@ reader would not do: it drops blank lines, unpacks a line that holds an array an
 whatever follows the first value, so good, bad and blank lines would not add up to the input.
 """
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch import settings
 from ebbwatch.functions.events import user_key
 from ebbwatch.schema import EVENT_COLUMNS
+from ebbwatch.sources.tables import small_table
 
 # Keys that the collectors spell differently from our columns.
 JSON_KEYS = {"session_id": "sessionId", "user_agent": "userAgent", "user_id": "userId"}
 
+GOOD, BAD, SKIPPED = "good", "bad", "skipped"
+
+# Cuts a JSON text into strings, punctuation and whatever lies between them.
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{}:,]|[^"\[\]{}:,]++'
+# How a value other than a string can begin, if the parser may have changed its spelling.
+_RESPELT = r'\A(?:[\[{]|-?\d+\.\d|0\z|"-?Infinity"\z)'
+
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -61,15 +72,17 @@ def _parse_objects(
     """Add `record`: the line as `object_type`, or null unless it is exactly one such object.
 
     `from_json` stops after the first value. To make it read to the end, the line is put in an
-    array before a seal that carries the line's hash: only a whole, single object leaves the
-    seal in second place.
+    array between two seals that carry the line's hash: only a whole, single object leaves them
+    in first and third place. A line that closes the array and opens another loses the first.
     """
     seal = F.xxhash64("line_text").cast("string")
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    opening = F.concat(F.lit('{"items":[{"seal":"'), seal, F.lit('"},'))
+    envelope = F.concat(opening, text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     parsed = F.from_json(envelope, f"items array<{object_type}>, fault string", _STRICT_JSON)
     items = F.col("parsed.items")
-    is_sealed = (F.size(items) == 2) & (F.get(items, 1)["seal"] == seal)
-    record = F.when(F.col("parsed.fault").isNull() & is_sealed, F.get(items, 0))
+    first, last = (F.get(items, place)["seal"] for place in (0, 2))
+    is_sealed = (F.size(items) == 3) & (first == seal) & (last == first)
+    record = F.when(F.col("parsed.fault").isNull() & is_sealed, F.get(items, 1))
     # The generators keep Catalyst from copying these steps into every use of their results.
     return (
         lines.withColumn("parsed", F.explode(F.array(parsed)))
@@ -109,28 +122,93 @@ def _keys() -> Column:
     return F.when(F.col("record").isNotNull(), F.json_object_keys("line_text"))
 
 
-def parse_events(lines: DataFrame) -> DataFrame:
-    """One row per non-blank line: `file_name`, the twelve working columns and `bad_line`.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Replace each `line_text` with its `kind`, the twelve working columns and `bad_line`.
 
-    A line is good if it is one JSON object whose numbers have the declared types. Absent keys
-    give null, further keys are ignored and `user_id` becomes the integer user key. A bad line
-    has null columns and keeps its text in `bad_line`, which is null for good lines.
+    A line is good if it is one JSON object whose numbers have the declared types, skipped if it
+    is blank, and otherwise bad. Absent keys give null and further keys are ignored. A text field
+    that holds another JSON value gives that value as it is written. Only a bad line has a
+    `bad_line`, its text.
     """
     keys = {name: JSON_KEYS.get(name, name) for name in EVENT_COLUMNS}
     declared = ", ".join(f"{keys[name]}: {kind}" for name, kind in EVENT_COLUMNS.items())
     record = F.col("record")
+    values = {name: record[key] for name, key in keys.items()}
+    texts = [name for name, kind in EVENT_COLUMNS.items() if kind == "string"]
+
+    # The parser passes numbers through a double. The few lines where that can show are cut up.
+    is_respelt = F.greatest(*(values[name].rlike(_RESPELT) for name in texts))
+    values |= {name: F.coalesce(_unless_string(keys[name]), values[name]) for name in texts}
+    kind = F.when(record.isNotNull(), GOOD).when(is_blank(), SKIPPED).otherwise(BAD)
     return (
-        _parse_objects(lines.where(~is_blank()), f"struct<{declared}, seal: string>")
+        _parse_objects(lines, f"struct<{declared}, seal: string>")
+        .withColumn("members", F.explode(F.array(F.when(is_respelt, _written_members()))))
         .select(
-            "file_name",
-            *(record[key].alias(name) for name, key in keys.items()),
-            F.when(record.isNull(), F.col("line_text")).alias("bad_line"),
+            *(name for name in lines.columns if name != "line_text"),
+            kind.alias("kind"),
+            *(value.alias(name) for name, value in values.items()),
+            F.when(kind == BAD, F.col("line_text")).alias("bad_line"),
         )
-        .withColumn("user_id", user_key())
     )
 
 
+def _written_members() -> Column:
+    """The top-level members of a line that is one object: `key`, and `value` as it is written."""
+
+    def note_delimiter(scan: Column, token: Column) -> Column:
+        depth = scan["depth"] + token.isin("{", "[").cast("int")
+        is_delimiter = (depth == 1) & token.isin("{", ":", ",", "}")
+        cuts = scan["cuts"]
+        cuts = F.when(is_delimiter, F.array_append(cuts, scan["at"])).otherwise(cuts)
+        depth -= token.isin("}", "]").cast("int")
+        return F.struct((scan["at"] + 1).alias("at"), depth.alias("depth"), cuts.alias("cuts"))
+
+    def members(tokens: Column) -> Column:
+        def after(cuts: Column, k: Column) -> Column:
+            between = F.slice(tokens, cuts[k] + 1, cuts[k + 1] - cuts[k] - 1)
+            return F.btrim(F.array_join(between, ""), F.lit(" \t\r"))
+
+        def pair_up(scan: Column) -> Column:
+            return F.transform(
+                F.sequence(F.lit(0), F.size(scan["cuts"]) - 3, F.lit(2)),
+                lambda k: F.struct(
+                    F.get_json_object(after(scan["cuts"], k), "$").alias("key"),
+                    after(scan["cuts"], k + 1).alias("value"),
+                ),
+            )
+
+        start = F.expr("struct(1 AS at, 0 AS depth, CAST(array() AS array<int>) AS cuts)")
+        return F.aggregate(tokens, start, note_delimiter, pair_up)
+
+    # As a lambda's argument the tokens are computed once, not at every use.
+    cut_up = F.regexp_extract_all("line_text", F.lit(_JSON_TOKEN), 0)
+    return F.transform(F.array(cut_up), members)[0]
+
+
+def _unless_string(key: str) -> Column:
+    """The last of `members` with that key as written, or null if it is a string or null."""
+    written = F.expr(f"try_element_at(filter(members, member -> member.key = '{key}'), -1).value")
+    return F.when(~written.startswith('"') & (written != "null"), written)
+
+
+def parse_events(lines: DataFrame) -> DataFrame:
+    """`parse_lines` without the blank lines and the `kind`, and with the integer user key."""
+    return parse_lines(lines.where(~is_blank())).drop("kind").withColumn("user_id", user_key())
+
+
 def read_events(spark: SparkSession, source: str) -> DataFrame:
     """The twelve working columns of every good line at `source`."""
     parsed = parse_events(read_lines(spark, source))
     return parsed.where(F.col("bad_line").isNull()).select(*EVENT_COLUMNS)
+
+
+def first_good_line(spark: SparkSession, source: str) -> DataFrame:
+    """`file_name` and `line` of the first good line, going through the files in order of path."""
+    found = []
+    for path in sorted(read_lines(spark, source).inputFiles()):
+        as_pattern = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(path))
+        lines = read_lines(spark, as_pattern).withColumn("line", F.col("line_text"))
+        found = parse_lines(lines).where(F.col("kind") == GOOD).select("file_name", "line").take(1)
+        if found:
+            break
+    return small_table(spark, found, "file_name string, line string")

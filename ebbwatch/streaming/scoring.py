@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 from ebbwatch.functions.numbers import sums
 from ebbwatch.models.scorer import ChurnScorer
 from ebbwatch.operators.cleaning import prepare_events, with_user
+from ebbwatch.operators.encoding import saved_users
 from ebbwatch.operators.skew import Lookup, join_lookup
-from ebbwatch.sources.stored_table import StoredTable
+from ebbwatch.sources.stored_table import USER_RANGES, StoredTable
 from ebbwatch.sources.workspace import cached
 from ebbwatch.streaming import runtime
 
@@ -31,7 +32,10 @@ def start(
     interval: str | None = None,
     forget_after: str | None = None,
 ) -> StreamingQuery:
-    """Score each distinct event of a streamed feed with the `ChurnScorer` at `scorer_path`."""
+    """Score each distinct event of a streamed feed with the `ChurnScorer` at `scorer_path`.
+
+    User features and risks are stored by ranges of users, and a batch reads only its own ranges.
+    """
     spark = feed.sparkSession
     scorer = ChurnScorer.load(spark, scorer_path)
     table = _table(spark, output)
@@ -43,7 +47,9 @@ def start(
             events.write.format("noop").mode("append").save()
             return
         with cached(events):
-            table.upsert(_updated_risks(table, scorer, events), batch_id=batch_id)
+            encoder = replace(scorer.encoder, users=saved_users(spark, scorer_path, near=events))
+            risks = _updated_risks(table, replace(scorer, encoder=encoder), events)
+            table.upsert(risks, batch_id=batch_id)
 
     arrivals = with_user(prepare_events(feed)).select(*_SCORING_INPUT)
     fresh = runtime.first_seen(arrivals, ["event_id"], forget_after)
@@ -79,7 +85,7 @@ def _updated_risks(table: StoredTable, scorer: ChurnScorer, events: DataFrame) -
         "probability AS max_probability",
     )
     return (
-        added.unionByName(table.read(only=of_active))
+        added.unionByName(table.read(near=events, only=of_active))
         .groupBy("user_id")
         .agg(
             F.bool_or("known_user").alias("known_user"),
@@ -90,4 +96,4 @@ def _updated_risks(table: StoredTable, scorer: ChurnScorer, events: DataFrame) -
 
 
 def _table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/risk", key=["user_id"])
+    return StoredTable(spark, f"{output}/risk", ["user_id"], USER_RANGES)

@@ -125,6 +125,8 @@ _ODD_LINES = [
     '{"page":"Home"} trailing',
     '{"page":"Home"}{"page":"Help"}',
     '{"page":"Home"},{"page":"Help"}',
+    '{"a":1}],"items":[{"page":"X"}',
+    '{"a":1}],"items":[{"seal":"0"},{"page":"X"}',
     '[{"page":"Home"}]',
     "{'page':'Home'}",
     "null",

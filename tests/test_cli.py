@@ -5,10 +5,12 @@ import json
 import pytest
 
 from ebbwatch.cli import main
+from ebbwatch.models.scorer import ChurnScorer
+from ebbwatch.plans.ingest import replay_delivery
 from ebbwatch.queries import catalog
 from ebbwatch.queries.exploration import SONGS_PER_HOUR_SQL
 from ebbwatch.sources.stored_table import StoredTable
-from ebbwatch.sources.tables import table_path
+from ebbwatch.sources.tables import read_line_archive, table_path
 from tests.comparing import assert_same_table, run_sql
 
 
@@ -37,3 +39,32 @@ def test_training_then_scoring(spark, tiny_dir, tmp_path):
     main(["train", table_path(tiny_dir, "activity_log"), scorer, "--baseline", "naive_bayes"])
     main(["score", table_path(tiny_dir, "activity_feed"), scorer, scores])
     assert StoredTable(spark, scores).read().where("probability BETWEEN 0 AND 1").count() > 0
+
+
+def test_a_query_prints_its_report(spark, tiny_dir, tmp_path, capsys):
+    main(["query", "validate_activity_log", tiny_dir, "--output", f"{tmp_path}/verdicts"])
+    assert "ok" in [record["verdict"] for record in json.loads(capsys.readouterr().out)["verdicts"]]
+
+
+def test_the_other_jobs_accept_what_ingest_wrote(spark, planted_dir, tmp_path, capsys):
+    log = f"{tmp_path}/log"
+    main(["ingest", replay_delivery(read_line_archive(spark, planted_dir)), log])
+    lines = {record["kind"]: record["n"] for record in json.loads(capsys.readouterr().out)["lines"]}
+    main(["explore", log, "--output", f"{tmp_path}/profile"])
+    main(["train", log, f"{tmp_path}/scorer", "--baseline", "naive_bayes"])
+    main(["user-risk", log, f"{tmp_path}/risk"])
+
+    pages = spark.read.parquet(f"{tmp_path}/profile").where("section = 'page'")
+    assert pages.selectExpr("sum(n)").first()[0] == lines["good"]
+    assert ChurnScorer.load(spark, f"{tmp_path}/scorer").encoder.users.rows.count() > 300
+    assert StoredTable(spark, f"{tmp_path}/risk").read().count() > 300
+
+
+def test_tuning_on_accuracy_over_a_given_grid(spark, awkward_dir, tmp_path, capsys):
+    source = replay_delivery(read_line_archive(spark, awkward_dir))
+    grid = json.dumps({"maxDepth": [0, 3], "maxIter": [2], "minInfoGain": [0.0]})
+    options = ["--metric", "accuracy", "--grid", grid, "--output", f"{tmp_path}/rows"]
+    main(["predict", source, *options])
+    stump, tree = json.loads(capsys.readouterr().out)["grid"]
+    assert (tree["max_depth"], tree["max_iter"], tree["minInfoGain"]) == (3, 2, "0.0")
+    assert tree["is_best"] and tree["avg_accuracy"] > stump["avg_accuracy"]

@@ -8,6 +8,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import CrossValidator
+from pyspark.sql import functions as F
 
 from ebbwatch.models import classifiers, inspection
 from ebbwatch.models.examples import MAX_EXAMPLE_WEIGHT, weighted_examples
@@ -16,6 +17,7 @@ from ebbwatch.models.tuning import tune_boosted_trees
 from ebbwatch.operators.cleaning import distinct_deliveries, prepare_events
 from ebbwatch.operators.encoding import add_vectors
 from ebbwatch.operators.evaluation import CONFUSION_COUNTS, confusion_counts
+from ebbwatch.operators.resampling import BY_USER, assign_parts
 from ebbwatch.plans.event_model import Experiment, compare_baselines, compare_on_test, score_feed
 from ebbwatch.queries import modelling
 from ebbwatch.queries.updates import FEED_FEATURES_SQL
@@ -173,6 +175,17 @@ def test_a_trial_by_user_tests_on_unseen_users_without_copies(spark, small_dir):
     trees = compared["boosted_trees"]
     assert {row.tn + row.tp + row.fn + row.fp for row in compared.values()} == {unseen.count()}
     assert trees.recall > trees.fp / (trees.fp + trees.tn)
+    both_parts = experiment.part("train").union(experiment.part("test"))
+    assert trees.n_rows == both_parts.count()
+    assert trees.n_churn_rows == both_parts.where("label = 1").count()
+
+
+def test_the_test_users_do_not_shape_what_a_trial_by_user_learns_from(spark, planted_dir):
+    events = assign_parts(prepare_events(read_log(spark, planted_dir)), BY_USER)
+    changes = {"churn": "if(part = 'test', 1, churn)", "gender": "if(part = 'test', 'X', gender)"}
+    altered = events.withColumns({name: F.expr(value) for name, value in changes.items()})
+    first, second = (Experiment.prepare_by_user(log.drop("part")) for log in (events, altered))
+    assert_same_table(first.part("train"), second.part("train"))
 
 
 def test_every_baseline_learns_a_separable_set(spark):

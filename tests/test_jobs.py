@@ -7,16 +7,23 @@ import math
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.ml.functions import array_to_vector
 
+from ebbwatch.models.classifiers import BASELINES
+from ebbwatch.operators.encoding import add_vectors
 from ebbwatch.operators.quality import infer_fields
 from ebbwatch.plans import event_model, ingest
-from ebbwatch.plans.exploration import explore_log
+from ebbwatch.plans.exploration import explore_delivery, explore_log
 from ebbwatch.queries import modelling
+from ebbwatch.queries.deliveries import DATASET_SHAPE_SQL
 from ebbwatch.queries.features import EXPORT_FEATURE_DATASET_SQL
 from ebbwatch.schema import EVENT_COLUMNS, FEATURES
 from ebbwatch.sources import json_lines
 from ebbwatch.sources.stored_table import StoredTable
 from ebbwatch.sources.tables import read_line_archive
+from ebbwatch.sources.workspace import materialize
+from ebbwatch.streaming import ingest as live_ingest
+from ebbwatch.streaming.runtime import await_all
 from tests.builders import event, frame
 from tests.comparing import (
     assert_same_rows,
@@ -25,6 +32,7 @@ from tests.comparing import (
     roc_area,
     run_sql,
 )
+from tests.sessions import configured
 
 
 def delivery(spark, data_dir: str) -> str:
@@ -60,6 +68,56 @@ def test_the_last_value_of_a_repeated_key_counts(spark, tmp_path):
     assert json_lines.read_events(spark, str(tmp_path)).first().page == "Home"
 
 
+# Values in a text field that a JSON parser would respell.
+_SPELLINGS = ["1.50", "1e2", "12345678901234567890.123", "1e999", "-0", '[1.0, {"song":2E1}, "]"]']
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark, tmp_path):
+    # Made-up lines; the last tries to break out of the parser's envelope.
+    lines = [
+        *(f'{{"artist":"a\\"{{,:","song" : {value} ,"length":1.50}}' for value in _SPELLINGS),
+        '{"song":"x","s\\u006fng":2.50,"client":{"song":3.50}}',
+        '{"song":4.50,"song":"0.10\\t"}',
+        '{"a":1}],"items":[{"page":"X"}',
+    ]
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "day.json").write_text("\n".join(lines))
+    source, table, live = (f"{tmp_path}/{name}" for name in ("landing", "table", "live"))
+    ingest.ingest_json(spark, source, table)
+    await_all(live_ingest.start(json_lines.stream_lines(spark, source), live))
+
+    for stored in StoredTable(spark, table).read(), live_ingest.read(spark, live):
+        songs = [(song,) for song in [*_SPELLINGS, "2.50", "0.10\t"]]
+        assert_same_rows(ingest.accepted(stored).select("song"), songs)
+        assert_same_rows(ingest.quarantine(stored).select("bad_line"), [(lines[-1],)])
+
+
+def test_the_report_shows_the_log_as_it_was_delivered(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    # Made-up lines, two of them broken on purpose.
+    first = '{"page":"Home","extra":[1]}'
+    (tmp_path / "landing" / "a.json").write_text("broken\n")
+    (tmp_path / "landing" / "b [1] %41.json").write_text(f'\n{{"ts":"x"}}\n{first}\n{{"ts":1}}\n')
+    report = explore_delivery(spark, f"{tmp_path}/landing", f"{tmp_path}/log").report
+
+    assert report["first_row"] == [{"file_name": "b [1] %41.json", "line": first}]
+    types = {record["field"]: record["data_type"] for record in report["schema"]}
+    assert types == {"extra": "array", "page": "string", "ts": "string"}
+    assert report["shape"] == [
+        {"n_rows": 4, "n_columns": 3, "n_good": 2, "n_bad": 2, "n_skipped": 1}
+    ]
+
+
+def test_event_ids_are_unique_and_the_same_under_any_splitting(spark, request, tmp_path):
+    lines = [f'{{"ts":{number}}}' for number in range(2000)] + ['{"page":"Home"}'] * 1000
+    (tmp_path / "day.json").write_text("\n".join(lines))
+    whole = ingest.Delivery.parse(spark, str(tmp_path)).log().toArrow()
+    assert len(whole["event_id"].unique()) == len(lines)
+    request.getfixturevalue("as_if_large")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        assert_same_table(ingest.Delivery.parse(spark, str(tmp_path)).log(), whole)
+
+
 def test_validation_stores_clean_and_quarantined_rows_apart(spark, tmp_path):
     log = [event(1), {**event(1), "event_id": 2}, event(3, user_id=" "), event(4, ts=17)]
     result = ingest.validate_log(frame(spark, log), str(tmp_path))
@@ -118,8 +176,14 @@ def test_the_prediction_job_scores_held_out_rows_and_reports(spark, small_dir):
 
     report = result.report
     assert report["test_metrics"][0]["accuracy"] == (test.label == test.prediction).mean()
-    assert report["shape"][0]["n_rows"] == report["class_counts"][0]["n_before"]
+    (shape,) = report["shape"]
+    files = run_sql(DATASET_SHAPE_SQL, small_dir).to_pylist()
+    (overall,) = (record for record in files if record["file_name"] == "(all)")
+    assert (shape["n_rows"], shape["n_columns"]) == (overall["n_rows"], overall["n_columns"])
+    assert shape["n_good"] == report["class_counts"][0]["n_before"] < shape["n_rows"]
     assert len(report["likeliest_churn"]) == 25
+    assert all(row["user_id"] is not None and "ts" in row for row in report["likeliest_churn"])
+    assert "probability" in [column["name"] for column in report["prediction_schema"]]
     top_margin = report["likeliest_churn"][0]["raw_1"]
     assert 1 / (1 + math.exp(-2 * top_margin)) == pytest.approx(test.probability.max())
     assert len(report["feature_importances"]) == len(FEATURES)
@@ -135,3 +199,18 @@ def test_the_study_judges_five_models_on_the_same_rows(spark, request, data):
     assert {(row.n_rows, row.n_churn_rows) for row in study} == {(len(labels), sum(labels))}
     ((n_test, _),) = {(row.tn + row.tp + row.fn + row.fp, row.tp + row.fn) for row in study}
     assert n_test == pytest.approx(0.2 * len(labels), abs=2 * math.sqrt(len(labels)))
+
+
+def test_the_study_is_as_accurate_as_plain_fits_on_another_split(spark, planted_dir):
+    compared = modelling.churn_model_study_job(spark, planted_dir)
+    study = dict(compared.select("model", "accuracy").collect())
+    rows = add_vectors(spark.createDataFrame(run_sql(EXPORT_FEATURE_DATASET_SQL, planted_dir)))
+    vectors = rows.select("label", array_to_vector("features").alias("features")).coalesce(1)
+    train, test = map(materialize, vectors.randomSplit([0.8, 0.2], seed=7))
+
+    plain = {name: make() for name, make in BASELINES.items()}
+    plain["tuned_boosted_trees"] = BASELINES["boosted_trees"](maxDepth=4, maxIter=10)
+    for name, estimator in plain.items():
+        scored = estimator.fit(train).transform(test)
+        accuracy = scored.selectExpr("avg(int(prediction = label))").first()[0]
+        assert study[name] == pytest.approx(accuracy, abs=0.08), name

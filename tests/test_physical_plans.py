@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from ebbwatch.operators.cleaning import prepare_events
+from ebbwatch.operators.encoding import ModelInput
+from ebbwatch.operators.journeys import tier_spells
 from ebbwatch.queries import catalog
 from ebbwatch.sources import json_lines
+from ebbwatch.sources.tables import read_log
 
 QUERIES = catalog()
 
@@ -74,6 +78,25 @@ def test_small_lookups_are_broadcast_and_only_churn_rows_are_shuffled(spark, tin
 
 
 def test_lookups_over_the_limit_are_not_broadcast(spark, as_if_large, awkward_dir, plan_of):
-    plan = plan_of(QUERIES["model_input_rows"](spark, awkward_dir))
+    plan = plan_of(ModelInput.build(prepare_events(read_log(spark, awkward_dir))).events)
     assert "Broadcast" not in plan
     assert "_salt" in plan
+
+
+@pytest.mark.parametrize(
+    "operator, most_passes",
+    [(lambda events: ModelInput.build(events).rows(), 4), (tier_spells, 2)],
+    ids=["model rows", "tier spells"],
+)
+def test_the_plans_for_large_logs_read_them_only_so_often(
+    spark, as_if_large, awkward_dir, operator, most_passes
+):
+    passes = spark.sparkContext.accumulator(0)
+
+    def count_pass(batches):
+        passes.add(1)
+        yield from batches
+
+    log = read_log(spark, awkward_dir)
+    operator(prepare_events(log.mapInArrow(count_pass, log.schema))).collect()
+    assert 0 < passes.value <= most_passes

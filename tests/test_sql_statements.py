@@ -15,12 +15,17 @@ SIZE_SENSITIVE = [
     "churned_vs_stayed",
     "distinct_states",
     "encode_new_activity",
+    "explore_delivered_log_job",
     "lift_by_decile",
+    "merge_feed_into_log",
     "model_input_rows",
     "pages_before_churn",
+    "quarantined_lines",
     "ranking_quality",
+    "refresh_user_features",
     "stream_churn_alerts",
     "tier_spells",
+    "validate_activity_log",
 ]
 
 

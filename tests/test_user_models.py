@@ -6,12 +6,20 @@ from pyspark.sql import functions as F
 
 from ebbwatch.models.odds import odds_ratios
 from ebbwatch.models.segments import engagement_segments
+from ebbwatch.operators.users import features_before_churn
 from ebbwatch.plans.user_risk import predict_user_risk
 from ebbwatch.queries import users as queries
 from ebbwatch.schema import USER_FEATURES
 from ebbwatch.sources.stored_table import StoredTable
 from ebbwatch.sources.tables import small_table
-from tests.comparing import assert_same_rows, assert_same_table, roc_area, run_sql
+from tests.builders import event, events_frame
+from tests.comparing import (
+    assert_same_rows,
+    assert_same_table,
+    best_single_roc_area,
+    roc_area,
+    run_sql,
+)
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir"])
@@ -129,5 +137,25 @@ def test_user_risk_ranks_the_held_out_users_of_the_sample(spark, small_dir):
     assert roc_area(scores["label"], scores["probability"]) > 0.65
 
 
+def test_user_risk_ranks_as_well_as_the_best_single_count(spark, large_dir):
+    scores = queries.user_churn_risk_job(spark, large_dir).where("part = 'validation'")
+    users = scores.drop("label").toArrow().to_pandas().merge(standardized_users(large_dir)[0])
+    counts = users[["active_days", *USER_FEATURES]].to_numpy(dtype=float)
+    assert users.label.sum() >= 100
+    best_single = best_single_roc_area(users.label, counts)
+    assert roc_area(users.label, users.probability) > best_single - 0.03
+
+
+def test_user_risk_finds_churn_on_the_sixth_most_common_system(spark, tmp_path):
+    systems = [number for number in range(1, 10) for _ in range(100 - 5 * number)]
+    log = [
+        event(2 * user + step, page, str(user), user_agent=f"Sail/5.0 (System{number} x) Kite/1.0")
+        for user, number in enumerate(systems)
+        for step, page in enumerate(["Home", "Submit Downgrade"] if number == 6 else ["Home"])
+    ]
+    scores = predict_user_risk(features_before_churn(events_frame(spark, log)), str(tmp_path)).rows
+    assert scores.where("prediction != label").isEmpty()
+
+
 def test_user_risk_of_an_empty_log(spark, empty_dir):
     assert queries.user_churn_risk_job(spark, empty_dir).count() == 0
