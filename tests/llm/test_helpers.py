@@ -1,4 +1,4 @@
-"""What the operators share: group totals, ids, components and word hashes."""
+"""What the operators share: group totals, ids, components, word hashes and the command line."""
 
 import random
 
@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ebbwatch.llm.__main__ import main
 from ebbwatch.llm.components import connected_components
 from ebbwatch.llm.groups import identified_texts, with_group_totals
 from ebbwatch.llm.words import shingle_hashes, word_hashes
@@ -57,3 +58,8 @@ def test_shingles_hash_alike_exactly_when_they_are_equal(texts, width):
         shingles = [tuple(words[start : start + width]) for start in starts]
         pairs.update(zip(shingles, hashes[row].tolist(), strict=True))
     assert len(pairs) == len(dict(pairs)) == len({value for _, value in pairs})
+
+
+def test_the_command_line_writes_a_result(spark, small_dir, sample_texts, tmp_path):
+    main(["exact_duplicate_groups", small_dir, f"{tmp_path}/groups"])
+    assert spark.read.parquet(f"{tmp_path}/groups").count() == len(sample_texts)
