@@ -4,7 +4,7 @@
 2. Shingles are ordered by their frequency in the corpus, and each document chooses by estimated
    cost how many prefix matches it asks of a candidate (`shingle_sets`, `prefix_filter`).
 3. Each prefix shingle belongs to a *cell*, named after the most typical document that has it. A
-   document goes once to each of its cells, so any two that share a prefix shingle meet.
+   document goes once to each of its cells, so two of like size that share a prefix shingle meet.
 4. Within a cell, candidates are filtered by their matches and then verified on the whole sets.
 
 A large cell is cut into *tiles*. Each is first joined on its own, with the cell's namesake, which
@@ -12,6 +12,8 @@ connects a crowd of near copies in linear time. Only documents still outside the
 component then meet all its other tiles. Nothing is capped, and pairs never become rows.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,6 +31,8 @@ TILE_DOCUMENTS = 256
 
 # A long document counts as one document of a tile for every so many shingles.
 _SHINGLES_PER_DOCUMENT = 4096
+# Bands of sizes are a little wider than the threshold needs, which makes rounding harmless.
+_BAND_MARGIN = 1.01
 # What a row is taken to need beside its text, so that blocks of empty texts are bounded too.
 _ROW_OVERHEAD = 32
 
@@ -99,8 +103,8 @@ def _link_sets(sets: DataFrame, threshold: Threshold, tile_documents: int) -> Da
     def n_tiles(weight: str) -> Column:
         return F.ceil(F.col(weight) / tile_documents).cast("int")
 
-    members = _cell_members(sets).withColumn("tile", bucket_of(n_tiles("cell_weight"), "doc_id"))
-    members = spill(members, "cells")
+    tile = bucket_of(n_tiles("cell_weight"), "doc_id")
+    members = spill(_cell_members(sets, threshold).withColumn("tile", tile), "cells")
     with_namesake = members.selectExpr("cell", "tile", "explode(array(doc_id, cell)) AS doc_id")
     alone = with_namesake.distinct().withColumn("component_id", F.col("doc_id"))
     stars = connected_components(_join_tiles(alone, ["cell", "tile"], sets, threshold))
@@ -122,22 +126,29 @@ def _link_sets(sets: DataFrame, threshold: Threshold, tile_documents: int) -> Da
     return connected_components(stars.unionByName(links))
 
 
-def _cell_members(sets: DataFrame) -> DataFrame:
+def _cell_members(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """`cell`, `doc_id`, its `weight` in documents, and the `cell_weight`.
 
-    Of two similar sets, the smaller has in its index prefix a token of the other's probe prefix.
-    So a token needs a cell only if it is in some index prefix and in another document's prefix.
+    Of two similar sets, the smaller has in its index prefix a token of the other's probe prefix,
+    and lies in the same band of sizes or the one below. So a token needs a cell only in a band
+    where some set indexes it and another probes for it.
     """
-    postings = sets.selectExpr(
-        "doc_id",
-        "index_length",
-        f"ceil(size(shared) / {_SHINGLES_PER_DOCUMENT}) AS weight",
-        "size / size(shared) AS oddness",
-        "posexplode(slice(shared, 1, probe_length)) AS (position, token)",
+    band_width = math.log(_BAND_MARGIN * threshold.denominator / threshold.numerator)
+    postings = (
+        sets.selectExpr(
+            "doc_id",
+            "index_length",
+            f"floor(ln(size) / {band_width}) AS own_band",
+            f"ceil(size(shared) / {_SHINGLES_PER_DOCUMENT}) AS weight",
+            "size / size(shared) AS oddness",
+            "posexplode(slice(shared, 1, probe_length)) AS (position, token)",
+        )
+        .selectExpr("*", "explode(array(own_band, own_band - 1)) AS band")
+        .selectExpr("*", "band = own_band AND position < index_length AS indexes")
     )
-    namesake = F.expr("min(struct(oddness, doc_id)) FILTER (WHERE position < index_length)")
+    namesake = F.expr("min(struct(oddness, doc_id)) FILTER (WHERE indexes)")["doc_id"]
     members = (
-        with_group_totals(postings, ["token"], ["doc_id"], cell=namesake["doc_id"], n=F.count("*"))
+        with_group_totals(postings, ["token", "band"], ["doc_id"], cell=namesake, n=F.count("*"))
         .where("cell IS NOT NULL AND n > 1")
         .select("cell", "doc_id", "weight")
         .distinct()
