@@ -16,11 +16,14 @@ from ebbwatch.llm.groups import bucket_of
 from ebbwatch.operators.ordering import running_totals
 from ebbwatch.sources.workspace import spill
 
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 32 << 20
 SEED = 20_240_229
 
 # What a record is taken to need in memory beside its text. It also bounds a bucket's row count.
 _RECORD_OVERHEAD = 256
+# A corpus that would fill fewer buckets than this gets smaller ones, to keep the cluster busy.
+_ENOUGH_BUCKETS = 1024
+_SMALL_BUCKET_BYTES = 8 << 20
 
 
 def shuffle_into_shards(
@@ -45,7 +48,8 @@ def shuffle_into_shards(
     if not floods.isEmpty():
         records = census = _with_distinct_keys(records)
     n_rows, n_bytes = census.agg(F.count("*"), total("size")).first()
-    n_buckets = max(1, math.ceil(n_bytes / bucket_bytes))
+    n_small_buckets = min(_ENOUGH_BUCKETS, math.ceil(n_bytes / _SMALL_BUCKET_BYTES))
+    n_buckets = max(1, n_small_buckets, math.ceil(n_bytes / bucket_bytes))
     bucket = bucket_of(n_buckets, "key").alias("bucket")
 
     def scatter(rows: DataFrame) -> DataFrame:
