@@ -5,7 +5,7 @@ graph. Every vector then queries every shard: one task takes a pair of shards, a
 graph with the other's vectors at the beam width that its recall audit demands. A task reports link
 counts and a spanning forest, so that the pairs of a large cluster never become rows.
 
-The work is vectors times shards. Choose `shard_rows` as large as the executors' memory allows.
+The work is vectors times shards. Choose shards as large as the executors' memory allows.
 """
 
 import math
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.numbers import total
 from ebbwatch.llm.arrays import Ragged
 from ebbwatch.llm.components import connected_components, with_components
 from ebbwatch.llm.groups import bucket_of, one_row_per_id, with_group_totals
@@ -34,6 +35,7 @@ def embedding_duplicates(
     min_cosine: float = 0.9,
     min_recall: float = 0.95,
     shard_rows: int = 25_000,
+    shard_bytes: int = 64 << 20,
     min_shards: int = 4,
 ) -> DataFrame:
     """One row per `vec_id`: `n_links`, `component_id` (the smallest id it reaches) and `kept`.
@@ -41,7 +43,8 @@ def embedding_duplicates(
     Every link has a cosine of at least `min_cosine` in double precision. Each search is audited
     to find `min_recall` of the true links, and a pair is searched from both ends. An `embedding`
     that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do
-    vectors of different lengths link. A task needs up to `shard_rows` squared bits of memory.
+    vectors of different lengths link. A shard holds about `shard_rows` vectors or `shard_bytes`,
+    whichever is less; a task needs memory for two shards and up to `shard_rows` squared bits.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1")
@@ -57,11 +60,13 @@ def embedding_duplicates(
     )
     members = spill(members, "vectors")
     originals = members.where("vec_id = original")
-    n_shards = max(min_shards, math.ceil(originals.count() / shard_rows))
+    n_rows, n_bytes = originals.agg(F.count("*"), 8 * total(F.size("embedding"))).first()
+    n_shards = max(min_shards, math.ceil(n_rows / shard_rows), math.ceil(n_bytes / shard_bytes))
 
     shards = (
         originals.withColumn("dimension", F.size("embedding"))
         .withColumn("shard", bucket_of(n_shards, "vec_id"))
+        .repartitionById(n_shards, "shard")
         .groupBy("dimension", "shard")
     )
     graphs = spill(shards.applyInArrow(_build_shard, _SHARD_SCHEMA), "graphs")
