@@ -36,7 +36,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
-    return packing_manifest(tables.read_documents(spark, data_dir))
+    return packing_manifest(tables.spread_documents(spark, data_dir))
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ FROM compact
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade and chance of being clean, learned from the labels."""
-    docs = tables.read_documents(spark, data_dir)
+    docs = tables.spread_documents(spark, data_dir)
     model = fit_quality_model(docs, grade_labels(tables.read_labels(spark, data_dir)))
     scored = score_quality(docs, model, min_grade=CLEAN)
     return scored.select("doc_id", "expected_grade", "tail_probability", "kept")
@@ -113,7 +113,7 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the `held_out` quarter."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = tables.read_documents(spark, data_dir).withColumn("held_out", held_out)
+    docs = tables.spread_documents(spark, data_dir).withColumn("held_out", held_out)
     model = LanguageModel.fit(docs.where("NOT held_out"))
     return identify_language(docs, model).select(
         "doc_id", "held_out", "lang_pred", "score", "bits_per_byte"
@@ -123,7 +123,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level tokens, and of the bytes that they decode to."""
     ranks = RankFile(vocabulary_file(BYTE_RANKS))
-    encoded = encode_documents(tables.read_documents(spark, data_dir), ranks)
+    encoded = encode_documents(tables.spread_documents(spark, data_dir), ranks)
     return decode_ids(encoded, ranks).select(
         "doc_id",
         "n_tokens",

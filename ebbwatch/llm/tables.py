@@ -2,14 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.sources import files
 from ebbwatch.sources.tables import table_path
 
+_SMALL_FILE_BYTES = 128 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: `doc_id`, `text`, `lang`, `source` and `n_chars`."""
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`read_documents` for costly work per text. One small file is dealt over all cores.
+
+    Such a file may be a single row group, which Spark would leave to one task.
+    """
+    path, docs = table_path(data_dir, "documents"), read_documents(spark, data_dir)
+    if files.is_file(spark, path) and files.size_of(spark, path) <= _SMALL_FILE_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
+
+
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """What raters said about some documents: `doc_id`, `quality` and `toxic`, both 0 or 1."""
     return spark.read.parquet(table_path(data_dir, "labels"))
