@@ -163,14 +163,16 @@ class ModelInput:
     is_stored: bool = False
 
     @classmethod
-    def build(cls, events: DataFrame, keep: Sequence[str] = ()) -> "ModelInput":
-        """Measure the imbalance, fit the encoder, and encode the fully engaged users' events.
+    def build(
+        cls, events: DataFrame, engaged_only: bool = True, keep: Sequence[str] = ()
+    ) -> "ModelInput":
+        """Measure the imbalance, fit the encoder on all events, and encode the users' events.
 
         `keep` names further columns of the events to carry along.
         """
         balance = ClassBalance.measure(events)
         encoder = FeatureEncoder.fit(events, events, balance)
-        encoded = encoder.for_own_log().transform(events)
+        encoded = encoder.for_own_log().transform(events, engaged_only)
         return cls(balance, encoder, encoded.select(*_MODEL_COLUMNS, *keep))
 
     @classmethod
