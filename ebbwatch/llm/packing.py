@@ -8,6 +8,7 @@ search (`bin_search`). Pools see only the pieces' lengths, never their tokens.
 import math
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,7 @@ SEQUENCE_LENGTH = 2048
 POOL_PIECES = 20_000
 
 _PIECE_KEY = ["doc_id", "piece"]
+_DIVIDER = b" \0 "
 _SPACING_PROBE = " Two  words,\tthen\n\na line's end. "
 
 
@@ -135,12 +137,22 @@ def _text_encoder(definition: str) -> Callable[[str], bytes]:
     tokenizer.no_padding()
 
     def whole(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    words = PieceCache(lambda word: whole(word.decode()))
+    divider = whole(_DIVIDER.decode())
+
+    def each_word(words: list[bytes]) -> list[list[int]]:
+        # One call for all is much cheaper, but cannot be cut up if a word holds the divider too.
+        ids = whole(_DIVIDER.join(words).decode())
+        cuts = [-1, *(place for place, token in enumerate(ids) if token in divider), len(ids)]
+        if len(cuts) != len(words) + 1:
+            return [whole(word.decode()) for word in words]
+        return [ids[before + 1 : after] for before, after in pairwise(cuts)]
+
+    cache = PieceCache(each_word)
 
     def word_by_word(text: str) -> bytes:
-        return words.encode(text.encode().split())
+        return cache.encode(text.encode().split())
 
     if word_by_word(_SPACING_PROBE) == pack_ids(whole(_SPACING_PROBE)):
         return word_by_word

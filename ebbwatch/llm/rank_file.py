@@ -52,7 +52,8 @@ class RankFile:
 
     @cached_property
     def _pieces(self) -> PieceCache:
-        return PieceCache(_encoding(r"(?s).+", self._ranks).encode_ordinary, _CACHE_BYTES)
+        unsplit = _encoding(r"(?s).+", self._ranks)
+        return PieceCache(lambda pieces: map(unsplit.encode_ordinary, pieces), _CACHE_BYTES)
 
     @cached_property
     def _tokens(self) -> pa.Array:

@@ -3,13 +3,14 @@
 import os
 import struct
 from collections.abc import Callable, Iterable, Sequence
-from typing import AnyStr
+from typing import AnyStr, Generic
 
 import numpy as np
 
 ID_BYTES = 4
 
 _MAX_CACHE_BYTES = 160 << 20
+_PIECES_PER_CALL = 1000
 # What Python spends on a key, a value and a dictionary slot, beside their content.
 _ENTRY_OVERHEAD = 130
 
@@ -29,28 +30,35 @@ def unpack_ids(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, "<u4")
 
 
-class PieceCache(dict):
+class PieceCache(Generic[AnyStr]):
     """The packed ids of pieces of text that are encoded on their own, such as words.
 
-    Most pieces of a corpus are repeats, so most never reach the tokenizer. When the cache is
-    full its newer half goes, since frequent pieces are met early.
+    Most pieces of a corpus are repeats, so most never reach `encode_new`, which gives the ids of
+    each of some pieces. When the cache is full its newer half goes, since frequent pieces are
+    met early.
     """
 
-    def __init__(self, encode: Callable[[AnyStr], Sequence[int]], max_bytes: int = _MAX_CACHE_BYTES):
-        super().__init__()
-        self._encode, self._max_bytes, self._n_bytes = encode, max_bytes, 0
+    def __init__(
+        self,
+        encode_new: Callable[[list[AnyStr]], Iterable[Sequence[int]]],
+        max_bytes: int = _MAX_CACHE_BYTES,
+    ):
+        self.known: dict[AnyStr, bytes] = {}
+        self._encode_new, self._max_bytes, self._n_bytes = encode_new, max_bytes, 0
 
-    def encode(self, pieces: Iterable[AnyStr]) -> bytes:
+    def encode(self, pieces: list[AnyStr]) -> bytes:
         """The packed ids of the pieces, end to end."""
-        return b"".join(map(self.__getitem__, pieces))
-
-    def __missing__(self, piece: AnyStr) -> bytes:
+        new = list(set(pieces).difference(self.known))
+        for start in range(0, len(new), _PIECES_PER_CALL):
+            some = new[start : start + _PIECES_PER_CALL]
+            for piece, ids in zip(some, self._encode_new(some), strict=True):
+                packed = self.known[piece] = pack_ids(ids)
+                self._n_bytes += _entry_bytes(piece, packed)
+        encoded = b"".join(map(self.known.__getitem__, pieces))
         if self._n_bytes > self._max_bytes:
             while self._n_bytes > self._max_bytes // 2:
-                self._n_bytes -= _entry_bytes(*self.popitem())
-        packed = self[piece] = pack_ids(self._encode(piece))
-        self._n_bytes += _entry_bytes(piece, packed)
-        return packed
+                self._n_bytes -= _entry_bytes(*self.known.popitem())
+        return encoded
 
 
 def _entry_bytes(piece: AnyStr, packed: bytes) -> int:
