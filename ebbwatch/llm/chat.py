@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from ebbwatch.llm import role_repair
 from ebbwatch.llm.role_repair import ASSISTANT, START, SYSTEM, TOOL, USER, RepairCosts
-from ebbwatch.llm.workers import ship_package
+from ebbwatch.llm.workers import prepare_workers
 from ebbwatch.operators.ordering import running_totals
 from ebbwatch.sources.workspace import spill
 
@@ -70,7 +70,7 @@ def format_chats(
     rows without a `conv_id` are left out. A null text is empty. A role that is null or not in
     `ROLE_NAMES`, case and padding aside, is unknown and gets whichever fits best.
     """
-    ship_package(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     parts = spill(_cut_into_parts(turns, part_bytes), "chat-parts")
     schema = to_arrow_schema(StructType.fromDDL(_RESULT_SCHEMA))
 

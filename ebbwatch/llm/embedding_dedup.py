@@ -21,7 +21,7 @@ from ebbwatch.llm.components import connected_components, with_components
 from ebbwatch.llm.groups import bucket_of, one_row_per_id, with_group_totals
 from ebbwatch.llm.hnsw import Graph
 from ebbwatch.llm.vector_shard import VectorShard, directions
-from ebbwatch.llm.workers import ship_package
+from ebbwatch.llm.workers import prepare_workers
 from ebbwatch.sources.workspace import spill
 
 _SHARD_SCHEMA = "dimension int, shard int, ids binary, copies binary, vectors binary, links binary"
@@ -48,7 +48,7 @@ def embedding_duplicates(
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1")
-    ship_package(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     rows = one_row_per_id(rows, "vec_id", "embedding")
     members = with_group_totals(

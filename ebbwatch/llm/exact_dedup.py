@@ -19,7 +19,7 @@ from ebbwatch.llm.arrays import run_starts
 from ebbwatch.llm.groups import identified_texts, keep_documents, with_group_totals
 from ebbwatch.llm.quotient_filter import QuotientFilter
 from ebbwatch.llm.words import WHITE_SPACE
-from ebbwatch.llm.workers import ship_package
+from ebbwatch.llm.workers import prepare_workers
 from ebbwatch.sources.workspace import spill
 
 MAX_FINGERPRINT_BITS = 60
@@ -73,7 +73,7 @@ def _compact_text() -> Column:
 def _repeated_fingerprints(digests: DataFrame, bits: int) -> DataFrame:
     """The fingerprints that the merged filters count more than once."""
     spark = digests.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     n_slices = max(
         settings.shuffle_partitions(spark), math.ceil(digests.count() / _FINGERPRINTS_PER_TASK)
     )

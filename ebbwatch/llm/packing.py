@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from ebbwatch.llm.bin_search import assign_bins
 from ebbwatch.llm.groups import bucket_of, identified_texts
 from ebbwatch.llm.token_ids import ID_BYTES, PieceCache, pack_ids
-from ebbwatch.llm.workers import map_text_batches, ship_package
+from ebbwatch.llm.workers import map_text_batches, prepare_workers
 from ebbwatch.sources.workspace import spill
 
 SEQUENCE_LENGTH = 2048
@@ -75,7 +75,7 @@ def pack_pieces(
     `capacity`. Pieces of equal length are placed in key order. Sequence ids are not consecutive.
     A larger `pool_pieces` takes more memory per task and leaves fewer sequences partly empty.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = spill(pieces.drop("sequence_id", "offset"), "pieces")
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     n_pieces, n_misfits = pieces.agg(F.count("*"), F.count_if(~fits)).first()

@@ -17,7 +17,7 @@ from ebbwatch.llm.arrays import Ragged, distinct_per_row, run_starts
 from ebbwatch.llm.groups import bucket_of
 from ebbwatch.llm.prefix_filter import Threshold, choose_matches
 from ebbwatch.llm.words import shingle_hashes, word_hashes
-from ebbwatch.llm.workers import ship_package
+from ebbwatch.llm.workers import prepare_workers
 
 BLOCK_BYTES = 4 << 20
 
@@ -45,7 +45,7 @@ def ordered_shingle_sets(
     also has its `shared` shingles, as ascending numbers, and the prefix that `prefix_filter`
     chooses for it. For the others those columns are null. `n_bytes` is the size of `texts`.
     """
-    ship_package(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     n_blocks = max(1, math.ceil(n_bytes / block_bytes))
     n_buckets = math.ceil(n_blocks / _BLOCKS_PER_BUCKET)
 

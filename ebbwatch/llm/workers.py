@@ -17,14 +17,23 @@ import ebbwatch
 from ebbwatch.sources import files
 from ebbwatch.sources.workspace import scratch_folder
 
-# Kernels need some tens of bytes per byte of text, so they get far less than an Arrow batch.
+# Kernels need some tens of bytes per byte of text, so they get less than an Arrow batch.
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * SLICE_BYTES
+
 _supplied_contexts = weakref.WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once, so that they need not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library's source to the executors, once, so that they need not have it installed.
+
+    Unless the session has its own limit, this also lowers the size of Arrow batches, of which the
+    JVM and the worker each hold several copies. The limit stays, as results are computed later.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     if context in _supplied_contexts:
         return
@@ -42,7 +51,7 @@ def column_function(
     spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
     """Make a function of a text or binary column from a kernel that maps one array to another."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(result_type)
     def apply_kernel(values: pa.Array) -> pa.Array:
@@ -55,7 +64,7 @@ def map_text_batches(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Apply a kernel that makes any number of rows from a batch with a `text` column."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def apply_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
