@@ -18,6 +18,7 @@ from ebbwatch.llm import role_repair
 from ebbwatch.llm.role_repair import ASSISTANT, START, SYSTEM, TOOL, USER, RepairCosts
 from ebbwatch.llm.workers import prepare_workers
 from ebbwatch.operators.ordering import running_totals
+from ebbwatch.operators.skew import Lookup, join_lookup
 from ebbwatch.sources.workspace import spill
 
 PART_BYTES = 1 << 20
@@ -71,7 +72,6 @@ def format_chats(
     `ROLE_NAMES`, case and padding aside, is unknown and gets whichever fits best.
     """
     prepare_workers(turns.sparkSession)
-    parts = spill(_cut_into_parts(turns, part_bytes), "chat-parts")
     schema = to_arrow_schema(StructType.fromDDL(_RESULT_SCHEMA))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,41 +79,49 @@ def format_chats(
             rendered = [_render_part(part, template, costs) for part in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rendered, schema)
 
-    is_whole = F.col("is_last") & (F.col("part") == 0)
-    divided = parts.where(~is_whole)
-    bounded = divided.join(_states_at_cuts(divided, costs), ["conv_id", "part"])
-    everything = parts.where(is_whole).unionByName(bounded, allowMissingColumns=True)
-    return everything.mapInArrow(render, _RESULT_SCHEMA)
+    turns = _sortable_turns(turns)
+    sizes = turns.groupBy("conv_id").agg(F.sum("size").alias("long_size"))
+    long_ones = Lookup.compute(sizes.where(F.col("long_size") > part_bytes))
+    turns = join_lookup(turns, long_ones, ["conv_id"], "left", spread_by="turn")
+    whole = (
+        turns.where("long_size IS NULL")
+        .groupBy("conv_id")
+        .agg(_turns_in_order(), F.lit(0).alias("part"), F.lit(True).alias("is_last"))
+    )
+    parts = spill(_cut_into_parts(turns.where("long_size IS NOT NULL"), part_bytes), "chat-parts")
+    divided = parts.join(_states_at_cuts(parts, costs), ["conv_id", "part"])
+    return whole.unionByName(divided, allowMissingColumns=True).mapInArrow(render, _RESULT_SCHEMA)
 
 
-def _known_role() -> Column:
+def _sortable_turns(turns: DataFrame) -> DataFrame:
+    """`conv_id`, `size`, and the `turn` as a struct that sorts into conversation order."""
     name = F.lower(F.trim("role"))
-    return F.coalesce(*(F.when(name.isin(*names), role) for role, names in ROLE_NAMES.items()))
+    role = F.coalesce(*(F.when(name.isin(*names), role) for role, names in ROLE_NAMES.items()))
+    rank = F.coalesce(F.array_position(F.lit(list(ROLE_NAMES)), role), F.lit(len(ROLE_NAMES) + 1))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    turn = F.struct(
+        F.isnull("turn").alias("unnumbered"),
+        F.col("turn").alias("number"),
+        rank.alias("rank"),
+        role.alias("role"),
+        text.alias("text"),
+    )
+    size = F.octet_length(text) + _TURN_OVERHEAD
+    identified = turns.where("conv_id IS NOT NULL")
+    return identified.select(F.col("conv_id").cast("long"), size.alias("size"), turn.alias("turn"))
+
+
+def _turns_in_order() -> Column:
+    return F.sort_array(F.collect_set("turn")).alias("turns")
 
 
 def _cut_into_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """`conv_id`, `part`, `is_last`, and the part's `roles` and `texts` in order."""
-    clean = (
-        turns.select(
-            F.col("conv_id").cast("long"),
-            "turn",
-            _known_role().alias("role"),
-            F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-        )
-        .where("conv_id IS NOT NULL")
-        .distinct()
-        .withColumn("size", F.octet_length("text") + _TURN_OVERHEAD)
-    )
-    role_order = F.array_position(F.lit(list(ROLE_NAMES)), F.col("role"))
-    order = [F.asc_nulls_last("turn"), role_order.asc_nulls_last(), "text"]
+    """`conv_id`, `part`, its `turns`, and whether it `is_last`."""
+    distinct = turns.select("conv_id", "size", "turn").distinct()
     return (
-        running_totals(clean, ["conv_id"], order, ["size"])
+        running_totals(distinct, ["conv_id"], ["turn"], ["size"])
         .groupBy("conv_id", F.expr(f"(size_running - size) div {part_bytes} AS part"))
-        .agg(
-            F.bool_or(F.col("size_running") == F.col("size_total")).alias("is_last"),
-            F.sort_array(F.collect_list(F.struct("size_running", "role", "text"))).alias("turns"),
-        )
-        .selectExpr("conv_id", "part", "is_last", "turns.role AS roles", "turns.text AS texts")
+        .agg(_turns_in_order(), F.expr("bool_or(size_running = size_total) AS is_last"))
     )
 
 
@@ -133,7 +141,7 @@ def _states_at_cuts(parts: DataFrame, costs: RepairCosts) -> DataFrame:
         return ends.append_column("leave", states[1:])
 
     return (
-        parts.select(*key, "roles")
+        parts.selectExpr(*key, "turns.role AS roles")
         .mapInArrow(measure, "conv_id long, part long, transfer array<array<double>>")
         .groupBy("conv_id")
         .applyInArrow(chain, "conv_id long, part long, entry string, leave string")
@@ -141,17 +149,17 @@ def _states_at_cuts(parts: DataFrame, costs: RepairCosts) -> DataFrame:
 
 
 def _render_part(part: dict, template: ChatTemplate, costs: RepairCosts) -> dict:
-    entry = part["entry"] or START
-    steps = role_repair.repair(tuple(part["roles"]), costs, entry, part["leave"])
+    entry, roles = part["entry"] or START, tuple(turn["role"] for turn in part["turns"])
+    steps = role_repair.repair(roles, costs, entry, part["leave"])
     closing = role_repair.closing_roles(steps[-1].role) if part["is_last"] else ()
 
     transcript = _Transcript(template, entry)
-    for step, text in zip(steps, part["texts"]):
+    for step, turn in zip(steps, part["turns"]):
         for role in step.inserted:
             transcript.begin(role, is_real=False)
         if not step.merged:
             transcript.begin(step.role, is_real=True)
-        transcript.say(template.separator * step.merged + template.escape(text))
+        transcript.say(template.separator * step.merged + template.escape(turn["text"]))
     for role in closing:
         transcript.begin(role, is_real=False)
     if part["is_last"]:
@@ -165,7 +173,7 @@ def _render_part(part: dict, template: ChatTemplate, costs: RepairCosts) -> dict
         "assistant_spans": transcript.spans,
         "n_turns": len(steps),
         "n_merged": sum(step.merged for step in steps),
-        "n_relabelled": sum(step.role != role for step, role in zip(steps, part["roles"])),
+        "n_relabelled": sum(step.role != role for step, role in zip(steps, roles)),
         "n_inserted": sum(len(step.inserted) for step in steps) + len(closing),
         "repair_cost": sum(step.cost for step in steps) + costs.insert * len(closing),
     }
