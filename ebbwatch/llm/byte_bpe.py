@@ -46,11 +46,11 @@ def encode_documents(
 
     def encode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
-        ids = [
-            vocabulary.encode(stitch(text, scans, vocabulary) if scans else vocabulary.split(text))
+        pieces = [
+            stitch(text, scans, vocabulary) if scans else vocabulary.split(text)
             for text, scans in zip(batch["text"].to_pylist(), _nested_lists(batch["scans"]))
         ]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": vocabulary.encode(pieces)})
 
     everything = texts.where(~is_long).unionByName(scanned, allowMissingColumns=True)
     return map_text_batches(everything, encode, "doc_id long, ids binary").selectExpr(

@@ -6,20 +6,18 @@ search (`bin_search`). Pools see only the pieces' lengths, never their tokens.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from functools import lru_cache
-from itertools import pairwise
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ebbwatch.llm.bin_search import assign_bins
 from ebbwatch.llm.groups import bucket_of, identified_texts
-from ebbwatch.llm.token_ids import ID_BYTES, PieceCache, pack_ids
+from ebbwatch.llm.text_encoder import text_encoder
+from ebbwatch.llm.token_ids import ID_BYTES, pack_ids
 from ebbwatch.llm.workers import map_text_batches, prepare_workers
 from ebbwatch.sources.workspace import spill
 
@@ -27,8 +25,6 @@ SEQUENCE_LENGTH = 2048
 POOL_PIECES = 20_000
 
 _PIECE_KEY = ["doc_id", "piece"]
-_DIVIDER = b" \0 "
-_SPACING_PROBE = " Two  words,\tthen\n\na line's end. "
 
 
 def cut_into_pieces(
@@ -48,11 +44,11 @@ def cut_into_pieces(
     ending, step = pack_ids([end_id]), max_length * ID_BYTES
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        encode, pieces = _text_encoder(definition.value), []
-        for doc in batch.to_pylist():
-            ids = encode(doc["text"] or "") + ending
+        encode, pieces = text_encoder(definition.value), []
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].fill_null(""))):
+            ids += ending
             pieces += [
-                {"doc_id": doc["doc_id"], "piece": at // step, "ids": ids[at : at + step]}
+                {"doc_id": doc_id, "piece": at // step, "ids": ids[at : at + step]}
                 for at in range(0, len(ids), step)
             ]
         yield pa.RecordBatch.from_pylist(pieces, schema)
@@ -126,34 +122,3 @@ def _offsets(bins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     offsets = np.empty_like(before)
     offsets[order] = before - before[np.searchsorted(bins[order], bins[order])]
     return offsets
-
-
-@lru_cache(maxsize=1)
-def _text_encoder(definition: str) -> Callable[[str], bytes]:
-    """Text to packed ids. A tokenizer that drops white space gets each distinct word only once."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def whole(text: str) -> list[int]:
-        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    divider = whole(_DIVIDER.decode())
-
-    def each_word(words: list[bytes]) -> list[list[int]]:
-        # One call for all is much cheaper, but cannot be cut up if a word holds the divider too.
-        ids = whole(_DIVIDER.join(words).decode())
-        cuts = [-1, *(place for place, token in enumerate(ids) if token in divider), len(ids)]
-        if len(cuts) != len(words) + 1:
-            return [whole(word.decode()) for word in words]
-        return [ids[before + 1 : after] for before, after in pairwise(cuts)]
-
-    cache = PieceCache(each_word)
-
-    def word_by_word(text: str) -> bytes:
-        return cache.encode(text.encode().split())
-
-    if word_by_word(_SPACING_PROBE) == pack_ids(whole(_SPACING_PROBE)):
-        return word_by_word
-    return lambda text: pack_ids(whole(text))

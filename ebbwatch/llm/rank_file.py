@@ -12,7 +12,7 @@ import pyarrow as pa
 import regex
 import tiktoken
 
-from ebbwatch.llm.token_ids import PieceCache
+from ebbwatch.llm.token_ids import PieceCache, pack_ids
 
 # The pattern that splits a text into pre-tokens for these vocabularies. It skips no character.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,9 +42,9 @@ class RankFile:
             return pieces
         return [text[start:end] for start, end in pairwise(accumulate(map(len, pieces), initial=0))]
 
-    def encode(self, pieces: list[str]) -> bytes:
-        """The packed ids of pre-tokens, each merged on its own."""
-        return self._pieces.encode(pieces)
+    def encode(self, texts: list[list[str]]) -> pa.Array:
+        """The packed ids of each text, given as pre-tokens that are merged one by one."""
+        return self._pieces.encode(pa.array(texts, pa.list_(pa.string())))
 
     def token_bytes(self, ids: np.ndarray) -> pa.Array:
         """The bytes of each token, or null for an id that is not in the vocabulary."""
@@ -52,8 +52,8 @@ class RankFile:
 
     @cached_property
     def _pieces(self) -> PieceCache:
-        unsplit = _encoding(r"(?s).+", self._ranks)
-        return PieceCache(lambda pieces: map(unsplit.encode_ordinary, pieces), _CACHE_BYTES)
+        merge = _encoding(r"(?s).+", self._ranks).encode_ordinary
+        return PieceCache(lambda piece: pack_ids(merge(piece)), _CACHE_BYTES)
 
     @cached_property
     def _tokens(self) -> pa.Array:

@@ -2,15 +2,15 @@
 
 import os
 import struct
-from collections.abc import Callable, Iterable, Sequence
-from typing import AnyStr, Generic
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 ID_BYTES = 4
 
 _MAX_CACHE_BYTES = 160 << 20
-_PIECES_PER_CALL = 1000
 # What Python spends on a key, a value and a dictionary slot, beside their content.
 _ENTRY_OVERHEAD = 130
 
@@ -30,36 +30,28 @@ def unpack_ids(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, "<u4")
 
 
-class PieceCache(Generic[AnyStr]):
+class PieceCache(dict):
     """The packed ids of pieces of text that are encoded on their own, such as words.
 
-    Most pieces of a corpus are repeats, so most never reach `encode_new`, which gives the ids of
-    each of some pieces. When the cache is full its newer half goes, since frequent pieces are
-    met early.
+    Most pieces of a corpus are repeats, so most never reach `encode_new`. When the cache is full
+    its newer half goes, since frequent pieces are met early.
     """
 
-    def __init__(
-        self,
-        encode_new: Callable[[list[AnyStr]], Iterable[Sequence[int]]],
-        max_bytes: int = _MAX_CACHE_BYTES,
-    ):
-        self.known: dict[AnyStr, bytes] = {}
+    def __init__(self, encode_new: Callable[[str], bytes], max_bytes: int = _MAX_CACHE_BYTES):
+        super().__init__()
         self._encode_new, self._max_bytes, self._n_bytes = encode_new, max_bytes, 0
 
-    def encode(self, pieces: list[AnyStr]) -> bytes:
-        """The packed ids of the pieces, end to end."""
-        new = list(set(pieces).difference(self.known))
-        for start in range(0, len(new), _PIECES_PER_CALL):
-            some = new[start : start + _PIECES_PER_CALL]
-            for piece, ids in zip(some, self._encode_new(some), strict=True):
-                packed = self.known[piece] = pack_ids(ids)
-                self._n_bytes += _entry_bytes(piece, packed)
-        encoded = b"".join(map(self.known.__getitem__, pieces))
+    def encode(self, texts: pa.ListArray) -> pa.Array:
+        """The packed ids of each text, given as a list of pieces."""
+        pieces = texts.values.dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(pieces.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, ids), b"")
+
+    def __missing__(self, piece: str) -> bytes:
         if self._n_bytes > self._max_bytes:
             while self._n_bytes > self._max_bytes // 2:
-                self._n_bytes -= _entry_bytes(*self.known.popitem())
-        return encoded
-
-
-def _entry_bytes(piece: AnyStr, packed: bytes) -> int:
-    return len(piece) + len(packed) + _ENTRY_OVERHEAD
+                self._n_bytes -= sum(map(len, self.popitem())) + _ENTRY_OVERHEAD
+        packed = self[piece] = self._encode_new(piece)
+        self._n_bytes += len(piece) + len(packed) + _ENTRY_OVERHEAD
+        return packed

@@ -60,7 +60,7 @@ def test_odd_texts_make_the_round_trip(spark, ranks, whole, sizes):
 def test_stitching_is_exact_wherever_the_chunks_are_cut(ranks, whole, text, step, overlap):
     starts = range(0, len(text), step)
     scans = [scan_chunk(text[start : start + step + overlap], start, ranks) for start in starts]
-    assert ranks.encode(stitch(text, scans, ranks)) == whole(text)
+    assert ranks.encode([stitch(text, scans, ranks)]).to_pylist() == [whole(text)]
 
 
 def test_decoding_gives_raw_bytes_or_null(spark, ranks, whole):

@@ -3,8 +3,10 @@
 import math
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,6 +15,7 @@ from tokenizers import Tokenizer
 from ebbwatch.llm.bin_search import assign_bins
 from ebbwatch.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from ebbwatch.llm.queries import WORD_TOKENIZER, packed_pieces
+from ebbwatch.llm.text_encoder import text_encoder
 from ebbwatch.llm.token_ids import PieceCache, pack_ids, vocabulary_file
 from ebbwatch.sources.tables import small_table
 from tests.comparing import assert_same_rows, assert_same_table
@@ -67,6 +70,14 @@ def test_odd_texts_are_cut_whole_and_assembled(spark, tokenizer):
         assert sequence.doc_ids[sequence.offsets.index(piece.offset)] == piece.doc_id
 
 
+def test_the_shortcuts_change_no_id():
+    rng, definition = random.Random(1), Path(vocabulary_file(WORD_TOKENIZER)).read_text("utf-8")
+    alphabet = [*map(chr, range(0x180)), *"the a's RE. " * 40, *"\u0301\u2003ΣΟ漢"]
+    texts = ["".join(rng.choices(alphabet, k=rng.randrange(60))) for _ in range(5000)]
+    expected = [row[4][:-4] for row in plain_pieces(dict(enumerate(texts)), WORD_TOKENIZER, 999)]
+    assert text_encoder(definition)(pa.array(texts)) == expected
+
+
 def test_pools_waste_little_and_do_not_depend_on_the_layout(spark):
     rng = random.Random(2)
     rows = [(n, 0, rng.randint(1, 300)) for n in range(4000)]
@@ -110,7 +121,7 @@ def test_the_search_never_overfills_or_adds_a_bin(sizes):
 
 
 def test_a_full_cache_forgets_pieces_but_gives_the_same_ids():
-    cache = PieceCache(lambda pieces: [[int(piece)] for piece in pieces], max_bytes=2000)
+    cache = PieceCache(lambda piece: pack_ids([int(piece)]), max_bytes=2000)
     for ids in ([0], range(500), range(500, 0, -1)):
-        assert cache.encode([*map(str, ids)]) == pack_ids(ids)
-    assert "0" in cache.known and len(cache.known) < 20
+        assert cache.encode(pa.array([[*map(str, ids)], []])).to_pylist() == [pack_ids(ids), b""]
+    assert "0" in cache and len(cache) < 20
