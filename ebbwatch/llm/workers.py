@@ -1,7 +1,6 @@
 """Running this package's NumPy kernels in Spark's Python workers, in bounded memory."""
 
 import io
-import weakref
 import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -22,8 +21,7 @@ SLICE_BYTES = 2 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * SLICE_BYTES
-
-_supplied_contexts = weakref.WeakSet()
+_ARCHIVE_NAME = "ebbwatch-source.zip"
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -35,16 +33,15 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
-    if context in _supplied_contexts:
+    if any(location.endswith(_ARCHIVE_NAME) for location in context.listFiles):
         return
     package, content = Path(ebbwatch.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in sorted(package.rglob("*.py")):
             archive.write(source, source.relative_to(package.parent))
-    location = f"{scratch_folder(spark, 'code')}/ebbwatch-source.zip"
+    location = f"{scratch_folder(spark, 'code')}/{_ARCHIVE_NAME}"
     files.create_bytes(spark, location, content.getvalue())
     context.addPyFile(location)
-    _supplied_contexts.add(context)
 
 
 def column_function(
