@@ -10,8 +10,9 @@ from ebbwatch.llm import tables
 from ebbwatch.llm.exact_dedup import drop_exact_duplicates
 from ebbwatch.llm.jaccard_join import drop_near_duplicates
 from ebbwatch.llm.language import LanguageModel, keep_identified
+from ebbwatch.llm.packing import pack_pieces
 from ebbwatch.llm.quality import CLEAN, fit_quality_model, grade_labels, keep_high_quality
-from ebbwatch.llm.queries import packing_manifest
+from ebbwatch.llm.queries import checksummed_pieces
 from ebbwatch.sources.workspace import spill
 
 
@@ -37,8 +38,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of the remaining documents in a sequence of 2048 tokens."""
-    return packing_manifest(docs)
+    """Tokenize what remains, and place every piece, with its `ids`, in a 2048-token sequence."""
+    return pack_pieces(checksummed_pieces(docs))
 
 
 STAGES = [

@@ -36,13 +36,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
-    return packing_manifest(tables.spread_documents(spark, data_dir))
+    return pack_pieces(checksummed_pieces(tables.spread_documents(spark, data_dir)).drop("ids"))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Pack the documents, and give each piece a checksum in place of its tokens."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' pieces under the word tokenizer, each with a checksum of its tokens."""
     pieces = cut_into_pieces(docs, vocabulary_file(WORD_TOKENIZER))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ebbwatch.llm import tables
+from ebbwatch.llm.packing import assemble_sequences
 from ebbwatch.sources.tables import table_path
 from ebbwatch.sources.workspace import spill
 from tests.llm.corpus import documents, edited
@@ -53,3 +54,5 @@ def test_the_whole_run_on_tables_with_nulls_and_repeats(spark, tiny_dir, tmp_pat
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert ids_of(packed) <= ids_of(docs.dropna(subset=["doc_id", "text"]))
     assert packed.where("piece = 0").count() == len(ids_of(packed)) >= n_rows / 2
+    sequences = assemble_sequences(packed).collect()
+    assert sum(len(row.ids) for row in sequences) == 4 * sum(row.length for row in packed.collect())
