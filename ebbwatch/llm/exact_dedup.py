@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch import settings
 from ebbwatch.llm.arrays import run_starts
-from ebbwatch.llm.groups import identified_texts, keep_documents, with_group_totals
+from ebbwatch.llm.groups import drop_documents, identified_texts, with_group_totals
 from ebbwatch.llm.quotient_filter import QuotientFilter
 from ebbwatch.llm.words import WHITE_SPACE
 from ebbwatch.llm.workers import prepare_workers
@@ -60,7 +60,7 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 48) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that `exact_duplicates` keeps, with all their columns."""
-    return keep_documents(docs, lambda unique: exact_duplicates(unique).where("kept"))
+    return drop_documents(docs, lambda unique: exact_duplicates(unique).where("NOT kept"))
 
 
 def _compact_text() -> Column:

@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.operators.skew import Lookup
+from ebbwatch.sources.workspace import spill
+
 _SALTS = 1024
 
 
@@ -54,8 +57,12 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
 
 
-def keep_documents(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The documents, with all their columns, whose `doc_id` is among the rows of `choose(docs)`."""
+def drop_documents(docs: DataFrame, reject: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents, with all their columns, whose `doc_id` is in no row of `reject(docs)`.
+
+    The rejected ids are measured, and broadcast if they are few, so that the texts need not move.
+    """
     docs = one_row_per_id(docs)
-    chosen = choose(docs).select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(chosen, F.col("doc_id") == chosen["chosen_id"], "left_semi")
+    rejected = Lookup.measure(spill(reject(docs).selectExpr("doc_id AS rejected_id"), "rejected"))
+    ids = F.broadcast(rejected.rows) if rejected.is_small else rejected.rows
+    return docs.join(ids, F.col("doc_id") == ids["rejected_id"], "left_anti")

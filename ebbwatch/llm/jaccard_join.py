@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.numbers import total
 from ebbwatch.llm.arrays import Ragged
 from ebbwatch.llm.components import connected_components, with_components
-from ebbwatch.llm.groups import bucket_of, identified_texts, keep_documents, with_group_totals
+from ebbwatch.llm.groups import bucket_of, drop_documents, identified_texts, with_group_totals
 from ebbwatch.llm.prefix_filter import Threshold, spanning_links
 from ebbwatch.llm.shingle_sets import BLOCK_BYTES, ordered_shingle_sets
 from ebbwatch.sources.workspace import spill
@@ -80,10 +80,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component of `similar_documents`, the document with the smallest id."""
 
-    def first_of_components(unique: DataFrame) -> DataFrame:
-        return similar_documents(unique, similarity, shingle_words).where("doc_id = component_id")
+    def later_members(unique: DataFrame) -> DataFrame:
+        return similar_documents(unique, similarity, shingle_words).where("doc_id != component_id")
 
-    return keep_documents(docs, first_of_components)
+    return drop_documents(docs, later_members)
 
 
 def _find_originals(texts: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ ODD_TEXTS = [
 
 # Names that operators use for results or along the way.
 CLASHING_NAMES = (
-    "_salt block bucket chosen_id component_id count document hash ids keep_id kept key length "
-    "lines offset original piece position record row score shard size slot source start target"
+    "_salt block bucket component_id count document hash ids keep_id kept key length lines offset "
+    "original piece position record rejected_id row score shard size slot source start target"
 ).split()
 
 
