@@ -5,6 +5,8 @@ import pytest
 from ebbwatch.queries import catalog
 from ebbwatch.queries.features import TRAIN_TEST_SPLIT_SQL
 from ebbwatch.queries.updates import FEED_FEATURES_SQL
+from ebbwatch.schema import CHURN_PAGES
+from tests.builders import awkward_tables, planted_tables, write_tables
 from tests.comparing import roc_area, run_sql
 
 QUERIES = catalog()
@@ -56,12 +58,25 @@ def test_without_rows_the_tie_goes_to_the_shallower_trees(spark, empty_dir):
     assert dict(QUERIES["best_model_params"](spark, empty_dir).collect())["maxDepth"] == "2"
 
 
-@pytest.mark.parametrize("name", ["compare_models", "compare_models_on_new_users"])
-def test_boosted_trees_flag_churn_far_more_often_than_other_events(result_of, name):
-    trees = result_of(name).set_index("model").loc["boosted_trees"]
+def assert_trees_flag_churn_far_more_often_than_other_events(comparison) -> None:
+    trees = comparison.where("model = 'boosted_trees'").first()
     assert trees.recall > trees.fp / (trees.fp + trees.tn) + 0.3
 
 
+def test_the_comparison_on_held_out_events(spark, planted_dir):
+    comparison = QUERIES["compare_models"](spark, planted_dir)
+    assert_trees_flag_churn_far_more_often_than_other_events(comparison)
+
+
+def test_the_comparison_on_new_users(spark, tmp_path):
+    # The awkward users churn at random, which no model can foresee for a user it never saw. One
+    # of them would hold most of the test part's churn, so only the planted churn is left in.
+    at_random = {row["event_id"] for row in awkward_tables()["log"] if row["page"] in CHURN_PAGES}
+    log = [row for row in planted_tables()["log"] if row["event_id"] not in at_random]
+    comparison = QUERIES["compare_models_on_new_users"](spark, write_tables(tmp_path, log))
+    assert_trees_flag_churn_far_more_often_than_other_events(comparison)
+
+
 def test_scoring_the_feed(result_of):
     assert unhappy_users_rank_first(result_of("score_new_activity"), "probability")
 
