@@ -5,6 +5,7 @@ exceeds the k-th lowest with probability `sigmoid(score - thresholds[k])`. The t
 so these tail probabilities never cross.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +13,7 @@ import numpy as np
 from ebbwatch.llm.arrays import Ragged
 
 _MIN_EXAMPLES_PER_FEATURE = 3
+_EXAMPLES_PER_BLOCK = 1000
 _HISTORY = 10
 _MAX_ITERATIONS = 150
 _TOLERANCE = 1e-5
@@ -38,13 +40,10 @@ class OrdinalModel:
         if len(levels) < 2:
             return cls(levels, np.empty(0), weights)
 
-        frequency = np.bincount(features.values, minlength=n_features)
+        frequency = np.zeros(n_features, np.int32)
+        np.add.at(frequency, features.values, 1)
         used = frequency >= _MIN_EXAMPLES_PER_FEATURE
-        present = used[features.values]
-        design = Ragged.of_lengths(
-            (np.cumsum(used) - 1)[features.values[present]], features.sums(present)
-        )
-        likelihood = _Likelihood(design, ranks, frequency[used])
+        likelihood = _Likelihood(list(_design_blocks(features, used)), ranks, frequency[used])
         thresholds, weights[used] = likelihood.unpack(
             _minimise(likelihood, likelihood.start, penalty * likelihood.penalty_scale)
         )
@@ -56,6 +55,15 @@ class OrdinalModel:
         return np.diff(_sigmoid(self.thresholds - scores[:, None]), prepend=0, append=1)
 
 
+def _design_blocks(features: Ragged, used: np.ndarray) -> Iterator[Ragged]:
+    """The used features, renumbered, in blocks of examples that keep temporary arrays small."""
+    numbers = np.cumsum(used, dtype=np.int32) - 1
+    for start in range(0, len(features), _EXAMPLES_PER_BLOCK):
+        block = features.take(np.arange(start, min(start + _EXAMPLES_PER_BLOCK, len(features))))
+        present = used[block.values]
+        yield Ragged.of_lengths(numbers[block.values[present]], block.sums(present))
+
+
 class _Likelihood:
     """The negative log likelihood and its gradient, as a function of unconstrained parameters.
 
@@ -63,13 +71,13 @@ class _Likelihood:
     of the centred and scaled features, which makes the problem far better conditioned.
     """
 
-    def __init__(self, design: Ragged, ranks: np.ndarray, frequency: np.ndarray):
+    def __init__(self, design: list[Ragged], ranks: np.ndarray, frequency: np.ndarray):
         self._design, self._ranks, self._n_thresholds = design, ranks, ranks.max()
-        self._mean = frequency / len(design)
+        self._mean = frequency / len(ranks)
         self._scale = (frequency * (1 - self._mean) + 1) ** -0.5
         shares = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
         logits = np.log(shares / (1 - shares))
-        self._unit = len(design) ** -0.5
+        self._unit = len(ranks) ** -0.5
         cuts = np.append(logits[0], np.log(np.diff(logits))) / self._unit
         self.start = np.append(cuts, np.zeros(len(frequency)))
         self.penalty_scale = np.append(np.zeros(len(cuts)), self._scale)
@@ -83,7 +91,7 @@ class _Likelihood:
     def __call__(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         design, ranks = self._design, self._ranks
         thresholds, weights = self.unpack(parameters)
-        scores = design.sums(weights[design.values])
+        scores = np.concatenate([block.sums(weights.take(block.values)) for block in design])
         bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
         upper, lower = bounds[ranks + 1] - scores, bounds[ranks] - scores
         gaps = np.concatenate([[np.inf], self._gaps(parameters), [np.inf]])[ranks]
@@ -94,8 +102,10 @@ class _Likelihood:
         by_upper, by_lower = -_sigmoid(-upper) - squeeze, _sigmoid(lower) + squeeze
         by_threshold = np.bincount(ranks, by_upper)[:-1] + np.bincount(ranks, by_lower)[1:]
         by_step = np.cumsum(by_threshold[::-1])[::-1]
-        by_score = np.repeat(-by_upper - by_lower, design.lengths)
-        by_weight = np.bincount(design.values, by_score, len(weights)) + by_step[0] * self._mean
+        by_score = np.split(-by_upper - by_lower, np.cumsum([len(block) for block in design]))
+        by_weight = by_step[0] * self._mean
+        for block, slopes in zip(design, by_score):
+            by_weight += np.bincount(block.values, np.repeat(slopes, block.lengths), len(weights))
         by_cut = by_step * np.append(1, self._gaps(parameters)) * self._unit
         return losses.sum(), np.append(by_cut, by_weight * self._scale)
 
