@@ -13,6 +13,8 @@ import numpy as np
 from ebbwatch.llm.arrays import Ragged
 
 _MIN_EXAMPLES_PER_FEATURE = 3
+_MIN_STANDARD_ERRORS = 2
+_SMOOTHING_EXAMPLES = 4
 _EXAMPLES_PER_BLOCK = 1000
 _HISTORY = 10
 _MAX_ITERATIONS = 150
@@ -31,9 +33,10 @@ class OrdinalModel:
     def fit(
         cls, features: Ragged, grades: np.ndarray, n_features: int, penalty: float
     ) -> "OrdinalModel":
-        """Maximise the log likelihood less `penalty` times the sum of absolute weights.
+        """Maximise the log likelihood less `penalty` times a weighted sum of absolute weights.
 
-        That penalty leaves weight on the few features that matter, such as a rare slur.
+        This is the adaptive lasso (Zou, 2006): the more a feature alone shifts the odds of a grade,
+        the less its weight costs. That leaves weight on the few that matter, such as a rare slur.
         """
         levels, ranks = np.unique(grades, return_inverse=True)
         weights = np.zeros(n_features)
@@ -41,11 +44,13 @@ class OrdinalModel:
             return cls(levels, np.empty(0), weights)
 
         frequency = np.zeros(n_features, np.int32)
-        np.add.at(frequency, features.values, 1)
-        used = frequency >= _MIN_EXAMPLES_PER_FEATURE
+        for example in range(len(features)):
+            frequency[features[example]] += 1
+        effects = _marginal_effects(features, ranks, frequency)
+        used = effects > 0
         likelihood = _Likelihood(list(_design_blocks(features, used)), ranks, frequency[used])
         thresholds, weights[used] = likelihood.unpack(
-            _minimise(likelihood, likelihood.start, penalty * likelihood.penalty_scale)
+            _minimise(likelihood, likelihood.start, likelihood.penalties(penalty / effects[used]))
         )
         return cls(levels, thresholds, weights)
 
@@ -55,6 +60,30 @@ class OrdinalModel:
         return np.diff(_sigmoid(self.thresholds - scores[:, None]), prepend=0, append=1)
 
 
+def _marginal_effects(features: Ragged, ranks: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    """For each feature alone, its largest absolute log odds ratio at any threshold.
+
+    It is 0 for a feature that is too rare to judge, or whose link with the grade may be chance.
+    """
+    effects, so_far = np.zeros(len(frequency)), np.zeros_like(frequency)
+    common = np.flatnonzero((frequency >= _MIN_EXAMPLES_PER_FEATURE) & (frequency < len(ranks)))
+    n_with, n_without = frequency[common], len(ranks) - frequency[common]
+
+    def log_odds(n_low: np.ndarray, n: np.ndarray, prior: float) -> np.ndarray:
+        chance = (n_low + _SMOOTHING_EXAMPLES * prior) / (n + _SMOOTHING_EXAMPLES)
+        return np.log(chance / (1 - chance))
+
+    for rank, n_low in enumerate(np.cumsum(np.bincount(ranks))[:-1]):
+        for example in np.flatnonzero(ranks == rank):
+            so_far[features[example]] += 1
+        low_with, share = so_far[common], n_low / len(ranks)
+        error = np.sqrt(share * (1 - share) * n_with * n_without / len(ranks))
+        is_real = abs(low_with - share * n_with) >= _MIN_STANDARD_ERRORS * error
+        ratio = log_odds(low_with, n_with, share) - log_odds(n_low - low_with, n_without, share)
+        effects[common] = np.maximum(effects[common], abs(ratio) * is_real)
+    return effects
+
+
 def _design_blocks(features: Ragged, used: np.ndarray) -> Iterator[Ragged]:
     """The used features, renumbered, in blocks of examples that keep temporary arrays small."""
     numbers = np.cumsum(used, dtype=np.int32) - 1
@@ -80,7 +109,10 @@ class _Likelihood:
         self._unit = len(ranks) ** -0.5
         cuts = np.append(logits[0], np.log(np.diff(logits))) / self._unit
         self.start = np.append(cuts, np.zeros(len(frequency)))
-        self.penalty_scale = np.append(np.zeros(len(cuts)), self._scale)
+
+    def penalties(self, per_weight: np.ndarray) -> np.ndarray:
+        """The same penalties on the weights, as penalties on the parameters."""
+        return np.append(np.zeros(self._n_thresholds), per_weight * self._scale)
 
     def unpack(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The thresholds and weights for the features as they are."""

@@ -15,6 +15,8 @@ from ebbwatch.sources.tables import small_table
 
 JUNK, TOXIC, CLEAN = 0, 1, 2
 
+# A fixed number, so that the examples reach the fit in the same order on any cluster.
+_EXAMPLE_PARTITIONS = 8
 _VERDICT = "struct<expected_grade double, tail_probability double>"
 
 
@@ -59,9 +61,10 @@ def fit_quality_model(
     features = column_function(spark, _feature_lists, "array<int>")
     examples = (
         texts.join(F.broadcast(small_table(spark, sample, "doc_id long, grade double")), "doc_id")
-        .select("doc_id", "grade", features("text").alias("features"))
+        .repartition(_EXAMPLE_PARTITIONS, "doc_id")
+        .sortWithinPartitions("doc_id")
+        .select("grade", features("text").alias("features"))
         .toArrow()
-        .sort_by("doc_id")
     )
     return OrdinalModel.fit(
         Ragged.of_lists(examples["features"]), examples["grade"].to_numpy(), N_FEATURES, penalty

@@ -1,4 +1,4 @@
-"""Hashed yes-or-no features of a text: the words that it holds, and its shape."""
+"""Hashed yes-or-no features of a text: the words that it holds, their stems, and its shape."""
 
 import string
 
@@ -6,9 +6,12 @@ import numpy as np
 import pyarrow as pa
 
 from ebbwatch.llm.arrays import Ragged, distinct_per_row
-from ebbwatch.llm.words import WHITE_SPACE, is_one_of, shingle_hashes, word_hashes
+from ebbwatch.llm.words import WHITE_SPACE, is_one_of, shingle_hashes, stem_hashes, word_hashes
 
 _WORD_BITS = 20
+_SEPARATORS = WHITE_SPACE + string.punctuation
+# A word's first bytes carry what was learned over to its unseen inflections and compounds.
+_STEM_BYTES = (4, 5, 6, 7)
 _CHARACTER_CLASSES = (
     string.ascii_uppercase,
     string.digits,
@@ -26,13 +29,15 @@ N_FEATURES = (1 << _WORD_BITS) + _N_MEASURES * len(_LEVELS)
 
 def text_features(texts: pa.Array) -> Ragged:
     """For each text, the numbers of its features in ascending order. Null counts as empty."""
-    words = word_hashes(texts, WHITE_SPACE + string.punctuation)
+    words = word_hashes(texts, _SEPARATORS)
     vocabulary = _distinct(words, _WORD_BITS)
+    stems = (_distinct(each, _WORD_BITS) for each in stem_hashes(texts, _STEM_BYTES, _SEPARATORS))
+    terms = [vocabulary, *stems]
     passed = _measures(texts, words, vocabulary)[:, :, None] > _LEVELS
     rows, shapes = np.nonzero(passed.reshape(len(texts), _N_MEASURES * len(_LEVELS)))
     return distinct_per_row(
-        np.concatenate([vocabulary.row_numbers, rows]),
-        np.concatenate([vocabulary.values, (1 << _WORD_BITS) + shapes]),
+        np.concatenate([*(each.row_numbers for each in terms), rows]),
+        np.concatenate([*(each.values for each in terms), (1 << _WORD_BITS) + shapes]),
         len(texts),
     )
 

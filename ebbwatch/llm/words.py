@@ -1,4 +1,6 @@
-"""Hashing the words and word shingles of many texts at once."""
+"""Hashing the words, word stems and word shingles of many texts at once."""
+
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,18 @@ def word_hashes(texts: pa.Array, separators: str = WHITE_SPACE) -> Ragged:
 
     A word is a run of characters other than the ASCII `separators`, which include the space.
     """
-    raw = Ragged.of_texts(pc.ascii_lower(texts), lead=b" ")
-    in_word = np.append(~is_one_of(raw.values, separators), False)
-    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
-    return Ragged(_span_hashes(raw.values, starts, ends), np.searchsorted(starts, raw.offsets))
+    data, starts, ends = _word_spans(texts, separators)
+    return Ragged(_span_hashes(data, starts.values, ends), starts.offsets)
+
+
+def stem_hashes(texts: pa.Array, lengths: Iterable[int], separators: str) -> Iterator[Ragged]:
+    """For each length, `word_hashes` of the words that have so many bytes, cut to that length."""
+    data, starts, ends = _word_spans(texts, separators)
+    for length in lengths:
+        long_enough = ends - starts.values >= length
+        firsts = starts.values[long_enough]
+        hashes = _span_hashes(data, firsts, firsts + length)
+        yield Ragged.of_lengths(hashes, starts.sums(long_enough))
 
 
 def shingle_hashes(words: Ragged, width: int) -> Ragged:
@@ -44,6 +53,15 @@ def is_one_of(data: np.ndarray, characters: str) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table), bool)
 
 
+def _word_spans(texts: pa.Array, separators: str) -> tuple[np.ndarray, Ragged, np.ndarray]:
+    """The lower-cased bytes of all texts, where each text's words start, and where they end."""
+    raw = Ragged.of_texts(pc.ascii_lower(texts), lead=b" ")
+    in_word = np.append(~is_one_of(raw.values, separators), False)
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    return raw.values, Ragged(starts, np.searchsorted(starts, raw.offsets)), ends
+
+
 def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash each span as the sum of its 8-byte limbs, mixed with their distance from its end."""
     n_limbs = (ends - starts + 7) >> 3

@@ -1,5 +1,7 @@
 """The quality classifier on held-out documents, and its regression on a known model."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from ebbwatch.llm.quality import (
 from ebbwatch.llm.queries import quality_scores
 from ebbwatch.sources.tables import small_table
 from tests.comparing import assert_same_rows, assert_same_table
-from tests.llm.corpus import ODD_TEXTS, documents, untidy
+from tests.llm.corpus import ODD_TEXTS, documents, prose, untidy
 
 RATING = "doc_id long, grade int"
 
@@ -31,10 +33,28 @@ def test_held_out_documents_are_graded_and_selected(spark, large_dir):
     held_out = docs.join(ratings.where("doc_id % 4 = 0"), "doc_id")
     scored = score_quality(held_out, model).select("grade", "expected_grade", "kept")
     means = scored.toArrow().to_pandas().groupby("grade").mean()
-    assert means.kept[CLEAN] > 0.99 and means.kept[TOXIC] < 0.35 and means.kept[JUNK] < 0.02
+    assert means.kept[CLEAN] > 0.99 and means.kept[TOXIC] < 0.2 and means.kept[JUNK] < 0.02
     assert means.expected_grade.tolist() == pytest.approx([JUNK, TOXIC, CLEAN], abs=0.35)
 
 
+def test_a_rated_stem_condemns_forms_that_were_never_seen(spark):
+    # The insult "grobl" is made up for the test. No two documents give it the same ending.
+    rng = random.Random(2)
+    texts = [prose(rng, 40) + ("" if n % 5 else f" grobl{chr(0x100 + n)}") for n in range(400)]
+    grades = [(n, CLEAN if n % 5 else TOXIC) for n in range(200)]
+    docs = documents(spark, texts)
+    model = fit_quality_model(docs, small_table(spark, grades, RATING))
+    kept = keep_high_quality(docs.where("doc_id >= 200"), model).select("doc_id")
+    assert_same_rows(kept, [(n,) for n in range(200, 400) if n % 5])
+
+
+def test_the_fit_does_not_depend_on_the_layout(spark, small_dir):
+    docs = tables.read_documents(spark, small_dir)
+    ratings = grade_labels(tables.read_labels(spark, small_dir))
+    first, second = (fit_quality_model(rows, ratings) for rows in (docs, docs.repartition(5)))
+    assert np.array_equal(first.weights, second.weights) and first.weights.any()
+
+
 def test_every_sample_document_gets_a_consistent_verdict(spark, small_dir, sample_texts):
     scores = quality_scores(spark, small_dir).toArrow().to_pandas()
     assert sorted(scores.doc_id) == sorted(sample_texts)
