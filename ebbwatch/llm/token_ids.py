@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 
 ID_BYTES = 4
 
-_MAX_CACHE_BYTES = 160 << 20
+# A cache outlives its task, so every worker of an executor may hold one, idle or not.
+_MAX_CACHE_BYTES = 64 << 20
 # What Python spends on a key, a value and a dictionary slot, beside their content.
 _ENTRY_OVERHEAD = 130
 

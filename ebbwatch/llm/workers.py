@@ -1,6 +1,8 @@
 """Running this package's NumPy kernels in Spark's Python workers, in bounded memory."""
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -52,7 +54,9 @@ def column_function(
 
     @F.arrow_udf(result_type)
     def apply_kernel(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(values[part]) for part in _slices(values)])
+        results = pa.concat_arrays([kernel(values[part]) for part in _slices(values)])
+        _release_memory()
+        return results
 
     return apply_kernel
 
@@ -67,10 +71,22 @@ def map_text_batches(
         for batch in batches:
             for part in _slices(batch["text"]):
                 yield from kernel(batch[part])
+        _release_memory()
 
     return rows.mapInArrow(apply_kernel, schema)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark keeps idle workers for later tasks, often more than the executor has cores. Left to
+    their allocators, each would stay as large as its hungriest kernel ever made it.
+    """
+    pa.default_memory_pool().release_unused()
+    if platform.system() == "Linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _slices(values: pa.Array) -> list[slice]:
     """Consecutive runs of whole values, each within `SLICE_BYTES` but for its last value."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
