@@ -59,9 +59,8 @@ def _explore_json(spark: SparkSession, args: Arguments) -> None:
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
-    """Publish the feature rows of a JSON log as a JSON folder."""
-    mode = "overwrite" if args.overwrite else "errorifexists"
-    event_model.export_features(spark, args.source, args.folder, mode, args.single_file)
+    """Publish the feature rows of a JSON log as a new JSON folder."""
+    event_model.export_features(spark, args.source, args.folder, args.single_file)
 
 
 def _predict(spark: SparkSession, args: Arguments) -> None:
@@ -154,7 +153,6 @@ _ARGUMENTS = {
     "table": {"help": "where the resulting table is kept"},
     "folder": {"help": "where the job keeps its output"},
     "--output": {"help": "new Parquet folder for all rows; without it the first 20 are shown"},
-    "--overwrite": {"action": "store_true", "help": "replace whatever the folder holds"},
     "--single-file": {"action": "store_true", "help": "write one data file (small exports only)"},
     "--baseline": {"choices": BASELINES, "help": "fit this instead of tuning boosted trees"},
     "--metric": {"choices": WEIGHTED_METRICS, "default": "f1", "help": "what to choose a model by"},
@@ -179,7 +177,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "validate": (_validate, "log table"),
     "explore": (_explore, "log --output"),
     "explore-json": (_explore_json, "source table --output"),
-    "export": (_export, "source folder --overwrite --single-file"),
+    "export": (_export, "source folder --single-file"),
     "predict": (_predict, "source --grid --metric --output"),
     "study": (_study, "source --grid --metric --output"),
     "search": (_search, "log --candidates --metric --output"),

@@ -156,24 +156,25 @@ def compare_on_test(experiment: Experiment, models: dict[str, Model]) -> DataFra
     return evaluation.with_metrics(counts)
 
 
+def feature_dataset(spark: SparkSession, source: str) -> DataFrame:
+    """The model rows of the JSON log at `source`: the label, the features and their vectors."""
+    rows = add_vectors(ModelInput.build(Delivery.parse(spark, source).unnumbered_events()).rows())
+    return rows.select("label", *FEATURES, "vector_features", "features")
+
+
 def export_features(
-    spark: SparkSession,
-    source: str,
-    folder: str,
-    mode: str = "errorifexists",
-    single_file: bool = False,
+    spark: SparkSession, source: str, folder: str, single_file: bool = False
 ) -> DataFrame:
-    """Publish the model rows of the JSON log at `source` as JSON Lines, and read them back.
+    """Publish the `feature_dataset` as JSON Lines in a new folder, and read it back.
 
-    `mode` is Spark's save mode: `overwrite` replaces whatever the folder held. `single_file`
-    has one task write everything, which suits only small exports.
+    A folder that exists is refused, never cleared. `single_file` has one task write everything,
+    which suits only small exports.
     """
-    if files.is_within(spark, source, folder):
-        raise ValueError(f"cannot export to {folder}, which holds the log itself")
-    rows = add_vectors(ModelInput.build(Delivery.parse(spark, source).unnumbered_events()).rows())
-    rows = rows.select("label", *FEATURES, "vector_features", "features")
+    if files.exists(spark, folder):
+        raise FileExistsError(f"cannot export to {folder}, which already exists")
+    rows = feature_dataset(spark, source)
     # Unlike coalesce, repartition leaves the work before the write spread over the cluster.
-    (rows.repartition(1) if single_file else rows).write.json(folder, mode=mode)
+    (rows.repartition(1) if single_file else rows).write.json(folder)
     return spark.read.schema(rows.schema).json(folder)
 
 

@@ -8,7 +8,7 @@ from ebbwatch.operators.encoding import ModelInput
 from ebbwatch.operators.resampling import ClassBalance
 from ebbwatch.operators.skew import Lookup
 from ebbwatch.operators.statistics import correlations
-from ebbwatch.plans.event_model import export_features
+from ebbwatch.plans.event_model import feature_dataset
 from ebbwatch.plans.ingest import replay_delivery
 from ebbwatch.queries import shared_sql as sql
 from ebbwatch.schema import FEATURES, USER_FEATURES
@@ -157,8 +157,10 @@ FROM names a JOIN names b ON a.i < b.i LEFT JOIN numbers ON true GROUP BY a.name
 
 def export_feature_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the JSON log into the labelled feature data set and publish it as a JSON folder."""
-    source = replay_delivery(read_line_archive(spark, data_dir))
-    published = export_features(spark, source, scratch_folder(spark, "features"), mode="overwrite")
+    rows = feature_dataset(spark, replay_delivery(read_line_archive(spark, data_dir)))
+    folder = scratch_folder(spark, "features")
+    rows.write.json(folder, mode="overwrite")
+    published = spark.read.schema(rows.schema).json(folder)
     return published.selectExpr("label", *FEATURES, *encoding.unpacked_features())
 
 

@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.ml.functions import array_to_vector
 
 from ebbwatch.models.classifiers import BASELINES
@@ -139,25 +138,22 @@ def test_exploration_reports_the_schema_and_the_first_rows(spark):
     assert [record["ts_digits"] for record in report["times"]] == [13] * 5
 
 
-def test_export_replaces_a_folder_only_when_told_to(spark, awkward_dir, tmp_path):
-    source = delivery(spark, awkward_dir)
-    (tmp_path / "earlier.json").write_text('{"label":9}\n')
-    with pytest.raises(AnalysisException, match="already exists"):
-        event_model.export_features(spark, source, str(tmp_path))
-    assert (tmp_path / "earlier.json").exists()
-
-    rows = event_model.export_features(spark, source, str(tmp_path), "overwrite", single_file=True)
-    (file,) = tmp_path.glob("*.json")
+def test_export_can_write_a_single_file(spark, awkward_dir, tmp_path):
+    source, folder = delivery(spark, awkward_dir), tmp_path / "features"
+    rows = event_model.export_features(spark, source, str(folder), single_file=True)
+    (file,) = folder.glob("*.json")
     objects = [json.loads(line) for line in file.read_text().splitlines()]
     assert len(objects) == rows.count() > 0
     assert objects[0]["vector_features"] == [objects[0][name] for name in FEATURES]
     assert math.hypot(*objects[0]["features"]) == pytest.approx(1)
 
 
-def test_export_refuses_a_folder_that_holds_its_own_input(spark, tmp_path):
-    for source in (f"{tmp_path}/landing", f"file:{tmp_path}/"):
-        with pytest.raises(ValueError, match="holds the log"):
-            event_model.export_features(spark, source, str(tmp_path), "overwrite")
+def test_export_refuses_a_folder_that_exists_and_leaves_it_alone(spark, awkward_dir, tmp_path):
+    (tmp_path / "earlier.json").write_text('{"label":9}\n')
+    for source in (delivery(spark, awkward_dir), f"{tmp_path}/landing", f"file:{tmp_path}/"):
+        with pytest.raises(FileExistsError):
+            event_model.export_features(spark, source, str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["earlier.json"]
 
 
 def test_the_prediction_job_scores_held_out_rows_and_reports(spark, small_dir):
