@@ -1,10 +1,14 @@
-"""Stopping a job at a chosen moment, as a crash would."""
+"""Faults to run jobs under: a crash at a chosen moment, and the loss of executors."""
 
+import threading
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 from unittest import mock
 
+from pyspark.sql import SparkSession
+
 from ebbwatch.sources import files
 
 
@@ -26,3 +30,31 @@ def stop_at_commit(number: int, after: bool = False) -> Iterator[None]:
 
     with mock.patch.object(files, "create_text", commit_or_stop):
         yield
+
+
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[set[int]]:
+    """Keep discarding all shuffle output and cached blocks, and give the ids of the jobs hit.
+
+    A job is hit at most once, so that Spark's limit on a stage's attempts is never the cause of
+    a failure.
+    """
+    context, hit, done = spark.sparkContext, set(), threading.Event()
+    environment = context._jsc.sc().env()
+
+    def strike() -> None:
+        while not done.wait(0.01):
+            running = set(context.statusTracker().getActiveJobsIds())
+            if running and not running & hit:
+                hit.update(running)
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                for rdd_id in context._jsc.getPersistentRDDs():
+                    environment.blockManager().master().removeRdd(rdd_id, False)
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield hit
+        finally:
+            done.set()
+        striking.result()
