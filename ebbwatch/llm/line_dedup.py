@@ -8,6 +8,9 @@ Only fingerprints are joined across the corpus, and only those that match are ex
 Matches are never paired up, which would be quadratic for boilerplate. Each matched position is
 extended to the left and right, and positions with the same extension are grouped. An extension
 need not pass `min_lines` lines, because a longer run is the union of overlapping ones.
+
+A line under `min_bytes` bytes, such as a footer, may lie in no repeated long run. These lines are
+therefore all counted by their hashes, which finds every one that documents share.
 """
 
 from pyspark.sql import DataFrame
@@ -18,18 +21,24 @@ from ebbwatch.sources.workspace import spill
 
 MIN_LINES = 3
 MIN_BYTES = 50
+TRIVIAL_BYTES = 7
 
 _PADDING = " \t\v\f\r"
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_bytes: int = MIN_BYTES
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_bytes: int = MIN_BYTES,
+    trivial_bytes: int = TRIVIAL_BYTES,
 ) -> DataFrame:
     """One row per document: `doc_id`, the remaining `text`, `n_lines` and `removed_lines`.
 
-    A line goes exactly if it lies in a long run that also starts at an earlier place: in a
-    document with a smaller id, or higher up in its own. The first occurrence of a line therefore
-    always stays. `removed_lines` lists line numbers from 0.
+    A line goes if it lies in a long run that also starts at an earlier place: in a document with
+    a smaller id, or higher up in its own. So does each later occurrence of a short line that two
+    or more documents share, unless it is trivial: a lone word or mark of up to `trivial_bytes`
+    bytes, such as "And." or "}", which recurs without being copied. At 0, no line is trivial.
+    The first occurrence of a line always stays. `removed_lines` lists line numbers from 0.
 
     Lines end at line feeds, and are compared by 128 bits of hash without the white space around
     them. Blank lines neither count in a run nor interrupt it, and they stay. A null text stays
@@ -38,14 +47,20 @@ def remove_repeated_lines(
     if min_lines < 1 or min_bytes < 1:
         raise ValueError("min_lines and min_bytes must be at least 1")
     texts = identified_texts(docs)
-    hashed = spill(_hash_lines(texts), "line-hashes")
+    hashed = spill(_hash_lines(texts, trivial_bytes), "line-hashes")
     matched = _matched_positions(_fingerprints(hashed, min_lines, min_bytes))
     runs = spill(_extend(hashed.join(matched, "doc_id"), min_lines, min_bytes), "matched-runs")
-    return _delete(texts.join(_later_lines(runs), "doc_id", "left"))
+    removed = (
+        _later_run_lines(runs)
+        .union(_later_short_lines(hashed, min_bytes))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
+    )
+    return _delete(texts.join(removed, "doc_id", "left"))
 
 
-def _hash_lines(texts: DataFrame) -> DataFrame:
-    """Each document's `lines` that are not blank, as their number, size and two hashes."""
+def _hash_lines(texts: DataFrame, trivial_bytes: int) -> DataFrame:
+    """Each document's `lines` that are not blank: number, size, two hashes and triviality."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
     described = F.transform(
         trimmed,
@@ -54,6 +69,7 @@ def _hash_lines(texts: DataFrame) -> DataFrame:
             F.octet_length(line).alias("size"),
             F.xxhash64(line).alias("hash"),
             F.xxhash64(F.lit(1), line).alias("check"),
+            ((F.octet_length(line) <= trivial_bytes) & ~line.rlike(r"\s")).alias("trivial"),
         ),
     )
     return texts.select("doc_id", F.filter(described, lambda line: line["size"] > 0).alias("lines"))
@@ -114,15 +130,27 @@ def _extend(matched: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     )
 
 
-def _later_lines(runs: DataFrame) -> DataFrame:
-    """Per document, the `removed_lines`: those of runs that are not the first of their kind."""
+def _later_run_lines(runs: DataFrame) -> DataFrame:
+    """`doc_id` and `number` of the lines of runs that are not the first of their kind."""
     place = F.struct("doc_id", "start")
     return (
         with_group_totals(runs, ["hash", "check"], ["doc_id", "start"], first=F.min(place))
         .where(place != F.col("first"))
         .select("doc_id", F.explode("numbers").alias("number"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
+    )
+
+
+def _later_short_lines(hashed: DataFrame, min_bytes: int) -> DataFrame:
+    """`doc_id` and `number` of all but the first of each short line that documents share."""
+    short = hashed.selectExpr(
+        "doc_id", f"inline(filter(lines, line -> line.size < {min_bytes} AND NOT line.trivial))"
+    )
+    place = F.struct("doc_id", "number")
+    ends = {"first": F.min(place), "last_doc_id": F.max("doc_id")}
+    return (
+        with_group_totals(short, ["hash", "check"], ["doc_id", "number"], **ends)
+        .where((F.col("first.doc_id") != F.col("last_doc_id")) & (place != F.col("first")))
+        .select("doc_id", "number")
     )
 
 

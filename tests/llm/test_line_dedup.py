@@ -1,22 +1,28 @@
 """Line deduplication against a search through every run of lines."""
 
 import random
+from collections import Counter
 
 import pytest
 
-from ebbwatch.llm.line_dedup import MIN_BYTES, MIN_LINES, remove_repeated_lines
+from ebbwatch.llm.line_dedup import MIN_BYTES, MIN_LINES, TRIVIAL_BYTES, remove_repeated_lines
 from ebbwatch.llm.queries import deduplicated_lines
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, untidy
 
 
 def brute_force(texts: dict, min_lines: int = MIN_LINES, min_bytes: int = MIN_BYTES) -> list[tuple]:
-    seen, rows = set(), []
+    seen, rows, n_documents = set(), [], Counter()
+    for text in filter(None, texts.values()):
+        n_documents.update({line.strip() for line in text.encode().split(b"\n")})
     for doc_id, text in sorted(texts.items()):
         lines = [] if text is None else text.split("\n")
         numbers = [number for number, line in enumerate(lines) if line.encode().strip()]
         contents, removed = [lines[number].encode().strip() for number in numbers], set()
-        for start in range(len(numbers)):
+        for start, line in enumerate(contents):
+            is_trivial = len(line) <= TRIVIAL_BYTES and len(line.split()) == 1
+            if (line,) in seen and n_documents[line] > 1 and not is_trivial:
+                removed.add(numbers[start])
             for end in range(start + 1, len(numbers) + 1):
                 run = tuple(contents[start:end])
                 if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_bytes):
@@ -45,6 +51,22 @@ def test_a_match_extends_both_ways_and_short_repeats_stay(spark):
     )
 
 
+def test_a_short_footer_stays_only_where_it_first_occurs(spark):
+    footer = "Thank you for reading our blog"
+    texts = [f"Story {n}\n{footer}" for n in range(3)] + [f" {footer}\r\nStory 3\n{footer}"]
+    assert_same_rows(
+        remove_repeated_lines(documents(spark, texts)).select("text", "removed_lines"),
+        [(texts[0], []), ("Story 1", [1]), ("Story 2", [1]), ("Story 3", [0, 2])],
+    )
+
+
+def test_only_trivial_shared_lines_are_spared(spark):
+    docs = documents(spark, ["And.", "}", "Log in", "Advertisement", "版权所有"] * 2)
+    for trivial_bytes, spared in [(TRIVIAL_BYTES, [("And.",), ("}",)]), (0, [])]:
+        result = remove_repeated_lines(docs, trivial_bytes=trivial_bytes)
+        assert_same_rows(result.where("doc_id >= 5 AND text != ''").select("text"), spared)
+
+
 @pytest.mark.parametrize("min_lines, min_bytes", [(1, 99), (3, 8), (5, 999)])
 def test_dense_repeats_are_all_found(spark, as_if_large, min_lines, min_bytes):
     rng = random.Random(min_lines)
