@@ -36,33 +36,41 @@ def last_bytes(grams: np.ndarray, length: int | np.ndarray) -> np.ndarray:
 class ContextTree:
     """One language's counts. Contexts are the nodes, and each hangs from its shorter suffix.
 
-    Per context, `total` counts the bytes that followed it and `distinct` the different ones.
-    `excluded` is what those bytes count in its parent, where an escape has ruled them out.
+    Per context, `mass` counts the bytes that followed it, plus one for each different byte.
+    `escapes` is the part of it that no gram in the tree holds. `excluded` is what the bytes of
+    its grams count in its parent, where an escape has ruled them out.
     """
 
     order: int
     grams: np.ndarray
     counts: np.ndarray
     contexts: np.ndarray
-    total: np.ndarray
-    distinct: np.ndarray
+    mass: np.ndarray
+    escapes: np.ndarray
     excluded: np.ndarray
 
     @classmethod
-    def of(cls, grams: np.ndarray, counts: np.ndarray, order: int) -> "ContextTree":
-        """Build from grams of all lengths. With each gram, its suffixes must be among them."""
+    def of(
+        cls, grams: np.ndarray, counts: np.ndarray, order: int, masses: np.ndarray | None = None
+    ) -> "ContextTree":
+        """Build from grams of all lengths. With each gram, its suffixes must be among them.
+
+        If others were pruned, `masses` gives each gram's context's mass from before the pruning.
+        """
         by_gram = np.argsort(grams)
         grams, counts = grams[by_gram], counts[by_gram]
         firsts = run_starts(grams >> 8)
         lengths = np.searchsorted(1 << 8 * np.arange(1, order + 2), grams, side="right")
         suffixes, has_suffix = find(grams, last_bytes(grams, lengths - 1))
+        held, distinct = np.add.reduceat(counts, firsts), np.diff(firsts, append=len(grams))
+        mass = held + distinct if masses is None else masses[by_gram[firsts]]
         return cls(
             order,
             grams,
             counts,
             contexts=grams[firsts] >> 8,
-            total=np.add.reduceat(counts, firsts),
-            distinct=np.diff(firsts, append=len(grams)),
+            mass=mass,
+            escapes=mass - held,
             excluded=np.add.reduceat(counts[suffixes] * has_suffix, firsts),
         )
 
@@ -74,9 +82,10 @@ class ContextTree:
             wanted = last_bytes(grams[pending], length)
             node, has_context = find(self.contexts, wanted >> 8)
             place, has_gram = find(self.grams, wanted)
-            mass = self.total[node] - ruled_out + self.distinct[node]
-            share = np.where(has_gram, self.counts[place], self.distinct[node])
+            mass = self.mass[node] - ruled_out
+            share = np.where(has_gram, self.counts[place], self.escapes[node])
             bits[pending] += np.log2(np.where(has_context, mass / share, 1))
             pending, ruled_out = pending[~has_gram], (self.excluded[node] * has_context)[~has_gram]
-        bits[pending] += np.log2(256 - self.distinct[0])
+        n_known_bytes = np.searchsorted(self.grams, 2 << 8)
+        bits[pending] += np.log2(256 - n_known_bytes)
         return bits

@@ -80,6 +80,17 @@ def test_a_pruned_model_is_bounded_and_still_a_distribution(spark):
         assert np.exp2(-pruned.trees["aa"].code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_pruned_counts_go_to_the_escape(spark):
+    training = ["ab"] * 20 + [f"a{rare}" for rare in "cdefghijkl"]
+    examples = labelled(spark, [("aa", text) for text in training])
+    pruned = LanguageModel.fit(examples, order=1, max_grams=4)
+    first, common, rare = pruned.code_lengths(pa.array(["a", "ab", "ac"]))[:, 0]
+    assert len(pruned.trees["aa"].grams) == 4
+    assert common == pytest.approx(textbook_bits(training, "ab", 1))
+    # After "a" came 30 bytes of 11 kinds, 10 of them pruned; in all, 40 besides "b", of 12 kinds.
+    assert 2 ** (first - rare) == pytest.approx((11 + 10) / 41 * (12 + 10) / 52 / 254)
+
+
 def test_untidy_tables_are_judged_row_for_row(spark, model):
     late_switch = EXAMPLES[0][1] * 20 + EXAMPLES[2][1] * 60
     docs = untidy(documents(spark, [*ODD_TEXTS, late_switch]))
