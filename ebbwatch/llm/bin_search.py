@@ -5,7 +5,7 @@ gets fuller still. Free space thus gathers in the emptiest bins until they hold
 """
 
 from bisect import bisect_left, bisect_right, insort
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -50,7 +50,23 @@ def assign_bins(sizes: np.ndarray, capacity: int, max_sweeps: int = MAX_SWEEPS)
     `max_sweeps` have run.
     """
     bins = _best_fit_decreasing(sizes.tolist(), capacity)
-    fewest = -(-int(sizes.sum()) // capacity)
+    return _search(bins, sizes, capacity, max_sweeps, fewest=-(-int(sizes.sum()) // capacity))
+
+
+def improve_bins(sizes: np.ndarray, numbers: np.ndarray, capacity: int) -> np.ndarray:
+    """As `assign_bins`, but searching on from the items' bin `numbers`, so no bin is added.
+
+    The search goes on even when no bin can be saved, to gather the free space in few bins.
+    """
+    bins: dict[int, Bin] = defaultdict(Bin)
+    for size, number in zip(sizes.tolist(), numbers.tolist()):
+        bins[number].trade((), (size,))
+    return _search(list(bins.values()), sizes, capacity, MAX_SWEEPS, fewest=0)
+
+
+def _search(
+    bins: list[Bin], sizes: np.ndarray, capacity: int, max_sweeps: int, fewest: int
+) -> np.ndarray:
     for _ in range(max_sweeps):
         if len(bins) == fewest or not _sweep(bins, capacity):
             break

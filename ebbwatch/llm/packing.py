@@ -3,6 +3,9 @@
 Only documents longer than a sequence are cut. The pieces are dealt at random into pools of bounded
 size, each a fair sample of the corpus, and every pool is packed by best-fit decreasing and local
 search (`bin_search`). Pools see only the pieces' lengths, never their tokens.
+
+Each pool then passes its emptiest sequences on to a pool of the next level, where the search goes
+on among those of several pools. The levels end with a single pool, in which their free space meets.
 """
 
 import math
@@ -14,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.bin_search import assign_bins
+from ebbwatch.llm.bin_search import assign_bins, improve_bins
 from ebbwatch.llm.groups import bucket_of, identified_texts
 from ebbwatch.llm.text_encoder import text_encoder
 from ebbwatch.llm.token_ids import ID_BYTES, pack_ids
@@ -26,6 +29,9 @@ POOL_PIECES = 20_000
 
 _PIECE_KEY = ["doc_id", "piece"]
 
+# So many pools share one of the next level, and each may fill an equal part of it.
+_FAN_IN = 8
+
 
 def cut_into_pieces(
     docs: DataFrame, tokenizer_file: str, max_length: int = SEQUENCE_LENGTH, end_id: int = 0
@@ -78,23 +84,7 @@ def pack_pieces(
     if n_misfits:
         raise ValueError(f"{n_misfits} pieces have no length from 1 to {capacity}")
     n_pools = max(1, math.ceil(n_pieces / pool_pieces))
-
-    def pack(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([(name, "ascending") for name in _PIECE_KEY])
-        lengths = pool["length"].to_numpy().astype(np.int64)
-        bins = assign_bins(lengths, capacity)
-        return (
-            pool.select(_PIECE_KEY)
-            .append_column("sequence_id", pa.array(bins * n_pools + pool["pool"].to_numpy()))
-            .append_column("offset", pa.array(_offsets(bins, lengths)))
-        )
-
-    places = (
-        pieces.select(*_PIECE_KEY, "length", bucket_of(n_pools, *_PIECE_KEY).alias("pool"))
-        .groupBy("pool")
-        .applyInArrow(pack, "doc_id long, piece int, sequence_id long, offset long")
-    )
-    return pieces.join(places, _PIECE_KEY)
+    return pieces.join(_places(pieces, capacity, n_pools, pool_pieces // _FAN_IN), _PIECE_KEY)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -115,6 +105,55 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _places(pieces: DataFrame, capacity: int, n_pools: int, passed_pieces: int) -> DataFrame:
+    """Each piece's key, `sequence_id` and `offset`, from the last pool that it reaches."""
+
+    def pack(pool: pa.Table) -> pa.Table:
+        pool = pool.sort_by([(name, "ascending") for name in _PIECE_KEY])
+        lengths = pool["length"].to_numpy()
+        if "sequence_id" in pool.column_names:
+            earlier = pool["sequence_id"].to_numpy()
+            bins = improve_bins(lengths, earlier, capacity)
+            sequence_ids = np.unique(earlier)[bins]
+        else:
+            bins = assign_bins(lengths, capacity)
+            sequence_ids = bins * n_pools + pool["pool"].to_numpy()
+        return (
+            pool.select([*_PIECE_KEY, "length", "pool"])
+            .append_column("sequence_id", pa.array(sequence_ids))
+            .append_column("offset", pa.array(_offsets(bins, lengths)))
+            .append_column("passed", pa.array(_in_emptiest(bins, lengths, capacity, passed_pieces)))
+        )
+
+    def pack_pools(pooled: DataFrame) -> DataFrame:
+        return pooled.groupBy("pool").applyInArrow(
+            pack,
+            "doc_id long, piece int, length long, pool int, "
+            "sequence_id long, offset long, passed boolean",
+        )
+
+    pool = bucket_of(n_pools, *_PIECE_KEY).alias("pool")
+    level = pack_pools(pieces.select(*_PIECE_KEY, F.col("length").cast("long"), pool))
+    settled, n_left = [], n_pools
+    while n_left > 1:
+        level = spill(level, "places")
+        settled.append(level.where("NOT passed"))
+        next_pool = (F.col("pool") / _FAN_IN).cast("int")
+        level = pack_pools(level.where("passed").withColumn("pool", next_pool))
+        n_left = math.ceil(n_left / _FAN_IN)
+    for rows in settled:
+        level = level.union(rows)
+    return level.select(*_PIECE_KEY, "sequence_id", "offset")
+
+
+def _in_emptiest(bins: np.ndarray, lengths: np.ndarray, capacity: int, n_items: int) -> np.ndarray:
+    """Mark the items of the emptiest underfull bins: one bin, and more while `n_items` allows."""
+    fills = np.bincount(bins, lengths)
+    underfull = np.argsort(fills, kind="stable")[: np.count_nonzero(fills < capacity)]
+    n_bins = np.searchsorted(np.cumsum(np.bincount(bins)[underfull]), n_items, side="right")
+    return np.isin(bins, underfull[: max(1, n_bins)])
+
+
 def _offsets(bins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For each item, the total length of the earlier items in its bin."""
     order = np.argsort(bins, kind="stable")

@@ -87,6 +87,15 @@ def test_pools_waste_little_and_do_not_depend_on_the_layout(spark):
     assert_same_table(pack_pieces(packed.repartition(5), 512, pool_pieces=1000), packed)
 
 
+def test_underfull_sequences_of_different_pools_are_joined(spark):
+    rng = random.Random(4)
+    rows = [(n, 0, rng.randint(1, 100)) for n in range(4000)]
+    pieces = small_table(spark, rows, "doc_id long, piece int, length long")
+    packed = pack_pieces(pieces, 512, pool_pieces=200)
+    assert_same_rows(packed.select(pieces.columns), rows)
+    assert spare_sequences(packed, 512) == 0
+
+
 def test_an_empty_corpus(spark):
     packed = pack_pieces(cut_into_pieces(documents(spark, []), vocabulary_file(WORD_TOKENIZER)))
     assert assemble_sequences(packed).count() == 0
