@@ -13,46 +13,57 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.llm.gram_costs import gram_costs, text_costs
 from ebbwatch.llm.groups import with_group_totals
 from ebbwatch.llm.ppm import MAX_ORDER, ContextTree, text_grams
 from ebbwatch.llm.workers import column_function, map_text_batches
 from ebbwatch.sources.workspace import spill
 
 UNDETERMINED = "und"
+MAX_GRAMS = 1_000_000
 
 _RARITY_STEPS_PER_BIT = 8
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each language, in the order of their names."""
+    """A context tree for each language, in the order of their names.
+
+    If the trees could not take every gram, `all_counts` is the table of them all, and documents
+    are judged by that.
+    """
 
     order: int
     trees: dict[str, ContextTree]
+    all_counts: DataFrame | None = None
+    max_grams: int = MAX_GRAMS
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 3, max_grams: int = 1_000_000) -> "LanguageModel":
+    def fit(cls, docs: DataFrame, order: int = 3, max_grams: int = MAX_GRAMS) -> "LanguageModel":
         """Count contexts of up to `order` bytes in the whole `text` of every row with a `lang`.
 
-        The model is broadcast, so it holds at most `max_grams` grams over all languages. Beyond
+        The trees are in memory, so they hold at most `max_grams` grams over all languages. Beyond
         that, the branches that are rarest within their language are pruned. Their counts go to the
         escape, so their bytes are predicted from shorter contexts and the others keep their share.
+        That affects only `code_lengths`: `identify_language` gives the same for any `max_grams`.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"order must be from 0 to {MAX_ORDER}")
         examples = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-        counts = _prune(spill(_count_grams(examples, order), "gram-counts"), max_grams).toArrow()
+        all_counts = spill(_count_grams(examples, order), "gram-counts")
+        is_whole = all_counts.count() <= max_grams
+        counts = (all_counts if is_whole else _prune(all_counts, max_grams)).toArrow()
         trees = {}
         for lang in sorted(counts["lang"].unique().to_pylist()):
             own = counts.filter(pc.field("lang") == lang)
-            masses = own["mass"].to_numpy() if "mass" in own.column_names else None
+            masses = None if is_whole else own["mass"].to_numpy()
             trees[lang] = ContextTree.of(
                 own["gram"].to_numpy(), own["count"].to_numpy(), order, masses
             )
-        return cls(order, trees)
+        return cls(order, trees, None if is_whole else all_counts, max_grams)
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each text (a row) needs in each language (a column)."""
+        """The bits that each text (a row) needs in each language's tree (a column)."""
         grams = text_grams(texts, self.order)
         coded = pa.array(grams.values).dictionary_encode()
         distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
@@ -69,7 +80,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     has learned no language.
     """
     guess = F.lit(None).cast("struct<lang string, score double, bits double>")
-    if model.trees:
+    if model.all_counts is not None:
+        guesses = spill(_guesses_by_all_counts(docs, model), "language-guesses")
+        docs = docs.join(guesses, _digest() == F.col("_digest"), "left").drop("_digest")
+        guess = F.col("_guess")
+    elif model.trees:
         shared = docs.sparkSession.sparkContext.broadcast(model)
         best_guess = column_function(
             docs.sparkSession,
@@ -83,7 +98,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "score": F.coalesce(guess["score"], F.lit(0.0)),
             "bits_per_byte": F.try_divide(guess["bits"], F.octet_length("text")),
         }
-    )
+    ).drop("_guess")
 
 
 def keep_identified(
@@ -94,7 +109,7 @@ def keep_identified(
     By default a text goes if it has no letter, is torn between languages, or is coded by none of
     them in fewer bits than its raw bytes. A model without languages can only apply the first test.
     """
-    if not model.trees:
+    if not model.trees and model.all_counts is None:
         return docs.where(_has_letter())
     guessed = identify_language(docs.select("text", F.struct("*").alias("document")), model)
     is_clear = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
@@ -105,6 +120,30 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
+def _digest() -> Column:
+    return F.sha2(F.col("text").cast("string"), 256)
+
+
+def _guesses_by_all_counts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The `_digest` and the `_guess` of each distinct text that has a letter."""
+    languages = sorted(lang for (lang,) in model.all_counts.select("lang").distinct().collect())
+    texts = docs.where(_has_letter()).select(
+        _digest().alias("digest"), F.col("text").cast("string")
+    )
+    grams = _count_longest_grams(texts.selectExpr("'' AS lang", "text"), model.order).drop("lang")
+    costs = gram_costs(spill(grams, "text-grams"), model.all_counts, languages, model.order)
+    coded = text_costs(
+        texts, spill(costs, "gram-costs"), len(languages), model.order, model.max_grams
+    )
+    fewest = F.col("fewest")
+    lang = F.get(F.lit(languages), F.array_position("bits", fewest).cast("int") - 1)
+    odds = F.aggregate("bits", F.lit(0.0), lambda so_far, bits: so_far + F.pow(2.0, fewest - bits))
+    guess = F.struct(lang.alias("lang"), (1 / odds).alias("score"), fewest.alias("bits"))
+    return coded.withColumn("fewest", F.array_min("bits")).select(
+        F.col("digest").alias("_digest"), guess.alias("_guess")
+    )
+
+
 def _best_guesses(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     bits = model.code_lengths(texts)
     fewest = bits.min(axis=1)
@@ -115,7 +154,12 @@ def _best_guesses(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
 
 def _count_grams(examples: DataFrame, order: int) -> DataFrame:
     """`lang`, `gram` and `count`. Tasks count the longest grams; shorter ones are their sums."""
+    markers = [1 << 8 * length for length in range(1, order + 2)]
+    suffixes = F.array(*(F.col("gram") % marker + marker for marker in markers))
+    return _summed(_count_longest_grams(examples, order).withColumn("gram", F.explode(suffixes)))
 
+
+def _count_longest_grams(examples: DataFrame, order: int) -> DataFrame:
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
@@ -124,22 +168,18 @@ def _count_grams(examples: DataFrame, order: int) -> DataFrame:
                 {"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts}
             )
 
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    return _summed(map_text_batches(examples, count, "lang string, gram long, count long"))
 
-    longest = summed(map_text_batches(examples, count, "lang string, gram long, count long"))
-    markers = [1 << 8 * length for length in range(1, order + 2)]
-    suffixes = F.array(*(F.col("gram") % marker + marker for marker in markers))
-    return summed(longest.withColumn("gram", F.explode(suffixes)))
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
 
 def _prune(counts: DataFrame, max_grams: int) -> DataFrame:
     """At most `max_grams` rows. A suffix is never rarer than its gram, so the trees stay whole.
 
-    If rows go, the others get the `mass` that their context had with all of them.
+    The rows that stay get the `mass` that their context had with all of them.
     """
-    if counts.count() <= max_grams:
-        return counts
     rated = with_group_totals(counts, ["lang"], ["gram"], total=F.sum("count")).withColumn(
         "rarity", F.ceil(_RARITY_STEPS_PER_BIT * F.log2(F.col("total") / F.col("count")))
     )

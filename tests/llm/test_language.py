@@ -91,6 +91,31 @@ def test_pruned_counts_go_to_the_escape(spark):
     assert 2 ** (first - rare) == pytest.approx((11 + 10) / 41 * (12 + 10) / 52 / 254)
 
 
+@pytest.mark.parametrize("order, max_grams", [(3, 150), (6, 1)])
+def test_documents_are_judged_by_all_counts_however_few_the_trees_hold(spark, order, max_grams):
+    texts = ["l", "latwo worz", "züqi 漢 \x00 la", EXAMPLES[0][1], EXAMPLES[3][1]]
+    pruned = LanguageModel.fit(labelled(spark, EXAMPLES), order, max_grams)
+    docs = untidy(documents(spark, [None, "17", *texts]))
+    rows = identify_language(docs, pruned).collect()
+
+    expected = dict.fromkeys([None, "17"], ("und", 0.0, None))
+    training = [[text for name, text in EXAMPLES if name == lang] for lang in SYLLABLES]
+    for text in texts:
+        bits = np.array([textbook_bits(own, text, order) for own in training])
+        score = 1 / np.exp2(bits.min() - bits).sum()
+        expected[text] = (list(SYLLABLES)[bits.argmin()], score, bits.min() / len(text.encode()))
+    assert len(rows) == docs.count()
+    for row in rows:
+        assert (row.lang_pred, row.score, row.bits_per_byte) == pytest.approx(expected[row.text])
+
+
+def test_a_pruned_model_keeps_nothing_of_a_table_without_letters(spark):
+    pruned = LanguageModel.fit(labelled(spark, EXAMPLES), order=0, max_grams=1)
+    docs = documents(spark, [None, "17"])
+    kept = keep_identified(docs, pruned)
+    assert kept.columns == docs.columns and kept.count() == 0
+
+
 def test_untidy_tables_are_judged_row_for_row(spark, model):
     late_switch = EXAMPLES[0][1] * 20 + EXAMPLES[2][1] * 60
     docs = untidy(documents(spark, [*ODD_TEXTS, late_switch]))
