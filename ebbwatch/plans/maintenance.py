@@ -9,6 +9,7 @@ from ebbwatch.functions.numbers import sums
 from ebbwatch.operators.cleaning import distinct_deliveries, prepare_events
 from ebbwatch.operators.engagement import session_counts, songs_per_session, user_counts
 from ebbwatch.operators.pruning import covering_ranges
+from ebbwatch.operators.skew import Lookup
 from ebbwatch.schema import ACTIONS, EVENT_COLUMNS
 from ebbwatch.sources.stored_table import USER_RANGES, Ranges, StoredTable
 from ebbwatch.sources.tables import small_table
@@ -39,7 +40,7 @@ def store_log(
     width = min(max(ids_per_event, 1) * events_per_range, 1 << 62)
     table = StoredTable(spark, table_path, ["event_id"], Ranges("event_id", width))
     never_received = "CAST(NULL AS timestamp_ntz) AS received_at"
-    table.replace(log.selectExpr("event_id", *EVENT_COLUMNS, never_received, "'log' AS origin"))
+    table.load(log.selectExpr("event_id", *EVENT_COLUMNS, never_received, "'log' AS origin"))
     return table
 
 
@@ -48,13 +49,20 @@ def merge_feed(table: StoredTable, feed: DataFrame) -> None:
 
     `origin` says whether an event `replaced` one of the original log or was `added`. Only the id
     ranges that the feed touches are read and written, and the log stays a plain scan to read.
+    The ids are matched on their own, so stored rows move only if too many match to broadcast.
     """
     arrivals = distinct_deliveries(feed).select("event_id", *EVENT_COLUMNS, "received_at")
 
     def with_arrivals(stored: DataFrame) -> DataFrame:
-        originals = stored.where("origin != 'added'").selectExpr("event_id", "'replaced' AS origin")
-        merged = arrivals.join(originals, "event_id", "left").fillna({"origin": "added"})
-        return stored.join(feed.select("event_id"), "event_id", "left_anti").unionByName(merged)
+        ids = stored.selectExpr("event_id", "origin != 'added' AS is_original")
+        matches = Lookup.compute(ids.join(feed.select("event_id").distinct(), "event_id"))
+        matched = F.broadcast(matches.rows) if matches.is_small else matches.rows
+        origin = "if(is_original, 'replaced', 'added') AS origin"
+        merged = arrivals.join(matched, "event_id", "left").selectExpr(*arrivals.columns, origin)
+        kept = stored.join(matched, "event_id", "left_anti")
+        if matches.is_small:
+            return kept.unionByName(table.gather(merged))
+        return table.gather(kept.unionByName(merged))
 
     table.rewrite(feed, with_arrivals)
 

@@ -1,4 +1,4 @@
-"""Changing the shared session's settings for a while."""
+"""Changing the shared session's settings for a while, and watching its work."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,3 +20,17 @@ def configured(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, before[name])
             else:
                 spark.conf.unset(name)
+
+
+@contextmanager
+def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
+    """Give a list that, once the context ends, holds the bytes that were shuffled within it."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary(context.env().executorId()).totalShuffleWrite()
+
+    sizes, before = [], so_far()
+    yield sizes
+    sizes.append(so_far() - before)

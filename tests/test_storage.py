@@ -17,6 +17,7 @@ from ebbwatch.sources.tables import read_feed, read_log, small_table
 from tests.builders import FEED_SCHEMA, START, event, frame, moment
 from tests.comparing import assert_same_rows, assert_same_table, run_sql
 from tests.faults import Stopped, stop_at_commit
+from tests.sessions import shuffled_bytes
 
 
 def pairs(spark, *rows):
@@ -82,6 +83,27 @@ def test_a_merge_rewrites_only_touched_ranges_and_leaves_a_plain_scan(
     assert not re.search("Exchange|Join|Sort", capsys.readouterr().out)
 
 
+def test_storing_and_merging_an_ordered_log_shuffles_little_more_than_ids(spark, tmp_path):
+    blank = frame(spark, [event(0)]).drop("event_id", "song")
+    ids = spark.range(4000, numPartitions=4)
+    noise = " || ".join(f"sha2(string(8 * id + {k}), 512)" for k in range(8))
+    log = ids.selectExpr("id AS event_id", f"{noise} AS song").crossJoin(blank.hint("broadcast"))
+    feed = [event(number, "Home", received_at=moment(START)) for number in range(0, 5000, 500)]
+    with shuffled_bytes(spark) as sizes:
+        table = maintenance.store_log(log, str(tmp_path), events_per_range=1000)
+        maintenance.merge_feed(table, frame(spark, feed, FEED_SCHEMA))
+
+    assert 0 < sum(sizes) < 4000 * 1024 / 10
+    origins = table.read().groupBy("origin").count()
+    assert_same_rows(origins, [("log", 3992), ("replaced", 8), ("added", 2)])
+
+
+def test_scattered_rows_are_loaded_into_one_file_per_range(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["id"], Ranges("id", 100))
+    table.load(spark.range(1000).repartition(10))
+    assert table.read().count() == 1000 and len(table.read().inputFiles()) == 10
+
+
 def test_covering_ranges_pass_every_value_and_reach_the_scan(spark, tmp_path, capsys):
     spark.range(100_000).write.parquet(f"{tmp_path}/ids")
     wanted = small_table(spark, [(5,), (7,), (None,), (60_000,), (200_000,)], "id long")
