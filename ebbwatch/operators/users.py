@@ -19,6 +19,11 @@ USER_CATEGORIES = ("gender", "level", "os", "browser", "region")
 LOOKBACK_WEEKS = 4
 HORIZON_DAYS = 14
 
+_DESCRIPTION = ("gender", "level", "user_agent", "location")
+# Orders events by time and then by id, a null id first. Spark finds the greatest number in a hash
+# table, whereas for the greatest struct it would sort all of a task's rows.
+_RECENCY = f"CAST(ts AS decimal(13)) * {10**20} + ifnull(event_id, {-(10**19)})"
+
 
 def churn_labels(events: DataFrame) -> DataFrame:
     """Whether, when and how each user first churned, and for how many days they had been active.
@@ -63,7 +68,7 @@ def features_before_churn(events: DataFrame) -> DataFrame:
     Counts cover only the time before the first churn, and categories are those of the latest
     event in that time.
     """
-    session_days = _session_days(events_before_churn(events), "label")
+    session_days = spill(_session_days(events_before_churn(events), "label"), "session-days")
     return _user_features(session_days, "label").drop("last_day")
 
 
@@ -79,7 +84,7 @@ def weekly_snapshots(events: DataFrame) -> DataFrame:
         F.min("day").alias("first_day"), F.expr("min(day) FILTER (WHERE churn = 1) AS churn_day")
     )
     in_view = session_days.selectExpr("*", f"explode(sequence(1, {LOOKBACK_WEEKS})) AS ahead")
-    monday = times.week_start(times.week_number("latest.ts") + F.col("ahead"))
+    monday = times.week_start(times.week_number() + F.col("ahead"))
     features = _user_features(in_view.withColumn("as_of", monday), "as_of")
 
     today, end_of_log = F.unix_date("as_of"), session_days.agg(F.max("day") + 1).scalar()
@@ -99,22 +104,28 @@ def weekly_snapshots(events: DataFrame) -> DataFrame:
 
 
 def _session_days(events: DataFrame, also_by: str) -> DataFrame:
-    """The actions and the latest event of each session on each `day`."""
-    described = F.struct("ts", "event_id", "gender", "level", "user_agent", "location")
-    return events.groupBy("user_id", also_by, "session_id", times.day_number().alias("day")).agg(
-        F.max(described).alias("latest"), *page_counts(ACTION_PAGES)
+    """The actions and the latest event of each session on each `day`, for each description."""
+    keys = ("user_id", also_by, "session_id", times.day_number().alias("day"), *_DESCRIPTION)
+    return events.groupBy(*keys).agg(
+        F.max("ts").alias("ts"), F.expr(f"max({_RECENCY}) AS recency"), *page_counts(ACTION_PAGES)
     )
 
 
 def _user_features(session_days: DataFrame, also_by: str) -> DataFrame:
-    """Roll `_session_days` up to each user's categories and counts, and their `last_day`."""
+    """Roll stored `_session_days` up to each user's categories and counts, and their `last_day`."""
+    keys = ["user_id", also_by]
     # The struct makes the null session count as one.
     song_session = F.when(F.col("num_songs") > 0, F.struct("session_id"))
-    users = session_days.groupBy("user_id", also_by).agg(
-        F.max("latest").alias("latest"),
+    spread = session_days.groupBy(*keys).agg(
         F.count_distinct("day").alias("active_days"),
         F.count_distinct(song_session).alias("song_sessions"),
-        *sums(*ACTIONS),
+    )
+    users = (
+        session_days.groupBy(*keys, *_DESCRIPTION)
+        .agg(F.max("recency").alias("recency"), F.max("ts").alias("ts"), *sums(*ACTIONS))
+        .groupBy(*keys)
+        .agg(F.max(F.struct("recency", "ts", *_DESCRIPTION)).alias("latest"), *sums(*ACTIONS))
+        .join(spread, keys)
     )
     return add_region(users.select("*", "latest.*").withColumns(device_columns())).select(
         "user_id",

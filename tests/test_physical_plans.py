@@ -4,12 +4,16 @@ import re
 
 import pytest
 
+from ebbwatch.operators import users
 from ebbwatch.operators.cleaning import prepare_events
 from ebbwatch.operators.encoding import ModelInput
 from ebbwatch.operators.journeys import tier_spells
 from ebbwatch.queries import catalog
 from ebbwatch.sources import json_lines
 from ebbwatch.sources.tables import read_log
+from ebbwatch.sources.workspace import spill
+from tests.builders import START, event, events_frame
+from tests.comparing import assert_same_rows
 
 QUERIES = catalog()
 
@@ -60,6 +64,28 @@ def test_all_user_features_come_from_one_scan_of_three_columns(spark, tiny_dir,
     assert "Join" not in plan
 
 
+def test_the_latest_event_is_found_without_sorting_the_events(spark, plan_of, monkeypatch):
+    plans = []
+
+    def explain_and_spill(rows, purpose):
+        plans.append(plan_of(rows))
+        return spill(rows, purpose)
+
+    monkeypatch.setattr(users, "spill", explain_and_spill)
+    log = [
+        event(2**63 - 1, ts=START, level="z"),
+        event(-(2**63), ts=START + 1, level="latest"),
+        event(0, ts=START + 1, level="z") | {"event_id": None},
+        event(2**63 - 2, user_id="2", ts=10**13 - 1, level="z"),
+        event(2**63 - 1, user_id="2", ts=10**13 - 1, level=None),
+    ]
+    features = users.features_before_churn(events_frame(spark, log))
+    shown = features.select("user_id", "level", "active_days", "songs_persession")
+    assert_same_rows(shown, [(1, "latest", 1, 3.0), (2, None, 1, 2.0)])
+    (of_events,) = plans
+    assert not {"Sort", "SortAggregate"} & set(operators(of_events))
+
+
 def test_a_line_is_parsed_once_even_under_a_filter(spark, tmp_path, plan_of):
     (tmp_path / "day.json").write_text("{}\n")
     plays = json_lines.read_events(spark, str(tmp_path)).where("page = 'NextSong' AND ts > 0")
