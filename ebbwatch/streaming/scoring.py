@@ -13,7 +13,7 @@ from ebbwatch.operators.cleaning import prepare_events, with_user
 from ebbwatch.operators.encoding import saved_users
 from ebbwatch.operators.skew import Lookup, join_lookup
 from ebbwatch.sources.stored_table import USER_RANGES, StoredTable
-from ebbwatch.sources.workspace import cached
+from ebbwatch.sources.workspace import materialize
 from ebbwatch.streaming import runtime
 
 # Decimal sums are exact, so a user's mean does not depend on how events fall into batches.
@@ -46,10 +46,11 @@ def start(
             # Already added before a stop. It must still be read for its ids to be remembered.
             events.write.format("noop").mode("append").save()
             return
-        with cached(events):
-            encoder = replace(scorer.encoder, users=saved_users(spark, scorer_path, near=events))
-            risks = _updated_risks(table, replace(scorer, encoder=encoder), events)
-            table.upsert(risks, batch_id=batch_id)
+        # A batch that is joined with itself misses its cache and runs the deduplication again.
+        events = materialize(events)
+        encoder = replace(scorer.encoder, users=saved_users(spark, scorer_path, near=events))
+        risks = _updated_risks(table, replace(scorer, encoder=encoder), events)
+        table.upsert(risks, batch_id=batch_id)
 
     arrivals = with_user(prepare_events(feed)).select(*_SCORING_INPUT)
     fresh = runtime.first_seen(arrivals, ["event_id"], forget_after)
@@ -68,7 +69,7 @@ def read(spark: SparkSession, output: str) -> DataFrame:
 def _updated_risks(table: StoredTable, scorer: ChurnScorer, events: DataFrame) -> DataFrame:
     """The rows of the batch's users with its scores added."""
     # Narrowing both stored tables to these users first keeps a small batch from shuffling them.
-    active = Lookup.measure(events.select("user_id").distinct())
+    active = Lookup.compute(events.select("user_id").distinct())
 
     def of_active(users: DataFrame) -> DataFrame:
         return join_lookup(users, active, ["user_id"], spread_by="user_id")
