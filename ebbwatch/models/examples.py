@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.draws import uniform_draw
 from ebbwatch.functions.numbers import total
-from ebbwatch.operators.encoding import add_vectors
+from ebbwatch.operators.encoding import FeatureEncoder, add_vectors
 from ebbwatch.operators.resampling import BY_ROW
 from ebbwatch.schema import FEATURES, SEED
 from ebbwatch.sources.workspace import materialize
@@ -66,18 +66,19 @@ class Examples:
 
 
 def event_examples(
-    rows: DataFrame, folds: int = 0, fold_keys: Sequence[str] = BY_ROW, seed: int = SEED
+    events: DataFrame,
+    encoder: FeatureEncoder,
+    folds: int = 0,
+    fold_keys: Sequence[str] = BY_ROW,
+    seed: int = SEED,
 ) -> Examples:
-    """Merge model rows into unit-length examples.
+    """Merge and encode events that have a `weight` into unit-length examples.
 
     Folds are drawn by `fold_keys` before merging, so they are those of a plain cross-validation.
     """
-    held = (F.expr(f"count_if(fold = {k}) AS held_{k}") for k in range(folds))
-    merged = (
-        rows.withColumn("fold", F.floor(uniform_draw(seed, *fold_keys) * folds))
-        .groupBy("label", *FEATURES)
-        .agg(F.count("*").alias("weight"), *held)
-    )
+    held = {f"held_{k}": F.expr(f"if(fold = {k}, weight, 0)") for k in range(folds)}
+    drawn = events.withColumn("fold", F.floor(uniform_draw(seed, *fold_keys) * folds))
+    merged = encoder.tally(drawn.withColumns(held), ["weight", *held])
     return weighted_examples(add_vectors(merged), len(FEATURES), folds)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ebbwatch.concurrency import run_together
 from ebbwatch.functions import times
 from ebbwatch.functions.devices import device_columns
+from ebbwatch.functions.numbers import sums
 from ebbwatch.operators.engagement import attach_user_features, engagement_features
 from ebbwatch.operators.ordering import number_rows
 from ebbwatch.operators.profiling import most_frequent_first, value_counts
@@ -21,6 +22,8 @@ from ebbwatch.sources.workspace import materialize, spill
 
 _ENTRY_OVERHEAD_BYTES = 32
 _MODEL_COLUMNS = ("event_id", "user_id", "churn", "label", *FEATURES)
+# Together with the hour of the week, these decide an event's label and features.
+_TRAITS = ("user_id", "churn", "gender", "level", "user_agent")
 
 
 @dataclass(frozen=True)
@@ -98,6 +101,21 @@ def encode_events(events: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     return dictionaries.encode(described, CATEGORY_FIELDS)
 
 
+def weighted_events(events: DataFrame) -> DataFrame:
+    """Just the columns that an encoder reads, and a `weight` of 1."""
+    return events.selectExpr("event_id", "ts", *_TRAITS, "1L AS weight")
+
+
+def merge_alike(events: DataFrame, weights: Sequence[str] = ("weight",)) -> DataFrame:
+    """Merge a user's `weighted_events` that any encoder treats alike, adding up the `weights`."""
+    hour_of_week = (times.day_of_week() * 24 + times.hour_of_day()).alias("_hour")
+    return (
+        events.groupBy(*_TRAITS, hour_of_week)
+        .agg(F.min("event_id").alias("event_id"), F.min("ts").alias("ts"), *sums(*weights))
+        .drop("_hour")
+    )
+
+
 @dataclass(frozen=True)
 class FeatureEncoder:
     """Everything learned from a log that is needed to turn an event into its 15 features."""
@@ -142,6 +160,18 @@ class FeatureEncoder:
         encoded = encode_events(featured, self.dictionaries)
         return encoded.withColumn("label", F.col("churn").cast("double"))
 
+    def tally(self, events: DataFrame, weights: Sequence[str] = ("weight",)) -> DataFrame:
+        """Each distinct `label` and 15 features of `weighted_events`, with the summed `weights`.
+
+        Events are merged first, so agents are parsed and users looked up for far fewer rows.
+        """
+        merged = merge_alike(events, weights)
+        if not self.users.is_small:
+            # A shuffled join reads its input once more, to look for hot keys.
+            merged = spill(merged, "merged")
+        encoded = self.transform(merged, engaged_only=False)
+        return encoded.groupBy("label", *FEATURES).agg(*sums(*weights))
+
 
 def saved_users(spark: SparkSession, path: str, near: DataFrame | None = None) -> Lookup:
     """The user features of a saved encoder: all, or only the ranges of the users in `near`."""

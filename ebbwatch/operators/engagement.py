@@ -4,6 +4,8 @@ All counts come from one pass that aggregates by session and then by user, so a
 spread over its sessions and reaches the last step as a few partial rows.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,6 +99,12 @@ def cohort_attrition(events: DataFrame) -> DataFrame:
     )
 
 
+def of_engaged_users(events: DataFrame, users: Lookup) -> DataFrame:
+    """The events of fully engaged users, whose keys can be broadcast long after their features."""
+    keys = Lookup.measure(users.rows.where(is_fully_engaged()).select("user_id"))
+    return join_lookup(events, replace(keys, demand=users.demand), ["user_id"])
+
+
 def attach_user_features(events: DataFrame, users: Lookup, engaged_only: bool = True) -> DataFrame:
     """Copy `engagement_features` onto each user's events, in one join.
 

@@ -7,6 +7,7 @@ use `plans.user_risk`.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,10 @@ from ebbwatch.models.scorer import ChurnScorer
 from ebbwatch.models.tuning import BOOSTING_GRID, FOLDS, Grid, Tuning, tune_boosted_trees
 from ebbwatch.operators import evaluation
 from ebbwatch.operators.cleaning import distinct_deliveries, prepare_events, with_user
-from ebbwatch.operators.encoding import ModelInput, add_vectors
+from ebbwatch.operators.encoding import ModelInput, add_vectors, weighted_events
+from ebbwatch.operators.engagement import of_engaged_users
 from ebbwatch.operators.profiling import describe_schema
-from ebbwatch.operators.resampling import BY_ROW, BY_USER, assign_parts
+from ebbwatch.operators.resampling import BY_ROW, BY_USER, assign_parts, oversample
 from ebbwatch.plans.ingest import Delivery
 from ebbwatch.plans.report import JobResult, collect_report
 from ebbwatch.schema import FEATURES
@@ -33,15 +35,21 @@ from ebbwatch.sources.workspace import spill
 
 @dataclass(frozen=True)
 class Experiment:
-    """The model rows of one log, divided 80:20 into `train` and `test` by `split_keys`."""
+    """The model rows of one log, divided 80:20 into `train` and `test` by `split_keys`.
+
+    `unencoded` has the same events as `source`, as `weighted_events`. Fitting needs only those.
+    """
 
     source: ModelInput
     split_keys: Sequence[str]
+    unencoded: DataFrame
 
     @classmethod
     def prepare(cls, events: DataFrame) -> "Experiment":
         """Oversample, then split row by row."""
-        return cls(ModelInput.build(events, keep=["ts"]).stored(), BY_ROW)
+        source = ModelInput.build(events, keep=["ts"])
+        engaged = of_engaged_users(weighted_events(events), source.encoder.for_own_log().users)
+        return cls(source, BY_ROW, engaged)
 
     @classmethod
     def prepare_by_user(cls, events: DataFrame) -> "Experiment":
@@ -50,15 +58,16 @@ class Experiment:
         Only train is oversampled, and nothing about the test users shapes it.
         """
         train = assign_parts(with_user(events), BY_USER).where("part = 'train'")
-        return cls(ModelInput.build_without_leaks(events, train).stored(), BY_USER)
+        source = ModelInput.build_without_leaks(events, train)
+        return cls(source, BY_USER, weighted_events(with_user(events)))
 
     def part(self, name: str) -> DataFrame:
         """The rows of `train` or `test`."""
-        return self._rows_in(name, self.source)
+        return self._rows_in(name, self._stored.rows())
 
     def class_totals(self) -> tuple[int, int]:
         """The rows of both parts together, and the churn rows among them."""
-        rows = self.source.weighted_rows()
+        rows = self._stored.weighted_rows()
         if self.split_keys == BY_USER:
             in_own_part = F.expr("if(part = 'train', weight, 1)")
             rows = assign_parts(rows, BY_USER).withColumn("weight", in_own_part)
@@ -66,7 +75,7 @@ class Experiment:
 
     def examples(self, part: str = "train", folds: int = 0) -> Examples:
         """One part as training examples."""
-        return event_examples(self.part(part), folds, self.split_keys)
+        return event_examples(self._unencoded_in(part), self.source.encoder, folds, self.split_keys)
 
     def fit_baseline(self, name: str) -> Model:
         """Fit one of `classifiers.BASELINES` on train."""
@@ -78,11 +87,18 @@ class Experiment:
 
     def score_test(self, model: Model) -> DataFrame:
         """The test rows with the model's scores. An event is scored once for all its copies."""
-        scored = classifiers.score(model, add_vectors(self.source.events))
-        return self._rows_in("test", replace(self.source, events=scored))
+        scored = classifiers.score(model, add_vectors(self._stored.events))
+        return self._rows_in("test", replace(self._stored, events=scored).rows())
+
+    @cached_property
+    def _stored(self) -> ModelInput:
+        return self.source.stored()
+
+    def _unencoded_in(self, part: str) -> DataFrame:
+        return self._rows_in(part, oversample(self.unencoded, self.source.balance))
 
-    def _rows_in(self, part: str, source: ModelInput) -> DataFrame:
-        rows = assign_parts(source.rows(), self.split_keys).where(F.col("part") == part)
+    def _rows_in(self, part: str, oversampled: DataFrame) -> DataFrame:
+        rows = assign_parts(oversampled, self.split_keys).where(F.col("part") == part)
         return rows.where("replica = 0") if (part, self.split_keys) == ("test", BY_USER) else rows
 
 
