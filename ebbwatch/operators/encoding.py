@@ -82,9 +82,11 @@ def dictionary_entries(counted: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def event_dictionary_entries(events: DataFrame, balance: ClassBalance) -> DataFrame:
+def event_dictionary_entries(
+    events: DataFrame, balance: ClassBalance, weight: str = "1"
+) -> DataFrame:
     """The entries for gender, tier, system and browser, counted over the oversampled events."""
-    n_oversampled = F.sum(balance.weight()).alias("n")
+    n_oversampled = F.sum(balance.weight() * F.expr(weight)).alias("n")
     combined = events.groupBy("gender", "level", "user_agent").agg(n_oversampled)
     return dictionary_entries(combined.withColumns(device_columns()), CATEGORY_FIELDS)
 
@@ -125,12 +127,21 @@ class FeatureEncoder:
 
     @classmethod
     def fit(
-        cls, events: DataFrame, train: DataFrame, balance: ClassBalance, plays_only: bool = False
+        cls,
+        events: DataFrame,
+        train: DataFrame,
+        balance: ClassBalance,
+        plays_only: bool = False,
+        weight: str = "1",
     ) -> "FeatureEncoder":
-        """Fit the dictionaries on `train`, oversampled, and compute all users' features."""
+        """Fit the dictionaries on `train`, oversampled, and compute all users' features.
+
+        `weight` says how many events a row of `train` stands for.
+        """
 
         def fit_dictionaries() -> Dictionaries:
-            return Dictionaries.measure(materialize(event_dictionary_entries(train, balance)))
+            entries = event_dictionary_entries(train, balance, weight)
+            return Dictionaries.measure(materialize(entries))
 
         def compute_users() -> Lookup:
             return Lookup.compute(engagement_features(events, balance, plays_only))
@@ -206,13 +217,15 @@ class ModelInput:
         return cls(balance, encoder, encoded.select(*_MODEL_COLUMNS, *keep))
 
     @classmethod
-    def build_without_leaks(cls, events: DataFrame, train: DataFrame) -> "ModelInput":
+    def build_without_leaks(
+        cls, events: DataFrame, train: DataFrame, weight: str = "1"
+    ) -> "ModelInput":
         """Encode all users' events by the imbalance and dictionaries of `train`, a part of them.
 
-        Copies of churn events show in no user feature.
+        Copies of churn events show in no user feature. `train` may be merged into a `weight`.
         """
-        balance = ClassBalance.measure(train)
-        encoder = FeatureEncoder.fit(events, train, balance, plays_only=True)
+        balance = ClassBalance.measure(train, weight)
+        encoder = FeatureEncoder.fit(events, train, balance, plays_only=True, weight=weight)
         encoded = encoder.transform(events, engaged_only=False)
         return cls(balance, encoder, encoded.select(*_MODEL_COLUMNS))
 

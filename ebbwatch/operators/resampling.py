@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch import settings
 from ebbwatch.functions.draws import percent_draw, uniform_draw
+from ebbwatch.functions.numbers import total
 from ebbwatch.schema import SEED
 from ebbwatch.sources.tables import small_table
 
@@ -23,14 +24,14 @@ _MIN_REPLICAS_PER_TASK = 50_000
 _MAX_REPLICAS_PER_TASK = 10_000_000
 
 
-def resample_summary(events: DataFrame) -> DataFrame:
+def resample_summary(events: DataFrame, weight: str = "1") -> DataFrame:
     """One row: the class counts, their floored ratio, and the totals after oversampling.
 
     The ratio is 1 when there is no churn or more churn than anything else, so no row is lost.
+    `weight` says how many events a row stands for.
     """
-    return _summarize(
-        events.selectExpr("count_if(churn = 0) AS n_majority", "count_if(churn = 1) AS n_minority")
-    )
+    majority, minority = (total(F.expr(f"if(churn = {flag}, {weight}, 0)")) for flag in (0, 1))
+    return _summarize(events.agg(majority.alias("n_majority"), minority.alias("n_minority")))
 
 
 def _summarize(class_counts: DataFrame) -> DataFrame:
@@ -53,9 +54,9 @@ class ClassBalance:
     ratio: int
 
     @classmethod
-    def measure(cls, events: DataFrame) -> "ClassBalance":
+    def measure(cls, events: DataFrame, weight: str = "1") -> "ClassBalance":
         """Count the classes of any rows that have a `churn` flag."""
-        summary = resample_summary(events).first()
+        summary = resample_summary(events, weight).first()
         return cls(summary.n_majority, summary.n_minority, summary.ratio)
 
     def summary(self, spark: SparkSession) -> DataFrame:

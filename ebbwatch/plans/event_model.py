@@ -21,7 +21,7 @@ from ebbwatch.models.scorer import ChurnScorer
 from ebbwatch.models.tuning import BOOSTING_GRID, FOLDS, Grid, Tuning, tune_boosted_trees
 from ebbwatch.operators import evaluation
 from ebbwatch.operators.cleaning import distinct_deliveries, prepare_events, with_user
-from ebbwatch.operators.encoding import ModelInput, add_vectors, weighted_events
+from ebbwatch.operators.encoding import ModelInput, add_vectors, merge_alike, weighted_events
 from ebbwatch.operators.engagement import of_engaged_users
 from ebbwatch.operators.profiling import describe_schema
 from ebbwatch.operators.resampling import BY_ROW, BY_USER, assign_parts, oversample
@@ -37,7 +37,7 @@ from ebbwatch.sources.workspace import spill
 class Experiment:
     """The model rows of one log, divided 80:20 into `train` and `test` by `split_keys`.
 
-    `unencoded` has the same events as `source`, as `weighted_events`. Fitting needs only those.
+    `unencoded` has the same events as `source`, as `weighted_events`. Fits and counts use those.
     """
 
     source: ModelInput
@@ -57,9 +57,10 @@ class Experiment:
 
         Only train is oversampled, and nothing about the test users shapes it.
         """
-        train = assign_parts(with_user(events), BY_USER).where("part = 'train'")
-        source = ModelInput.build_without_leaks(events, train)
-        return cls(source, BY_USER, weighted_events(with_user(events)))
+        # A user's events all get the same draws, so they can be merged before any draw is made.
+        merged = spill(merge_alike(weighted_events(with_user(events))), "merged")
+        train = assign_parts(merged, BY_USER).where("part = 'train'")
+        return cls(ModelInput.build_without_leaks(events, train, "weight"), BY_USER, merged)
 
     def part(self, name: str) -> DataFrame:
         """The rows of `train` or `test`."""
@@ -67,11 +68,16 @@ class Experiment:
 
     def class_totals(self) -> tuple[int, int]:
         """The rows of both parts together, and the churn rows among them."""
-        rows = self._stored.weighted_rows()
+        rows, copies = self.unencoded, self.source.balance.weight()
         if self.split_keys == BY_USER:
-            in_own_part = F.expr("if(part = 'train', weight, 1)")
-            rows = assign_parts(rows, BY_USER).withColumn("weight", in_own_part)
-        return tuple(rows.agg(total("weight"), total(F.expr("if(label = 1, weight, 0)"))).first())
+            rows = assign_parts(rows, BY_USER)
+            copies = F.when(F.col("part") == "train", copies).otherwise(1)
+        n_rows = F.col("weight") * copies
+        return tuple(rows.agg(total(n_rows), total(n_rows * F.col("churn"))).first())
+
+    def tally(self, part: str) -> DataFrame:
+        """Each distinct `label` and features of one part, with its number of rows in `weight`."""
+        return self.source.encoder.tally(self._unencoded_in(part))
 
     def examples(self, part: str = "train", folds: int = 0) -> Examples:
         """One part as training examples."""
@@ -162,8 +168,7 @@ def compare_baselines(experiment: Experiment) -> DataFrame:
 def compare_on_test(experiment: Experiment, models: dict[str, Model]) -> DataFrame:
     """One row per model: the size of the data, and the model's counts and metrics on test."""
     n_rows, n_churn_rows = experiment.class_totals()
-    merged = experiment.part("test").groupBy("label", *FEATURES).count()
-    counts = classifiers.compare(models, add_vectors(merged), "count").select(
+    counts = classifiers.compare(models, add_vectors(experiment.tally("test")), "weight").select(
         "model",
         F.lit(n_rows).cast("bigint").alias("n_rows"),
         F.lit(n_churn_rows).cast("bigint").alias("n_churn_rows"),

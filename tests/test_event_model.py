@@ -15,7 +15,7 @@ from ebbwatch.models.examples import MAX_EXAMPLE_WEIGHT, weighted_examples
 from ebbwatch.models.scorer import ChurnScorer
 from ebbwatch.models.tuning import tune_boosted_trees
 from ebbwatch.operators.cleaning import distinct_deliveries, prepare_events
-from ebbwatch.operators.encoding import add_vectors
+from ebbwatch.operators.encoding import ModelInput, add_vectors
 from ebbwatch.operators.evaluation import CONFUSION_COUNTS, confusion_counts
 from ebbwatch.operators.resampling import BY_USER, assign_parts
 from ebbwatch.plans.event_model import Experiment, compare_baselines, compare_on_test, score_feed
@@ -188,6 +188,26 @@ def test_the_test_users_do_not_shape_what_a_trial_by_user_learns_from(spark, pla
     assert_same_table(first.part("train"), second.part("train"))
 
 
+@pytest.mark.parametrize("prepare", [Experiment.prepare, Experiment.prepare_by_user])
+def test_fitting_and_comparing_never_encode_events_one_by_one(
+    spark, planted_dir, as_if_large, monkeypatch, prepare
+):
+    with monkeypatch.context() as patch:
+        patch.setattr(ModelInput, "stored", lambda _: pytest.fail("every event was encoded"))
+        experiment = prepare(prepare_events(read_log(spark, planted_dir)))
+        model = experiment.fit_baseline("naive_bayes")
+        compared = compare_on_test(experiment, {"naive_bayes": model}).first()
+
+    train, test = experiment.part("train"), experiment.part("test")
+    assert compared.n_rows == train.count() + test.count()
+    assert_same_table(
+        experiment.tally("train"),
+        train.groupBy("label", *FEATURES).agg(F.count("*").alias("weight")),
+    )
+    one_by_one = confusion_counts(experiment.score_test(model), by=[]).first()
+    assert [compared[name] for name in CONFUSION_COUNTS] == list(one_by_one)
+
+
 def test_every_baseline_learns_a_separable_set(spark):
     rows = weighted(spark, [(0.0, [9.0, 1.0], 100), (1.0, [1.0, 9.0], 100)])
     examples = weighted_examples(rows, width=2)
