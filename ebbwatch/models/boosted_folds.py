@@ -1,13 +1,15 @@
 """Cross-validating boosted trees with all folds and candidates in the same passes.
 
 A separate MLlib fit passes over its own cache of row objects once for each level of each tree.
-Here the examples are binned once into compact blocks, and one Spark job per level sums up the
-histograms of every fit. Bins, loss and choice of splits are those of `GBTClassifier`.
+Here the examples are cut once into compact blocks of slots, by the bin edges of all fits together,
+and one Spark job per level sums up the histograms of every fit. Below the root only the lighter
+side of each split is summed up; the other is what remains of their parent. Bins, loss and choice
+of splits are those of `GBTClassifier`.
 """
 
 import math
 import sys
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import islice
@@ -40,24 +42,28 @@ Edges = Sequence[np.ndarray]
 
 @dataclass
 class _Tree:
-    """Per level, each node's feature and the last bin that goes left; then the leaves' values."""
+    """Per level, each node's feature and the last slot that goes left; then the leaves' values.
+
+    `is_lighter` marks the one leaf of each pair that has less weight.
+    """
 
     levels: list[list[tuple[int, int]]] = field(default_factory=list)
     values: np.ndarray | None = None
+    is_lighter: np.ndarray | None = None
 
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
+    def leaves(self, slots: np.ndarray) -> np.ndarray:
         """The node of the last level that each row reaches."""
-        nodes = np.zeros(bins.shape[1], np.uint8)
+        nodes = np.zeros(slots.shape[1], np.uint8)
         for splits in self.levels:
             goes_right = np.zeros(len(nodes), bool)
             for node, (feature, last_left) in enumerate(splits):
-                goes_right |= (nodes == node) & (bins[feature] > last_left)
+                goes_right |= (nodes == node) & (slots[feature] > last_left)
             nodes = nodes + nodes + goes_right
         return nodes.astype(np.intp)
 
-    def deepen(self, histograms: np.ndarray) -> None:
+    def deepen(self, histograms: np.ndarray, last_slots: np.ndarray) -> None:
         """Split each leaf where the variance falls most; if it cannot fall, all rows go left."""
-        splits, values = [], []
+        splits, values, is_lighter = [], [], []
         for cumulative in histograms.cumsum(axis=-1):
             sides = np.stack([cumulative, cumulative[..., -1:] - cumulative])
             weights, means = sides[:, 0], sides[:, 1] / np.maximum(sides[:, 0], 1)
@@ -65,57 +71,83 @@ class _Tree:
             n_bins = gains.shape[1]
             best = int(gains.argmax()) if gains.max() > 0 else n_bins - 1
             feature, last_left = divmod(best, n_bins)
-            splits.append((feature, last_left))
+            splits.append((feature, int(last_slots[feature, last_left])))
             values.extend(means[:, feature, last_left])
+            left, right = weights[:, feature, last_left]
+            is_lighter.extend([left < right, left >= right])
         self.levels.append(splits)
-        self.values = np.array(values)
+        self.values, self.is_lighter = np.array(values), np.array(is_lighter)
+
+    def complete(self, lighter: np.ndarray, parents: np.ndarray) -> np.ndarray:
+        """The histograms of all leaves, from those of the lighter ones and of the level above."""
+        histograms = np.repeat(parents - lighter, 2, axis=0)
+        histograms[self.is_lighter] = lighter
+        # Rounding must leave no residual in an empty bin, where it would break a tie of splits.
+        return histograms * (histograms[:, :1] > 0)
 
 
 @dataclass
 class _Fit:
-    """The finished trees of one candidate on one fold, and the tree that is growing."""
+    """The finished trees of one candidate on one fold, and the tree that is growing.
+
+    `last_slots` gives the slot at which each bin of each feature ends.
+    """
 
-    binning: Binning
+    fold: int
     depth: int
     step: float
-    n_bins: int
+    last_slots: np.ndarray
     n_rounds: int = 0
     trees: list[_Tree] = field(default_factory=list)
     growing: _Tree = field(default_factory=_Tree)
 
-    def margins(self, bins: np.ndarray, n_rounds: int) -> np.ndarray:
+    def margins(self, slots: np.ndarray, n_rounds: int) -> np.ndarray:
         """Each row's raw churn score by the first trees. The very first counts in full."""
         return sum(
-            (tree.values * (self.step if at else 1.0))[tree.leaves(bins)]
+            (tree.values * (self.step if at else 1.0))[tree.leaves(slots)]
             for at, tree in enumerate(self.trees[:n_rounds])
         )
 
-    def histograms(self, bins: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Per growing leaf, a block's train weights and weighted residuals by feature and bin."""
-        labels, weights, _ = targets.astype(float)
-        residuals = signs = 2 * labels - 1
+    def histograms(self, slots: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """A block's train weights and weighted residuals by feature and bin.
+
+        They are those of the growing tree's root, or else of each of its lighter leaves.
+        """
+        tree, n_slots, n_nodes, first_cells = self.growing, self.last_slots.max() + 1, 1, np.intp(0)
+        if tree.levels:
+            leaves = tree.leaves(slots)
+            rows = np.flatnonzero(tree.is_lighter[leaves])
+            slots, targets = slots.take(rows, axis=1), targets.take(rows, axis=1)
+            n_nodes, first_cells = len(tree.levels[-1]), (leaves[rows] >> 1) * n_slots
+        labels, whole, *held = targets
+        weights = whole - held[self.fold]
+        residuals = signs = 2.0 * labels - 1
         if self.trees:
-            residuals = 4 * signs / (1 + np.exp(2 * signs * self.margins(bins, len(self.trees))))
-        n_leaves, n_bins = 2 ** len(self.growing.levels), self.n_bins
-        first_cells, amounts = self.growing.leaves(bins) * n_bins, (weights, weights * residuals)
-        sums = [
-            [np.bincount(cells, amount, n_leaves * n_bins) for amount in amounts]
-            for cells in (first_cells + feature_bins for feature_bins in bins)
-        ]
-        return np.reshape(sums, (len(bins), 2, n_leaves, n_bins)).swapaxes(0, 2)
-
-    def grow(self, histograms: np.ndarray) -> None:
-        """Add a level to the growing tree, from the histograms of all blocks."""
-        self.growing.deepen(histograms)
+            residuals = 4 * signs / (1 + np.exp(2 * signs * self.margins(slots, len(self.trees))))
+        # As the two parts of a complex number, both amounts are added up in one sweep.
+        amounts = np.stack([weights, weights * residuals], axis=1).view(complex).ravel()
+        by_slot = np.zeros((len(slots), n_nodes, n_slots), complex)
+        for feature_sums, feature_slots in zip(by_slot, slots):
+            np.add.at(feature_sums.reshape(-1), first_cells + feature_slots, amounts)
+        cumulative = np.take_along_axis(by_slot.cumsum(axis=-1), self.last_slots[:, None], axis=-1)
+        by_bin = np.diff(cumulative, prepend=0).swapaxes(0, 1)
+        return np.stack([by_bin.real, by_bin.imag], axis=1)
+
+    def grow(self, histograms: np.ndarray, parents: np.ndarray | None) -> np.ndarray:
+        """Add a level from all blocks' `histograms`, and return the `parents` of the next one."""
+        if self.growing.levels:
+            histograms = self.growing.complete(histograms, parents)
+        self.growing.deepen(histograms, self.last_slots)
         if len(self.growing.levels) == self.depth:
             self.trees.append(self.growing)
             self.growing = _Tree()
+        return histograms
 
-    def confusion(self, n_rounds: int, bins: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def confusion(self, n_rounds: int, slots: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """`tn`, `tp`, `fn` and `fp` of the first trees on a block's held-out weights."""
-        labels, _, held = targets
-        flagged = self.margins(bins, n_rounds) > 0
-        return np.bincount(2 * (flagged != labels) + flagged, held, 4).astype(np.int64)
+        labels, _, *held = targets
+        flagged = self.margins(slots, n_rounds) > 0
+        return np.bincount(2 * (flagged != labels) + flagged, held[self.fold], 4).astype(np.int64)
 
 
 def supports(estimator: object) -> bool:
@@ -137,59 +169,60 @@ def fold_counts(examples: Examples, trials: Sequence[tuple[GBTClassifier, int]])
     Classifiers that differ only in their number of rounds share a fit.
     """
     binnings = [(fold, estimator.getMaxBins(), estimator.getSeed()) for estimator, fold in trials]
-    searches = {binning: partial(_bin_edges, examples, *binning) for binning in binnings}
+    n_outside = examples.count_outside()
+    searches = {
+        (fold, *rest): partial(_bin_edges, examples.outside(fold), n_outside[fold], *rest)
+        for fold, *rest in binnings
+    }
     edges = dict(zip(searches, run_together(examples.rows.sparkSession, searches.values())))
+    all_edges = [np.unique(np.concatenate(of_feature)) for of_feature in zip(*edges.values())]
 
     fits, judges = {}, []
-    for (estimator, _), binning in zip(trials, binnings):
-        shape = (binning, estimator.getMaxDepth(), estimator.getStepSize())
-        fit = fits.setdefault(shape, _Fit(*shape, _most_bins(edges[binning])))
+    for (estimator, fold), binning in zip(trials, binnings):
+        shape = (estimator.getMaxDepth(), estimator.getStepSize())
+        last_slots = _last_slots(edges[binning], all_edges)
+        fit = fits.setdefault((binning, *shape), _Fit(fold, *shape, last_slots))
         fit.n_rounds = max(fit.n_rounds, estimator.getMaxIter())
-        judges.append((binning, partial(fit.confusion, estimator.getMaxIter())))
+        judges.append(partial(fit.confusion, estimator.getMaxIter()))
 
-    blocks = _binned_blocks(examples, edges).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks, parents = _binned_blocks(examples, all_edges).persist(StorageLevel.MEMORY_AND_DISK), {}
     try:
-        while unfinished := [fit for fit in fits.values() if len(fit.trees) < fit.n_rounds]:
-            sums = _sum_up(blocks, [(fit.binning, fit.histograms) for fit in unfinished])
-            for fit, histograms in zip(unfinished, sums):
-                fit.grow(histograms)
+        while unfinished := {at: fit for at, fit in fits.items() if len(fit.trees) < fit.n_rounds}:
+            sums = _sum_up(blocks, [fit.histograms for fit in unfinished.values()])
+            for (at, fit), histograms in zip(unfinished.items(), sums):
+                parents[at] = fit.grow(histograms, parents.get(at))
         return [counts.tolist() for counts in _sum_up(blocks, judges)]
     finally:
         blocks.unpersist()
 
 
-def _sum_up(blocks: RDD, measures: Sequence[tuple[Binning, Callable]]) -> list[np.ndarray]:
+def _sum_up(blocks: RDD, measures: Sequence[Callable]) -> list[np.ndarray]:
     """Each measure's sum over all blocks, in one pass. No step adds up more than about 64 tasks."""
     depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), 64)))
-    measured = blocks.map(lambda block: [measure(*block[binning]) for binning, measure in measures])
+    measured = blocks.map(lambda block: [measure(*block) for measure in measures])
     return measured.treeReduce(lambda some, others: list(map(np.add, some, others)), depth)
 
 
-def _binned_blocks(examples: Examples, edges: Mapping[Binning, Edges]) -> RDD:
-    """Blocks that give, per binning, their rows' bins and their label, train and held weight."""
-    width, bin_type = examples.width, np.min_scalar_type(max(map(_most_bins, edges.values())))
+def _binned_blocks(examples: Examples, edges: Edges) -> RDD:
+    """Blocks of their rows' slots, and of their label, weight and weight in each fold."""
+    width, slot_type = examples.width, np.min_scalar_type(_most_bins(edges))
     counts = ["label", "weight", *(f"held_{k}" for k in range(len(examples.fold_sizes)))]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(batches, _BATCHES_PER_BLOCK)):
             rows = pa.concat_batches(some)
             features = rows["features"].flatten().to_numpy().reshape(-1, width).T.copy()
-            found = [list(map(np.searchsorted, own, features)) for own in edges.values()]
-            bins = np.array(found, bin_type)
+            slots = np.array(list(map(np.searchsorted, edges, features)), slot_type)
             numbers = np.array([rows[name].to_numpy() for name in counts], np.int64)
-            yield pa.record_batch({"bins": [bins.tobytes()], "numbers": [numbers.tobytes()]})
+            yield pa.record_batch({"slots": [slots.tobytes()], "numbers": [numbers.tobytes()]})
 
-    def unpack(packed: Row) -> dict[Binning, tuple[np.ndarray, np.ndarray]]:
+    def unpack(packed: Row) -> tuple[np.ndarray, np.ndarray]:
         numbers = np.frombuffer(packed.numbers, np.int64).reshape(len(counts), -1)
-        labels, weights, *held = numbers.astype(np.min_scalar_type(numbers.max()))
-        bins = np.frombuffer(packed.bins, bin_type).reshape(len(edges), width, -1)
-        return {
-            (fold, *rest): (own, np.stack([labels, weights - held[fold], held[fold]]))
-            for (fold, *rest), own in zip(edges, bins)
-        }
+        slots = np.frombuffer(packed.slots, slot_type).reshape(width, -1)
+        return slots, numbers.astype(np.min_scalar_type(numbers.max()))
 
     arrays = examples.rows.select(vector_to_array("features").alias("features"), *counts)
-    return arrays.mapInArrow(pack, "bins binary, numbers binary").rdd.map(unpack)
+    return arrays.mapInArrow(pack, "slots binary, numbers binary").rdd.map(unpack)
 
 
 def _most_bins(edges: Edges) -> int:
@@ -197,20 +230,40 @@ def _most_bins(edges: Edges) -> int:
     return max(map(len, edges)) + 1
 
 
-def _bin_edges(examples: Examples, fold: int, max_bins: int, seed: int) -> Edges:
-    """The edges that MLlib finds at the start of its own fit on the other folds."""
-    jvm, train = examples.rows.sparkSession.sparkContext._jvm, examples.outside(fold)
-    ml, mllib = jvm.org.apache.spark.ml, jvm.org.apache.spark.mllib
+def _last_slots(edges: Edges, all_edges: Edges) -> np.ndarray:
+    """Per feature, the slot among `all_edges` at which each bin ends. Spare bins are empty."""
+    last_slots = np.full((len(edges), _most_bins(edges)), _most_bins(all_edges) - 1)
+    for ends, own, shared in zip(last_slots, edges, all_edges):
+        ends[: len(own)] = np.searchsorted(shared, own)
+    return last_slots
+
+
+def _bin_edges(train: Examples, n_merged: int, max_bins: int, seed: int) -> Edges:
+    """The edges that MLlib finds at the start of its own fit on these `n_merged` examples."""
+    jvm = train.rows.sparkSession.sparkContext._jvm
+    ml = jvm.org.apache.spark.ml
     columns = GBTClassifier(weightCol="weight")._to_java()
-    strategy = mllib.tree.configuration.Strategy.defaultStrategy("Regression")
-    strategy.setMaxBins(max_bins)
     # MLlib has no public call for this step, and other bins would give other trees.
     datasets, no_classes = _scala_object(ml.util, "DatasetUtils"), jvm.scala.Option.empty()
     rows = datasets.extractInstances(columns, train.rows._jdf, no_classes)
-    metadata = _scala_object(ml.tree.impl, "DecisionTreeMetadata").buildMetadata(rows, strategy)
+    metadata = _tree_metadata(train, n_merged, min(max_bins, n_merged))
     splits = _scala_object(ml.tree.impl, "RandomForest").findSplits(rows, metadata, seed)
     return [np.array([split.threshold() for split in own]) for own in splits]
 
 
+def _tree_metadata(train: Examples, n_merged: int, n_bins: int) -> JavaObject:
+    """The sizes that MLlib's search for edges reads, which it would take a pass to count."""
+    gateway = train.rows.sparkSession.sparkContext._gateway
+    jvm, bins_by_feature = gateway.jvm, gateway.new_array(gateway.jvm.int, train.width)
+    bins_by_feature[:] = [n_bins] * train.width
+    no_categories = (_scala_object(jvm.scala.collection.immutable, kind) for kind in ("Map", "Set"))
+    sizes, n_classes = (train.width, n_merged, float(train.n_rows)), 0
+    # The impurity, the quantile strategy and the limits of a tree play no part in the search.
+    unread = (None, None, 0, 0, 0.0, 0.0, 0, 0)
+    return jvm.org.apache.spark.ml.tree.impl.DecisionTreeMetadata(
+        *sizes, n_classes, n_bins, *(of.empty() for of in no_categories), bins_by_feature, *unread
+    )
+
+
 def _scala_object(package: JavaPackage, name: str) -> JavaObject:
     return getattr(getattr(package, f"{name}$"), "MODULE$")

@@ -55,6 +55,11 @@ class Examples:
         """The examples of all other folds."""
         return self._reweighted(f"weight - held_{fold}", self.n_rows - self.fold_sizes[fold])
 
+    def count_outside(self) -> tuple[int, ...]:
+        """The `n_merged` of what lies `outside` each fold, all in one pass."""
+        counts = (f"count_if(weight > held_{fold})" for fold in range(len(self.fold_sizes)))
+        return tuple(self.rows.selectExpr(*counts).first())
+
     def one_by_one(self) -> DataFrame:
         """The rows with weight 1 each, for a classifier that must draw rows individually."""
         merged = self.rows.groupBy("label", "features").agg(F.sum("weight").alias("weight"))

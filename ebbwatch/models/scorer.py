@@ -4,9 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbwatch.models.classifiers import score
-from ebbwatch.operators.encoding import FeatureEncoder, add_vectors
+from ebbwatch.operators.cleaning import distinct_deliveries, with_user
+from ebbwatch.operators.encoding import FeatureEncoder, add_vectors, bundle_alike
+
+_SCORE_COLUMNS = ("user_id", "known_user", "label", "probability", "prediction")
 
 
 @dataclass(frozen=True)
@@ -31,6 +35,14 @@ class ChurnScorer:
     def score_events(self, events: DataFrame) -> DataFrame:
         """Score every event that has a user, also for users and categories never seen before."""
         featured = self.encoder.transform(events, engaged_only=False)
-        return score(self.model, add_vectors(featured)).select(
-            "event_id", "user_id", "known_user", "label", "probability", "prediction"
-        )
+        return score(self.model, add_vectors(featured)).select("event_id", *_SCORE_COLUMNS)
+
+    def score_deliveries(self, events: DataFrame) -> DataFrame:
+        """`score_events` for each event once, however often it was delivered.
+
+        A user's nearby events with equal features are parsed, looked up and scored together.
+        """
+        featured = self.encoder.transform_merged(bundle_alike(with_user(events)))
+        each_id = F.explode("event_ids").alias("event_id")
+        scores = score(self.model, add_vectors(featured)).select(each_id, *_SCORE_COLUMNS)
+        return distinct_deliveries(scores)

@@ -1,10 +1,12 @@
 """Turning events into numbers: category dictionaries, model rows and unit-length vectors."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.concurrency import run_together
@@ -24,6 +26,7 @@ _ENTRY_OVERHEAD_BYTES = 32
 _MODEL_COLUMNS = ("event_id", "user_id", "churn", "label", *FEATURES)
 # Together with the hour of the week, these decide an event's label and features.
 _TRAITS = ("user_id", "churn", "gender", "level", "user_agent")
+_BATCHES_BUNDLED_TOGETHER = 16
 
 
 @dataclass(frozen=True)
@@ -110,14 +113,37 @@ def weighted_events(events: DataFrame) -> DataFrame:
 
 def merge_alike(events: DataFrame, weights: Sequence[str] = ("weight",)) -> DataFrame:
     """Merge a user's `weighted_events` that any encoder treats alike, adding up the `weights`."""
-    hour_of_week = (times.day_of_week() * 24 + times.hour_of_day()).alias("_hour")
     return (
-        events.groupBy(*_TRAITS, hour_of_week)
+        events.groupBy(*_TRAITS, _hour_of_week())
         .agg(F.min("event_id").alias("event_id"), F.min("ts").alias("ts"), *sums(*weights))
         .drop("_hour")
     )
 
 
+def bundle_alike(events: DataFrame) -> DataFrame:
+    """Merge a user's nearby events that any encoder treats alike, listing their `event_ids`.
+
+    Each task merges a few batches at a time. That takes no shuffle, and bounds a list however
+    busy the user is. Alike events that lie far apart stay in separate bundles.
+    """
+    rows = events.select(*_TRAITS, "event_id", "ts")
+    schema = rows.withColumn("event_ids", F.array("event_id")).schema
+    aggregates = [("event_id", "min"), ("ts", "min"), ("event_id", "list")]
+    columns = [*_TRAITS, *map("_".join, aggregates)]
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_BUNDLED_TOGETHER)):
+            groups = pa.Table.from_batches(some).group_by([*_TRAITS, "_hour"], use_threads=False)
+            bundles = groups.aggregate(aggregates).select(columns)
+            yield from bundles.rename_columns(schema.names).to_batches()
+
+    return rows.select("*", _hour_of_week()).mapInArrow(bundle, schema)
+
+
+def _hour_of_week() -> Column:
+    return (times.day_of_week() * 24 + times.hour_of_day()).alias("_hour")
+
+
 @dataclass(frozen=True)
 class FeatureEncoder:
     """Everything learned from a log that is needed to turn an event into its 15 features."""
@@ -171,16 +197,19 @@ class FeatureEncoder:
         encoded = encode_events(featured, self.dictionaries)
         return encoded.withColumn("label", F.col("churn").cast("double"))
 
+    def transform_merged(self, merged: DataFrame) -> DataFrame:
+        """`transform` for all users' merged events, which are too costly to compute twice."""
+        if not self.users.is_small:
+            # A shuffled join reads its input once more, to look for hot keys.
+            merged = spill(merged, "merged")
+        return self.transform(merged, engaged_only=False)
+
     def tally(self, events: DataFrame, weights: Sequence[str] = ("weight",)) -> DataFrame:
         """Each distinct `label` and 15 features of `weighted_events`, with the summed `weights`.
 
         Events are merged first, so agents are parsed and users looked up for far fewer rows.
         """
-        merged = merge_alike(events, weights)
-        if not self.users.is_small:
-            # A shuffled join reads its input once more, to look for hot keys.
-            merged = spill(merged, "merged")
-        encoded = self.transform(merged, engaged_only=False)
+        encoded = self.transform_merged(merge_alike(events, weights))
         return encoded.groupBy("label", *FEATURES).agg(*sums(*weights))
 
 

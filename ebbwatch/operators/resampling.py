@@ -99,7 +99,9 @@ def replicate(minority: DataFrame, balance: ClassBalance) -> DataFrame:
 def oversample(events: DataFrame, balance: ClassBalance) -> DataFrame:
     """Every churn row `balance.ratio` times and every other row once, told apart by `replica`."""
     majority, minority = split_by_class(events)
-    balanced = majority.withColumn("replica", F.lit(0)).unionByName(replicate(minority, balance))
+    # With a plain 0, Spark moves draws by row ahead of joins, to rows that those then drop.
+    once = majority.withColumn("replica", F.explode(F.array(F.lit(0))))
+    balanced = once.unionByName(replicate(minority, balance))
     others = (name for name in events.columns if name != "event_id")
     return balanced.select("event_id", "replica", *others)
 

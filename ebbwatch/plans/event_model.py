@@ -212,6 +212,5 @@ def score_feed(feed: DataFrame, scorer_path: str, table_path: str) -> DataFrame:
     """Score each distinct event of a feed with a saved `ChurnScorer`, and store the scores."""
     spark = feed.sparkSession
     table = StoredTable(spark, table_path)
-    events = prepare_events(distinct_deliveries(feed))
-    table.replace(ChurnScorer.load(spark, scorer_path).score_events(events))
+    table.replace(ChurnScorer.load(spark, scorer_path).score_deliveries(prepare_events(feed)))
     return table.read()

@@ -8,6 +8,7 @@ from ebbwatch.operators import users
 from ebbwatch.operators.cleaning import prepare_events
 from ebbwatch.operators.encoding import ModelInput
 from ebbwatch.operators.journeys import tier_spells
+from ebbwatch.plans.event_model import Experiment
 from ebbwatch.queries import catalog
 from ebbwatch.sources import json_lines
 from ebbwatch.sources.tables import read_log
@@ -103,6 +104,12 @@ def test_small_lookups_are_broadcast_and_only_churn_rows_are_shuffled(spark, tin
     assert used.count("Exchange") == 1
 
 
+def test_the_split_is_drawn_only_for_events_of_engaged_users(spark, planted_dir, plan_of):
+    experiment = Experiment.prepare(prepare_events(read_log(spark, planted_dir)))
+    plan = plan_of(experiment.tally("train"))
+    assert plan.index(") BroadcastHashJoin") < plan.index("md5(")
+
+
 def test_lookups_over_the_limit_are_not_broadcast(spark, as_if_large, awkward_dir, plan_of):
     plan = plan_of(ModelInput.build(prepare_events(read_log(spark, awkward_dir))).events)
     assert "Broadcast" not in plan
