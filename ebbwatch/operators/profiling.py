explore_delivered_log_job: share passes between report sections

Symptom: Every section made its own pass, so the JSON files were read twice, the parsed lines five times and the stored log eight times.
Evidence: For 1,000,000 lines the job read 16,943,777 rows and 687 MB, in 18 file scans and 439 tasks.
Fix: Note each line's keys while parsing, store bad lines apart, and feed the line counts and schema from one aggregate and the profiling operators from another.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1046 -> 1055 s, shuffle 3.25 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 8.35 -> 4.82 GB, longest task 10 -> 23 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 4266 -> 4378 s, shuffle 19.87 -> 19.86 GB, spill 0.00 -> 0.00 GB, read 51.20 -> 29.76 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 294 -> 294 MB; with hot keys, at 1 GB of input CPU 953 -> 1089 s, shuffle 3.25 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 8.35 -> 4.82 GB, longest task 10 -> 21 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -1,6 +1,7 @@
 """Exploring a log: what it looks like and how its events divide. These count events, not users."""
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,15 +45,36 @@ def value_counts(
     return stack_values(counted, sections, ["n"], name).groupBy(name, "value").agg(*sums("n"))
 
 
+def merge_by_each(
+    rows: DataFrame, groupings: Sequence[Sequence[str]], *aggregates: Column
+) -> list[DataFrame]:
+    """One table per grouping, with each group's rows counted in `weight`, all from one pass."""
+    columns = list(dict.fromkeys(chain(*groupings)))
+    merged = materialize(
+        rows.groupingSets(groupings, *columns).agg(
+            F.grouping_id().alias("_grouping"), F.count("*").alias("weight"), *aggregates
+        )
+    )
+
+    def table_of(grouping: Sequence[str]) -> DataFrame:
+        left_out = [name for name in columns if name not in grouping]
+        # A grouping's id has a bit for each column that it leaves out, the last column's lowest.
+        grouping_id = sum(2 ** columns[::-1].index(name) for name in left_out)
+        return merged.where(F.col("_grouping") == grouping_id).drop("_grouping", *left_out)
+
+    return [table_of(grouping) for grouping in groupings]
+
+
 def most_frequent_first() -> list[Column]:
     """The order of a distribution: by `n` descending, then by value, null last."""
     return [F.desc("n"), F.asc_nulls_last("value")]
 
 
-def activity_profile(log: DataFrame) -> DataFrame:
+def activity_profile(log: DataFrame, weight: str = "1") -> DataFrame:
     """Events and their share by churn flag, login state, gender, tier, page and status.
 
     Each section lists its most frequent value first, except that tiers go by name descending.
+    Here and below, `weight` says how many events a row stands for.
     """
     sections = {
         "churn": is_churn().cast("int"),
@@ -63,7 +85,7 @@ def activity_profile(log: DataFrame) -> DataFrame:
         "page": F.col("page"),
         "status": F.col("status"),
     }
-    combined = log.groupBy("auth", "gender", "level", "page", "status").agg(F.count("*").alias("n"))
+    combined = log.groupBy("auth", "gender", "level", "page", "status").agg(_n_events(weight))
     counts = materialize(value_counts(combined, sections))
     n_events = counts.where("section = 'churn'").agg(F.sum("n")).scalar()
     tier_name = F.when(F.col("section") == "level", F.col("value")).desc_nulls_last()
@@ -72,9 +94,9 @@ def activity_profile(log: DataFrame) -> DataFrame:
     )
 
 
-def device_distribution(events: DataFrame, balance: ClassBalance) -> DataFrame:
+def device_distribution(events: DataFrame, balance: ClassBalance, weight: str = "1") -> DataFrame:
     """Oversampled events per browser, before and after filling gaps, and per system."""
-    agents = events.groupBy("user_agent").agg(F.sum(balance.weight()).alias("n"))
+    agents = events.groupBy("user_agent").agg(F.sum(balance.weight() * F.expr(weight)).alias("n"))
     sections = {"browser_raw": devices.raw_browser(), **devices.device_columns()}
     counts = materialize(value_counts(agents, sections))
     ranked = number_rows(counts, ["section"], most_frequent_first())
@@ -100,17 +122,22 @@ def distinct_states(log: DataFrame) -> DataFrame:
     return distinct_values(log.select("location").distinct(), places.state_field(), "state")
 
 
-def songs_per_hour(log: DataFrame) -> DataFrame:
+def songs_per_hour(log: DataFrame, weight: str = "1") -> DataFrame:
     """Plays in each hour of the day that has any; unusable times form a null hour."""
     plays = on_pages(log, PLAY)
-    return plays.groupBy(times.hour_of_day().alias("hour")).agg(F.count("*").alias("n"))
+    return plays.groupBy(times.hour_of_day().alias("hour")).agg(_n_events(weight))
 
 
-def songs_per_weekday(log: DataFrame) -> DataFrame:
+def songs_per_weekday(log: DataFrame, weight: str = "1") -> DataFrame:
     """Plays on each day of the week that has any; unusable times form a null day."""
-    counts = on_pages(log, PLAY).groupBy(times.day_of_week().alias("day_of_week")).count()
+    plays = on_pages(log, PLAY)
+    counts = plays.groupBy(times.day_of_week().alias("day_of_week")).agg(_n_events(weight))
     name = times.day_name("day_of_week").alias("day_name")
-    return counts.select("day_of_week", name, F.col("count").alias("n"))
+    return counts.select("day_of_week", name, "n")
+
+
+def _n_events(weight: str) -> Column:
+    return total(F.expr(weight)).alias("n")
 
 
 def failures_by_device(events: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from ebbwatch.functions.events import user_key
 from ebbwatch.functions.numbers import sums, total
 from ebbwatch.operators.ordering import number_rows, running_totals
 from ebbwatch.schema import EVENT_COLUMNS
-from ebbwatch.sources.json_lines import is_blank, parse_keys, parse_kinds
+from ebbwatch.sources.json_lines import is_blank, parse_keys, parse_kinds, unpack_layout
 from ebbwatch.sources.workspace import materialize
 
 WHOLE_DELIVERY = "(all)"
@@ -91,8 +91,12 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     """The top-level keys of all readable lines, with the type and number of their values.
 
     Integers mixed with other numbers are `double`; any other mixture, or no value, is `string`.
+    The lines may already be merged into a count `n` for each `layout`.
     """
-    layouts = parse_kinds(lines).groupBy("keys", "kinds").agg(F.count("*").alias("n_values"))
+    if "layout" in lines.columns:
+        layouts = unpack_layout(lines.selectExpr("layout", "n AS n_values"))
+    else:
+        layouts = parse_kinds(lines).groupBy("keys", "kinds").agg(F.count("*").alias("n_values"))
     # Of a key that a line repeats, the last value counts.
     is_last = F.expr("array_position(reverse(keys), field) = size(keys) - place")
     per_kind = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.places import state_field
-from ebbwatch.functions.times import digit_count
+from ebbwatch.functions.times import day_of_week, digit_count, hour_of_day
 from ebbwatch.operators import profiling
 from ebbwatch.operators.cleaning import prepare_events
 from ebbwatch.operators.profiling import describe_schema, preview, value_counts
@@ -36,22 +36,40 @@ def explore_delivery(spark: SparkSession, source: str, table_path: str) -> JobRe
     profile, plays by hour and weekday, and the oversampled events by class, place and device. The
     report shows the log as it was delivered.
     """
-    delivery = Delivery.parse(spark, source)
+    delivery = Delivery.parse(spark, source, with_layouts=True)
     log = store_delivery(delivery, table_path)
-    events = prepare_events(log)
-    balance = ClassBalance.measure(events)
+    categories, hours, locations, agents = _merged_events(log)
+    balance = ClassBalance.measure(categories, "weight")
 
     verdicts = add_verdict(log).groupBy("verdict").agg(F.count("*").alias("n"))
-    places = events.groupBy("churn", "location").agg(F.sum(balance.weight()).alias("n"))
+    per_hour = profiling.songs_per_hour(hours, "weight")
+    per_weekday = profiling.songs_per_weekday(hours, "weight")
+    places = locations.withColumn("n", balance.weight() * F.col("weight"))
     by_place = {"location": F.col("location"), "state": state_field()}
     sections = [
         value_counts(delivery.line_counts(), {"lines": F.col("kind")}),
         value_counts(verdicts, {"verdict": F.col("verdict")}),
-        profiling.activity_profile(log),
-        value_counts(profiling.songs_per_hour(log), {"songs_per_hour": F.col("hour")}),
-        value_counts(profiling.songs_per_weekday(log), {"songs_per_weekday": F.col("day_of_week")}),
+        profiling.activity_profile(categories.withColumnRenamed("gender_raw", "gender"), "weight"),
+        value_counts(per_hour, {"songs_per_hour": F.col("hour")}),
+        value_counts(per_weekday, {"songs_per_weekday": F.col("day_of_week")}),
         value_counts(places, {"churn_oversampled": F.col("churn"), **by_place}),
-        profiling.device_distribution(events, balance),
+        profiling.device_distribution(agents, balance, "weight"),
     ]
     counts = reduce(DataFrame.union, (rows.select("section", "value", "n") for rows in sections))
     return JobResult(counts, collect_report(**delivery.report_sections()))
+
+
+def _merged_events(log: DataFrame) -> list[DataFrame]:
+    """The events counted by their categories, by hour of the week, by location and by agent.
+
+    A group keeps one `ts`, which stands for all times in the same hour of the week.
+    """
+    derived = {"gender_raw": F.col("gender"), "day_of_week": day_of_week(), "hour": hour_of_day()}
+    events = prepare_events(log.withColumns(derived), keep=list(derived))
+    groupings = [
+        ["churn", "auth", "gender_raw", "level", "page", "status"],
+        ["page", "day_of_week", "hour"],
+        ["churn", "location"],
+        ["churn", "user_agent"],
+    ]
+    return profiling.merge_by_each(events, groupings, F.min("ts").alias("ts"))

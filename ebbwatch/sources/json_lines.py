@@ -118,6 +118,18 @@ def parse_kinds(lines: DataFrame) -> DataFrame:
     return parsed.withColumns({"keys": _keys(), "kinds": kinds}).drop("record")
 
 
+def add_layout(lines: DataFrame) -> DataFrame:
+    """Add `layout`: `keys` and `kinds` as one text, which is cheaper to store and group by."""
+    layout = F.to_json(F.struct("keys", "kinds"))
+    return parse_kinds(lines).withColumn("layout", layout).drop("keys", "kinds")
+
+
+def unpack_layout(rows: DataFrame) -> DataFrame:
+    """Replace `layout` with the `keys` and `kinds` that it was made of."""
+    layout = F.from_json("layout", "keys array<string>, kinds array<string>")
+    return rows.withColumns({"keys": layout["keys"], "kinds": layout["kinds"]}).drop("layout")
+
+
 def _keys() -> Column:
     return F.when(F.col("record").isNotNull(), F.json_object_keys("line_text"))
 
@@ -202,10 +214,10 @@ def read_events(spark: SparkSession, source: str) -> DataFrame:
     return parsed.where(F.col("bad_line").isNull()).select(*EVENT_COLUMNS)
 
 
-def first_good_line(spark: SparkSession, source: str) -> DataFrame:
-    """`file_name` and `line` of the first good line, going through the files in order of path."""
-    found = []
-    for path in sorted(read_lines(spark, source).inputFiles()):
+def first_good_line(text: DataFrame) -> DataFrame:
+    """`file_name` and `line` of the first good line in the files of `text`, in order of path."""
+    spark, found = text.sparkSession, []
+    for path in sorted(text.inputFiles()):
         as_pattern = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(path))
         lines = read_lines(spark, as_pattern).withColumn("line", F.col("line_text"))
         found = parse_lines(lines).where(F.col("kind") == GOOD).select("file_name", "line").take(1)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch import settings
 from ebbwatch.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -54,6 +55,13 @@ def spill(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Da
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def spill_apart(rows: DataFrame, purpose: str, column: str) -> DataFrame:
+    """`spill` with a folder for each of a column's few values, so a filter skips the others."""
+    # With a file open for each value, a task need not sort its rows.
+    with settings.defaults(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+        return spill(rows, purpose, [column])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` while the context lasts. The lineage stays, so lost blocks are recomputed."""

@@ -1,5 +1,6 @@
 """Changing the shared session's settings for a while, and watching its work."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -34,3 +35,22 @@ def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
     sizes, before = [], so_far()
     yield sizes
     sizes.append(so_far() - before)
+
+
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """Give a list that, once the context ends, holds the rows that each stage read from files."""
+    context = spark.sparkContext._jsc.sc()
+    tracker = spark.sparkContext._jsc.statusTracker()
+    counts, tag = [], uuid.uuid4().hex
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = context.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds()}
+    # Spark forgets skipped stages first, and those read nothing.
+    known = filter(tracker.getStageInfo, stages)
+    counts.extend(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
