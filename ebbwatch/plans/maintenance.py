@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numbers import sums
+from ebbwatch.functions.numbers import sums, whole_div
 from ebbwatch.operators.cleaning import distinct_deliveries, prepare_events
 from ebbwatch.operators.engagement import session_counts, songs_per_session, user_counts
 from ebbwatch.operators.pruning import covering_ranges
@@ -17,6 +17,8 @@ from ebbwatch.sources.workspace import materialize, spill
 
 EVENTS_PER_RANGE = 10_000_000
 
+# A task sums its ids up by these percentiles, from the least to the greatest.
+_ID_PERCENTILES = [step / 20 for step in range(21)]
 _COUNTS = ("n_events", "n_churn_events", *ACTIONS)
 _USER_COUNTS = (*_COUNTS, "song_sessions")
 # As a struct, a null session can be a key and match in joins.
@@ -34,16 +36,40 @@ def store_log(
     table = StoredTable(spark, table_path)
     if table.exists:
         return table
-    middle_half = F.percentile_approx("event_id", [0.25, 0.75], accuracy=100)
-    n_events, quartiles = log.agg(F.count("*"), middle_half).first()
-    ids_per_event = 2 * (quartiles[1] - quartiles[0]) // n_events if n_events else 1
-    width = min(max(ids_per_event, 1) * events_per_range, 1 << 62)
+    spread = _id_spread(log, events_per_range)
+    width = min(int(spread.ids_per_event) * events_per_range, 1 << 62)
+    # A range is made of whole blocks, so a task writes no more files than it has blocks. Where
+    # ids are sparse, the ranges from its least id to its greatest are the closer bound.
+    most_files = min(spread.n_blocks, spread.span / width + 2 * spread.n_tasks)
     table = StoredTable(spark, table_path, ["event_id"], Ranges("event_id", width))
     never_received = "CAST(NULL AS timestamp_ntz) AS received_at"
-    table.load(log.selectExpr("event_id", *EVENT_COLUMNS, never_received, "'log' AS origin"))
+    rows = log.selectExpr("event_id", *EVENT_COLUMNS, never_received, "'log' AS origin")
+    table.load(rows, spread.n_tasks, most_files)
     return table
 
 
+def _id_spread(log: DataFrame, block_size: int) -> Row:
+    """Estimate in one pass how dense the ids are, and how they lie in the log's `n_tasks` tasks.
+
+    `ids_per_event` goes by the middle half of the ids. `n_blocks` adds up each task's distinct
+    blocks of `block_size` ids, and `span` the distance from its least id to its greatest.
+    """
+    tasks = log.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("n"),
+        F.approx_count_distinct(whole_div("event_id", block_size)).alias("n_blocks"),
+        F.percentile_approx("event_id", _ID_PERCENTILES, accuracy=100).alias("ids"),
+    )
+    overall = tasks.selectExpr("*", "posexplode(ids) AS (place, id)").selectExpr(
+        "percentile(id, array(0.25, 0.75), n) AS quartiles",
+        "count_if(place = 0) AS n_tasks",
+        "sum(n) FILTER (WHERE place = 0) AS n_events",
+        "sum(n_blocks) FILTER (WHERE place = 0) AS n_blocks",
+        "sum(double(array_max(ids)) - id) FILTER (WHERE place = 0) AS span",
+    )
+    ids_per_event = "greatest(2 * (quartiles[1] - quartiles[0]) / n_events, 1) AS ids_per_event"
+    return overall.selectExpr(ids_per_event, "n_tasks", "n_blocks", "span").fillna(0).first()
+
+
 def merge_feed(table: StoredTable, feed: DataFrame) -> None:
     """Upsert a feed into the stored log by `event_id`. Merging it again changes nothing.
 

@@ -4,12 +4,14 @@ import json
 from collections.abc import Sequence
 from pathlib import Path
 
-from ebbwatch.plans import ingest
+import pytest
+
+from ebbwatch.plans import ingest, maintenance
 from ebbwatch.plans.exploration import explore_delivery
 from ebbwatch.queries import deliveries
 from ebbwatch.schema import ACTION_PAGES, DOWNGRADE
-from tests.builders import START, write_tables
-from tests.comparing import assert_same_table, run_sql
+from tests.builders import FEED_SCHEMA, LOG_SCHEMA, START, event, frame, write_rows, write_tables
+from tests.comparing import assert_same_rows, assert_same_table, run_sql
 from tests.sessions import rows_read
 
 # Made-up lines: nulls, unusable times, unusual keys, and some that are broken on purpose.
@@ -73,3 +75,42 @@ def test_stored_layouts_give_the_same_report_as_the_files(spark, tmp_path):
     from_layouts = ingest.Delivery.parse(spark, source, with_layouts=True).report_sections()
     for name, rows in from_files.items():
         assert_same_table(from_layouts[name], rows)
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [range(400), range(0, 400 * 10**9, 10**9), [-(2**63), *range(398), 2**63 - 1]],
+    ids=["dense", "sparse", "with outliers"],
+)
+def test_storing_an_ordered_log_takes_two_passes(spark, tmp_path, ids):
+    for first in range(0, 400, 100):
+        rows = [event(0) | {"event_id": number} for number in ids[first : first + 100]]
+        write_rows(tmp_path / "log" / f"{first}.parquet", rows, LOG_SCHEMA)
+    log = spark.read.parquet(f"{tmp_path}/log")
+    with rows_read(spark) as counts:
+        table = maintenance.store_log(log, f"{tmp_path}/table", events_per_range=100)
+    assert sum(counts) == 2 * 400
+    assert 4 <= len(table.live_folders) <= 6
+    assert_same_table(table.read().select(*log.columns), log)
+
+
+@pytest.mark.parametrize("step", [1, 10**9], ids=["dense", "sparse"])
+def test_a_scattered_log_is_stored_in_one_file_per_range(spark, tmp_path, step):
+    log = frame(spark, [event(number * step) for number in range(1000)]).repartition(10)
+    table = maintenance.store_log(log, str(tmp_path), events_per_range=100)
+    assert len(table.read().inputFiles()) == len(table.live_folders) == pytest.approx(10, abs=1)
+
+
+@pytest.mark.parametrize(
+    "stored_ids, expected",
+    [
+        ([None, 1, 1, 2, 2], [(None, "log"), *[(1, "log"), (2, "replaced")] * 2]),
+        ([], [(2, "added")]),
+    ],
+    ids=["null and repeated ids", "empty log"],
+)
+def test_a_merge_keeps_odd_stored_rows(spark, tmp_path, stored_ids, expected):
+    log = frame(spark, [{"event_id": number} for number in stored_ids])
+    table = maintenance.store_log(log, str(tmp_path))
+    maintenance.merge_feed(table, frame(spark, [{"event_id": 2}] * 2, FEED_SCHEMA))
+    assert_same_rows(table.read().select("event_id", "origin"), expected)
