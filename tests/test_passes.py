@@ -6,9 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from ebbwatch.plans import ingest, maintenance
+from ebbwatch.plans import event_model, ingest, maintenance
 from ebbwatch.plans.exploration import explore_delivery
-from ebbwatch.queries import deliveries
+from ebbwatch.queries import deliveries, features
 from ebbwatch.schema import ACTION_PAGES, DOWNGRADE
 from tests.builders import FEED_SCHEMA, LOG_SCHEMA, START, event, frame, write_rows, write_tables
 from tests.comparing import assert_same_rows, assert_same_table, run_sql
@@ -114,3 +114,21 @@ def test_a_merge_keeps_odd_stored_rows(spark, tmp_path, stored_ids, expected):
     table = maintenance.store_log(log, str(tmp_path))
     maintenance.merge_feed(table, frame(spark, [{"event_id": 2}] * 2, FEED_SCHEMA))
     assert_same_rows(table.read().select("event_id", "origin"), expected)
+
+
+def test_building_the_feature_dataset_takes_four_passes(spark, tmp_path):
+    lines = ordinary_lines(40) + _ODD_LINES
+    with rows_read(spark) as counts:
+        event_model.feature_dataset(spark, landed(tmp_path, lines)).collect()
+    # One each to parse, to count categories, to compute the users' features and to encode.
+    assert len(lines) < sum(counts) <= 4 * len(lines)
+
+
+@pytest.mark.parametrize("classes", [{False, True}, {False}, {True}], ids=["both", "stay", "churn"])
+def test_the_export_takes_odd_and_repeated_lines_of_either_class(spark, tmp_path, classes):
+    lines = [line for line in ordinary_lines(2) + _ODD_LINES if (DOWNGRADE in line) in classes]
+    data_dir = archived(tmp_path, lines * 2)
+    assert_same_table(
+        features.export_feature_dataset(spark, data_dir),
+        run_sql(features.EXPORT_FEATURE_DATASET_SQL, data_dir),
+    )
